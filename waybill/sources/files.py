@@ -1,0 +1,98 @@
+"""Small helpers over the Hadoop file system API, so that any URI Spark can read will do."""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """The location of ``names`` inside ``folder``."""
+    return posixpath.join(str(folder), *names)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute URI of ``location``, for comparing two spellings of a place."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder does not exist."""
+    system, path = _resolve(spark, folder)
+    if not system.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Rename a file or folder to a destination that does not exist yet."""
+    system, path = _resolve(spark, location)
+    _, new_path = _resolve(spark, destination)
+    if system.exists(new_path):
+        raise FileExistsError(destination)
+    system.mkdirs(new_path.getParent())
+    if not system.rename(path, new_path):
+        raise OSError(f"could not move {location} to {destination}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` and its parents, unless they exist."""
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``: the only kind that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = child(parent, self.name)
+        self._system, self._path = _resolve(spark, self.location)
+        self._system.mkdirs(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._path)
+
+
+def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
+    """Store a small JSON record as a new file that appears whole or not at all."""
+    folder, name = posixpath.split(location)
+    draft = child(folder, f".{name}.{uuid.uuid4().hex}")
+    system, path = _resolve(spark, draft)
+    stream = system.create(path, False)
+    try:
+        stream.write(json.dumps(record).encode())
+    finally:
+        stream.close()
+    move(spark, draft, location)
+
+
+def read_record(spark: SparkSession, location: str) -> dict[str, Any]:
+    """Read a record stored by :func:`write_record`."""
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()

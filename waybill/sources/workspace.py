@@ -1,0 +1,65 @@
+"""Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from waybill.session import is_single_process
+from waybill.sources import files
+
+
+@functools.cache
+def _local_stand_in() -> str:
+    return Path(tempfile.mkdtemp(prefix="waybill-")).as_uri()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a single-process session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if is_single_process(spark):
+        return _local_stand_in()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+
+
+def output_folder(spark: SparkSession, target: str | None, job: str) -> str:
+    """Where a job writes: ``target`` if the caller named one, else a new shared folder."""
+    if target:
+        return str(target)
+    return files.child(shared_folder(spark), f"waybill-{job}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts as long as the application."""
+    folder = files.OwnFolder(spark, shared_folder(spark), "waybill-scratch")
+    folder.discard_at_exit()
+    return folder.location
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet files and continue from there.
+
+    Unlike a cache, the files outlive any executor. They also cut the lineage, let later steps
+    read single columns, and give the optimizer the true size of the result.
+    """
+    spark = rows.sparkSession
+    location = files.child(scratch_folder(spark), "rows")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so one's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in started]
