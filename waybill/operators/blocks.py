@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType
 
 from waybill.session import shuffle_width
 
-BLOCKS_PER_TASK = 4
-SAMPLES_PER_BLOCK = 32
+BLOCKS_PER_TASK = 8
+SAMPLES_PER_BLOCK = 16
 # Bounds the cut points that are collected, and with them every table of one row per block.
 MAX_BLOCKS = 65_536
 

@@ -22,6 +22,8 @@ from waybill.sources.workspace import concurrently, output_folder
 
 SEED = 42
 LOAD_TIME = datetime(2026, 1, 1)
+DEFAULT_SHIPMENTS = 500_000
+DEFAULT_CUSTOMERS = 50_000
 
 # The distributions of generated rows. Ranges include both ends.
 REGIONS = ("North", "South", "East", "West", "Central")
@@ -166,8 +168,8 @@ def write_shipments(target: str, shipments: DataFrame, carriers: DataFrame) -> D
 def generate_environment(
     spark: SparkSession,
     target: str,
-    shipments: int = 500_000,
-    customers: int = 50_000,
+    shipments: int = DEFAULT_SHIPMENTS,
+    customers: int = DEFAULT_CUSTOMERS,
     seed: int = SEED,
     loaded_at: datetime = LOAD_TIME,
 ) -> Star:

@@ -73,14 +73,15 @@ def start_batches(
     """Start a query that hands the new or updated rows of each batch to ``store``."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Evaluated in full exactly once: the query's state must advance even if an earlier
-        # attempt has left nothing to store, and must not be reloaded for each further use.
-        batch.persist()
+        # Spark 4.1 cannot cache the sorted output of an aggregation unless a column is added.
+        cached = batch.withColumn("_cached", F.lit(True)).persist()
         try:
-            batch.write.format("noop").mode("append").save()
-            store(batch, number)
+            # Evaluated in full exactly once: the query's state must advance even if an earlier
+            # attempt has left nothing to store, and must not be reloaded for each further use.
+            cached.select("_cached").write.format("noop").mode("append").save()
+            store(cached.drop("_cached"), number)
         finally:
-            batch.unpersist()
+            cached.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return [start_query(stream.sparkSession, writer, target, name, every)]
