@@ -1,4 +1,4 @@
-"""Compare a job's result with its SQL statement as DuckDB evaluates it."""
+"""Look at results, plans and files, and compare a result with SQL as DuckDB evaluates it."""
 
 from __future__ import annotations
 
@@ -48,3 +48,19 @@ def assert_matches_statement(result: DataFrame, statement: str, source: str) ->
     """``result`` is what ``statement`` gives on the tables of ``source``."""
     with connect(source) as connection:
         assert_same_table(result.toArrow(), connection.sql(statement).to_arrow_table())
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of ``result``, or of some of its columns."""
+    return sorted_rows((result.select(*columns) if columns else result).toArrow())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """Each Parquet file below ``folder`` with the time of its last change."""
+    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}

@@ -103,7 +103,7 @@ def golden() -> Tables:
 ODD_TEXTS = (
     *("", " ", " North", "north", "NORTH ", "N/S:100%", "a=b", "001", "null", "#note", "back\\"),
     *('"', '""', 'say "hi", twice', "it's", "two\nlines", "dos\r\nline", "mac\rline", "\ttab"),
-    *("Ärger", "ärger", "￮", "\U0001f69a", " North", "nul\x00", "..", "${x}"),
+    *("Ärger", "ärger", "\uffee", "\U0001f69a", "\u00a0North", "nul\x00", "..", "${x}"),
     *("__HIVE_DEFAULT_PARTITION__", "%" * 90, "long " * 90),
 )
 _STATUSES = ("Delivered",) * 6 + ("Delayed", "In Transit", "Cancelled")
@@ -119,7 +119,7 @@ class _Awkward(random.Random):
     def __init__(self, seed: int, valid: bool):
         super().__init__(seed)
         self.valid = valid
-        self.customer_ids = [f"C{n}" for n in range(90)] + ["", "c1", "C1 ", "￮", "\U0001f69a"]
+        self.customer_ids = [f"C{n}" for n in range(90)] + ["", "c1", "C1 ", "\uffee", "\U0001f69a"]
 
     def mostly(self, usual, unusual: Iterable, share: float = 0.06):
         return self.choice(list(unusual)) if self.random() < share else usual
@@ -128,8 +128,10 @@ class _Awkward(random.Random):
         return usual if self.valid else self.mostly(usual, faults, 0.04)
 
     def shipment(self, shipment_id: str) -> dict:
-        sent = self.mostly(date(2026, 3, 8), [date(2025, 12, 20) + timedelta(n) for n in range(45)], 0.7)
+        winter = (date(2025, 12, 20) + timedelta(n) for n in range(45))
+        sent = self.mostly(_CLOCK_CHANGE.date(), winter, 0.7)
         expected = sent + timedelta(self.randint(-1, 5))
+        arrived = expected + timedelta(self.randint(-2, 4))
         weight = self.mostly(self.randint(1, 300), [100, 500, 5000, 10**10 - 1])
         cost = self.mostly(self.randint(900, 930), [0, 1, 1830, 9000, 10**12 - 1])
         return shipment(
@@ -139,7 +141,7 @@ class _Awkward(random.Random):
             carrier_id=self.spoilt(self.choice(list(_CARRIERS)[:4]), 98, 99),
             shipment_date=sent,
             expected_delivery_date=expected,
-            actual_delivery_date=self.mostly(expected + timedelta(self.randint(-2, 4)), [None], 0.3),
+            actual_delivery_date=self.mostly(arrived, [None], 0.3),
             status=self.mostly(self.choice(_STATUSES), ("delivered", "Cancelled ", *ODD_TEXTS)),
             package_weight_kg=Decimal(self.spoilt(weight, 0, -150)) / 100,
             shipping_cost=Decimal(self.spoilt(cost, -1, -99999)) / 100,
@@ -165,12 +167,13 @@ class _Awkward(random.Random):
         rows = [self.customer(customer_id) for customer_id in self.customer_ids]
         for place, row in enumerate(self.sample(rows, 35)):
             email, name = f"Link{place // 2}@example.com", f"Chain {(place + 1) // 2}"
-            row.update(email=self.choice((email, f" {email.upper()}")), customer_name=name, city="Oak")
+            spelling = self.choice((email, f" {email.upper()}"))
+            row.update(email=spelling, customer_name=name, city="Oak")
         return rows
 
     def moment(self, days: int) -> datetime:
         hours = self.mostly(2, range(-24 * days, 24 * days), 0.9)
-        return _CLOCK_CHANGE + timedelta(hours=hours, microseconds=self.choice((0, 0, 1, 18 * 10**8)))
+        return _CLOCK_CHANGE + timedelta(hours=hours, seconds=self.choice((0, 0, 0.000001, 1800)))
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=20) + [rows[5]] * (len(rows) // 2)
@@ -199,10 +202,11 @@ class _Awkward(random.Random):
         fields = list((row | {"carrier_id": _CARRIERS.get(row["carrier_id"], "PLAIN")}).values())
         if self.random() < 0.4:
             dates = ("2026-02-30", "2026-2-03", "0000-01-01", "2024-02-29", "2026-01-01 ", "1/2/26")
-            numbers = ("1e3", "1.", ".5", "1.234", "+1", "-0", "1,5", "٣", "123456789", "9" * 11)
+            numbers = ("1e3", "1.", ".5", "1.234", "+1", "-0", "1,5", "\u0663", "9" * 9, "9" * 11)
             fields[self.choice((1, 4, 5, 6, 8, 9))] = self.choice(("", *dates, *numbers))
         text = io.StringIO()
-        csv.writer(text, quoting=self.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.2)).writerow(fields)
+        quoting = self.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.2)
+        csv.writer(text, quoting=quoting).writerow(fields)
         line = text.getvalue().replace("\r", "").replace("\n", "")
         wide = '"' + 'ab""' * 5000 + '"' + line[line.index(",") :]
         return self.mostly(line, ("", line[:20], line + ",", '"' + line, line + '"', wide), 0.15)
@@ -230,8 +234,8 @@ def awkward(seed: int = 1, valid: bool = False) -> Tables:
         "shipments": shipments,
         "customers": customers,
         "warehouses": [
-            {"warehouse_id": key, "warehouse_name": "Depot", "region": "North", "capacity": capacity}
-            for key, capacity in _WAREHOUSES.items()
+            {"warehouse_id": key, "warehouse_name": "Depot", "region": "North", "capacity": room}
+            for key, room in _WAREHOUSES.items()
         ],
         "carriers": [
             {"carrier_id": key, "carrier_name": name, "service_level": "AB"[key % 2]}

@@ -90,7 +90,8 @@ def _test_models(spark: SparkSession, given: Arguments) -> None:
 def _daily(spark: SparkSession, given: Arguments) -> None:
     """Run the ETL job, the models and their tests, with retries."""
     run_id = given.run_id or uuid.uuid4().hex
-    run = daily.DailyRun(spark, given.source, given.target, run_id, given.attempts, given.retry_wait)
+    retries = {"max_attempts": given.attempts, "retry_wait_seconds": given.retry_wait}
+    run = daily.DailyRun(spark, given.source, given.target, run_id, **retries)
     run.run()
     run.report().show(truncate=False)
 

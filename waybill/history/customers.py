@@ -84,7 +84,8 @@ def locate_as_of_sending(shipments: DataFrame, intake: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("loaded_at", "intake_id", "city", "region")).alias("version"))
     )
     timeline = sent.unionByName(versions, allowMissingColumns=True)
-    known = ordered.scan(timeline, customer_histories(sent), known=ordered.greatest_before("version"))
+    newest = ordered.greatest_before("version")
+    known = ordered.scan(timeline, customer_histories(sent), known=newest)
     return known.where(F.col("version").isNull()).select(
         *sent.columns,
         "known.intake_id",

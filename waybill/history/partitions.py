@@ -33,7 +33,7 @@ def _open(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _take_stock(stored: DataFrame, changed: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per partition: ``rows_before``, whether it is ``touched``, and whether it will be ``filled``."""
+    """Per partition: ``rows_before``, whether it is ``touched``, and if it ends ``filled``."""
     is_changed = F.col("changed").isNotNull()
     partition = (*PARTITION_COLUMNS, LONG_REGION)
     old = stored.join(changed.withColumn("changed", F.lit(True)), "shipment_id", "left").select(

@@ -36,8 +36,9 @@ def find_resequenced(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     rows = _before_and_after(shipments, changes)
     scans = {}
     for state in ("before", "after"):
-        scans[f"{state}_number"] = ordered.running_sum(F.col(state).cast("int"))
-        scans[f"{state}_date"] = ordered.greatest_before(F.when(F.col(state), F.col("shipment_date")))
+        counts = F.col(state)
+        scans[f"{state}_number"] = ordered.running_sum(counts.cast("int"))
+        scans[f"{state}_date"] = ordered.greatest_before(F.when(counts, F.col("shipment_date")))
     # A changed shipment may tie with its own old row; no state holds both, so either order will do.
     numbered = ordered.scan(rows, customer_histories(shipments), **scans)
 

@@ -3,18 +3,18 @@
 Each aspect gets a *surprise*: roughly the log of how much less likely the shipment is than an
 ordinary one. Surprises share a scale, so their sum lets several mild oddities outrank a single one.
 
-* Weight is compared with the customer's other shipments.
-* Cost is compared with what the carrier charges for about that weight.
-* The lane is compared with the lanes of the customer's other shipments.
-* Transit time is compared with the carrier's on the same lane.
-
-A shipment is left out of the figures that it is compared with. Where few others remain, the
-figures lean on those of all shipments, so a new customer is not suspicious just for being new.
+* Weight and lane are judged by the customer's *other* shipments. Where those are few, the figures
+  lean on all customers', so a new customer is not suspicious just for being new.
+* Cost is judged by what the carrier charges for about that weight, and transit time by the
+  carrier's on the same lane. These norms come from quantiles, which the very errors that are
+  being looked for do not move.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,110 +29,126 @@ from waybill.reports.lanes import LANE
 from waybill.sources.tables import read_table
 from waybill.sources.workspace import concurrently, materialize
 
-ASPECTS = ("weight", "cost", "lane", "transit")
-
 # How many shipments' worth of the overall figures a group's own figures start from.
 _PRIOR_FOR_SPREAD = 10
-_PRIOR_FOR_LANES = 3
+_PRIOR_FOR_LANES = 10
 # Deviations are judged by a Student's t with these degrees of freedom: its heavy tails keep one
 # extreme aspect from drowning the others.
 _TAIL = 6
-_MIN_VARIANCE = 1e-4
-_PLACES = 4
-
-
-def _measured(shipments: DataFrame) -> DataFrame:
-    """Weight, cost and transit time on a scale that is logarithmic but allows zero and less."""
-    weight = F.asinh(10 * F.col("package_weight_kg").cast("double"))
-    return shipments.withColumns(
-        {
-            "weight": weight,
-            "weight_step": F.floor(4 * weight),
-            "cost": F.asinh(F.col("shipping_cost").cast("double")),
-            "transit": F.asinh(delivery.delivery_days() / 4),
-        }
-    )
+# No norm is taken to be tighter than this, in the percent steps of _log_steps.
+_MIN_SPREAD = 5.0
+_DECILE_RANGE_IN_SPREADS = 2 * NormalDist().inv_cdf(0.9)
 
 
-def _moments(aspect: str) -> list[Column]:
-    """The count, sum and sum of squares of an aspect."""
-    powers = (F.count(aspect), F.sum(aspect), F.sum(F.col(aspect) * F.col(aspect)))
-    return [value.alias(name) for value, name in zip(powers, _moment_names(aspect))]
+class _Norm(NamedTuple):
+    """A table of what is usual per ``keys``, and the surprise of a shipment joined to it."""
 
+    keys: Sequence[str]
+    table: DataFrame
+    surprise: Column
 
-def _moment_names(aspect: str) -> list[str]:
-    return [f"{aspect}_{moment}" for moment in ("count", "sum", "squares")]
 
+def _log_steps(value: Column) -> Column:
+    """``value`` in whole steps of about one percent, on a scale that allows zero and less."""
+    return F.floor(100 * F.asinh(value))
 
-def _deviation_surprise(groups: DataFrame, aspect: str) -> Column:
-    """For a row joined to its group's moments: the surprise of its value among the others."""
-    count, total, squares = map(F.col, _moment_names(aspect))
-    mean = ratio(F.sum(total), F.sum(count))
-    overall = ratio(F.sum(squares), F.sum(count)) - mean * mean
-    within = ratio(F.sum(squares - total * total / count), F.sum(count - 1))
-    figures = groups.where(count > 0).agg(mean, overall, F.coalesce(within, overall)).first()
-    mean, overall, within = (figure or 0.0 for figure in figures)
-    within = max(within, _MIN_VARIANCE)
-    # The less the groups differ, the more the overall mean says about any one of them.
-    prior = within / max(overall - within, _MIN_VARIANCE)
 
-    value = F.col(aspect)
-    others, their_sum, their_squares = count - 1, total - value, squares - value * value
-    expected = (their_sum + prior * mean) / (others + prior)
-    scatter = F.greatest(their_squares - ratio(their_sum * their_sum, others), F.lit(0.0))
-    spread = (scatter + _PRIOR_FOR_SPREAD * within) / (others + _PRIOR_FOR_SPREAD - 1)
-    squared_deviation = (value - expected) ** 2 / (spread * (1 + 1 / (others + prior)))
-    return or_zero((_TAIL + 1) / 2 * F.log1p(squared_deviation / _TAIL))
+def _surprise(deviation: Column, variance: Column) -> Column:
+    squared = deviation * deviation / F.greatest(variance, F.lit(_MIN_SPREAD**2))
+    return or_zero((_TAIL + 1) / 2 * F.log1p(squared / _TAIL))
 
 
-def _peers(rows: DataFrame, keys: Sequence[str], aspect: str) -> tuple[DataFrame, Column]:
-    groups = materialize(rows.groupBy(*keys).agg(*_moments(aspect)))
-    return groups, _deviation_surprise(groups, aspect)
+def _peer_norm(rows: DataFrame, keys: Sequence[str], value: Column) -> _Norm:
+    """The median and spread of ``value`` per ``keys``, from its histogram."""
+    group = Window.partitionBy(*keys)
+    share = F.sum("count").over(group.orderBy("value")) / F.sum("count").over(group)
+    low, median, high = (
+        F.min(F.when(F.col("share") >= level, F.col("value"))) for level in (0.1, 0.5, 0.9)
+    )
+    peers, spread = F.sum("count"), (high - low) / _DECILE_RANGE_IN_SPREADS
+    table = materialize(
+        rows.groupBy(*keys, value.alias("value"))
+        .count()
+        .where(F.col("value").isNotNull())
+        .withColumn("share", share)
+        .groupBy(*keys)
+        .agg(median.alias("median"), peers.alias("peers"), (peers * spread**2).alias("scatter"))
+    )
+    pooled = table.agg(ratio(F.sum("scatter"), F.sum("peers"))).first()[0] or 0.0
+    prior_scatter = round(_PRIOR_FOR_SPREAD * pooled)
+    variance = (F.col("scatter") + prior_scatter) / (F.col("peers") + _PRIOR_FOR_SPREAD)
+    return _Norm(keys, table, _surprise(value - F.col("median"), variance))
 
 
-def _habits(rows: DataFrame) -> tuple[DataFrame, Column, Column]:
-    """One row per customer and lane, and the surprises of weight and lane that it allows."""
+def _habits(rows: DataFrame) -> DataFrame:
+    """Per customer and lane: the lane's ``rarity`` for it, and the moments of all its weights."""
     customer = Window.partitionBy("customer_id")
     lanes = materialize(rows.groupBy(*LANE).agg(F.count("*").alias("lane_total")))
+    weight = F.col("weight")
+    moments = {"sent": F.count("*"), "total": F.sum(weight), "squares": F.sum(weight * weight)}
     own = (
         rows.groupBy("customer_id", *LANE)
-        .agg(F.count("*").alias("on_lane"), *_moments("weight"))
-        .withColumns({name: F.sum(name).over(customer) for name in _moment_names("weight")})
-        .withColumn("is_first", F.row_number().over(customer.orderBy(*LANE)) == 1)
+        .agg(F.count("*").alias("on_lane"), *(m.alias(name) for name, m in moments.items()))
+        .withColumns({name: F.sum(name).over(customer).cast("double") for name in moments})
     )
     popularity = F.col("lane_total") / lanes.select(F.sum("lane_total")).scalar()
-    likelihood = (F.col("on_lane") - 1 + _PRIOR_FOR_LANES * popularity) / (
-        F.col("weight_count") - 1 + _PRIOR_FOR_LANES
+    likelihood = ratio(
+        F.col("on_lane") - 1 + _PRIOR_FOR_LANES * popularity, F.col("sent") - 1 + _PRIOR_FOR_LANES
     )
     with_totals = lookup(own, lanes, LANE, spread_by="customer_id", like=rows)
-    habits = materialize(with_totals.withColumn("rarity", -F.log(likelihood)))
-
-    usual = habits.agg(ratio(F.sum(F.col("on_lane") * F.col("rarity")), F.sum("on_lane"))).first()[0]
-    lane = F.greatest(F.col("rarity") - (usual or 0.0), F.lit(0.0))
-    return habits, _deviation_surprise(habits.where("is_first"), "weight"), lane
+    return materialize(with_totals.withColumn("rarity", -F.log(likelihood)))
+
+
+def _habit_surprises(habits: DataFrame) -> dict[str, Column]:
+    """The surprises of weight and lane for a shipment joined to its row of :func:`_habits`."""
+    sent, total, squares, weight = map(F.col, ("sent", "total", "squares", "weight"))
+
+    def per_shipment(figure: Column) -> Column:
+        return ratio(F.sum(F.col("on_lane") * figure), F.sum("on_lane"))
+
+    mean = per_shipment(total / sent)
+    overall = per_shipment(squares / sent) - mean * mean
+    within = ratio(per_shipment(squares / sent - (total / sent) ** 2), per_shipment(1 - 1 / sent))
+    figures = habits.agg(mean, overall, F.coalesce(within, overall), per_shipment(F.col("rarity")))
+    mean, overall, within, usual_rarity = (round(value or 0.0, 2) for value in figures.first())
+
+    # The less the customers differ, the more the overall mean says about any one of them.
+    prior = max(within, 1.0) / max(overall - within, 1.0)
+    others, their_total = sent - 1, total - weight
+    expected = (their_total + prior * mean) / (others + prior)
+    scatter = or_zero(squares - weight * weight - ratio(their_total * their_total, others))
+    variance = (scatter + _PRIOR_FOR_SPREAD * within) / (others + _PRIOR_FOR_SPREAD - 1)
+    return {
+        "weight_surprise": _surprise(weight - expected, variance * (1 + 1 / (others + prior))),
+        "lane_surprise": F.greatest(F.col("rarity") - usual_rarity, F.lit(0.0)),
+    }
+
+
+def _surprises(shipments: DataFrame) -> DataFrame:
+    """Each shipment with one ``<aspect>_surprise`` column per aspect."""
+    weight = _log_steps(10 * F.col("package_weight_kg").cast("double"))
+    rows = shipments.withColumn("weight", weight).withColumn("heft", F.floor(F.col("weight") / 20))
+    cost = _log_steps(F.col("shipping_cost").cast("double"))
+    habits, *norms = concurrently(
+        shipments.sparkSession,
+        lambda: _habits(rows),
+        lambda: _peer_norm(rows, ("carrier_id", "heft"), cost),
+        lambda: _peer_norm(rows, ("carrier_id", *LANE), _log_steps(delivery.delivery_days() / 4)),
+    )
+    judged = lookup(rows, habits, ("customer_id", *LANE), spread_by="shipment_id")
+    judged = judged.withColumns(_habit_surprises(habits))
+    for name, norm in zip(("cost_surprise", "transit_surprise"), norms):
+        joined = lookup(judged, norm.table, norm.keys, spread_by="shipment_id", like=rows)
+        judged = joined.select(*judged.columns, norm.surprise.alias(name))
+    return judged
 
 
 def score_anomalies(shipments: DataFrame) -> DataFrame:
     """Every shipment with its four surprises, their sum, the largest one's name, and its rank."""
-    rows = _measured(shipments)
-    tariff, route = ("carrier_id", "weight_step"), ("carrier_id", *LANE)
-    (habits, weight, lane), (tariffs, cost), (routes, transit) = concurrently(
-        shipments.sparkSession,
-        lambda: _habits(rows),
-        lambda: _peers(rows, tariff, "cost"),
-        lambda: _peers(rows, route, "transit"),
-    )
-    joined = rows
-    for keys, table in ((("customer_id", *LANE), habits), (tariff, tariffs), (route, routes)):
-        joined = lookup(joined, table, keys, spread_by="shipment_id", like=rows)
-
-    names = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
-    surprises = zip(names.values(), (weight, cost, lane, transit))
-    scores = materialize(
-        joined.select(
-            "shipment_id", "customer_id", *(F.round(s, _PLACES).alias(n) for n, s in surprises)
-        ).withColumn("anomaly_score", F.round(sum(map(F.col, names.values())), _PLACES))
-    ).withColumn("falling_score", -F.col("anomaly_score"))
+    names = {aspect: f"{aspect}_surprise" for aspect in ("weight", "cost", "lane", "transit")}
+    surprises = _surprises(shipments).select("shipment_id", "customer_id", *names.values())
+    score = sum(map(F.col, names.values()))
+    scores = materialize(surprises).withColumn("falling_score", -score)
 
     ranking = Blocks.plan(scores, [], ["falling_score", "shipment_id"])
     largest = F.greatest(*names.values())
@@ -141,7 +157,7 @@ def score_anomalies(shipments: DataFrame) -> DataFrame:
         "shipment_id",
         "customer_id",
         "anomaly_rank",
-        "anomaly_score",
+        score.alias("anomaly_score"),
         reason.alias("main_reason"),
         *names.values(),
     )

@@ -26,7 +26,7 @@ CUTOFF = date(2026, 6, 1)
 
 # A lost parcel or a mistyped date counts as no more than this, so that a few do not steer the fit.
 _DELAY_RANGE = (-4, 8)
-_FACTORS = ("carrier_id", "warehouse_id", "destination_region", "weekday", "weight_class", "promise")
+_FACTORS = ("carrier_id", "warehouse_id", "destination_region", "weekday", "heft", "promise")
 
 
 def _described(star: Star) -> DataFrame:
@@ -36,7 +36,7 @@ def _described(star: Star) -> DataFrame:
     return with_attributes(star, ("warehouse_region", "service_level")).withColumns(
         {
             "weekday": F.dayofweek("shipment_date"),
-            "weight_class": F.floor(F.log2(clamped(F.col("package_weight_kg"), 1, 64))),
+            "heft": F.floor(F.log2(clamped(F.col("package_weight_kg"), 1, 64))),
             "promise": F.concat_ws("/", "service_level", stays_local, promised),
         }
     )
@@ -63,7 +63,9 @@ class DelayModel(NamedTuple):
         typical = fit_additive(past, _FACTORS, _delay())
         # Summed as decimals, so that the order of the rows cannot change a score.
         excess = F.sum((_delay() - typical).cast("decimal(8,5)")).cast("double")
-        records = past.groupBy("customer_id").agg(F.count("*").alias("seen"), excess.alias("excess"))
+        records = past.groupBy("customer_id").agg(
+            F.count("*").alias("seen"), excess.alias("excess")
+        )
         return cls(typical, materialize(records), past, rows.where(~sent_before))
 
     def _with_expected_delay(self, rows: DataFrame, excess: Column, seen: Column) -> DataFrame:

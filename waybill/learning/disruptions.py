@@ -33,7 +33,10 @@ _ENTITY = ("entity_type", "entity_id")
 def _entities() -> Column:
     """Two rows for each input row: one for its carrier and one for its warehouse."""
     ids = {"carrier": F.col("carrier_id").cast("string"), "warehouse": F.col("warehouse_id")}
-    pairs = (F.struct(F.lit(kind).alias(_ENTITY[0]), v.alias(_ENTITY[1])) for kind, v in ids.items())
+    pairs = (
+        F.struct(F.lit(kind).alias("entity_type"), value.alias("entity_id"))
+        for kind, value in ids.items()
+    )
     return F.inline(F.array(*pairs))
 
 
@@ -42,9 +45,9 @@ def _daily_excess(shipments: DataFrame) -> DataFrame:
     # Of the latest shipments only the quick ones have arrived, which would look like a recovery.
     today = shipments.select(F.max("shipment_date")).scalar()
     is_settled = F.datediff(today, "expected_delivery_date") >= _DELAY_RANGE[1]
-    delay = F.when(delivery.has_arrived() & is_settled, clamped(delivery.delay_days(), *_DELAY_RANGE))
+    counted = clamped(delivery.delay_days(), *_DELAY_RANGE)
     cells = (
-        shipments.withColumn("delay", delay)
+        shipments.withColumn("delay", F.when(delivery.has_arrived() & is_settled, counted))
         .groupBy("carrier_id", "warehouse_id", F.col("shipment_date").alias("day"))
         .agg(
             F.count("*").alias("sent"),
@@ -111,9 +114,10 @@ def _trimmed(runs: DataFrame) -> DataFrame:
     half_shift = ratio(F.sum("excess").over(run), 2 * F.sum("timed").over(run))
     gain = F.col("sign") * (F.col("excess") - F.col("timed") * half_shift)
     # The best stretch that ends on a day starts where the running gain was lowest.
-    low_point = F.struct(F.col("total") - F.col("gain"), -F.unix_date("day"), "day")
+    total_before = (F.col("total") - F.col("gain")).alias("total")
+    low_point = F.struct(total_before, -F.unix_date("day"), "day")
     stretch = F.struct(F.col("start.day").alias("first"), F.col("day").alias("last"))
-    merit = F.struct(F.col("total") - F.col("start.col1"), -F.unix_date("day"))
+    merit = F.struct(F.col("total") - F.col("start.total"), -F.unix_date("day"))
     return (
         runs.withColumn("gain", gain.cast("decimal(24,4)"))
         .withColumn("total", F.sum("gain").over(so_far))

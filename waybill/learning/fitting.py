@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from waybill.sources.workspace import materialize
 
@@ -54,8 +55,9 @@ def fit_additive(rows: DataFrame, factors: Sequence[str], outcome: Column) -> Co
         effects.setdefault(factor, {})[level] = round(effect, _PLACES)
     expected = F.lit(round(model.intercept, _PLACES))
     for factor, of_level in effects.items():
-        table = F.map_from_arrays(F.lit(list(of_level)), F.lit(list(of_level.values())))
-        expected += F.coalesce(table[F.col(factor).cast("string")], F.lit(0.0))
+        values = F.lit(list(of_level)).cast(ArrayType(rows.schema[factor].dataType))
+        table = F.map_from_arrays(values, F.lit(list(of_level.values())))
+        expected += F.coalesce(table[F.col(factor)], F.lit(0.0))
     return expected
 
 
@@ -74,7 +76,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], event: Column) ->
     penalty = 1 / sum(counts.values())
     regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-5)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
-    return [round(value, _PLACES) for value in (model.intercept, *model.coefficients.toArray().tolist())]
+    return [round(float(value), _PLACES) for value in (model.intercept, *model.coefficients)]
 
 
 def probability(coefficients: Sequence[float], features: Sequence[Column]) -> Column:

@@ -64,14 +64,14 @@ def forecast_volumes(
     network_share = ratio(F.sum("count"), daily.select(F.sum("count")).scalar())
     network = daily.groupBy("weekday").agg(network_share.alias("network_share"))
 
-    last_day = first_day + timedelta(days - 1)
+    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     share = (or_zero("sent_on_weekday") + _PRIOR_SHIPMENTS * F.col("network_share")) / (
         F.col("sent") + _PRIOR_SHIPMENTS
     )
     weeks_ahead = 1 + F.floor(F.datediff("forecast_date", F.lit(first_day)) / 7)
     forecast = or_zero(F.round(F.col("level") * F.exp(growth * weeks_ahead) * share, 4))
     return (
-        warehouses.withColumn("forecast_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        warehouses.withColumn("forecast_date", F.explode(horizon))
         .withColumn("weekday", F.dayofweek("forecast_date"))
         .join(levels, "warehouse_id", "left")
         .join(own, ["warehouse_id", "weekday"], "left")

@@ -3,7 +3,8 @@
 A window or a join sends all rows of a key to the same task, and one customer can hold a third of
 the table. :class:`Blocks` samples the rows, finds the keys that would overload a task, and picks
 cut points along each such key's sort order. Partitioning by the key *and* the block number then
-spreads it evenly. The sample only balances the work: results never depend on it.
+spreads it evenly. The sample only balances the work: every row is processed, and no result
+depends on it.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import LongType
 
+from waybill.operators.search import constant_array, count_at_most
 from waybill.session import shuffle_width
 
 BLOCKS_PER_TASK = 8
 SAMPLES_PER_BLOCK = 16
-# Bounds the cut points that are collected, and with them every table of one row per block.
-MAX_BLOCKS = 65_536
+# Bounds the sample, the cut points that are collected, and every table of one row per block.
+MAX_BLOCKS = 32_768
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
@@ -28,28 +30,19 @@ def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def _count_leading(items: Column, size: int, holds) -> Column:
-    """By binary search, the number of leading ``items`` for which ``holds`` is true."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: found + F.when(holds(F.get(items, found + step - 1)), step).otherwise(0),
-    )
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Blocks:
     """How to cut the groups of ``keys`` along ``order`` (ascending, nulls first).
 
-    Within a group the block number never falls along the order. An ordinary group is block 0.
+    ``hot`` has the sorted fingerprints of the groups that are cut, and ``cuts`` an array of cut
+    points for each. A group's blocks count from 0, so an ordinary group is just block 0.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot: tuple[int, ...] = ()
-    cuts: Column | None = None
-    cut_count: int = 0
+    hot: tuple[int, ...]
+    cuts: Column
+    most_cuts: int
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
@@ -58,28 +51,22 @@ class Blocks:
         This counts ``rows`` and scans their keys, so pass the cheapest table that has about the
         right distribution, such as the input of a join rather than its result.
         """
-        keys, order = tuple(keys), tuple(order)
         blocks = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
         fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
         sample = rows.select(*keys, *order).sample(fraction=fraction, seed=0)
 
-        points = F.sort_array(F.collect_list(F.struct("_group", *order)))
+        points = F.sort_array(F.collect_list(F.struct(*order)))
         every_nth = F.filter(points, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-        cut_groups = (
-            sample.withColumn("_group", _fingerprint(keys))
-            .groupBy("_group")
-            .agg(every_nth.alias("cuts"))
-            .select("_group", F.explode("cuts").alias("cut"))
+        groups = sample.groupBy(_fingerprint(keys).alias("group")).agg(every_nth.alias("cuts"))
+        described = groups.select("group", F.size("cuts").alias("size"), F.to_json("cuts"))
+        found = sorted(described.where(F.col("size") > 0).collect())
+        return cls(
+            tuple(keys),
+            tuple(order),
+            hot=tuple(group for group, _, _ in found),
+            cuts=constant_array((cuts for _, _, cuts in found), groups.schema["cuts"].dataType),
+            most_cuts=max((size for _, size, _ in found), default=0),
         )
-        found = cut_groups.select("_group", F.to_json("cut")).collect()
-        if not found:
-            return cls(keys, order)
-
-        # As JSON text the cuts enter the plan as one constant, however many there are.
-        found.sort(key=lambda row: row[0])
-        text = "[" + ",".join(cut for _, cut in found) + "]"
-        cuts = F.from_json(F.lit(text), ArrayType(cut_groups.schema["cut"].dataType))
-        return cls(keys, order, tuple(sorted({group for group, _ in found})), cuts, len(found))
 
     @property
     def column(self) -> str:
@@ -88,26 +75,35 @@ class Blocks:
 
     def is_hot(self) -> Column:
         """Whether the row's group is cut."""
-        if not self.hot or not self.keys:
-            return F.lit(bool(self.hot))
-        return _fingerprint(self.keys).isin(*self.hot)
+        return _fingerprint(self.keys).isin(*self.hot) if self.hot else F.lit(False)
+
+    def _own_cuts(self) -> Column:
+        """The cut points of the row's group, which must be hot."""
+        hot = constant_array(map(str, self.hot), LongType())
+        return F.get(self.cuts, count_at_most(hot, _fingerprint(self.keys), len(self.hot)) - 1)
+
+    def _if_hot(self, number: Column) -> Column:
+        return F.when(self.is_hot(), number).otherwise(0)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block number, unless the rows carry it already."""
+        """Add each row's block number, which never falls along the order, unless it is there."""
+        if self.column in rows.columns:
+            return rows
+        fields = ", ".join(f"{name}: {dict(rows.dtypes)[name]}" for name in self.order)
+        point = F.struct(*self.order).cast(f"struct<{fields}>")
+        # Passed as a lambda's argument, so that the search does not work them out at each step.
+        search = F.array(F.struct(self._own_cuts().alias("cuts"), point.alias("point")))
+        found = F.transform(search, lambda s: count_at_most(s["cuts"], s["point"], self.most_cuts))
+        return rows.withColumn(self.column, self._if_hot(found[0]))
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`label`, but by hash: cheaper, and enough where the order does not matter."""
         if self.column in rows.columns:
             return rows
-        if not self.hot:
-            return rows.withColumn(self.column, F.lit(0))
-        point = F.struct(_fingerprint(self.keys).alias("_group"), *self.order)
-        number = _count_leading(self.cuts, self.cut_count, lambda cut: cut <= point)
-        return rows.withColumn(self.column, F.when(self.is_hot(), number).otherwise(0))
+        number = F.pmod(F.hash(*self.order), F.size(self._own_cuts()) + 1)
+        return rows.withColumn(self.column, self._if_hot(number))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of ``table`` once per block of its key, to be joined to labelled rows."""
-        if not self.hot:
-            return table.withColumn(self.column, F.lit(0))
-        group = _fingerprint(self.keys)
-        first = _count_leading(self.cuts, self.cut_count, lambda cut: cut["_group"] < group)
-        last = _count_leading(self.cuts, self.cut_count, lambda cut: cut["_group"] <= group)
-        numbers = F.when(self.is_hot(), F.sequence(first, last)).otherwise(F.lit([0]))
-        return table.withColumn(self.column, F.explode(numbers))
+        numbers = F.sequence(F.lit(0), self._if_hot(F.size(self._own_cuts())))
+        return table.withColumn(self.column, F.explode(numbers) if self.hot else F.lit(0))

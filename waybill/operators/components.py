@@ -33,8 +33,10 @@ def _unite_parents(edges: DataFrame, like: DataFrame) -> DataFrame:
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every node with a parent has just one, and is nobody's parent itself."""
     roles = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "id"))
-    counts = roles.groupBy("id").agg(F.sum("has_parent").alias("parents"), F.count("*").alias("all"))
-    return counts.agg(F.count_if((F.col("parents") > 0) & (F.col("all") > 1))).first()[0] == 0
+    counts = roles.groupBy("id").agg(
+        F.sum("has_parent").alias("parents"), F.count("*").alias("edges")
+    )
+    return counts.agg(F.count_if((F.col("parents") > 0) & (F.col("edges") > 1))).first()[0] == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

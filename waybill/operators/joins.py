@@ -28,7 +28,7 @@ def lookup_in_blocks(
     """
     if fits_broadcast(table):
         return rows.join(table, list(blocks.keys), how)
-    joined = blocks.label(rows).join(blocks.replicate(table), [*blocks.keys, blocks.column], how)
+    joined = blocks.scatter(rows).join(blocks.replicate(table), [*blocks.keys, blocks.column], how)
     return joined if blocks.column in rows.columns else joined.drop(blocks.column)
 
 
@@ -44,7 +44,7 @@ def lookup(
     """Join ``rows`` to ``table`` (left, inner, semi or anti) without overloading any task.
 
     Spark broadcasts a table that passes its size check. For a larger one, the keys that dominate
-    ``rows`` are split by ranges of the column ``spread_by``, and only their rows of ``table`` are
+    ``rows`` are split by a hash of the column ``spread_by``, and only their rows of ``table`` are
     repeated. Those keys are sampled from ``like``, if that is cheaper to read than ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)

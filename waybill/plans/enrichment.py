@@ -1,4 +1,4 @@
-"""Turn clean shipments into processed ones: named, measured and placed in the customer's history."""
+"""Turn clean shipments into processed ones: named, measured and numbered per customer."""
 
 from __future__ import annotations
 
@@ -28,17 +28,23 @@ _ATTRIBUTES = schema_of(
     carrier_name=StringType(),
     service_level=StringType(),
 )
-_DERIVED = schema_of(
-    delivery_days=IntegerType(),
-    delay_days=IntegerType(),
-    on_time_flag=IntegerType(),
-    shipping_cost_per_kg=DecimalType(25, 13),
-    shipment_year=IntegerType(),
-    shipment_month=IntegerType(),
-    customer_shipment_number=IntegerType(),
-    previous_shipment_date=DateType(),
-)
-PROCESSED_SCHEMA = StructType([*SCHEMAS["shipments"], *_ATTRIBUTES, *_DERIVED])
+# The type of cost divided by weight, which follows from the types that a table gives them.
+_COST_PER_KG = {"shipments": DecimalType(25, 13), "shipment_intake": DecimalType(29, 15)}
+
+
+def processed_schema(made_from: str = "shipments") -> StructType:
+    """The schema of the processed rows of the table ``made_from``."""
+    derived = schema_of(
+        delivery_days=IntegerType(),
+        delay_days=IntegerType(),
+        on_time_flag=IntegerType(),
+        shipping_cost_per_kg=_COST_PER_KG[made_from],
+        shipment_year=IntegerType(),
+        shipment_month=IntegerType(),
+        customer_shipment_number=IntegerType(),
+        previous_shipment_date=DateType(),
+    )
+    return StructType([*SCHEMAS[made_from], *_ATTRIBUTES, *derived])
 
 
 def dimensions_by_key(star: Star, attributes: Sequence[str]) -> dict[str, DataFrame]:
@@ -95,7 +101,7 @@ def process_shipments(star: Star) -> DataFrame:
             **delivery.shipment_calendar(),
             "customer_shipment_number": F.col("customer_shipment_number").cast("int"),
         }
-    ).select(*PROCESSED_SCHEMA.names)
+    ).select(*processed_schema().names)
 
 
 def process_intake_ungated(spark: SparkSession, source: str) -> DataFrame:

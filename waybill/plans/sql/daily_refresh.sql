@@ -15,7 +15,8 @@ WITH gate AS (
     UNION ALL SELECT 'test_results', 'tests', 11, NULL
 )
 SELECT output_name, stage,
-       CASE WHEN passed THEN 'succeeded' WHEN stage = 'etl' THEN 'failed' ELSE 'skipped' END AS state,
+       CASE WHEN passed THEN 'succeeded' WHEN stage = 'etl' THEN 'failed'
+            ELSE 'skipped' END AS state,
        CASE WHEN passed THEN n END AS row_count,
        CASE WHEN passed THEN cost END AS total_shipping_cost
 FROM (SELECT *, (SELECT passed FROM gate) AS passed FROM outputs)

@@ -10,7 +10,8 @@ WITH gate AS (
     UNION ALL SELECT 'tests', 1, 11
 )
 SELECT stage,
-       CASE WHEN passed THEN 'succeeded' WHEN stage = 'etl' THEN 'failed' ELSE 'skipped' END AS state,
+       CASE WHEN passed THEN 'succeeded' WHEN stage = 'etl' THEN 'failed'
+            ELSE 'skipped' END AS state,
        CASE WHEN passed THEN tries WHEN stage = 'etl' THEN 3 ELSE 0 END AS attempts,
        CASE WHEN passed THEN n END AS row_count
 FROM (SELECT *, (SELECT passed FROM gate) AS passed FROM stages)

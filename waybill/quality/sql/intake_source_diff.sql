@@ -22,6 +22,7 @@ WITH current AS (
     FROM current i LEFT JOIN shipments s ON s.shipment_id = i.shipment_id
 )
 SELECT shipment_id, intake_id,
-       CASE WHEN is_new THEN 'new' WHEN differing <> '' THEN 'changed' ELSE 'unchanged' END AS outcome,
+       CASE WHEN is_new THEN 'new' WHEN differing <> '' THEN 'changed'
+            ELSE 'unchanged' END AS outcome,
        CASE WHEN outcome = 'changed' THEN differing END AS changed_columns
 FROM compared

@@ -125,7 +125,8 @@ def find_consolidations(shipments: DataFrame, wait_days: int = 2) -> DataFrame:
 
     def walk(starts: Column, day: Column) -> Column:
         start = F.try_element_at(starts, F.lit(-1))
-        return F.array_append(starts, F.when(day <= F.date_add(start, wait_days), start).otherwise(day))
+        is_covered = day <= F.date_add(start, wait_days)
+        return F.array_append(starts, F.when(is_covered, start).otherwise(day))
 
     starts = F.aggregate("days.day", F.array().cast("array<date>"), walk)
     return (

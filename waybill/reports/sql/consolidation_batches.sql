@@ -9,7 +9,8 @@ WITH RECURSIVE days AS (
 ), walk AS (
     SELECT *, shipment_date AS batch_start FROM days WHERE place = 1
     UNION ALL
-    SELECT d.*, CASE WHEN d.shipment_date - batch_start > 2 THEN d.shipment_date ELSE batch_start END
+    SELECT d.*,
+           CASE WHEN d.shipment_date - batch_start > 2 THEN d.shipment_date ELSE batch_start END
     FROM walk JOIN days d ON d.lane = walk.lane AND d.place = walk.place + 1
 )
 SELECT customer_id, warehouse_id, destination_region, batch_start, max(shipment_date) AS batch_end,

@@ -1,5 +1,6 @@
 WITH main_carriers AS (
-    SELECT customer_id, carrier_id AS main_carrier_id FROM shipments GROUP BY customer_id, carrier_id
+    SELECT customer_id, carrier_id AS main_carrier_id
+    FROM shipments GROUP BY customer_id, carrier_id
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, carrier_id) = 1
 )
 SELECT customer_id, count(shipment_id) AS shipment_count,

@@ -11,7 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every expression doubles the time to build a plan.
+    # Where every partition of a join's smaller side turns out to fit, neither side is sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Recording a Python call site for every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run compiles far more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",

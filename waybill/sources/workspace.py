@@ -23,7 +23,7 @@ def _local_stand_in() -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-process session may leave it unset."""
+    """The folder that all executors reach. Only a single-process session may leave it unset."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions import performance
 from waybill.functions.changes import is_delete
+from waybill.functions.text import fails
 from waybill.operators.checks import stacked
 from waybill.sources.files import child
 from waybill.sources.tables import read_table
@@ -16,6 +17,10 @@ from waybill.sources.workspace import output_folder
 from waybill.streaming.keyed_table import KeyedTable
 from waybill.streaming.runtime import replay_changes, start_batches
 
+_ID = "shipment_id"
+# At 8 bytes each, about 32 MB.
+_MAX_BROADCAST_HASHES = 4_000_000
+
 # All that the mart needs to know of a shipment.
 _FACTS = {
     "destination_region": "string",
@@ -37,35 +42,38 @@ def _tallies(spark: SparkSession, target: str) -> Versions:
 def _applied(spark: SparkSession, target: str) -> KeyedTable:
     """Each changed shipment's newest change, its ``facts`` and those that they ``replaced``."""
     schema = f"shipment_id string, change_id bigint, facts {_FACTS_TYPE}, replaced {_FACTS_TYPE}"
-    return KeyedTable(spark, child(target, "live_mart_changes"), schema, "shipment_id")
+    return KeyedTable(spark, child(target, "live_mart_changes"), schema, _ID)
 
 
-def _accept(changes: DataFrame, stored: DataFrame, applied: DataFrame) -> DataFrame:
-    """Per shipment, the batch's newest change if it is news, with the facts that it replaces.
+def _near_batch(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``rows`` of the shipments that ``changes`` touch, and perhaps a few more.
 
-    The stored shipments are narrowed to the batch's ids as they are scanned, so only the rows
-    that change are shuffled.
+    The range of ids skips whole files, and the ids' hashes sift the rest during the scan. Only a
+    batch too large for that, as in a backfill, makes the rows shuffle.
     """
-    facts = F.struct(*_FACTS)
-    first, last = changes.agg(F.min("shipment_id"), F.max("shipment_id")).first()
-    in_range = F.col("shipment_id").between(first, last)
+    size, first, last = changes.agg(F.count("*"), F.min(_ID), F.max(_ID)).first()
+    hashes = changes.select(F.xxhash64(_ID).alias("_hash")).distinct()
+    if size <= _MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    in_range = rows.where(F.col(_ID).between(first, last))
+    return in_range.join(hashes, F.xxhash64(_ID) == F.col("_hash"), "left_semi")
+
+
+def _accept(changes: DataFrame, stored: DataFrame, applied: DataFrame) -> DataFrame:
+    """Per shipment, the batch's newest change if it is news, with the facts that it replaces."""
+    facts, version = F.struct(*_FACTS), F.struct("change_id", "facts")
     # A stored row has no change id, and so sorts before every change.
-    originals = stored.select("shipment_id", F.lit(None).alias("change_id"), facts.alias("facts"))
-    known = (
-        originals.unionByName(applied.drop("replaced"))
-        .where(in_range)
-        .join(changes.select("shipment_id").distinct(), "shipment_id", "left_semi")
-    )
-    version = F.struct("change_id", "facts")
-    old = known.select("shipment_id", version.alias("old"))
+    originals = stored.select(_ID, F.lit(None).alias("change_id"), facts.alias("facts"))
+    old = _near_batch(originals.unionByName(applied.drop("replaced")), changes)
     new = changes.withColumn("facts", F.when(~is_delete(), facts))
+    is_news = F.col("new").isNotNull() & fails(F.col("old.change_id") >= F.col("new.change_id"))
     return (
-        new.select("shipment_id", version.alias("new"))
-        .unionByName(old, allowMissingColumns=True)
-        .groupBy("shipment_id")
+        new.select(_ID, version.alias("new"))
+        .unionByName(old.select(_ID, version.alias("old")), allowMissingColumns=True)
+        .groupBy(_ID)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where(F.coalesce(F.col("new.change_id") > F.col("old.change_id"), F.lit(True)))
-        .select("shipment_id", "new.*", F.col("old.facts").alias("replaced"))
+        .where(is_news)
+        .select(_ID, "new.*", F.col("old.facts").alias("replaced"))
     )
 
 
@@ -91,7 +99,8 @@ def start_live_mart(
     The shipments are tallied once. After that each batch only corrects the tallies, taking back
     what a corrected or deleted shipment had added.
     """
-    tallies, applied = _tallies(changes.sparkSession, target), _applied(changes.sparkSession, target)
+    spark = changes.sparkSession
+    tallies, applied = _tallies(spark, target), _applied(spark, target)
 
     def write_sum(number: int, *parts: DataFrame) -> None:
         total = stacked(parts).groupBy("destination_region").agg(*performance.merged_tallies())

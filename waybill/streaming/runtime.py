@@ -8,6 +8,7 @@ and doubles nothing.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.operators.joins import estimated_bytes
+from waybill.operators.search import count_at_most
 from waybill.schemas import SCHEMAS
 from waybill.sources import files
 from waybill.sources.tables import read_table
@@ -34,19 +36,21 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are changed for no longer."""
-    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STREAM_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_query(
@@ -105,13 +109,14 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _cut_into_batches(rows: DataFrame, arrival: Column, folder: str) -> None:
-    """Write ``rows`` into one subfolder per batch, named in order of ``arrival``."""
+    """Write ``rows`` into one subfolder per batch, numbered in order of ``arrival``."""
     count = max(MIN_REPLAY_BATCHES, math.ceil(2 * estimated_bytes(rows) / MAX_BATCH_BYTES))
     shares = [number / count for number in range(1, count)]
-    ends = rows.select(F.percentile_approx(arrival, shares)).scalar()
-    number = F.size(F.filter("_ends", lambda end: end < arrival))
-    batched = rows.withColumn("_ends", ends).withColumn("batch", F.format_string("%06d", number))
-    batched.drop("_ends").write.mode("overwrite").partitionBy("batch").parquet(folder)
+    quantiles = rows.select(F.percentile_approx(arrival, shares).alias("starts"))
+    text = quantiles.select(F.to_json("starts")).first()[0]
+    starts = F.from_json(F.lit(text or "[]"), quantiles.schema["starts"].dataType)
+    batched = rows.withColumn("batch", count_at_most(starts, arrival, len(shares)))
+    batched.write.mode("overwrite").partitionBy("batch").parquet(folder)
 
 
 def replay(
@@ -137,7 +142,7 @@ def replay(
     batches = [name for name in files.names_in(spark, waiting) if name.startswith("batch=")]
     if files.names_in(spark, landing) or not batches:
         catch_up()
-    for name in batches:
+    for name in sorted(batches, key=lambda name: int(name.removeprefix("batch="))):
         files.move(spark, files.child(waiting, name), files.child(landing, name))
         catch_up()
 

@@ -54,7 +54,9 @@ def _first(condition: Column, *columns: str) -> Column:
     return F.min(F.when(condition, F.struct("change_id", "changed_at", *columns)))
 
 
-def start_tracker(changes: DataFrame, target: str, every: str | None = None) -> list[StreamingQuery]:
+def start_tracker(
+    changes: DataFrame, target: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Upsert each shipment's newest change and its number of distinct changes.
 
     A deleted shipment stays, marked as such, so that an older change cannot bring it back.
