@@ -74,6 +74,16 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, target):
     assert [rows_of(table.read(before=batch + 1)) for batch in range(5)] == states
 
 
+def test_a_merging_table_counts_each_batch_once_across_snapshots(spark, target):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, target, "id bigint, n bigint", "id", add_up, snapshot_every=2)
+    for batch in (0, 1, 1, 2):
+        table.upsert(spark.range(batch, 3).withColumn("n", F.lit(1)), batch)
+    assert rows_of(table.read()) == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     shared = files.qualified(spark, shared_folder(spark))

@@ -99,6 +99,13 @@ def test_split_lookup_equals_a_plain_join(spark, skewed, without_broadcasts, how
     assert rows_of(joined) == rows_of(skewed.join(names, "key", how))
 
 
+def test_split_lookup_matches_keys_of_different_widths(spark, without_broadcasts):
+    rows = spark.range(3000).withColumn("key", F.least("id", F.lit(1)))
+    names = table(spark, key=pa.array([0, 1], pa.int32()), name=["rare", "hot"])
+    counts = lookup(rows, names, "key", spread_by="id").groupBy("name").count()
+    assert rows_of(counts) == [("hot", 2999), ("rare", 1)]
+
+
 def test_lookup_of_a_small_table_shuffles_nothing(spark, skewed):
     plan = plan_of(lookup(skewed, table(spark, key=["hot"], name=["a"]), "key", spread_by="id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

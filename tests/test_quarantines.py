@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests import samples
 from tests.comparing import rows_of
 from tests.samples import offered, shipment
 from waybill.plans.cleaning import clean_intake_shipments
@@ -50,6 +51,16 @@ def test_each_rejected_shipment_gets_its_first_reason(spark, source_with, target
     ]
 
 
+def test_a_shipment_of_any_loaded_warehouse_loads(spark, source_with):
+    tables, long_id = samples.golden(), "W" * 25
+    source = source_with(
+        warehouses=[tables["warehouses"][0] | {"warehouse_id": long_id}],
+        customer_intake=offered(tables["customers"]),
+        shipment_intake=offered([shipment("S1", warehouse_id=long_id)]),
+    )
+    assert ("shipments", 1, 1, 0) in rows_of(reload_source_tables(spark, source))
+
+
 def test_a_second_reload_gives_the_same_sound_tables(spark, awkward, target):
     reload_source_tables(spark, awkward, target)
     first = {name: rows_of(read_table(spark, target, name)) for name in LOAD_ORDER}

@@ -37,6 +37,7 @@ from waybill.quality.constraints import (
     audit_foreign_keys,
     audit_unique_keys,
 )
+from waybill.quality.feeds import change_feed_health, extract_source_reconciliation
 from waybill.quality.identities import customer_identity_clusters
 from waybill.quality.intake import (
     branch_reconciliation,
@@ -47,6 +48,7 @@ from waybill.quality.intake import (
 from waybill.quality.stored import (
     double_booked_shipments,
     label_spelling_audit,
+    repaired_performance_mart,
     status_date_conflicts,
 )
 from waybill.reports.billing import (
@@ -73,6 +75,11 @@ from waybill.reports.customers import (
     top_customers_per_region,
 )
 from waybill.reports.lanes import best_carrier_per_lane, lane_performance, transit_time_percentiles
+from waybill.reports.punctuality import (
+    carrier_arrival_curves,
+    carrier_promise_revisions,
+    on_time_change_breakdown,
+)
 from waybill.reports.sketches import (
     approx_active_customers,
     approx_carrier_overlap,
@@ -120,6 +127,8 @@ JOBS_BY_TOPIC = {
         audit_unique_keys,
         audit_column_constraints,
         audit_foreign_keys,
+        change_feed_health,
+        extract_source_reconciliation,
         customer_identity_clusters,
         cleaning_quarantine,
         branch_reconciliation,
@@ -128,6 +137,7 @@ JOBS_BY_TOPIC = {
         status_date_conflicts,
         double_booked_shipments,
         label_spelling_audit,
+        repaired_performance_mart,
     ),
     "Changes and history": (
         upsert_customers,
@@ -158,6 +168,9 @@ JOBS_BY_TOPIC = {
         lane_performance,
         transit_time_percentiles,
         best_carrier_per_lane,
+        carrier_arrival_curves,
+        on_time_change_breakdown,
+        carrier_promise_revisions,
         approx_active_customers,
         approx_cost_quantiles,
         approx_heavy_customers,

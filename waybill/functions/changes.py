@@ -1,10 +1,14 @@
-"""The operations of the change feed, compared exactly."""
+"""What kind a change is, and how long it took to reach us."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waybill.functions import clock
+
+MAX_LAG_HOURS = 24
+
 
 def is_insert() -> Column:
     """Whether the change books a shipment."""
@@ -19,3 +23,13 @@ def is_update() -> Column:
 def is_delete() -> Column:
     """Whether the change removes its shipment. Every other change sets the whole row."""
     return F.col("op") == "D"
+
+
+def lag_seconds() -> Column:
+    """The signed time from making the change to receiving it."""
+    return clock.seconds_between("changed_at", "received_at")
+
+
+def is_late_report() -> Column:
+    """Whether the change was received more than a day after it was made."""
+    return lag_seconds() > MAX_LAG_HOURS * clock.SECONDS_PER_HOUR

@@ -71,7 +71,7 @@ def measure_transitions(changes: DataFrame) -> DataFrame:
     the start of the next. Deletes are left out. Both scans share one shuffle.
     """
     kept = changes.where(~is_delete())
-    histories = Blocks.plan(kept, ["shipment_id"], ["change_id"])
+    histories = Blocks.plan(changes, ["shipment_id"], ["change_id"])
     once = kept.select("shipment_id", "change_id", "changed_at", "carrier_id", "status").distinct()
     steps = ordered.scan(histories.label(once), histories, from_status=ordered.previous("status"))
     spells = steps.where(~F.col("status").eqNullSafe(F.col("from_status")))

@@ -25,21 +25,18 @@ SAMPLES_PER_BLOCK = 16
 MAX_BLOCKS = 32_768
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    """One number per key. Two keys that collide merely share their cut points."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-
-
 @dataclass(frozen=True, eq=False)
 class Blocks:
     """How to cut the groups of ``keys`` along ``order`` (ascending, nulls first).
 
     ``hot`` has the sorted fingerprints of the groups that are cut, and ``cuts`` an array of cut
-    points for each. A group's blocks count from 0, so an ordinary group is just block 0.
+    points for each; two keys with the same fingerprint merely share theirs. A group's blocks count
+    from 0, so an ordinary group is just block 0.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    fingerprint: Column
     hot: tuple[int, ...]
     cuts: Column
     most_cuts: int
@@ -54,15 +51,19 @@ class Blocks:
         blocks = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
         fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
         sample = rows.select(*keys, *order).sample(fraction=fraction, seed=0)
+        # The cast makes a key hash alike in a table that stores it as another type.
+        typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        fingerprint = F.xxhash64(F.lit(0), *typed_keys)
 
         points = F.sort_array(F.collect_list(F.struct(*order)))
         every_nth = F.filter(points, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-        groups = sample.groupBy(_fingerprint(keys).alias("group")).agg(every_nth.alias("cuts"))
+        groups = sample.groupBy(fingerprint.alias("group")).agg(every_nth.alias("cuts"))
         described = groups.select("group", F.size("cuts").alias("size"), F.to_json("cuts"))
         found = sorted(described.where(F.col("size") > 0).collect())
         return cls(
             tuple(keys),
             tuple(order),
+            fingerprint,
             hot=tuple(group for group, _, _ in found),
             cuts=constant_array((cuts for _, _, cuts in found), groups.schema["cuts"].dataType),
             most_cuts=max((size for _, size, _ in found), default=0),
@@ -75,12 +76,12 @@ class Blocks:
 
     def is_hot(self) -> Column:
         """Whether the row's group is cut."""
-        return _fingerprint(self.keys).isin(*self.hot) if self.hot else F.lit(False)
+        return self.fingerprint.isin(*self.hot) if self.hot else F.lit(False)
 
     def _own_cuts(self) -> Column:
         """The cut points of the row's group, which must be hot."""
         hot = constant_array(map(str, self.hot), LongType())
-        return F.get(self.cuts, count_at_most(hot, _fingerprint(self.keys), len(self.hot)) - 1)
+        return F.get(self.cuts, count_at_most(hot, self.fingerprint, len(self.hot)) - 1)
 
     def _if_hot(self, number: Column) -> Column:
         return F.when(self.is_hot(), number).otherwise(0)

@@ -78,13 +78,13 @@ def customer_histories(shipments: DataFrame) -> Blocks:
     return Blocks.plan(shipments, ["customer_id"], ["shipment_date", "shipment_id"])
 
 
-def process_shipments(star: Star) -> DataFrame:
+def process_shipments(star: Star, histories: Blocks | None = None) -> DataFrame:
     """Add dimension attributes, measures and the customer's sequence to the star's clean shipments.
 
     The fact is shuffled once, while it is still narrow. If the customers are too many to
     broadcast, they join on the very partitioning that the sequencing leaves behind.
     """
-    histories = customer_histories(star.shipments)
+    histories = histories or customer_histories(star.shipments)
     rows = ordered.scan(
         histories.label(star.shipments),
         histories,

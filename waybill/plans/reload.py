@@ -30,7 +30,12 @@ def judge_intake(intake: DataFrame, name: str, parents: Mapping[str, DataFrame])
     key = CONSTRAINTS[name].key
     versions = mark_superseded(intake, key, by="intake_id")
     rows = with_known_keys(versions, parents, spread_by="intake_id", like=intake)
-    rules = {f"{rule.name}:{rule.column}": rule.broken for rule in column_rules(name)}
+    # A foreign key may be as long as the id that it points to.
+    rules = {
+        f"{rule.name}:{rule.column}": rule.broken
+        for rule in column_rules(name)
+        if not (rule.column in parents and rule.name == "max_length")
+    }
     reason = first_label(
         {
             f"not_null:{key}": checks.not_null(key).broken,

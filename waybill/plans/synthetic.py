@@ -18,7 +18,7 @@ from waybill.schemas import CONSTRAINTS
 from waybill.sources import csv_extract, tables
 from waybill.sources.files import child
 from waybill.sources.tables import Star
-from waybill.sources.workspace import concurrently, output_folder
+from waybill.sources.workspace import concurrently, materialize, output_folder
 
 SEED = 42
 LOAD_TIME = datetime(2026, 1, 1)
@@ -98,7 +98,7 @@ def _numbered_ids(dimension: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The dimension's ids, each with its place from 1, and how many there are."""
     ids = dimension.select(key)
     places = ordered.scan(ids, Blocks.plan(ids, [], [key]), place=ordered.row_number())
-    return places.withColumnRenamed("place", f"{key}_place"), ids.count()
+    return materialize(places.withColumnRenamed("place", f"{key}_place")), ids.count()
 
 
 def generate_shipments(

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions import delivery
+from waybill.functions import delivery, performance
 from waybill.functions.delivery import CANCELLED, DELAYED, DELIVERED, IN_TRANSIT, has_status
 from waybill.functions.text import all_labels, folded
 from waybill.operators.joins import lookup
+from waybill.plans.models import performance_mart
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.sources.workspace import concurrently, materialize
 
+LABELS = ("status", "destination_region")
 # Shipments that agree in all of these are the same booking.
 BOOKING = (
     "customer_id",
@@ -67,9 +69,7 @@ def find_double_bookings(shipments: DataFrame) -> DataFrame:
     )
 
 
-def find_spellings(
-    shipments: DataFrame, columns: Sequence[str] = ("status", "destination_region")
-) -> DataFrame:
+def find_spellings(shipments: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """Each spelling in ``columns``, with the most used one that differs only in case or padding."""
     spellings = (
         shipments.unpivot([], list(columns), "column_name", "spelling")
@@ -81,6 +81,23 @@ def find_spellings(
     return spellings.withColumn("usual_spelling", F.first("spelling").over(by_use))
 
 
+def repair_shipments(shipments: DataFrame) -> DataFrame:
+    """``shipments`` without repeated bookings, and with every label in its usual spelling."""
+    spellings, repeats = concurrently(
+        shipments.sparkSession,
+        lambda: materialize(find_spellings(shipments)),
+        lambda: materialize(find_double_bookings(shipments).select("shipment_id")),
+    )
+    rows = shipments.join(repeats, "shipment_id", "left_anti")
+    for column in LABELS:
+        usual = spellings.where(F.col("column_name") == column).select(
+            F.col("spelling").alias(column), "usual_spelling"
+        )
+        rows = lookup(rows, usual, column, spread_by="shipment_id", like=shipments)
+        rows = rows.withColumn(column, F.col("usual_spelling")).select(*shipments.columns)
+    return rows
+
+
 def status_date_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find shipments whose status and dates contradict each other."""
     return find_conflicts(read_table(spark, source, "shipments"))
@@ -94,3 +111,9 @@ def double_booked_shipments(spark: SparkSession, source: str) -> DataFrame:
 def label_spelling_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the spellings of statuses and regions, each with the usual spelling to map it to."""
     return find_spellings(read_table(spark, source, "shipments"))
+
+
+def repaired_performance_mart(spark: SparkSession, source: str) -> DataFrame:
+    """Show the performance mart as it would be without double bookings and stray spellings."""
+    repaired = repair_shipments(read_table(spark, source, "shipments"))
+    return performance_mart(repaired.withColumns(performance.model_flags()))

@@ -66,7 +66,7 @@ def find_late_streaks(shipments: DataFrame, min_length: int = 3) -> DataFrame:
     punctual_before = ordered.running_sum(delivery.flag(~is_late))
     first = F.min(F.struct("shipment_date", "shipment_id"))
     return (
-        ordered.scan(arrived, customer_histories(arrived), streak=punctual_before)
+        ordered.scan(arrived, customer_histories(shipments), streak=punctual_before)
         .where(is_late)
         .groupBy("customer_id", "streak")
         .agg(

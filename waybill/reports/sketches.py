@@ -13,8 +13,8 @@ from waybill.sources.workspace import materialize
 
 # 2**14 registers or entries give a standard error of 0.8%.
 _LOG_SKETCH_SIZE = 14
-# Quantiles are off by at most 1/2000 of the rows in rank.
-_QUANTILE_ACCURACY = 2_000
+# Quantiles are off by at most 1/500 of the rows in rank.
+_QUANTILE_ACCURACY = 500
 # With this many counters a count is off by at most 0.03% of all rows.
 _COUNTERS = 10_000
 _SKETCHES_PER_MERGE = 1_000

@@ -12,7 +12,8 @@ from waybill.sources.files import child
 from waybill.sources.tables import Star, read_star
 from waybill.sources.versions import Versions
 from waybill.sources.workspace import output_folder
-from waybill.streaming.runtime import replay_changes, start_batches
+from waybill.streaming.repeats import start_distinct_batches
+from waybill.streaming.runtime import replay_changes
 
 
 def enriched_log(spark: SparkSession, target: str) -> Versions:
@@ -30,17 +31,17 @@ def start_enrichment(
 ) -> list[StreamingQuery]:
     """Log each valid change other than a delete, with its names and the ETL job's measures.
 
-    The ids seen so far are the query's state, so a repeat is recognised however late it comes.
     Names are joined per batch, where a dominant customer can be split if it has to be.
     """
     log = enriched_log(changes.sparkSession, target)
 
-    def store(fresh: DataFrame, batch: int) -> None:
-        named = with_attributes(dimensions._replace(shipments=fresh), NAMES)
+    def store(arrived: DataFrame, batch: int) -> None:
+        named = with_attributes(dimensions._replace(shipments=arrived.where("is_new")), NAMES)
         log.write(named.withColumns(delivery.shipment_measures()), batch)
 
-    fresh = changes.where(~is_delete() & delivery.has_valid_amounts()).dropDuplicates(["change_id"])
-    return start_batches(fresh, store, target, "enriched_changes", every)
+    valid = changes.where(~is_delete() & delivery.has_valid_amounts())
+    needed = valid.drop("op", "received_at", "destination_region")
+    return start_distinct_batches(needed, "change_id", store, target, "enriched_changes", every)
 
 
 def stream_enrich_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions import clock
-from waybill.functions.changes import is_delete, is_insert
+from waybill.functions.changes import is_delete, is_insert, is_late_report
 from waybill.functions.numbers import COST_TOTAL, or_zero
 from waybill.functions.text import fails
 from waybill.plans.cleaning import is_clean
@@ -18,9 +18,8 @@ from waybill.schemas import CONSTRAINTS, SCHEMAS
 from waybill.sources.files import child
 from waybill.sources.versions import Versions
 from waybill.sources.workspace import concurrently, output_folder
-from waybill.streaming.runtime import replay, replay_changes, start_batches
-
-MAX_LAG_HOURS = 24
+from waybill.streaming.repeats import Ordering, start_distinct_batches
+from waybill.streaming.runtime import replay, replay_changes
 
 _ACTIVITY_COUNTS = ("change_count", "bookings", "deletions")
 _MISSING = {f"missing_{name}": key for key, name in CONSTRAINTS["shipments"].foreign_keys.items()}
@@ -50,18 +49,12 @@ def start_hourly_activity(
     Lateness is read off the change's own two times, so it does not depend on the batching.
 
     If the feed comes in order of ``received_at`` give or take ``disorder``, such as ``"1 day"``,
-    say so: ids older than that are then forgotten, and the state stops growing. A repeat keeps
-    its first ``received_at``, so it is either still remembered or behind the watermark.
+    say so, and the state stops growing.
     """
-    spark = changes.sparkSession
-    is_late = clock.seconds_between("changed_at", "received_at") > (
-        MAX_LAG_HOURS * clock.SECONDS_PER_HOUR
-    )
-    timed = changes.withColumn("receipt", F.col("received_at").cast("timestamp"))
-    if disorder:
-        timed = timed.withWatermark("receipt", disorder)
+    spark, is_late = changes.sparkSession, is_late_report()
 
-    def store(fresh: DataFrame, batch: int) -> None:
+    def store(arrived: DataFrame, batch: int) -> None:
+        fresh = arrived.where("is_new")
         counts = (
             fresh.where(~is_late)
             .groupBy(clock.hour_start("changed_at").alias("hour_start"), "carrier_id")
@@ -78,8 +71,8 @@ def start_hourly_activity(
             lambda: late_changes(spark, target).write(fresh.where(is_late), batch),
         )
 
-    fresh = timed.dropDuplicates(["change_id", "receipt"])
-    return start_batches(fresh, store, target, "hourly_activity", every)
+    ordering = Ordering("received_at", disorder) if disorder else None
+    return start_distinct_batches(changes, "change_id", store, target, "activity", every, ordering)
 
 
 def read_hourly_activity(spark: SparkSession, target: str) -> DataFrame:
@@ -115,28 +108,24 @@ def start_quality_counters(
         "intake_id",
         *parents,
     )
-    # Each row counts as received, by its date alone; its first copy goes on to be judged as well.
-    stream = rows.dropDuplicates(["intake_id"]).unionByName(
-        rows.select("load_date"), allowMissingColumns=True
-    )
 
     def store(landed: DataFrame, batch: int) -> None:
-        received = F.count_if(F.col("intake_id").isNull())
-        valid = ~F.col("invalid")
+        is_new, invalid = F.col("is_new"), F.col("invalid")
+        missing = {name: is_new & ~invalid & is_unmatched(key) for name, key in _MISSING.items()}
         added = (
             with_known_keys(landed, parents, spread_by="intake_id", like=landed)
             .groupBy("load_date")
             .agg(
-                received.alias("received_rows"),
-                (received - F.count("intake_id")).alias("repeated_rows"),
-                F.count_if("invalid").alias("invalid_rows"),
-                *(F.count_if(valid & is_unmatched(key)).alias(n) for n, key in _MISSING.items()),
+                F.sum("copies").alias("received_rows"),
+                (F.sum("copies") - F.count_if(is_new)).alias("repeated_rows"),
+                F.count_if(is_new & invalid).alias("invalid_rows"),
+                *(F.count_if(condition).alias(name) for name, condition in missing.items()),
             )
         )
         totals = added.unionByName(counters.read_last(below=batch)).groupBy("load_date")
         counters.write(totals.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS)), batch)
 
-    return start_batches(stream, store, target, "quality_counters", every)
+    return start_distinct_batches(rows, "intake_id", store, target, "quality_counters", every)
 
 
 def stream_hourly_carrier_activity(

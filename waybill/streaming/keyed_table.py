@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from waybill.sources.versions import Versions
 class KeyedTable:
     """One row per ``key``, stored as a snapshot and the updates of the batches since.
 
+    A key's newest row replaces its older ones, unless ``merge`` is given to reduce them to one.
     Every ``snapshot_every`` batches the updates are folded into a new snapshot, which keeps the
     work of a reader bounded.
     """
@@ -24,6 +26,7 @@ class KeyedTable:
     folder: str
     schema: str
     key: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 32
 
     @property
@@ -38,10 +41,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int, present: Column | bool = True) -> DataFrame:
         """Store a batch's ``rows``, one per key, and return them as stored.
 
-        A row for which ``present`` does not hold removes its key.
+        In a table without ``merge``, a row for which ``present`` does not hold removes its key.
         """
-        marked = rows.withColumns({"_batch": F.lit(batch), "_present": F.lit(present)})
-        stored = self._updates.write(marked, batch)
+        stored = self._updates.write(rows.withColumns(_marks(batch, present)), batch)
         if (batch + 1) % self.snapshot_every == 0:
             self._snapshots.write(self.read(before=batch + 1), batch)
         return stored
@@ -51,8 +53,18 @@ class KeyedTable:
         snapshot = self._snapshots.last(before)
         since = [n for n in self._updates.numbers(before) if snapshot is None or n > snapshot]
         updates = self._updates.read(since)
-        rows = latest(updates, self.key, by="_batch").where("_present").drop("_batch", "_present")
         if snapshot is None:
-            return rows
-        kept = self._snapshots.read([snapshot]).join(updates, self.key, "left_anti")
-        return rows.unionByName(kept)
+            return self._one_per_key(updates)
+        old = self._snapshots.read([snapshot])
+        outdated = old.join(updates, self.key, "left_semi").withColumns(_marks(snapshot, True))
+        renewed = self._one_per_key(updates.unionByName(outdated) if self.merge else updates)
+        return renewed.unionByName(old.join(updates, self.key, "left_anti"))
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self.merge:
+            return self.merge(rows.drop("_batch", "_present"))
+        return latest(rows, self.key, by="_batch").where("_present").drop("_batch", "_present")
+
+
+def _marks(batch: int, present: Column | bool) -> dict[str, Column]:
+    return {"_batch": F.lit(batch), "_present": F.lit(present)}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +19,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from waybill.operators.joins import estimated_bytes
 from waybill.operators.search import count_at_most
 from waybill.schemas import SCHEMAS
+from waybill.session import shuffle_width
 from waybill.sources import files
 from waybill.sources.tables import read_table
 
 Job = Callable[[DataFrame], Sequence[StreamingQuery]]
+Store = Callable[[DataFrame, int], object]
 
 MIN_REPLAY_BATCHES = 3
 MAX_BATCH_BYTES = 32 * 1024**3
+_BYTES_PER_STORE = 32 * 1024**2
 
 # Used unless the session says otherwise. State grows with the feed, so it belongs on disk, and a
 # checkpoint should upload only what its batch has changed.
@@ -36,21 +39,24 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_STARTING = threading.Lock()
+_STARTING = threading.RLock()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are changed for no longer."""
     with _STARTING:
-        unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STREAM_DEFAULTS[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def start_query(
@@ -63,22 +69,24 @@ def start_query(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.child(target, "_checkpoints", name))
-    with _stream_defaults(spark):
+    settings = {key: spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
+    with _starting_with(spark, settings):
         return writer.trigger(**trigger).start()
 
 
 def start_batches(
     stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
+    store: Store,
     target: str,
     name: str,
     every: str | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> list[StreamingQuery]:
-    """Start a query that hands the new or updated rows of each batch to ``store``."""
+    """Start a query that hands ``store`` each batch's new or updated rows, after ``prepare``."""
 
     def handle(batch: DataFrame, number: int) -> None:
         # Spark 4.1 cannot cache the sorted output of an aggregation unless a column is added.
-        cached = batch.withColumn("_cached", F.lit(True)).persist()
+        cached = prepare(batch).withColumn("_cached", F.lit(True)).persist()
         try:
             # Evaluated in full exactly once: the query's state must advance even if an earlier
             # attempt has left nothing to store, and must not be reloaded for each further use.
@@ -119,6 +127,17 @@ def _cut_into_batches(rows: DataFrame, arrival: Column, folder: str) -> None:
     batched.write.mode("overwrite").partitionBy("batch").parquet(folder)
 
 
+def _state_stores(feed: DataFrame) -> int:
+    """A shuffle width that suits the feed, within the session's.
+
+    Each partition is a state store that commits in every batch, and adaptive execution cannot
+    merge them, so a width that was chosen for the shipments may be far too much.
+    """
+    spark = feed.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(feed) // _BYTES_PER_STORE)
+    return min(wanted, shuffle_width(spark))
+
+
 def replay(
     spark: SparkSession, source: str, table: str, arrival: Column, target: str, job: Job
 ) -> None:
@@ -130,14 +149,17 @@ def replay(
     waiting, landing, ready = (
         files.child(target, "_replay", table, name) for name in ("waiting", "landing", "cut.json")
     )
+    rows = read_table(spark, source, table)
     if not files.exists(spark, ready):
-        _cut_into_batches(read_table(spark, source, table), arrival, waiting)
+        _cut_into_batches(rows, arrival, waiting)
         files.make_folder(spark, landing)
         files.write_record(spark, ready, {"source": str(source)})
 
     def catch_up() -> None:
         stream = spark.readStream.schema(SCHEMAS[table]).parquet(landing, recursiveFileLookup=True)
-        wait_for(job(stream))
+        with _starting_with(spark, {"spark.sql.shuffle.partitions": str(_state_stores(rows))}):
+            queries = job(stream)
+        wait_for(queries)
 
     batches = [name for name in files.names_in(spark, waiting) if name.startswith("batch=")]
     if files.names_in(spark, landing) or not batches:

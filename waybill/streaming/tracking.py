@@ -1,8 +1,7 @@
 """Follow each shipment through the change feed: its state, its delivery, and its deadline.
 
-These jobs hold one row of state per shipment, built from minima and maxima over ``change_id``,
-so that neither repeats nor the order of arrival matter. They set no watermark: a correction
-counts however late it comes.
+What these jobs know of a shipment is built from minima and maxima over ``change_id``, so that the
+order of arrival does not matter. They set no watermark: a correction counts however late it comes.
 """
 
 from __future__ import annotations
@@ -19,11 +18,22 @@ from waybill.sources import files
 from waybill.sources.versions import Versions
 from waybill.sources.workspace import concurrently, output_folder
 from waybill.streaming.keyed_table import KeyedTable
+from waybill.streaming.repeats import start_distinct_batches
 from waybill.streaming.runtime import replay_changes, start_batches
 
 MAX_HOURS_TO_REPORT = 14 * 24
 
 
+def _newest_with_count(states: DataFrame) -> DataFrame:
+    """Reduce each shipment's tracking rows to the newest, adding up their counts."""
+    state = F.struct(*states.drop("shipment_id", "change_count").columns)
+    merged = states.groupBy("shipment_id").agg(
+        F.max_by(state, "last_change_id").alias("state"),
+        F.sum("change_count").alias("change_count"),
+    )
+    return merged.select("shipment_id", "state.*", "change_count")
+
+
 def tracking_table(spark: SparkSession, target: str) -> KeyedTable:
     """The latest state of every shipment, as kept by :func:`start_tracker`."""
     schema = (
@@ -31,7 +41,8 @@ def tracking_table(spark: SparkSession, target: str) -> KeyedTable:
         "status string, expected_delivery_date date, actual_delivery_date date, "
         "is_deleted boolean, change_count bigint"
     )
-    return KeyedTable(spark, files.child(target, "tracking"), schema, "shipment_id")
+    folder = files.child(target, "tracking")
+    return KeyedTable(spark, folder, schema, "shipment_id", merge=_newest_with_count)
 
 
 def deliveries_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -61,20 +72,23 @@ def start_tracker(
 
     A deleted shipment stays, marked as such, so that an older change cannot bring it back.
     """
-    state = F.struct(
+    table = tracking_table(changes.sparkSession, target)
+    states = changes.select(
+        "shipment_id",
         F.col("change_id").alias("last_change_id"),
-        *("changed_at", "carrier_id", "status", "expected_delivery_date", "actual_delivery_date"),
+        "changed_at",
+        "carrier_id",
+        "status",
+        "expected_delivery_date",
+        "actual_delivery_date",
         is_delete().alias("is_deleted"),
     )
-    tracked = (
-        changes.select("change_id", "shipment_id", state.alias("state"))
-        .dropDuplicates(["change_id"])
-        .groupBy("shipment_id")
-        .agg(F.max("state").alias("state"), F.count("*").alias("change_count"))
-        .select("shipment_id", "state.*", "change_count")
-    )
-    table = tracking_table(changes.sparkSession, target)
-    return start_batches(tracked, table.upsert, target, "tracking", every)
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        fresh = arrived.where("is_new").select(*states.columns, F.lit(1).alias("change_count"))
+        table.upsert(_newest_with_count(fresh), batch)
+
+    return start_distinct_batches(states, "last_change_id", store, target, "tracking", every)
 
 
 def start_delivery_pairing(
