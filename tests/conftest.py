@@ -15,7 +15,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A session whose zone changes its clocks, and whose overwrites default to dynamic.
 
     No job may depend on either setting.
@@ -24,6 +24,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Jobs this short end before the optimizing compiler has paid for itself.

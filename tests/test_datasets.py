@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import ODD_TEXTS, frame, shipment
+from waybill import files
 from waybill.functions.delivery import shipment_calendar
-from waybill.sources import files
 from waybill.sources.datasets import publish_partitioned, read_partitioned
 from waybill.sources.versions import Versions
-from waybill.sources.workspace import materialize, shared_folder
 from waybill.streaming.keyed_table import KeyedTable
+from waybill.workspace import materialize, shared_folder
 
 
 def dated(spark, regions):

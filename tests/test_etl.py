@@ -18,7 +18,7 @@ from waybill.plans.cleaning import clean_shipments
 from waybill.plans.enrichment import process_shipments
 from waybill.plans.etl import PROCESSED, etl_quality_gate, read_processed, run_etl
 from waybill.plans.gate import QualityGateError
-from waybill.reports.summaries import costliest_carriers, first_regions
+from waybill.plans.summaries import costliest_carriers, first_regions
 from waybill.sources.tables import read_star
 
 

@@ -21,7 +21,7 @@ from waybill.operators.components import connected_components
 from waybill.operators.joins import lookup
 from waybill.operators.ranks import value_at_rank
 from waybill.operators.search import constant_array, count_at_most
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 ROWS = 12_000
 

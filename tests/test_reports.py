@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.comparing import plan_of, rows_of
 from tests.samples import change, frame, shipment
 from waybill.functions import delivery
-from waybill.reports import billing, carriers, customer_sequences, lanes, punctuality, summaries
+from waybill.plans import summaries
+from waybill.reports import billing, carriers, customer_sequences, lanes, punctuality
 from waybill.sources.tables import read_table
 
 

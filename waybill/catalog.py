@@ -30,6 +30,7 @@ from waybill.plans.models import (
 )
 from waybill.plans.recovery_drill import daily_refresh_restart
 from waybill.plans.reload import reload_source_tables
+from waybill.plans.summaries import carrier_cost_report, regional_delivery_report
 from waybill.plans.synthetic import generate_test_dimensions, generate_test_shipments
 from waybill.plans.transfers import database_bulk_load
 from waybill.quality.constraints import (
@@ -86,7 +87,6 @@ from waybill.reports.sketches import (
     approx_cost_quantiles,
     approx_heavy_customers,
 )
-from waybill.reports.summaries import carrier_cost_report, regional_delivery_report
 from waybill.reports.warehouses import (
     overdue_backlog_ageing,
     warehouse_daily_load,
@@ -119,6 +119,8 @@ JOBS_BY_TOPIC = {
         monthly_mart_from_published,
         daily_refresh_restart,
         reload_source_tables,
+        carrier_cost_report,
+        regional_delivery_report,
         generate_test_dimensions,
         generate_test_shipments,
         database_bulk_load,
@@ -175,8 +177,6 @@ JOBS_BY_TOPIC = {
         approx_cost_quantiles,
         approx_heavy_customers,
         approx_carrier_overlap,
-        carrier_cost_report,
-        regional_delivery_report,
         warehouse_daily_load,
         overdue_backlog_ageing,
         warehouse_volume_balancing,

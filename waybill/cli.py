@@ -34,6 +34,7 @@ _OPTIONS = {
     "--keep-in": {"help": "folder for what the job stores; by default a new shared folder"},
     "--output": {"help": "new folder for the result as Parquet; by default its start is printed"},
     "--intake": {"action": "store_true", "help": "read the intake in place of the stored tables"},
+    "--register-in": {"metavar": "SCHEMA", "help": "enter the tables in this catalog schema"},
     "--run-id": {"help": "the id of a stopped run resumes it; by default a new run starts"},
     "--attempts": {"type": int, "default": daily.DailyRun.max_attempts},
     "--retry-wait": {"type": float, "default": daily.DailyRun.retry_wait_seconds, "metavar": "S"},
@@ -78,7 +79,9 @@ def _etl(spark: SparkSession, given: Arguments) -> None:
 
 def _models(spark: SparkSession, given: Arguments) -> None:
     """Build the enriched shipments and the performance mart."""
-    models.build_models(_star(spark, given), given.target)
+    built = models.build_models(_star(spark, given), given.target)
+    if given.register_in:
+        models.register_models(built, given.target, given.register_in)
 
 
 def _test_models(spark: SparkSession, given: Arguments) -> None:
@@ -132,7 +135,7 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
 _COMMANDS = {
     "run": (_run, "job --source --keep-in --output"),
     "etl": (_etl, "--source --target --intake"),
-    "models": (_models, "--source --target --intake"),
+    "models": (_models, "--source --target --intake --register-in"),
     "test-models": (_test_models, "--source --target --intake"),
     "daily": (_daily, "--source --target --run-id --attempts --retry-wait"),
     "generate": (_generate, "--target --shipments --customers --seed --loaded-at"),

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.functions.text import first_label
+from waybill.functions.conditions import first_label
 
 _MANTISSA_BITS = 53
 

@@ -1,9 +1,8 @@
-"""Comparing and labelling text."""
+"""Comparing text."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,22 +14,3 @@ def folded(text: Column | str) -> Column:
     Other letters stay as they are, so the result depends on no locale or Unicode version.
     """
     return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def first_label(conditions: Mapping[str, Column]) -> Column:
-    """The label of the first condition that holds; null if none does."""
-    (label, condition), *others = conditions.items()
-    chosen = F.when(condition, label)
-    for label, condition in others:
-        chosen = chosen.when(condition, label)
-    return chosen
-
-
-def all_labels(conditions: Mapping[str, Column]) -> Column:
-    """An array with the label of each condition that holds, and null for each that does not."""
-    return F.array(*(F.when(condition, label) for label, condition in conditions.items()))
-
-
-def fails(condition: Column) -> Column:
-    """Whether ``condition`` is false or unknown."""
-    return ~F.coalesce(condition, F.lit(False))

@@ -7,17 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.files import child
 from waybill.functions import clock
-from waybill.functions.text import first_label
+from waybill.functions.conditions import first_label
 from waybill.operators import ordered
 from waybill.operators.blocks import Blocks
 from waybill.operators.records import latest
 from waybill.plans.enrichment import customer_histories
 from waybill.schemas import SCHEMAS
-from waybill.sources.files import child
 from waybill.sources.tables import read_table
 from waybill.sources.versions import Versions
-from waybill.sources.workspace import output_folder
+from waybill.workspace import output_folder
 
 _UPDATABLE = ("customer_name", "email", "city", "region")
 

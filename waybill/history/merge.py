@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.files import child
 from waybill.functions.changes import is_delete
 from waybill.operators.records import latest
 from waybill.schemas import SCHEMAS, SHIPMENT_COLUMNS
-from waybill.sources.files import child
 from waybill.sources.tables import read_table
 from waybill.sources.versions import Versions
-from waybill.sources.workspace import output_folder
+from waybill.workspace import output_folder
 
 
 def changed_ids(changes: DataFrame) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from waybill import files
 from waybill.functions import delivery
+from waybill.functions.conditions import first_label
 from waybill.functions.numbers import COST_TOTAL, or_zero
-from waybill.functions.text import first_label
 from waybill.history.merge import changed_ids, final_rows
 from waybill.schemas import SCHEMAS, schema_of
-from waybill.sources import datasets, files
+from waybill.sources import datasets
 from waybill.sources.datasets import LONG_REGION, PARTITION_COLUMNS, REGION
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize, output_folder
+from waybill.workspace import materialize, output_folder
 
 DATASET = "partitioned_shipments"
 DATASET_SCHEMA = StructType(

@@ -10,7 +10,7 @@ from waybill.functions.changes import is_delete
 from waybill.operators.balances import balances, on_each_day
 from waybill.operators.records import latest
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 _MEASURES = (*performance.COUNTS, "total_shipping_cost")
 

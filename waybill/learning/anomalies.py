@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import delivery
+from waybill.functions.conditions import first_label
 from waybill.functions.numbers import or_zero, ratio
-from waybill.functions.text import first_label
 from waybill.operators import ordered
 from waybill.operators.blocks import Blocks
 from waybill.operators.joins import lookup
 from waybill.reports.lanes import LANE
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import concurrently, materialize
+from waybill.workspace import concurrently, materialize
 
 # How many shipments' worth of the overall figures a group's own figures start from.
 _PRIOR_FOR_SPREAD = 10

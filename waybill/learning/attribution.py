@@ -10,7 +10,7 @@ from waybill.functions.numbers import ratio
 from waybill.operators.checks import stacked
 from waybill.operators.joins import lookup
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 # The factors that make up a route, in the order in which they are updated. The customer is last.
 _ROUTE_FACTORS = {

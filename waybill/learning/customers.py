@@ -12,7 +12,7 @@ from waybill.functions.numbers import ratio, total_cost, total_weight
 from waybill.learning.fitting import fit_logistic, probability
 from waybill.operators import kmeans
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 CUTOFF = date(2026, 6, 1)
 

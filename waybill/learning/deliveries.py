@@ -20,7 +20,7 @@ from waybill.learning.fitting import PRIOR_ROWS, fit_additive, fit_logistic, pro
 from waybill.operators.joins import lookup
 from waybill.plans.enrichment import with_attributes
 from waybill.sources.tables import Star, read_star
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 CUTOFF = date(2026, 6, 1)
 

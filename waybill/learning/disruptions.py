@@ -18,7 +18,7 @@ from waybill.functions import delivery
 from waybill.functions.numbers import clamped, or_zero, ratio, total_cost
 from waybill.operators.joins import lookup
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 MIN_SHIFT_DAYS = 0.3
 MIN_Z_SCORE = 4.0

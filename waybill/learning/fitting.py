@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 # The size of an additive model. Rarer levels, like unseen ones, get no effect of their own.
 MAX_LEVELS = 1_000

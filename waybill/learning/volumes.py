@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.numbers import clamped, or_zero, ratio
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 FIRST_DAY = date(2026, 6, 15)
 

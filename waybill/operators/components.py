@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 
 def _lowest_parents(edges: DataFrame, of: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 Rank = Callable[[Column], Column]
 

@@ -15,7 +15,7 @@ from waybill.operators.joins import lookup, lookup_in_blocks
 from waybill.plans.cleaning import clean_shipments
 from waybill.schemas import SCHEMAS, schema_of
 from waybill.sources.tables import Star, read_star
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 NAMES = ("customer_name", "warehouse_name", "carrier_name")
 

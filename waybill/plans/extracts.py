@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.files import child
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources import csv_extract
 from waybill.sources.csv_extract import HEADER, OK
-from waybill.sources.files import child
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import output_folder
+from waybill.workspace import output_folder
 
 CSV_FOLDER = "shipments_csv"
 LOADED_LINES = "extract_lines"

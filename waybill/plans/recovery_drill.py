@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.plans.daily import STAGE_OUTPUTS, DailyRun, tolerating_failed_checks
 from waybill.plans.models import ENRICHED
-from waybill.sources.workspace import output_folder
+from waybill.workspace import output_folder
 
 
 class _Stopped(BaseException):

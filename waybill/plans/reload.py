@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.text import first_label
+from waybill import files
+from waybill.functions.conditions import first_label
 from waybill.operators import checks
 from waybill.operators.records import mark_superseded
-from waybill.quality.constraints import column_rules, is_dangling, with_known_keys
+from waybill.plans.rules import column_rules, is_dangling, with_known_keys
 from waybill.schemas import CONSTRAINTS, LOAD_ORDER
-from waybill.sources import files, tables
+from waybill.sources import tables
 from waybill.sources.datasets import store
 from waybill.sources.tables import Star
-from waybill.sources.workspace import concurrently, materialize, output_folder
+from waybill.workspace import concurrently, materialize, output_folder
 
 QUARANTINE = "quarantine"
 

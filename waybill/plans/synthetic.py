@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.files import child
 from waybill.functions.delivery import CANCELLED, DELAYED, DELIVERED, IN_TRANSIT, has_status
 from waybill.functions.draws import Draws
 from waybill.operators import ordered
@@ -16,9 +17,8 @@ from waybill.operators.joins import lookup
 from waybill.plans.extracts import CSV_FOLDER
 from waybill.schemas import CONSTRAINTS
 from waybill.sources import csv_extract, tables
-from waybill.sources.files import child
 from waybill.sources.tables import Star
-from waybill.sources.workspace import concurrently, materialize, output_folder
+from waybill.workspace import concurrently, materialize, output_folder
 
 SEED = 42
 LOAD_TIME = datetime(2026, 1, 1)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from waybill.functions.text import all_labels
+from waybill.functions.conditions import all_labels
 from waybill.operators import checks
-from waybill.operators.joins import lookup
 from waybill.operators.records import count_copies
-from waybill.schemas import CONSTRAINTS, SCHEMAS
+from waybill.plans.rules import column_rules, is_dangling, read_parents, with_known_keys
+from waybill.schemas import CONSTRAINTS
 from waybill.sources.tables import read_table
 
 # The stored table that is offered for each source table.
@@ -24,17 +23,6 @@ OFFERED_AS = {
 }
 
 
-def column_rules(name: str) -> list[checks.Rule]:
-    """The required columns, text lengths and numeric precisions of the source table ``name``."""
-    declared = CONSTRAINTS[name]
-    amounts = [field for field in SCHEMAS[name] if isinstance(field.dataType, DecimalType)]
-    return [
-        *map(checks.not_null, declared.required),
-        *(checks.max_length(column, limit) for column, limit in declared.max_lengths.items()),
-        *(checks.precision(field.name, field.dataType) for field in amounts),
-    ]
-
-
 def check_columns(rows: DataFrame, name: str) -> DataFrame:
     """How many of ``rows`` break each column rule of the source table ``name``."""
     return checks.count_broken(rows, column_rules(name))
@@ -50,35 +38,6 @@ def check_keys(rows: DataFrame, name: str) -> DataFrame:
     return profiles.withColumn("passed", F.col("null_rows") + F.col("repeated_values") == 0)
 
 
-def with_known_keys(
-    rows: DataFrame, parents: Mapping[str, DataFrame], *, spread_by: str, like: DataFrame
-) -> DataFrame:
-    """Look up each foreign key column in its parent table, where it must be unique.
-
-    :func:`is_unmatched` and :func:`is_dangling` then apply to the result.
-    """
-    for column, parent in parents.items():
-        known = parent.select(column, F.lit(True).alias(f"_known_{column}"))
-        rows = lookup(rows, known, column, spread_by=spread_by, like=like)
-    return rows
-
-
-def is_unmatched(column: str) -> Column:
-    """Whether the foreign key is null or absent from its parent."""
-    return F.col(f"_known_{column}").isNull()
-
-
-def is_dangling(column: str) -> Column:
-    """Whether the foreign key has a value that its parent lacks."""
-    return F.col(column).isNotNull() & is_unmatched(column)
-
-
-def read_parents(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The three dimensions, by the shipment column that points to each."""
-    foreign_keys = CONSTRAINTS["shipments"].foreign_keys
-    return {column: read_table(spark, source, name) for column, name in foreign_keys.items()}
-
-
 def check_foreign_keys(intake: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """One row per intake row and dangling foreign key, with the row's number of ``copies``."""
     distinct = count_copies(intake.select("intake_id", "shipment_id", *parents))
@@ -88,7 +47,9 @@ def check_foreign_keys(intake: DataFrame, parents: Mapping[str, DataFrame]) -> D
     return listed.where(F.col("column_name").isNotNull())
 
 
-def _over_offered_tables(spark: SparkSession, source: str, check) -> DataFrame:
+def _over_offered_tables(
+    spark: SparkSession, source: str, check: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
     return checks.stacked(
         check(read_table(spark, source, stored), name).select(
             F.lit(stored).alias("table_name"), "*"

@@ -15,7 +15,7 @@ from waybill.operators.records import count_copies
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources.csv_extract import OK, judge_lines
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 
 def measure_feed(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from waybill.functions.text import folded
 from waybill.operators.components import connected_components
 from waybill.operators.joins import lookup
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 # A detail that more accounts share than this is a placeholder, and identifies nobody.
 MAX_SHARING_ACCOUNTS = 20

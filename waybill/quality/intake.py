@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.files import child
 from waybill.functions import clock, delivery
+from waybill.functions.conditions import all_labels, first_label
 from waybill.functions.numbers import or_zero
-from waybill.functions.text import all_labels, first_label
 from waybill.operators.records import mark_superseded
 from waybill.plans.cleaning import clean_shipments, current_versions, defects
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources.datasets import store
-from waybill.sources.files import child
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import output_folder
+from waybill.workspace import output_folder
 
 DROPPED = "dropped_shipments"
 

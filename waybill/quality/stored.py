@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import delivery, performance
+from waybill.functions.conditions import all_labels
 from waybill.functions.delivery import CANCELLED, DELAYED, DELIVERED, IN_TRANSIT, has_status
-from waybill.functions.text import all_labels, folded
+from waybill.functions.text import folded
 from waybill.operators.joins import lookup
 from waybill.plans.models import performance_mart
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import concurrently, materialize
+from waybill.workspace import concurrently, materialize
 
 LABELS = ("status", "destination_region")
 # Shipments that agree in all of these are the same booking.

@@ -12,7 +12,7 @@ from waybill.functions.numbers import ratio, share_rounded_up, total_cost, total
 from waybill.operators.joins import lookup
 from waybill.operators.ranks import locate_rank, value_at_rank
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 WEIGHT_BANDS_KG = (0, 1, 5, 10, 25, 50)
 _DIGEST_BUCKETS = 16**4

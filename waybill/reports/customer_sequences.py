@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import delivery
+from waybill.functions.conditions import fails, first_label
 from waybill.functions.numbers import COST_TOTAL, WEIGHT_TOTAL, ratio, total_cost, total_weight
-from waybill.functions.text import fails, first_label
 from waybill.operators import ordered
 from waybill.operators.blocks import Blocks
 from waybill.operators.joins import lookup
 from waybill.plans.enrichment import customer_histories
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 
 def accumulate_spend(shipments: DataFrame, days: int = 30) -> DataFrame:

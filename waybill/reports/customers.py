@@ -14,7 +14,7 @@ from waybill.functions.numbers import COST_TOTAL, or_zero, ratio, total_cost
 from waybill.operators import ordered
 from waybill.operators.blocks import Blocks
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 
 def summarize_customers(customers: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import delivery
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 # 2**14 registers or entries give a standard error of 0.8%.
 _LOG_SKETCH_SIZE = 14

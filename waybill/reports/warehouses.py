@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import delivery
+from waybill.functions.conditions import first_label
 from waybill.functions.numbers import ratio, total_cost
-from waybill.functions.text import first_label
 from waybill.operators.balances import balances, on_each_day
 from waybill.operators.joins import estimated_bytes
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 # Up to this stored size, each month's lanes are balanced where they are, with no further shuffle.
 _FEW_LANES_BYTES = 4 * 1024 * 1024

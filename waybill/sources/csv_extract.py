@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
-from waybill.functions.text import first_label
+from waybill.functions.conditions import first_label
 from waybill.operators.joins import lookup
 from waybill.schemas import DATE_COLUMNS, SCHEMAS, SHIPMENT_COLUMNS
-from waybill.sources.workspace import materialize
+from waybill.workspace import materialize
 
 EXTRACT_SCHEMA = StructType(
     [
@@ -81,9 +81,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    lines_before = F.sum("lines").over(Window.partitionBy(split[0]).orderBy(split[1])) - F.col(
-        "lines"
-    )
+    along_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    lines_before = F.sum("lines").over(along_file) - F.col("lines")
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("position").alias("first"))

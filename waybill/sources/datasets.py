@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from waybill.sources import files
+from waybill import files
 
 REGION = "destination_region"
 PARTITION_COLUMNS = (REGION, "shipment_year", "shipment_month")
@@ -42,6 +42,19 @@ def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     return publish_view(store(rows, files.child(folder, name)), name)
 
 
+def register_table(stored: DataFrame, name: str, location: str) -> None:
+    """Enter the Parquet table ``stored`` at ``location`` in the catalog, for other sessions' SQL.
+
+    The entry is external, so dropping it leaves the files. An existing one is pointed at them.
+    """
+    spark = stored.sparkSession
+    uri = files.qualified(spark, location)
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :uri", {"name": name, "uri": uri})
+    else:
+        spark.catalog.createTable(name, uri, "parquet", stored.schema)
+
+
 def _cannot_name_folder(region: Column) -> Column:
     name_bytes = F.octet_length(region) + 2 * F.regexp_count(region, F.lit(_ESCAPED_IN_NAMES))
     might_not_fit = 3 * F.octet_length(region) > _MAX_NAME_BYTES

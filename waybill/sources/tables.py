@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill import files
 from waybill.schemas import SCHEMAS, as_struct
-from waybill.sources import files
 
 
 class Star(NamedTuple):

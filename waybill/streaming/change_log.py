@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.files import child
 from waybill.functions import delivery
 from waybill.functions.changes import is_delete
 from waybill.plans.enrichment import NAMES, with_attributes
-from waybill.sources.files import child
 from waybill.sources.tables import Star, read_star
 from waybill.sources.versions import Versions
-from waybill.sources.workspace import output_folder
 from waybill.streaming.repeats import start_distinct_batches
 from waybill.streaming.runtime import replay_changes
+from waybill.workspace import output_folder
 
 
 def enriched_log(spark: SparkSession, target: str) -> Versions:

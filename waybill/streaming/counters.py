@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.files import child
 from waybill.functions import clock
 from waybill.functions.changes import is_delete, is_insert, is_late_report
+from waybill.functions.conditions import fails
 from waybill.functions.numbers import COST_TOTAL, or_zero
-from waybill.functions.text import fails
 from waybill.plans.cleaning import is_clean
-from waybill.quality.constraints import is_unmatched, read_parents, with_known_keys
+from waybill.plans.rules import is_unmatched, read_parents, with_known_keys
 from waybill.schemas import CONSTRAINTS, SCHEMAS
-from waybill.sources.files import child
 from waybill.sources.versions import Versions
-from waybill.sources.workspace import concurrently, output_folder
 from waybill.streaming.repeats import Ordering, start_distinct_batches
 from waybill.streaming.runtime import replay, replay_changes
+from waybill.workspace import concurrently, output_folder
 
 _ACTIVITY_COUNTS = ("change_count", "bookings", "deletions")
 _MISSING = {f"missing_{name}": key for key, name in CONSTRAINTS["shipments"].foreign_keys.items()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.quality.constraints import read_parents
+from waybill.plans.rules import read_parents
 from waybill.sources.tables import read_star, read_table
 from waybill.streaming.change_log import start_enrichment
 from waybill.streaming.counters import start_hourly_activity, start_quality_counters

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
+from waybill.files import child
 from waybill.functions import delivery
+from waybill.functions.conditions import first_label
 from waybill.functions.numbers import total_cost, total_weight
-from waybill.functions.text import first_label
 from waybill.history.partitions import DATASET_SCHEMA
 from waybill.plans.cleaning import defects
 from waybill.schemas import SCHEMAS, schema_of
 from waybill.sources import datasets
 from waybill.sources.csv_extract import HEADER, OK, judge_lines
-from waybill.sources.files import child
 from waybill.sources.tables import read_table
-from waybill.sources.workspace import output_folder
 from waybill.streaming.runtime import MAX_BATCH_BYTES, replay, start_query
+from waybill.workspace import output_folder
 
 INGESTED = "ingested_shipments"
 QUARANTINED = "quarantined_lines"

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.files import child
 from waybill.operators.records import latest
-from waybill.sources.files import child
 from waybill.sources.versions import Versions
 
 

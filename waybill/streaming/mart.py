@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.files import child
 from waybill.functions import performance
 from waybill.functions.changes import is_delete
-from waybill.functions.text import fails
+from waybill.functions.conditions import fails
 from waybill.operators.checks import stacked
-from waybill.sources.files import child
 from waybill.sources.tables import read_table
 from waybill.sources.versions import Versions
-from waybill.sources.workspace import output_folder
 from waybill.streaming.keyed_table import KeyedTable
 from waybill.streaming.runtime import replay_changes, start_batches
+from waybill.workspace import output_folder
 
 _ID = "shipment_id"
 # At 8 bytes each, about 32 MB.

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from waybill import files
 from waybill.operators.joins import estimated_bytes
 from waybill.operators.search import count_at_most
 from waybill.schemas import SCHEMAS
 from waybill.session import shuffle_width
-from waybill.sources import files
 from waybill.sources.tables import read_table
 
 Job = Callable[[DataFrame], Sequence[StreamingQuery]]

@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill import files
 from waybill.functions import clock, delivery
 from waybill.functions.changes import is_delete, is_insert, is_update
-from waybill.functions.text import fails
+from waybill.functions.conditions import fails
 from waybill.operators.records import upsert
-from waybill.sources import files
 from waybill.sources.versions import Versions
-from waybill.sources.workspace import concurrently, output_folder
 from waybill.streaming.keyed_table import KeyedTable
 from waybill.streaming.repeats import start_distinct_batches
 from waybill.streaming.runtime import replay_changes, start_batches
+from waybill.workspace import concurrently, output_folder
 
 MAX_HOURS_TO_REPORT = 14 * 24
 
@@ -168,7 +168,10 @@ def start_overdue_alerts(
             F.max("changed_at").alias("last_changed_at"),
         )
         .select(
-            *("shipment_id", "booking.customer_id", "booking.carrier_id", "last_changed_at"),
+            "shipment_id",
+            "booking.customer_id",
+            "booking.carrier_id",
+            "last_changed_at",
             deadline.alias("deadline"),
             is_open.alias("is_open"),
         )

@@ -13,8 +13,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill import files
 from waybill.session import is_single_process
-from waybill.sources import files
 
 
 @functools.cache
