@@ -96,12 +96,14 @@ def greatest_before(value: Column | str) -> Scan:
 def _inheritance(labelled: DataFrame, blocks: Blocks, scans: dict[str, Scan]) -> DataFrame:
     """One row per block of a dominant group, with what it inherits for each scan."""
     position = F.struct(*blocks.order)
+    parts = (part.summarize_block(position).alias(f"_from_{n}") for n, part in scans.items())
     summaries = (
         labelled.where(blocks.is_hot())
         .groupBy(*(F.col(name).alias(f"_of_{name}") for name in (*blocks.keys, blocks.column)))
-        .agg(*(part.summarize_block(position).alias(f"_from_{n}") for n, part in scans.items()))
+        .agg(F.max(blocks.fingerprint).alias("_group"), *parts)
     )
-    neighbours = Window.partitionBy(*(f"_of_{key}" for key in blocks.keys))
+    # Without keys, the fingerprint keeps Spark from warning that these few rows share one task.
+    neighbours = Window.partitionBy("_group", *(f"_of_{key}" for key in blocks.keys))
     neighbours = neighbours.orderBy(f"_of_{blocks.column}")
     return summaries.withColumns(
         {f"_from_{n}": part.inherit(F.col(f"_from_{n}"), neighbours) for n, part in scans.items()}

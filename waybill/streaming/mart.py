@@ -56,7 +56,7 @@ def _near_batch(rows: DataFrame, changes: DataFrame) -> DataFrame:
     if size <= _MAX_BROADCAST_HASHES:
         hashes = F.broadcast(hashes)
     in_range = rows.where(F.col(_ID).between(first, last))
-    return in_range.join(hashes, F.xxhash64(_ID) == F.col("_hash"), "left_semi")
+    return in_range.join(hashes, F.xxhash64(_ID) == F.col("_hash")).drop("_hash")
 
 
 def _accept(changes: DataFrame, stored: DataFrame, applied: DataFrame) -> DataFrame:
