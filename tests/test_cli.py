@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from tests.comparing import data_files
 from waybill.catalog import JOBS
 from waybill.cli import main
@@ -15,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [words[0] for words in lines] == list(JOBS) and all(len(words) > 4 for words in lines)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_from_nothing_through_a_database_to_the_mart(spark, tmp_path, capsys):
     made, copied, out = (tmp_path / name for name in ("made", "copied", "out"))
     with embedded_database(spark) as database:

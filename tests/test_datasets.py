@@ -29,6 +29,21 @@ def test_any_text_survives_as_a_region_and_the_empty_one_turns_null(spark, targe
     assert rows_of(stored, "shipment_id", "destination_region") == expected
 
 
+def test_a_dominant_folder_is_written_by_several_tasks(spark, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "40k")
+    rows = session.range(60_000, numPartitions=8).withColumns(
+        {
+            "destination_region": F.when(F.col("id") >= 100, "North").otherwise("South"),
+            "shipment_year": F.lit(2026),
+            "shipment_month": F.lit(1),
+        }
+    )
+    names = publish_partitioned(rows, target).inputFiles()
+    assert sum("North" in name for name in names) > 3
+    assert sum("South" in name for name in names) == 1
+
+
 def ruin_files_of_south(target: str) -> None:
     for path in Path(target, "destination_region=South").rglob("*.parquet"):
         # Damage made up for the test: opening this file would fail the read.

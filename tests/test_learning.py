@@ -195,9 +195,10 @@ def test_planted_disruptions_are_found_to_the_day_and_a_lost_parcel_is_not(spark
     source = source_with(shipments=rows)
     found = disruptions.delivery_disruption_periods(spark, source).where("entity_type = 'carrier'")
     period = ("entity_id", "period_start", "period_end")
-    found = rows_of(found, *period, "shift_days", "affected_shipments")
+    found = rows_of(found, *period, "shift_days", "affected_shipments", "others_shift_days")
     assert {(int(row[0]), *row[1:3]): row[3] for row in found} == pytest.approx(periods, abs=0.4)
     assert [row[4] for row in found] == [100, 30, 140]
+    assert [row[5] for row in found] == pytest.approx([0, 0, 0], abs=0.3)
 
     listed = disruptions.disrupted_shipments(spark, source).where("entity_type = 'carrier'")
     slowed = [row for row in rows if delay(row["carrier_id"], row["shipment_date"]) > 0]

@@ -125,6 +125,22 @@ def test_the_mart_is_current_after_every_batch(feed, golden):
     assert totals(change(6, "I", s6), change(7, "D", s7)) == {"North": 3, "South": 2, "East": 1}
 
 
+def test_a_stream_that_runs_for_good_picks_up_new_files(spark, golden, target, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (query,) = follow(spark, "tracker", str(landing), golden, target, every="1 second")
+    try:
+        for number, op in enumerate("DI"):
+            rows = samples.as_arrow("shipment_changes", [change(number, op, OPEN)])
+            pq.write_table(rows, tmp_path / "whole.parquet")
+            (tmp_path / "whole.parquet").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            tracked = tracking.tracking_table(spark, target).read()
+            assert rows_of(tracked, "is_deleted", "change_count") == [(op == "D", number + 1)]
+    finally:
+        query.stop()
+
+
 def test_text_files_are_ingested_once_each(spark, golden, target, tmp_path):
     # The faulty lines are made up for the test.
     good = "S1,C1,W1,Carrier 2,2026-01-30,2026-02-02,,Delivered,2.5,100,North"

@@ -104,103 +104,103 @@ from waybill.streaming.tracking import (
 
 JOBS_BY_TOPIC = {
     "Loading and publishing": (
-        clean_intake_shipments,
-        daily_refresh,
-        process_intake_ungated,
         etl_publish_processed,
         etl_quality_gate,
-        source_row_counts,
-        export_csv_extract,
-        load_csv_extract,
-        extract_file_audit,
-        model_test_suite,
+        carrier_cost_report,
+        regional_delivery_report,
         build_enriched_model,
         build_performance_mart,
-        monthly_mart_from_published,
+        model_test_suite,
+        daily_refresh,
         daily_refresh_restart,
+        monthly_mart_from_published,
         reload_source_tables,
-        carrier_cost_report,
-        regional_delivery_report,
+        database_bulk_load,
+        export_csv_extract,
+        load_csv_extract,
+        extract_file_audit,
         generate_test_dimensions,
         generate_test_shipments,
-        database_bulk_load,
+        clean_intake_shipments,
+        process_intake_ungated,
+        source_row_counts,
     ),
     "Data quality": (
+        cleaning_quarantine,
         audit_unique_keys,
-        audit_column_constraints,
         audit_foreign_keys,
-        change_feed_health,
-        extract_source_reconciliation,
-        customer_identity_clusters,
-        cleaning_quarantine,
+        audit_column_constraints,
         branch_reconciliation,
-        intake_column_profile,
-        intake_source_diff,
         status_date_conflicts,
         double_booked_shipments,
         label_spelling_audit,
+        intake_column_profile,
+        intake_source_diff,
+        customer_identity_clusters,
+        change_feed_health,
+        extract_source_reconciliation,
         repaired_performance_mart,
     ),
     "Changes and history": (
-        upsert_customers,
-        customer_location_history,
-        customer_as_of_shipment,
         merge_shipment_changes,
         refresh_changed_partitions,
         resequence_customer_history,
-        status_transition_times,
         daily_mart_snapshots,
+        upsert_customers,
+        customer_location_history,
+        customer_as_of_shipment,
+        status_transition_times,
     ),
     "Reports": (
-        cost_by_weight_band,
-        carrier_tariff_fit,
-        shipping_cost_outliers,
-        stratified_audit_sample,
         monthly_carrier_scorecard,
-        rolling_on_time_rate,
+        lane_performance,
         performance_subtotals,
-        customer_running_spend,
-        customer_late_streaks,
-        carrier_switch_after_delay,
-        consolidation_batches,
+        rolling_on_time_rate,
+        warehouse_daily_load,
+        overdue_backlog_ageing,
+        transit_time_percentiles,
+        best_carrier_per_lane,
+        cost_by_weight_band,
+        shipping_cost_outliers,
         customer_shipping_summary,
+        customer_running_spend,
         customer_cohort_retention,
         top_customers_per_region,
         customer_spend_concentration,
-        lane_performance,
-        transit_time_percentiles,
-        best_carrier_per_lane,
-        carrier_arrival_curves,
-        on_time_change_breakdown,
-        carrier_promise_revisions,
+        customer_late_streaks,
+        carrier_switch_after_delay,
         approx_active_customers,
         approx_cost_quantiles,
         approx_heavy_customers,
         approx_carrier_overlap,
-        warehouse_daily_load,
-        overdue_backlog_ageing,
+        stratified_audit_sample,
+        consolidation_batches,
         warehouse_volume_balancing,
+        carrier_tariff_fit,
+        carrier_arrival_curves,
+        on_time_change_breakdown,
+        carrier_promise_revisions,
     ),
     "Streams, replayed from stored feeds": (
+        stream_extract_ingest,
         stream_enrich_changes,
+        stream_shipment_tracker,
+        stream_performance_mart,
         stream_hourly_carrier_activity,
         stream_quality_counters,
-        stream_extract_ingest,
-        stream_performance_mart,
-        stream_shipment_tracker,
-        stream_booking_to_delivery,
         stream_overdue_alerts,
+        stream_booking_to_delivery,
     ),
     "Models": (
-        shipment_anomaly_scores,
         delay_driver_effects,
-        customer_segments,
-        customer_lapse_risk,
         late_delivery_risk,
         transit_days_prediction,
+        warehouse_volume_forecast,
+        customer_segments,
+        customer_lapse_risk,
+        shipment_anomaly_scores,
         delivery_disruption_periods,
         disrupted_shipments,
-        warehouse_volume_forecast,
     ),
 }
 JOBS = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}

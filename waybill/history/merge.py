@@ -44,7 +44,8 @@ def merge_shipment_changes(
     """Merge the change feed into the stored shipments, and return the table as stored.
 
     The first merge into a target starts from the source's shipments. Each writes a new version,
-    so a stop leaves the earlier one readable, and a rerun completes the merge.
+    so a stop leaves the earlier one readable, and a rerun completes the merge. The table keeps no
+    change ids: a feed that has a shipment's older change must still have its newer ones.
     """
     table = merged_table(spark, output_folder(spark, target, "merge"))
     stored = read_table(spark, source, "shipments") if table.last() is None else table.read_last()

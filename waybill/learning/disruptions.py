@@ -85,6 +85,14 @@ def _daily_excess(shipments: DataFrame) -> DataFrame:
     )
 
 
+def _with_others(days: DataFrame) -> DataFrame:
+    """Add each day's figures for all the other carriers, or all the other warehouses."""
+    peers = Window.partitionBy("entity_type", "day")
+    return days.withColumns(
+        {f"others_{name}": F.sum(name).over(peers) - F.col(name) for name in ("excess", "timed")}
+    )
+
+
 def _stands_out(excess: Column, timed: Column, variance: Column) -> Column:
     return (F.abs(excess) >= MIN_SHIFT_DAYS * timed) & (
         F.abs(excess) > MIN_Z_SCORE * F.sqrt(timed * variance)
@@ -131,17 +139,22 @@ def find_disruptions(shipments: DataFrame) -> DataFrame:
     """One row per carrier or warehouse and period of days sent whose delays had shifted.
 
     ``shift_days`` is the period's mean delay less the usual one, and ``z_score`` its size in
-    standard errors. The shipments sent in the period are counted, with their cost.
+    standard errors. ``others_shift_days`` is the shift of its peers on the same days, which tells
+    a fault of its own from a peak season. The shipments sent are counted, with their cost.
     """
     excess, timed, variance = F.sum("excess"), F.sum("timed"), F.max("variance")
     figures = {
         "avg_delay_days": ratio(F.sum("delay"), timed),
         "usual_delay_days": ratio(F.sum("delay") - excess, timed),
         "shift_days": ratio(excess, timed),
+        "others_shift_days": ratio(F.sum("others_excess"), F.sum("others_timed")),
         "z_score": ratio(excess, F.sqrt(timed * variance)),
     }
     return (
-        _trimmed(_marked_runs(_daily_excess(shipments)))
+        _daily_excess(shipments)
+        .transform(_with_others)
+        .transform(_marked_runs)
+        .transform(_trimmed)
         .groupBy(*_ENTITY, "run")
         .agg(
             F.min("day").alias("period_start"),

@@ -12,7 +12,7 @@ from waybill.plans.enrichment import NAMES, with_attributes
 from waybill.sources.tables import Star, read_star
 from waybill.sources.versions import Versions
 from waybill.streaming.repeats import start_distinct_batches
-from waybill.streaming.runtime import replay_changes
+from waybill.streaming.replay import replay_changes
 from waybill.workspace import output_folder
 
 

@@ -18,7 +18,7 @@ from waybill.plans.rules import is_unmatched, read_parents, with_known_keys
 from waybill.schemas import CONSTRAINTS, SCHEMAS
 from waybill.sources.versions import Versions
 from waybill.streaming.repeats import Ordering, start_distinct_batches
-from waybill.streaming.runtime import replay, replay_changes
+from waybill.streaming.replay import replay, replay_changes
 from waybill.workspace import concurrently, output_folder
 
 _ACTIVITY_COUNTS = ("change_count", "bookings", "deletions")

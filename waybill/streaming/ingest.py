@@ -17,7 +17,8 @@ from waybill.schemas import SCHEMAS, schema_of
 from waybill.sources import datasets
 from waybill.sources.csv_extract import HEADER, OK, judge_lines
 from waybill.sources.tables import read_table
-from waybill.streaming.runtime import MAX_BATCH_BYTES, replay, start_query
+from waybill.streaming.replay import replay
+from waybill.streaming.runtime import MAX_BATCH_BYTES, start_query
 from waybill.workspace import output_folder
 
 INGESTED = "ingested_shipments"

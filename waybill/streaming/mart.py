@@ -14,7 +14,8 @@ from waybill.operators.checks import stacked
 from waybill.sources.tables import read_table
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
-from waybill.streaming.runtime import replay_changes, start_batches
+from waybill.streaming.replay import replay_changes
+from waybill.streaming.runtime import start_batches
 from waybill.workspace import output_folder
 
 _ID = "shipment_id"
@@ -49,7 +50,7 @@ def _near_batch(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``rows`` of the shipments that ``changes`` touch, and perhaps a few more.
 
     The range of ids skips whole files, and the ids' hashes sift the rest during the scan. Only a
-    batch too large for that, as in a backfill, makes the rows shuffle.
+    batch too large for that, as in a replay, makes the rows shuffle.
     """
     size, first, last = changes.agg(F.count("*"), F.min(_ID), F.max(_ID)).first()
     hashes = changes.select(F.xxhash64(_ID).alias("_hash")).distinct()

@@ -1,4 +1,4 @@
-"""Starting the streaming jobs, and feeding them from a landing folder or a stored table.
+"""Starting the streaming jobs and waiting for them.
 
 Every job keeps its checkpoint and its tables under one ``target``. A batch writes only under its
 own number (see :mod:`waybill.sources.versions`), so a batch that is run again after a stop loses
@@ -7,28 +7,20 @@ and doubles nothing.
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill import files
-from waybill.operators.joins import estimated_bytes
-from waybill.operators.search import count_at_most
 from waybill.schemas import SCHEMAS
-from waybill.session import shuffle_width
-from waybill.sources.tables import read_table
 
-Job = Callable[[DataFrame], Sequence[StreamingQuery]]
 Store = Callable[[DataFrame, int], object]
 
-MIN_REPLAY_BATCHES = 3
 MAX_BATCH_BYTES = 32 * 1024**3
-_BYTES_PER_STORE = 32 * 1024**2
 
 # Used unless the session says otherwise. State grows with the feed, so it belongs on disk, and a
 # checkpoint should upload only what its batch has changed.
@@ -43,8 +35,8 @@ _STARTING = threading.RLock()
 
 
 @contextmanager
-def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are changed for no longer."""
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block. A query that starts in it keeps them."""
     with _STARTING:
         before = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
@@ -70,7 +62,7 @@ def start_query(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.child(target, "_checkpoints", name))
     settings = {key: spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
-    with _starting_with(spark, settings):
+    with starting_with(spark, settings):
         return writer.trigger(**trigger).start()
 
 
@@ -114,61 +106,3 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Stream the Parquet files that land anywhere in ``folder``, with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(folder, recursiveFileLookup=True)
-
-
-def _cut_into_batches(rows: DataFrame, arrival: Column, folder: str) -> None:
-    """Write ``rows`` into one subfolder per batch, numbered in order of ``arrival``."""
-    count = max(MIN_REPLAY_BATCHES, math.ceil(2 * estimated_bytes(rows) / MAX_BATCH_BYTES))
-    shares = [number / count for number in range(1, count)]
-    quantiles = rows.select(F.percentile_approx(arrival, shares).alias("starts"))
-    text = quantiles.select(F.to_json("starts")).first()[0]
-    starts = F.from_json(F.lit(text or "[]"), quantiles.schema["starts"].dataType)
-    batched = rows.withColumn("batch", count_at_most(starts, arrival, len(shares)))
-    batched.write.mode("overwrite").partitionBy("batch").parquet(folder)
-
-
-def _state_stores(feed: DataFrame) -> int:
-    """A shuffle width that suits the feed, within the session's.
-
-    Each partition is a state store that commits in every batch, and adaptive execution cannot
-    merge them, so a width that was chosen for the shipments may be far too much.
-    """
-    spark = feed.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(feed) // _BYTES_PER_STORE)
-    return min(wanted, shuffle_width(spark))
-
-
-def replay(
-    spark: SparkSession, source: str, table: str, arrival: Column, target: str, job: Job
-) -> None:
-    """Backfill a streaming job from a stored table, in several batches in order of ``arrival``.
-
-    Each batch is moved into the landing folder whole while the job is down, and the job then
-    resumes from its checkpoint. A stopped replay goes on where it was.
-    """
-    waiting, landing, ready = (
-        files.child(target, "_replay", table, name) for name in ("waiting", "landing", "cut.json")
-    )
-    rows = read_table(spark, source, table)
-    if not files.exists(spark, ready):
-        _cut_into_batches(rows, arrival, waiting)
-        files.make_folder(spark, landing)
-        files.write_record(spark, ready, {"source": str(source)})
-
-    def catch_up() -> None:
-        stream = spark.readStream.schema(SCHEMAS[table]).parquet(landing, recursiveFileLookup=True)
-        with _starting_with(spark, {"spark.sql.shuffle.partitions": str(_state_stores(rows))}):
-            queries = job(stream)
-        wait_for(queries)
-
-    batches = [name for name in files.names_in(spark, waiting) if name.startswith("batch=")]
-    if files.names_in(spark, landing) or not batches:
-        catch_up()
-    for name in sorted(batches, key=lambda name: int(name.removeprefix("batch="))):
-        files.move(spark, files.child(waiting, name), files.child(landing, name))
-        catch_up()
-
-
-def replay_changes(spark: SparkSession, source: str, target: str, job: Job) -> None:
-    """Backfill a job from the stored change feed, in the order in which it was received."""
-    replay(spark, source, "shipment_changes", F.col("received_at"), target, job)

@@ -18,7 +18,8 @@ from waybill.operators.records import upsert
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
 from waybill.streaming.repeats import start_distinct_batches
-from waybill.streaming.runtime import replay_changes, start_batches
+from waybill.streaming.replay import replay_changes
+from waybill.streaming.runtime import start_batches
 from waybill.workspace import concurrently, output_folder
 
 MAX_HOURS_TO_REPORT = 14 * 24
