@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from waybill.functions.numbers import or_zero
+
 
 class Rule(NamedTuple):
     """A rule on one column that each row keeps or breaks on its own."""
@@ -39,33 +41,38 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def count_broken(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """In one pass, a row per rule: ``column_name``, ``rule_name`` and ``failing_rows``."""
+def _rows_where(condition: Column, copies: Column | int) -> Column:
+    return or_zero(F.sum(F.when(condition, copies)))
+
+
+def count_broken(rows: DataFrame, rules: Sequence[Rule], copies: Column | int = 1) -> DataFrame:
+    """In one pass, a row per rule: ``column_name``, ``rule_name`` and ``failing_rows``.
+
+    Each of ``rows`` counts ``copies`` times.
+    """
     results = (
         F.struct(
             F.lit(rule.column).alias("column_name"),
             F.lit(rule.name).alias("rule_name"),
-            F.count_if(rule.broken).alias("failing_rows"),
+            _rows_where(rule.broken, copies).alias("failing_rows"),
         )
         for rule in rules
     )
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def key_profile(rows: DataFrame, column: str) -> DataFrame:
+def key_profile(rows: DataFrame, column: str, copies: Column | int = 1) -> DataFrame:
     """One row that says how far ``column`` is from being a key.
 
     ``repeated_values`` counts the non-null values that occur more than once, and ``surplus_rows``
-    the rows beyond the first of each. ``row_count`` and ``null_rows`` come with them.
+    the rows beyond the first of each. ``row_count`` and ``null_rows`` come with them. Each of
+    ``rows`` counts ``copies`` times.
     """
     count, is_null = F.col("count"), F.col(column).isNull()
-    return (
-        rows.groupBy(column)
-        .count()
-        .agg(
-            F.coalesce(F.sum(count), F.lit(0)).alias("row_count"),
-            F.coalesce(F.sum(F.when(is_null, count)), F.lit(0)).alias("null_rows"),
-            F.count_if(~is_null & (count > 1)).alias("repeated_values"),
-            F.coalesce(F.sum(F.when(~is_null, count - 1)), F.lit(0)).alias("surplus_rows"),
-        )
+    counts = rows.groupBy(column).agg(F.sum(F.lit(copies)).alias("count"))
+    return counts.agg(
+        or_zero(F.sum(count)).alias("row_count"),
+        _rows_where(is_null, count).alias("null_rows"),
+        F.count_if(~is_null & (count > 1)).alias("repeated_values"),
+        _rows_where(~is_null, count - 1).alias("surplus_rows"),
     )

@@ -78,11 +78,9 @@ def _accept(changes: DataFrame, stored: DataFrame, applied: DataFrame) -> DataFr
     )
 
 
-def _tally(shipments: DataFrame, sign: Column) -> DataFrame:
-    return shipments.withColumns(performance.model_flags()).select(
-        "destination_region",
-        *((sign * value).alias(name) for name, value in performance.contributions().items()),
-    )
+def _tally(shipments: DataFrame, times: Column | None = None) -> DataFrame:
+    flagged = shipments.withColumns(performance.model_flags())
+    return flagged.groupBy("destination_region").agg(*performance.tallies(times))
 
 
 def _corrections(accepted: DataFrame) -> DataFrame:
@@ -112,7 +110,7 @@ def start_live_mart(
         write_sum(batch + 1, tallies.read([batch]), _corrections(accepted))
 
     if not tallies.has(0):
-        write_sum(0, _tally(stored, F.lit(1)))
+        write_sum(0, _tally(stored))
     return start_batches(changes, store, target, "live_mart", every)
 
 
