@@ -47,11 +47,11 @@ def feed(spark, tmp_path, target):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)
 
-    def land(name: str, source: str, rows: list[dict]):
+    def land(name: str, source: str, rows: list[dict], slack: str | None = None):
         if rows:
             table = "shipment_intake" if name == "quality" else "shipment_changes"
             pq.write_table(samples.as_arrow(table, rows), landing / f"{next(numbers)}.parquet")
-        wait_for(follow(session, name, str(landing), source, target))
+        wait_for(follow(session, name, str(landing), source, target, slack=slack))
         return STREAMS[name][1](session, target)
 
     return land
@@ -141,6 +141,15 @@ def test_a_stream_that_runs_for_good_picks_up_new_files(spark, golden, target, t
         query.stop()
 
 
+def test_an_ordered_feed_forgets_old_ids_and_still_knows_their_repeats(feed, spark, golden, target):
+    changes = [change(day, "U", OPEN, f"2026-07-{day}") for day in (10, 20, 30, 31)]
+    for rows in ([changes[0], changes[1]], [changes[2]], [changes[3], *changes[:3]]):
+        tracked = feed("tracker", golden, rows, slack="2 days")
+    assert rows_of(tracked, "last_change_id", "change_count") == [(31, 4)]
+    state = spark.read.format("statestore").load(f"{target}/_checkpoints/tracking")
+    assert rows_of(state, "key.change_id") == [(30,), (31,)]
+
+
 def test_text_files_are_ingested_once_each(spark, golden, target, tmp_path):
     # The faulty lines are made up for the test.
     good = "S1,C1,W1,Carrier 2,2026-01-30,2026-02-02,,Delivered,2.5,100,North"

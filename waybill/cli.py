@@ -47,6 +47,7 @@ _OPTIONS = {
     "--enforce-keys": {"action": "store_true", "help": "declare primary and foreign keys"},
     "--ranges": {"nargs": 4, "default": Ranges(), "metavar": ("COLUMN", "LOWER", "UPPER", "N")},
     "--every": {"help": 'run for good, with a batch this often, as in "1 minute"'},
+    "--slack": {"help": 'promise that no new row lands further out of order, as in "2 days"'},
 }
 
 
@@ -129,7 +130,7 @@ def _load_csv(spark: SparkSession, given: Arguments) -> None:
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Start or resume a streaming job on a landing folder."""
     places = (given.landing, given.source, given.target)
-    wait_for(feeds.follow(spark, given.stream, *places, given.every))
+    wait_for(feeds.follow(spark, given.stream, *places, given.every, given.slack))
 
 
 _COMMANDS = {
@@ -142,7 +143,7 @@ _COMMANDS = {
     "load-database": (_load_database, "--source --url --properties --enforce-keys"),
     "extract-database": (_extract_database, "--target --url --properties --ranges"),
     "load-csv": (_load_csv, "--landing --source --target"),
-    "stream": (_stream, "stream --landing --source --target --every"),
+    "stream": (_stream, "stream --landing --source --target --every --slack"),
 }
 
 

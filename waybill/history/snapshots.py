@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import clock, performance
@@ -15,7 +15,7 @@ from waybill.workspace import materialize
 _MEASURES = (*performance.COUNTS, "total_shipping_cost")
 
 
-def _contributions(rows: DataFrame, *carried) -> DataFrame:
+def _contributions(rows: DataFrame, *carried: Column | str) -> DataFrame:
     added = performance.contributions()
     return rows.withColumns(performance.model_flags()).select(
         "shipment_id", "destination_region", *carried, *(added[m].alias(m) for m in _MEASURES)

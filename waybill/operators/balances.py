@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,7 +27,7 @@ def balances(
     sum, so the window holds at most one row per calendar day.
     """
 
-    def entry(on: str, sign: int):
+    def entry(on: str, sign: int) -> Column:
         return F.struct(F.col(on).alias(day), F.lit(sign).alias("_sign"))
 
     ends = F.when(F.col("valid_to").isNotNull(), entry("valid_to", -1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.files import child
@@ -120,7 +120,7 @@ def generate_shipments(
         drawn, like = rows.withColumns(place), numbers.withColumns(place)
         rows = lookup(drawn, ids, list(place), spread_by="id", like=like)
 
-    def days(name: str, bounds: tuple[int, int]):
+    def days(name: str, bounds: tuple[int, int]) -> Column:
         return draws.integer(name, *bounds).cast("int")
 
     first_day, last_day = DAYS_SENT

@@ -55,9 +55,9 @@ def find_double_bookings(shipments: DataFrame) -> DataFrame:
     """
     hashed = shipments.select("shipment_id", *BOOKING, F.xxhash64(*BOOKING).alias("booking"))
     repeated = hashed.groupBy("booking").count().where(F.col("count") > 1).select("booking")
-    suspects = materialize(
-        lookup(hashed, materialize(repeated), "booking", "left_semi", spread_by="shipment_id")
-    )
+    sifted = lookup(hashed, materialize(repeated), "booking", "left_semi", spread_by="shipment_id")
+    # Without the rebalance, every task of the scan would leave a nearly empty file.
+    suspects = materialize(sifted.hint("rebalance", "shipment_id"))
     bookings = suspects.groupBy(*BOOKING).agg(
         F.min("shipment_id").alias("original_shipment_id"), F.count("*").alias("booking_count")
     )

@@ -11,7 +11,7 @@ from waybill.functions.changes import is_delete
 from waybill.plans.enrichment import NAMES, with_attributes
 from waybill.sources.tables import Star, read_star
 from waybill.sources.versions import Versions
-from waybill.streaming.repeats import start_distinct_batches
+from waybill.streaming.repeats import Ordering, start_distinct_batches
 from waybill.streaming.replay import replay_changes
 from waybill.workspace import output_folder
 
@@ -27,7 +27,11 @@ def enriched_log(spark: SparkSession, target: str) -> Versions:
 
 
 def start_enrichment(
-    changes: DataFrame, dimensions: Star, target: str, every: str | None = None
+    changes: DataFrame,
+    dimensions: Star,
+    target: str,
+    every: str | None = None,
+    ordering: Ordering | None = None,
 ) -> list[StreamingQuery]:
     """Log each valid change other than a delete, with its names and the ETL job's measures.
 
@@ -40,8 +44,8 @@ def start_enrichment(
         log.write(named.withColumns(delivery.shipment_measures()), batch)
 
     valid = changes.where(~is_delete() & delivery.has_valid_amounts())
-    needed = valid.drop("op", "received_at", "destination_region")
-    return start_distinct_batches(needed, "change_id", store, target, "enriched_changes", every)
+    needed = valid.drop("op", "destination_region")
+    return start_distinct_batches(needed, "change_id", store, target, "change_log", every, ordering)
 
 
 def stream_enrich_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -42,14 +42,11 @@ def _activity(spark: SparkSession, target: str) -> Versions:
 
 
 def start_hourly_activity(
-    changes: DataFrame, target: str, every: str | None = None, disorder: str | None = None
+    changes: DataFrame, target: str, every: str | None = None, ordering: Ordering | None = None
 ) -> list[StreamingQuery]:
     """Count each change once under its carrier and hour, or set it aside if it came too late.
 
     Lateness is read off the change's own two times, so it does not depend on the batching.
-
-    If the feed comes in order of ``received_at`` give or take ``disorder``, such as ``"1 day"``,
-    say so, and the state stops growing.
     """
     spark, is_late = changes.sparkSession, is_late_report()
 
@@ -71,7 +68,6 @@ def start_hourly_activity(
             lambda: late_changes(spark, target).write(fresh.where(is_late), batch),
         )
 
-    ordering = Ordering("received_at", disorder) if disorder else None
     return start_distinct_batches(changes, "change_id", store, target, "activity", every, ordering)
 
 
@@ -95,7 +91,11 @@ def quality_counters(spark: SparkSession, target: str) -> Versions:
 
 
 def start_quality_counters(
-    intake: DataFrame, parents: Mapping[str, DataFrame], target: str, every: str | None = None
+    intake: DataFrame,
+    parents: Mapping[str, DataFrame],
+    target: str,
+    every: str | None = None,
+    ordering: Ordering | None = None,
 ) -> list[StreamingQuery]:
     """Count per day of landing what would fail the gate: repeats, invalid rows and unknown ids.
 
@@ -125,7 +125,7 @@ def start_quality_counters(
         totals = added.unionByName(counters.read_last(below=batch)).groupBy("load_date")
         counters.write(totals.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS)), batch)
 
-    return start_distinct_batches(rows, "intake_id", store, target, "quality_counters", every)
+    return start_distinct_batches(rows, "intake_id", store, target, "quality", every, ordering)
 
 
 def stream_hourly_carrier_activity(
@@ -135,7 +135,7 @@ def stream_hourly_carrier_activity(
     target = output_folder(spark, target, "activity")
 
     def job(changes: DataFrame) -> list[StreamingQuery]:
-        return start_hourly_activity(changes, target, disorder="1 day")
+        return start_hourly_activity(changes, target, ordering=Ordering("received_at", "1 day"))
 
     replay_changes(spark, source, target, job)
     return read_hourly_activity(spark, target)

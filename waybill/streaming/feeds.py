@@ -11,35 +11,49 @@ from waybill.streaming.change_log import start_enrichment
 from waybill.streaming.counters import start_hourly_activity, start_quality_counters
 from waybill.streaming.ingest import read_text_landing, start_ingest
 from waybill.streaming.mart import start_live_mart
+from waybill.streaming.repeats import Ordering
 from waybill.streaming.runtime import read_landing
 from waybill.streaming.tracking import start_delivery_pairing, start_overdue_alerts, start_tracker
 
-_NEEDING_ONLY_CHANGES = {
-    "tracker": start_tracker,
-    "deliveries": start_delivery_pairing,
-    "alerts": start_overdue_alerts,
-    "activity": start_hourly_activity,
-}
-STREAMS = (*_NEEDING_ONLY_CHANGES, "change-log", "mart", "quality", "ingest")
+STREAMS = ("ingest", "quality", "change-log", "tracker", "activity", "mart", "deliveries", "alerts")
 
 
 def follow(
-    spark: SparkSession, name: str, landing: str, source: str, target: str, every: str | None = None
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    source: str,
+    target: str,
+    every: str | None = None,
+    slack: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the stream ``name`` on the files that arrive in ``landing``.
 
     These are CSV extracts for ``ingest``, Parquet intake for ``quality``, and Parquet changes for
-    all others.
+    all others. If they land in order of receipt give or take ``slack``, the streams that remember
+    ids only to recognise repeats can forget them again (see :class:`Ordering`).
     """
     if name == "ingest":
         carriers = read_table(spark, source, "carriers")
         return start_ingest(read_text_landing(spark, landing), carriers, target, every)
     if name == "quality":
         intake = read_landing(spark, landing, "shipment_intake")
-        return start_quality_counters(intake, read_parents(spark, source), target, every)
+        ordering = Ordering("loaded_at", slack) if slack else None
+        return start_quality_counters(intake, read_parents(spark, source), target, every, ordering)
+
     changes = read_landing(spark, landing, "shipment_changes")
-    if name == "change-log":
-        return start_enrichment(changes, read_star(spark, source), target, every)
-    if name == "mart":
-        return start_live_mart(changes, read_table(spark, source, "shipments"), target, every)
-    return _NEEDING_ONLY_CHANGES[name](changes, target, every)
+    ordering = Ordering("received_at", slack) if slack else None
+    match name:
+        case "change-log":
+            return start_enrichment(changes, read_star(spark, source), target, every, ordering)
+        case "tracker":
+            return start_tracker(changes, target, every, ordering)
+        case "activity":
+            return start_hourly_activity(changes, target, every, ordering)
+        case "mart":
+            return start_live_mart(changes, read_table(spark, source, "shipments"), target, every)
+        case "deliveries":
+            return start_delivery_pairing(changes, target, every)
+        case "alerts":
+            return start_overdue_alerts(changes, target, every)
+    raise ValueError(f"no such stream: {name}")

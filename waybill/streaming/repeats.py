@@ -21,6 +21,7 @@ class Ordering(NamedTuple):
 
     Ids older than that are forgotten, so the state stops growing. A copy has the same time as its
     original, so it is either still remembered or behind the watermark, and never taken for new.
+    A record that breaks the promise is taken for a repeat.
     """
 
     column: str

@@ -17,12 +17,13 @@ from waybill.functions.conditions import fails
 from waybill.operators.records import upsert
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
-from waybill.streaming.repeats import start_distinct_batches
+from waybill.streaming.repeats import Ordering, start_distinct_batches
 from waybill.streaming.replay import replay_changes
 from waybill.streaming.runtime import start_batches
 from waybill.workspace import concurrently, output_folder
 
 MAX_HOURS_TO_REPORT = 14 * 24
+_DELIVERY_DATES = ("expected_delivery_date", "actual_delivery_date")
 
 
 def _newest_with_count(states: DataFrame) -> DataFrame:
@@ -67,29 +68,27 @@ def _first(condition: Column, *columns: str) -> Column:
 
 
 def start_tracker(
-    changes: DataFrame, target: str, every: str | None = None
+    changes: DataFrame, target: str, every: str | None = None, ordering: Ordering | None = None
 ) -> list[StreamingQuery]:
     """Upsert each shipment's newest change and its number of distinct changes.
 
     A deleted shipment stays, marked as such, so that an older change cannot bring it back.
     """
     table = tracking_table(changes.sparkSession, target)
-    states = changes.select(
-        "shipment_id",
-        F.col("change_id").alias("last_change_id"),
-        "changed_at",
-        "carrier_id",
-        "status",
-        "expected_delivery_date",
-        "actual_delivery_date",
-        is_delete().alias("is_deleted"),
-    )
+    tracked = ("changed_at", "carrier_id", "status", *_DELIVERY_DATES)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        fresh = arrived.where("is_new").select(*states.columns, F.lit(1).alias("change_count"))
-        table.upsert(_newest_with_count(fresh), batch)
+        states = arrived.where("is_new").select(
+            "shipment_id",
+            F.col("change_id").alias("last_change_id"),
+            *tracked,
+            is_delete().alias("is_deleted"),
+            F.lit(1).alias("change_count"),
+        )
+        table.upsert(_newest_with_count(states), batch)
 
-    return start_distinct_batches(states, "last_change_id", store, target, "tracking", every)
+    needed = changes.select("change_id", "op", "received_at", "shipment_id", *tracked)
+    return start_distinct_batches(needed, "change_id", store, target, "tracking", every, ordering)
 
 
 def start_delivery_pairing(
@@ -100,7 +99,6 @@ def start_delivery_pairing(
     The report must follow the booking within two weeks. An earlier booking or report that turns
     up later corrects the pair, or withdraws it.
     """
-    dates = ("expected_delivery_date", "actual_delivery_date")
     booking, report = F.col("booking"), F.col("report")
     arrival = report["actual_delivery_date"]
     pairs = (
@@ -108,7 +106,7 @@ def start_delivery_pairing(
         .groupBy("shipment_id")
         .agg(
             _first(is_insert(), "expected_delivery_date").alias("booking"),
-            _first(is_update(), "carrier_id", *dates).alias("report"),
+            _first(is_update(), "carrier_id", *_DELIVERY_DATES).alias("report"),
         )
         .where(booking.isNotNull() & report.isNotNull())
         .select(
