@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import data_files, plan_of, rows_of
-from waybill.operators.joins import estimated_bytes
+from waybill.operators.sizes import estimated_bytes
 from waybill.plans.cleaning import clean_shipments
 from waybill.plans.enrichment import process_shipments
 from waybill.plans.etl import PROCESSED, etl_quality_gate, read_processed, run_etl

@@ -18,9 +18,10 @@ from waybill.operators import checks, kmeans, ordered, records
 from waybill.operators.balances import balances, on_each_day
 from waybill.operators.blocks import Blocks
 from waybill.operators.components import connected_components
-from waybill.operators.joins import lookup
+from waybill.operators.joins import lookup, sift
 from waybill.operators.ranks import value_at_rank
 from waybill.operators.search import constant_array, count_at_most
+from waybill.operators.sizes import spread_if_small
 from waybill.workspace import materialize
 
 ROWS = 12_000
@@ -111,6 +112,18 @@ def test_lookup_of_a_small_table_shuffles_nothing(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_sifting_keeps_what_is_wanted_and_gives_up_on_too_many_keys(spark, without_broadcasts):
+    rows, wanted = spark.range(100), table(spark, id=pa.array([3, 3, None, 700], pa.int32()))
+    assert sift(rows, wanted, "id") is rows
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 32)
+    assert rows_of(sift(rows, wanted, "id")) == [(3,)]
+
+
+@pytest.mark.parametrize(("count", "shuffled"), [(10, False), (200_000, True), (10**9, False)])
+def test_only_a_table_of_about_one_split_is_spread(spark, count, shuffled):
+    assert ("Exchange" in plan_of(spread_if_small(spark.range(count), "id"))) == shuffled
+
+
 def test_latest_without_a_version_ignores_the_row_order(spark):
     rows = table(spark, key=[1, 1, 1, 2], a=[None, 5, 5, None], b=["z", "a", "b", None])
     for ordering in (F.asc("b"), F.desc("b")):

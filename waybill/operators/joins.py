@@ -5,18 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.operators.blocks import Blocks
+from waybill.operators.sizes import broadcast_limit, fits_broadcast
 
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate: file sizes for stored tables, an upper guess otherwise."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+_HASH_BYTES = 8
 
 
 def lookup_in_blocks(
@@ -52,3 +46,17 @@ def lookup(
         return rows.join(table, keys, how)
     blocks = Blocks.plan(rows if like is None else like, keys, [spread_by])
     return lookup_in_blocks(rows, table, blocks, how)
+
+
+def sift(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out a large ``table`` before it is shuffled to meet the few rows of ``wanted``.
+
+    Every row whose ``key`` occurs in ``wanted`` stays, and others may, so an exact join must
+    follow. If the keys' hashes are within the broadcast limit, they sift the table as it is
+    scanned; otherwise it stays whole. ``wanted`` is counted, so it should be cheap to read.
+    """
+    if wanted.count() * _HASH_BYTES > broadcast_limit(table.sparkSession):
+        return table
+    hashed = F.xxhash64(F.col(key).try_cast(table.schema[key].dataType))
+    sieve = F.broadcast(wanted.select(hashed.alias("_hash")).distinct())
+    return table.join(sieve, hashed == F.col("_hash")).drop("_hash")

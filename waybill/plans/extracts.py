@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.files import child
+from waybill.operators.sizes import spread_if_small
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources import csv_extract
 from waybill.sources.csv_extract import HEADER, OK
@@ -25,12 +26,16 @@ class LoadedExtract(NamedTuple):
     quarantined: DataFrame
 
 
+def _judged(lines: DataFrame, carriers: DataFrame) -> DataFrame:
+    return csv_extract.judge_lines(spread_if_small(lines, "file_name", "line_no"), carriers)
+
+
 def load_lines(lines: DataFrame, carriers: DataFrame, target: str) -> LoadedExtract:
     """Store the usable ``lines`` as typed rows and quarantine the others, headers excepted.
 
     Both tables are folders of one write, so the text is parsed once and they commit together.
     """
-    judged = csv_extract.judge_lines(lines, carriers).where(F.col("outcome") != HEADER)
+    judged = _judged(lines, carriers).where(F.col("outcome") != HEADER)
     usable = F.col("outcome") == OK
     routed = judged.select(
         "file_name",
@@ -55,7 +60,7 @@ def load_lines(lines: DataFrame, carriers: DataFrame, target: str) -> LoadedExtr
 def audit_lines(lines: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per file and outcome, the number of lines and the first of them."""
     return (
-        csv_extract.judge_lines(lines, carriers)
+        _judged(lines, carriers)
         .groupBy("file_name", "outcome")
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )

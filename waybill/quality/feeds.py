@@ -10,7 +10,7 @@ from waybill.functions.changes import is_late_report, lag_seconds
 from waybill.functions.numbers import COST_TOTAL, or_zero, ratio
 from waybill.operators import ordered
 from waybill.operators.blocks import Blocks
-from waybill.operators.joins import lookup
+from waybill.operators.joins import lookup, sift
 from waybill.operators.records import count_copies
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources.csv_extract import OK, judge_lines
@@ -50,7 +50,7 @@ def reconcile_extract(lines: DataFrame, carriers: DataFrame, shipments: DataFram
     record = F.struct(*(name for name in SHIPMENT_COLUMNS if name != "shipment_id"))
     usable = judge_lines(lines, carriers).where(F.col("outcome") == OK)
     sent = materialize(usable.select("file_name", "line_no", "shipment_id", record.alias("sent")))
-    stored = shipments.select("shipment_id", record.alias("stored"))
+    stored = sift(shipments, sent, "shipment_id").select("shipment_id", record.alias("stored"))
     is_unknown, charged = F.col("stored").isNull(), F.col("sent.shipping_cost")
     costs = {
         "cost_difference": charged - F.col("stored.shipping_cost"),

@@ -9,6 +9,7 @@ from waybill.files import child
 from waybill.functions import clock, delivery
 from waybill.functions.conditions import all_labels, first_label
 from waybill.functions.numbers import or_zero
+from waybill.operators.joins import sift
 from waybill.operators.records import mark_superseded
 from waybill.plans.cleaning import clean_shipments, current_versions, defects
 from waybill.schemas import SHIPMENT_COLUMNS
@@ -90,7 +91,8 @@ def profile_columns(intake: DataFrame) -> DataFrame:
 def diff_against_stored(intake: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether each offered shipment is ``new``, ``unchanged`` or ``changed``, and in what."""
     compared = [name for name in SHIPMENT_COLUMNS if name != "shipment_id"]
-    old = stored.select("shipment_id", F.struct(*compared).alias("old"))
+    resent = sift(stored, intake, "shipment_id")
+    old = resent.select("shipment_id", F.struct(*compared).alias("old"))
     differing = all_labels({c: ~F.col(c).eqNullSafe(F.col("old")[c]) for c in compared})
     changed = F.when(F.col("old").isNotNull(), F.nullif(F.concat_ws(",", differing), F.lit("")))
     outcome = first_label(

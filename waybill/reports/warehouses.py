@@ -9,7 +9,7 @@ from waybill.functions import delivery
 from waybill.functions.conditions import first_label
 from waybill.functions.numbers import ratio, total_cost
 from waybill.operators.balances import balances, on_each_day
-from waybill.operators.joins import estimated_bytes
+from waybill.operators.sizes import estimated_bytes
 from waybill.sources.tables import read_table
 from waybill.workspace import materialize
 

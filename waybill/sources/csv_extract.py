@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, St
 
 from waybill.functions.conditions import first_label
 from waybill.operators.joins import lookup
+from waybill.operators.sizes import spread_if_small
 from waybill.schemas import DATE_COLUMNS, SCHEMAS, SHIPMENT_COLUMNS
 from waybill.workspace import materialize
 
@@ -51,7 +52,8 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def as_extract(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
     """``shipments`` in the columns of the extract. An unknown carrier has a null name."""
     names = carriers.select("carrier_id", F.col("carrier_name").alias("carrier"))
-    named = lookup(shipments, names, "carrier_id", spread_by="shipment_id")
+    rows = spread_if_small(shipments, "shipment_id")
+    named = lookup(rows, names, "carrier_id", spread_by="shipment_id")
     return named.select(*EXTRACT_SCHEMA.names)
 
 

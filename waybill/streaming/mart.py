@@ -11,6 +11,7 @@ from waybill.functions import performance
 from waybill.functions.changes import is_delete
 from waybill.functions.conditions import fails
 from waybill.operators.checks import stacked
+from waybill.operators.joins import sift
 from waybill.sources.tables import read_table
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
@@ -19,8 +20,6 @@ from waybill.streaming.runtime import start_batches
 from waybill.workspace import output_folder
 
 _ID = "shipment_id"
-# At 8 bytes each, about 32 MB.
-_MAX_BROADCAST_HASHES = 4_000_000
 
 # All that the mart needs to know of a shipment.
 _FACTS = {
@@ -47,17 +46,12 @@ def _applied(spark: SparkSession, target: str) -> KeyedTable:
 
 
 def _near_batch(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``rows`` of the shipments that ``changes`` touch, and perhaps a few more.
+    """The ``rows`` of the shipments that ``changes`` touch, and perhaps more.
 
-    The range of ids skips whole files, and the ids' hashes sift the rest during the scan. Only a
-    batch too large for that, as in a replay, makes the rows shuffle.
+    The range of ids skips whole files, and the ids themselves sift the rest during the scan.
     """
-    size, first, last = changes.agg(F.count("*"), F.min(_ID), F.max(_ID)).first()
-    hashes = changes.select(F.xxhash64(_ID).alias("_hash")).distinct()
-    if size <= _MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
-    in_range = rows.where(F.col(_ID).between(first, last))
-    return in_range.join(hashes, F.xxhash64(_ID) == F.col("_hash")).drop("_hash")
+    first, last = changes.agg(F.min(_ID), F.max(_ID)).first()
+    return sift(rows.where(F.col(_ID).between(first, last)), changes, _ID)
 
 
 def _accept(changes: DataFrame, stored: DataFrame, applied: DataFrame) -> DataFrame:

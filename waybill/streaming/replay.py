@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill import files
-from waybill.operators.joins import estimated_bytes
 from waybill.operators.search import count_at_most
+from waybill.operators.sizes import estimated_bytes
 from waybill.schemas import SCHEMAS
 from waybill.session import shuffle_width
 from waybill.sources.tables import read_table
