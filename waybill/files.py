@@ -75,19 +75,24 @@ class OwnFolder:
         self._system.deleteOnExit(self._path)
 
 
-def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
-    """Store a small JSON record as a new file that appears whole or not at all."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Store small ``content`` as a new file that appears whole or not at all."""
     folder, name = posixpath.split(location)
     draft = child(folder, f".{name}.{uuid.uuid4().hex}")
     system, path = _resolve(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)
 
 
+def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
+    """Store a small JSON record as a new file that appears whole or not at all."""
+    write_bytes(spark, location, json.dumps(record).encode())
+
+
 def read_record(spark: SparkSession, location: str) -> dict[str, Any]:
     """Read a record stored by :func:`write_record`."""
     system, path = _resolve(spark, location)
