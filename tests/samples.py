@@ -232,6 +232,7 @@ def awkward(seed: int = 1, valid: bool = False) -> Tables:
     versions = [draw.customer(draw.mostly("C1", known_or_new, 0.66)) for _ in range(200)]
     return {
         "shipments": shipments,
+        "shipment_archive": shipments,
         "customers": customers,
         "warehouses": [
             {"warehouse_id": key, "warehouse_name": "Depot", "region": "North", "capacity": room}

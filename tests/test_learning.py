@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from datetime import date, timedelta
@@ -65,6 +66,24 @@ def test_every_new_shipment_is_scored_however_little_is_known(spark, awkward, cu
     assert all(0 <= predicted < math.inf for _, _, predicted in days)
 
 
+def test_every_region_and_a_very_late_lane_keep_their_own_delays(spark, source_with):
+    def trips(name: str, delay: int, count: int, **values) -> list[dict]:
+        sent = {"shipment_date": date(2026, 1, 5), "expected_delivery_date": date(2026, 1, 8)}
+        arrival = date(2026, 1, 8) + timedelta(delay)
+        past = (shipment(f"{name} {n}", actual_delivery_date=arrival, **sent) for n in range(count))
+        return [row | values for row in (*past, shipment(name))]
+
+    delays = {f"R{number}": 6 * (number % 2) for number in range(1200)}
+    rows = [r for n, days in delays.items() for r in trips(n, days, 20, destination_region=n)]
+    rows += trips("slow lane", 12, 40, warehouse_id="W2") + trips("usual lane", 0, 40)
+    rows += trips("other lane", 0, 40, warehouse_id="W2", destination_region="R0")
+    rows += trips("lost parcel", 130, 1, customer_id="C2")
+    predicted = deliveries.transit_days_prediction(spark, source_with(shipments=rows))
+    found = {name: days - promised for name, promised, days in rows_of(predicted)}
+    expected = delays | {"slow lane": 12, "usual lane": 0, "other lane": 0, "lost parcel": 0}
+    assert found == pytest.approx(expected, abs=0.8)
+
+
 def test_lapses_are_foreseen_without_the_future(spark, realistic):
     scores = customers.customer_lapse_risk(spark, realistic)
     area, bias = scoring.lapse_accuracy(as_pandas(scores), shipments_of(realistic), CUTOFF)
@@ -193,18 +212,54 @@ def test_planted_disruptions_are_found_to_the_day_and_a_lost_parcel_is_not(spark
     rows = routine(150, delay)
     rows[301]["actual_delivery_date"] += timedelta(90)
     source = source_with(shipments=rows)
-    found = disruptions.delivery_disruption_periods(spark, source).where("entity_type = 'carrier'")
+    found = disruptions.delivery_disruption_periods(spark, source)
     period = ("entity_id", "period_start", "period_end")
     found = rows_of(found, *period, "shift_days", "affected_shipments", "others_shift_days")
     assert {(int(row[0]), *row[1:3]): row[3] for row in found} == pytest.approx(periods, abs=0.4)
     assert [row[4] for row in found] == [100, 30, 140]
     assert [row[5] for row in found] == pytest.approx([0, 0, 0], abs=0.3)
 
-    listed = disruptions.disrupted_shipments(spark, source).where("entity_type = 'carrier'")
+    listed = disruptions.disrupted_shipments(spark, source)
     slowed = [row for row in rows if delay(row["carrier_id"], row["shipment_date"]) > 0]
     assert rows_of(listed, "shipment_id") == sorted((row["shipment_id"],) for row in slowed)
 
 
+@pytest.mark.parametrize(
+    "troubled", [["carrier"], ["warehouse"], ["carrier", "warehouse"], ["network"]], ids="+".join
+)
+def test_a_long_slowdown_is_reported_in_full_and_blamed_on_no_one_else(spark, source_with, troubled):
+    ids, start, end = {"carrier": "1", "warehouse": "W2", "network": "all"}, date(2026, 2, 2), date(2026, 2, 11)
+    rows, slowed = routine(120), set()
+    for row, kind in itertools.product(rows, troubled):
+        if str(row.get(f"{kind}_id", "all")) == ids[kind] and start <= row["shipment_date"] <= end:
+            row["actual_delivery_date"] += timedelta(0 if row["shipment_id"] in slowed else 12)
+            slowed.add(row["shipment_id"])
+    source = source_with(shipments=rows)
+    found = disruptions.delivery_disruption_periods(spark, source)
+    assert rows_of(found, "entity_type", "entity_id", "period_start", "period_end", "shift_days") == [
+        (kind, ids[kind], start, end, pytest.approx(12, abs=0.5)) for kind in troubled
+    ]
+    listed = rows_of(disruptions.disrupted_shipments(spark, source), "shipment_id")
+    assert [name for (name,) in listed] == sorted(slowed)
+
+
+def test_a_carrier_that_delivers_nothing_any_more_is_found(spark, source_with):
+    rows, start = routine(120), date(2026, 4, 1)
+    for row in rows:
+        if row["carrier_id"] == 2 and row["shipment_date"] >= start:
+            row.update(actual_delivery_date=None, status="In Transit")
+    found = disruptions.delivery_disruption_periods(spark, source_with(shipments=rows))
+    assert rows_of(found, "entity_id", "period_start", "overdue_shipments", "avg_delay_days") == [
+        ("2", start, 260, 13.5)
+    ]
+
+
+def test_the_peak_in_march_is_the_whole_networks(spark, realistic):
+    (peak,) = disruptions.delivery_disruption_periods(spark, realistic).collect()
+    assert (peak.entity_type, peak.direction) == ("network", "slower")
+    assert peak.period_start.month == peak.period_end.month == 3
+
+
 def test_quiet_times_have_no_disruption_though_the_last_days_are_incomplete(spark, source_with):
     rows = routine(120)
     for row in rows:

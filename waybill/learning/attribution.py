@@ -21,12 +21,10 @@ _ROUTE_FACTORS = {
 _ROUTE = tuple(_ROUTE_FACTORS.values())
 
 
-def _effect(factor: str, key: str, unexplained: Column, prior_rows: int) -> Column:
-    """The shrunken mean, per ``key``, of the delay that the other route factors leave."""
+def _remainder(factor: str, unexplained: Column) -> Column:
+    """The part of a row's ``unexplained`` days that the route factors but ``factor`` leave."""
     others = sum((F.col(name) for name in _ROUTE_FACTORS if name != factor), F.col("mean"))
-    peers = Window.partitionBy(key)
-    remainder = F.sum(unexplained - F.col("arrivals") * others).over(peers)
-    return remainder / (F.sum("arrivals").over(peers) + prior_rows)
+    return unexplained - F.col("arrivals") * others
 
 
 def _totals() -> list[Column]:
@@ -51,16 +49,21 @@ def attribute_delays(shipments: DataFrame, sweeps: int = 5, prior_rows: int = 10
     )
 
     def fit_routes(routes: DataFrame) -> DataFrame:
+        # A carrier's routes grow with the destinations, so its effect is reduced and joined back.
         unexplained = F.col("delay") - F.col("customer_days")
+        routes = stored = materialize(routes)
         for factor, key in _ROUTE_FACTORS.items():
-            routes = routes.withColumn(factor, _effect(factor, key, unexplained, prior_rows))
+            effect = F.sum(_remainder(factor, unexplained)) / (F.sum("arrivals") + prior_rows)
+            effects = routes.groupBy(key).agg(effect.alias(factor))
+            routes = lookup(routes.drop(factor), effects, key, spread_by=_ROUTE[-1], like=stored)
         return materialize(routes)
 
     def fit_customers(routes: DataFrame) -> DataFrame:
         effects = routes.select(*_ROUTE, "mean", *_ROUTE_FACTORS)
         rows = lookup(cells, effects, _ROUTE, spread_by="customer_id")
-        effect = _effect("customer", "customer_id", F.col("delay"), prior_rows)
-        return rows.withColumn("customer", effect)
+        own = Window.partitionBy("customer_id")
+        remainder = F.sum(_remainder("customer", F.col("delay"))).over(own)
+        return rows.withColumn("customer", remainder / (F.sum("arrivals").over(own) + prior_rows))
 
     try:
         mean = cells.agg(ratio(F.sum("delay"), F.sum("arrivals"))).first()[0] or 0.0

@@ -1,78 +1,133 @@
 """Predict on the day a shipment is sent how long it will take, and whether it will be late.
 
-Both predictions rest on one model of the delay against the promise. It adds up the effects of the
-carrier, the warehouse, the destination, the weekday, the weight and the kind of promise, and then
-the customer's own record. It learns only from shipments sent and arrived before the cutoff, and
-never looks at a status.
+Both predictions rest on one model of the delay against the promise. A regression gives the effects
+of the carrier, the warehouse, the weekday, the weight and the kind of promise. What it leaves is
+explained by the records of the destination, the lane and the route, and then by the customer's own.
+There is no limit to how many of those there are, so their records are tables that are joined.
+
+No delay is cut short. At each step a shipment weighs less the further it is from what was expected,
+so that a lost parcel steers nothing, while a lane that is always very late is learnt as just that.
+The model learns only from shipments sent and arrived before the cutoff, and never sees a status.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.functions import delivery
-from waybill.functions.numbers import clamped, or_zero
+from waybill.functions.numbers import clamped, or_zero, ratio
 from waybill.learning.fitting import PRIOR_ROWS, fit_additive, fit_logistic, probability
-from waybill.operators.joins import lookup
+from waybill.operators.blocks import Blocks
+from waybill.operators.joins import lookup, lookup_in_blocks
 from waybill.plans.enrichment import with_attributes
 from waybill.sources.tables import Star, read_star
-from waybill.workspace import materialize
+from waybill.workspace import concurrently, materialize
 
 CUTOFF = date(2026, 6, 1)
 
-# A lost parcel or a mistyped date counts as no more than this, so that a few do not steer the fit.
-_DELAY_RANGE = (-4, 8)
-_FACTORS = ("carrier_id", "warehouse_id", "destination_region", "weekday", "heft", "promise")
+_FACTORS = ("carrier_name", "known_warehouse", "weekday", "heft", "promise")
+# Each longer start of this is a group with a record of its own: destination, lane and route.
+_ROUTE = ("destination_region", "warehouse_id", "carrier_id")
+# A group's mean counts once it is this many standard errors from zero.
+_MIN_Z_SCORE = 3
+# The residual from which a shipment starts to lose weight.
+_OUTLIER_DAYS = 6
 
 
 def _described(star: Star) -> DataFrame:
     """The shipments with the model's factors, all of which are known on the day of sending."""
     stays_local = F.col("warehouse_region").eqNullSafe(F.col("destination_region"))
     promised = clamped(delivery.promised_days(), -1, 15)
-    return with_attributes(star, ("warehouse_region", "service_level")).withColumns(
+    return with_attributes(star, ("carrier_name", "warehouse_region", "service_level")).withColumns(
         {
+            "known_warehouse": F.when(F.isnotnull("warehouse_region"), F.col("warehouse_id")),
             "weekday": F.dayofweek("shipment_date"),
-            "heft": F.floor(F.log2(clamped(F.col("package_weight_kg"), 1, 64))),
+            "heft": F.floor(F.log2(F.greatest("package_weight_kg", F.lit(1)))),
             "promise": F.concat_ws("/", "service_level", stays_local, promised),
         }
     )
 
 
-def _delay() -> Column:
-    return clamped(delivery.delay_days(), *_DELAY_RANGE)
+def _exact_sum(days: Column, window: WindowSpec | None = None) -> Column:
+    """Summed as decimals, so that the order of the rows cannot change a score."""
+    total = F.sum(days.cast("decimal(28,5)"))
+    return (total.over(window) if window else total).cast("double")
+
+
+def _trust(residual: Column) -> Column:
+    return 1 / F.hypot(residual / _OUTLIER_DAYS, F.lit(1))
+
+
+def _route_effects(cells: DataFrame, regression: Column) -> DataFrame:
+    """Per route, the ``route_effect``: the days by which the regression is off for it.
+
+    Each group adds the mean of what is still unexplained, unless that is within its own noise.
+    """
+    miss = F.col("label") - regression
+    trust, pull = _trust(miss), _trust(miss) * miss
+    sums = {"trust": trust, "pull": pull, "tt": trust * trust, "tp": trust * pull, "pp": pull * pull}
+    totals = (_exact_sum(F.col("count") * value).alias(name) for name, value in sums.items())
+    routes = cells.groupBy(*_ROUTE).agg(*totals, F.lit(0.0).alias("route_effect"))
+
+    effect = F.col("route_effect")
+    rest = F.col("pull") - effect * F.col("trust")
+    squared_rest = F.col("pp") - 2 * effect * F.col("tp") + effect * effect * F.col("tt")
+    for size in range(1, len(_ROUTE) + 1):
+        group = Window.partitionBy(*_ROUTE[:size])
+        total, noise, weight = (_exact_sum(v, group) for v in (rest, squared_rest, F.col("trust")))
+        mean = F.when(total * total > _MIN_Z_SCORE**2 * noise, ratio(total, weight))
+        routes = routes.withColumn("route_effect", effect + or_zero(mean))
+    return materialize(routes.select(*_ROUTE, effect).where(effect != 0))
+
+
+def _record() -> dict[str, Column]:
+    """What one past shipment adds to its customer's record."""
+    residual = delivery.delay_days() - F.col("typical_delay")
+    return {"excess": _trust(residual) * residual, "seen": _trust(residual)}
 
 
 class DelayModel(NamedTuple):
-    """A fitted delay model, with the shipments before (``past``) and after (``new``) its cutoff."""
+    """A fitted delay model, with the shipments before (``past``) and after (``new``) its cutoff.
+
+    Both have their ``typical_delay``; ``customers`` has each one's record against that.
+    """
 
-    typical_delay: Column
     customers: DataFrame
+    blocks: Blocks
     past: DataFrame
     new: DataFrame
 
     @classmethod
     def fit(cls, star: Star, cutoff: date) -> DelayModel:
         """Learn from the shipments that were sent, and had arrived, before ``cutoff``."""
-        rows = _described(star)
+        rows, delay = _described(star), delivery.delay_days()
         sent_before = F.col("shipment_date") < cutoff
-        past = rows.where(sent_before & (F.col("actual_delivery_date") < cutoff))
-        typical = fit_additive(past, _FACTORS, _delay())
-        # Summed as decimals, so that the order of the rows cannot change a score.
-        excess = F.sum((_delay() - typical).cast("decimal(8,5)")).cast("double")
-        records = past.groupBy("customer_id").agg(
-            F.count("*").alias("seen"), excess.alias("excess")
+        is_past = sent_before & (F.col("actual_delivery_date") < cutoff)
+        cells = rows.where(is_past).groupBy(*_FACTORS, *_ROUTE, delay.alias("label")).count()
+        cells, blocks = concurrently(
+            rows.sparkSession,
+            partial(materialize, cells),
+            partial(Blocks.plan, star.shipments, ["customer_id"], ["shipment_id"]),
         )
-        return cls(typical, materialize(records), past, rows.where(~sent_before))
+        weighted = cells.withColumn("weight", F.col("count") * _trust(F.col("label")))
+        regression = fit_additive(weighted, _FACTORS)
+        effects = _route_effects(cells, regression)
+        routed = lookup(rows, effects, _ROUTE, spread_by="shipment_id", like=star.shipments)
+        typical = routed.withColumn("typical_delay", regression + or_zero("route_effect"))
+        past = typical.where(is_past)
+        totals = (_exact_sum(own).alias(name) for name, own in _record().items())
+        records = past.groupBy("customer_id").agg(*totals)
+        return cls(materialize(records), blocks, past, typical.where(~sent_before))
 
     def _with_expected_delay(self, rows: DataFrame, excess: Column, seen: Column) -> DataFrame:
-        joined = lookup(rows, self.customers, "customer_id", spread_by="shipment_id")
-        typical = joined.withColumn("typical_delay", self.typical_delay)
+        joined = lookup_in_blocks(rows, self.customers, self.blocks)
         habit = or_zero(excess / (seen + PRIOR_ROWS))
-        return typical.withColumn("expected_delay", F.col("typical_delay") + habit)
+        return joined.withColumn("expected_delay", F.col("typical_delay") + habit)
 
     def forecast(self) -> DataFrame:
         """The new shipments with their ``expected_delay`` in days."""
@@ -80,8 +135,8 @@ class DelayModel(NamedTuple):
 
     def hindcast(self) -> DataFrame:
         """The same for the past shipments, each left out of its own customer's record."""
-        own_excess = _delay() - F.col("typical_delay")
-        return self._with_expected_delay(self.past, F.col("excess") - own_excess, F.col("seen") - 1)
+        others = {name: F.col(name) - own for name, own in _record().items()}
+        return self._with_expected_delay(self.past, **others)
 
 
 def score_lateness(star: Star, cutoff: date = CUTOFF) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Detect periods in which a carrier's or a warehouse's delays left their usual level.
+"""Detect periods in which a carrier's, a warehouse's or everyone's delays left their usual level.
 
 All of it works on totals per carrier, warehouse and day sent, so the windows are bounded by the
-calendar.
+calendar and the two dimensions.
 
-1. The usual delay of a carrier, warehouse and weekday is taken out, so that a change in the mix of
-   work is not mistaken for a disruption.
-2. A week that departs from the usual level clearly, and by enough to matter, marks its days.
-3. Within each run of marked days, the period is the stretch that departs the most.
+1. Every shipment that is due gets a *score* that rises with its delay. One that is overdue scores
+   well above the usual arrival, so a stoppage shows like a slowdown.
+2. The usual score of its carrier, warehouse and weekday is taken out, so that a change in the mix
+   of work is not mistaken for a disruption.
+3. What remains of each day is split into a part for each carrier, one for each warehouse, and one
+   that most of them share, which is the ``network``'s. So nobody is blamed for another's trouble.
+4. A week whose part is clear, and large enough to matter, marks its days. Within each run of marked
+   days, the period is the stretch that departs the most.
+
+The scores only find the periods. Every figure that is reported is in plain days.
 """
 
 from __future__ import annotations
@@ -16,71 +22,132 @@ from pyspark.sql import functions as F
 
 from waybill.functions import delivery
 from waybill.functions.numbers import clamped, or_zero, ratio, total_cost
+from waybill.functions.text import folded
 from waybill.operators.joins import lookup
+from waybill.operators.records import latest
 from waybill.sources.tables import read_table
 from waybill.workspace import materialize
 
-MIN_SHIFT_DAYS = 0.3
-MIN_Z_SCORE = 4.0
+MIN_SCORE_SHIFT = 0.25
+MIN_Z_SCORE = 4.5
 
-# Delays count up to these bounds, so that one lost parcel is no disruption.
-_DELAY_RANGE = (-3, 5)
+# As much as an arrival four days late. Records that were never closed would otherwise outweigh all
+# else, since their delay so far only grows.
+_OVERDUE_SCORE = 2.0
 _MIN_VARIANCE = 0.05
 _DAYS_EACH_SIDE = 3
+_SWEEPS = 6
 _ENTITY = ("entity_type", "entity_id")
+_SIDES = ("carrier", "warehouse")
+_TOTALS = ("sent", "cost", "due", "late", "overdue", "arrived_days", "overdue_days")
 
 
-def _entities() -> Column:
-    """Two rows for each input row: one for its carrier and one for its warehouse."""
-    ids = {"carrier": F.col("carrier_id").cast("string"), "warehouse": F.col("warehouse_id")}
-    pairs = (
-        F.struct(F.lit(kind).alias("entity_type"), value.alias("entity_id"))
-        for kind, value in ids.items()
-    )
-    return F.inline(F.array(*pairs))
+def _entities(**values: dict[str, Column]) -> Column:
+    """Rows for an input row's carrier, its warehouse and the network, with their own ``values``."""
+    ids = {side: F.col(f"{side}_id").cast("string") for side in _SIDES} | {"network": F.lit("all")}
+    columns = {"entity_type": {kind: F.lit(kind) for kind in ids}, "entity_id": ids, **values}
+    rows = (F.struct(*(own[kind].alias(name) for name, own in columns.items())) for kind in ids)
+    return F.inline(F.array(*rows))
 
 
-def _daily_excess(shipments: DataFrame) -> DataFrame:
-    """Per entity and day sent: its totals, and the ``excess`` days of delay over the usual."""
-    # Of the latest shipments only the quick ones have arrived, which would look like a recovery.
-    today = shipments.select(F.max("shipment_date")).scalar()
-    is_settled = F.datediff(today, "expected_delivery_date") >= _DELAY_RANGE[1]
-    counted = clamped(delivery.delay_days(), *_DELAY_RANGE)
+def _with_delays(shipments: DataFrame) -> DataFrame:
+    """Add ``delay``, so far if need be, where the promised day is over and it was not cancelled.
+
+    Of later promises only the early arrivals are known, which would look like a recovery.
+    """
+    today = F.lit(shipments.agg(F.max(F.unix_date("shipment_date"))).first()[0]).cast("int")
+    waited = today - F.unix_date("expected_delivery_date")
+    is_open = folded("status") != delivery.CANCELLED.lower()
+    delay = F.coalesce(delivery.delay_days(), F.when(is_open, waited))
+    return shipments.withColumn("delay", F.when(waited > 0, delay))
+
+
+def _cells(shipments: DataFrame) -> DataFrame:
+    """Totals per carrier, warehouse and day, with the ``residual`` of the scores over the usual."""
+    # Near zero this is the delay itself, but a lost parcel weighs as a few late ones, not a hundred.
+    score = F.when(delivery.has_arrived(), F.asinh("delay"))
+    delay, arrived = F.col("delay"), delivery.has_arrived()
     cells = (
-        shipments.withColumn("delay", F.when(delivery.has_arrived() & is_settled, counted))
+        _with_delays(shipments)
         .groupBy("carrier_id", "warehouse_id", F.col("shipment_date").alias("day"))
         .agg(
             F.count("*").alias("sent"),
-            F.count_if(delivery.is_late()).alias("late"),
             F.sum("shipping_cost").alias("cost"),
-            F.count("delay").alias("timed"),
-            or_zero(F.sum("delay")).alias("delay"),
-            or_zero(F.sum(F.col("delay") * F.col("delay"))).alias("squares"),
+            F.count(delay).alias("due"),
+            F.count_if(delay > 0).alias("late"),
+            F.count(F.when(~arrived, delay)).alias("overdue"),
+            or_zero(F.sum(F.when(arrived, delay))).alias("arrived_days"),
+            or_zero(F.sum(F.when(~arrived, delay))).alias("overdue_days"),
+            or_zero(F.sum(score)).alias("score"),
+            or_zero(F.sum(score * score)).alias("squares"),
         )
     )
-    timed, delay, usual = F.col("timed"), F.col("delay"), F.col("usual")
+    due, overdue = F.col("due"), F.col("overdue")
     alike = Window.partitionBy("carrier_id", "warehouse_id", F.dayofweek("day"))
+
+    def usually(total: Column | str, count: Column) -> Column:
+        return or_zero(ratio(F.sum(total).over(alike), F.sum(count).over(alike)))
+
+    waiting, usual = usually("score", due - overdue) + _OVERDUE_SCORE, usually("score", due)
+    score, squares = F.col("score"), F.col("squares")
+    with_overdue = {"score": score + overdue * waiting, "squares": squares + overdue * waiting**2}
+    return cells.withColumns(with_overdue).withColumns(
+        {
+            "residual": score - due * usual,
+            "scatter": squares - 2 * usual * score + due * usual * usual,
+            "freedom": due - or_zero(ratio(due, F.sum(due).over(alike))),
+        }
+    )
+
+
+def _with_parts(cells: DataFrame) -> DataFrame:
+    """Fit each day's residuals as the sum of a ``carrier`` and a ``warehouse`` effect."""
+    fitted = cells.repartition("day").withColumn("warehouse", F.lit(0.0))
+    for side, other in (_SIDES, _SIDES[::-1]) * _SWEEPS:
+        peers = Window.partitionBy("day", f"{side}_id")
+        left = F.sum(F.col("residual") - F.col("due") * F.col(other)).over(peers)
+        fitted = fitted.withColumn(side, or_zero(ratio(left, F.sum("due").over(peers))))
+    return fitted
+
+
+def _daily_excess(shipments: DataFrame) -> DataFrame:
+    """Per entity and day sent: its totals, and the ``excess`` score that is its own doing."""
+    effects = {side: F.col(side) for side in _SIDES} | {"network": F.lit(0.0)}
+    sums = (F.sum(name).alias(name) for name in (*_TOTALS, "residual", "scatter", "freedom"))
     days = (
-        cells.withColumn("alike", F.sum(timed).over(alike))
-        .withColumn("usual", or_zero(ratio(F.sum(delay).over(alike), "alike")))
-        .select("*", _entities())
+        _with_parts(_cells(shipments))
+        .select("*", _entities(effect=effects))
         .groupBy(*_ENTITY, "day")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("sent", "late", "cost", "timed", "delay")),
-            F.sum(delay - timed * usual).alias("residual"),
-            F.sum(F.col("squares") - 2 * usual * delay + timed * usual * usual).alias("scatter"),
-            F.sum(timed - ratio(timed, "alike")).alias("freedom"),
-        )
+        .agg(*sums, F.max("effect").alias("effect"))
     )
-    # The usual delays include the disrupted days. The median day shows by how much that has
-    # shifted them.
+
+    # The fit leaves open how much of a day is common to all. That is taken to be what the median
+    # carrier and warehouse show, and where there are two medians, as little as these allow.
+    due, kind, day = F.col("due"), F.col("entity_type"), Window.partitionBy("day")
+    low, high = {}, {}
+    for side in _SIDES:
+        own = F.when((kind == side) & (due > 0), F.col("effect"))
+        ranked, count = F.sort_array(F.collect_list(own).over(day)), F.count(own).over(day)
+        low[side], high[side] = (or_zero(F.get(ranked, (n / 2).cast("int"))) for n in (count - 1, count))
+    least, most = sum(low.values()), sum(high.values())
+    share = clamped(or_zero(ratio(-least, most - least)), 0, 1)
+    carrier, warehouse = (low[side] + share * (high[side] - low[side]) for side in _SIDES)
+    common = F.when(kind == "carrier", carrier).when(kind == "warehouse", warehouse)
+    part = F.when(due > 0, F.coalesce(F.col("effect") - common, carrier + warehouse))
+
+    # The usual scores include the disrupted days. The median day shows how far that has moved them.
     entity = Window.partitionBy(*_ENTITY)
-    offset = or_zero(F.median(ratio("residual", timed)).over(entity))
+
+    def above_median(value: Column) -> Column:
+        return F.round(or_zero(due * (value - F.median(value).over(entity))), 6)
+
     variance = ratio(F.sum("scatter").over(entity), F.sum("freedom").over(entity))
-    return days.withColumns(
+    return days.withColumns({"part": part, "arrivals": due - F.col("overdue")}).withColumns(
         {
-            "excess": F.round(F.col("residual") - timed * offset, 6),
+            "excess": above_median(F.col("part")),
+            "total_excess": above_median(ratio("residual", due)),
             "variance": F.greatest(variance, F.lit(_MIN_VARIANCE)),
+            "usual_days": or_zero(F.median(ratio("arrived_days", "arrivals")).over(entity)),
         }
     )
 
@@ -88,14 +155,19 @@ def _daily_excess(shipments: DataFrame) -> DataFrame:
 def _with_others(days: DataFrame) -> DataFrame:
     """Add each day's figures for all the other carriers, or all the other warehouses."""
     peers = Window.partitionBy("entity_type", "day")
-    return days.withColumns(
-        {f"others_{name}": F.sum(name).over(peers) - F.col(name) for name in ("excess", "timed")}
-    )
+    own = {
+        "others_days": F.col("arrived_days") - F.col("arrivals") * F.col("usual_days"),
+        "others_arrivals": F.col("arrivals"),
+    }
+    return days.withColumns({name: F.sum(value).over(peers) - value for name, value in own.items()})
 
 
-def _stands_out(excess: Column, timed: Column, variance: Column) -> Column:
-    return (F.abs(excess) >= MIN_SHIFT_DAYS * timed) & (
-        F.abs(excess) > MIN_Z_SCORE * F.sqrt(timed * variance)
+def _stands_out(excess: Column, total_excess: Column, due: Column, variance: Column) -> Column:
+    """Whether the excess is large and clear, and much of the shift in the entity's shipments."""
+    return (
+        (F.abs(excess) >= MIN_SCORE_SHIFT * due)
+        & (F.abs(excess) > MIN_Z_SCORE * F.sqrt(due * variance))
+        & ratio(excess, total_excess).between(0.25, 2)
     )
 
 
@@ -103,8 +175,8 @@ def _marked_runs(days: DataFrame) -> DataFrame:
     """The days of weeks that stand out, with their ``sign`` and the number of their ``run``."""
     by_day = Window.partitionBy(*_ENTITY).orderBy(F.unix_date("day"))
     week = by_day.rangeBetween(-_DAYS_EACH_SIDE, _DAYS_EACH_SIDE)
-    excess, timed = F.sum("excess").over(week), F.sum("timed").over(week)
-    alarm = F.when(_stands_out(excess, timed, F.col("variance")), excess)
+    excess, *others = (F.sum(name).over(week) for name in ("excess", "total_excess", "due"))
+    alarm = F.when(_stands_out(excess, *others, F.col("variance")), excess)
     starts_run = ~F.col("sign").eqNullSafe(F.lag("sign").over(by_day))
     return (
         days.withColumn("alarm", alarm)
@@ -119,8 +191,8 @@ def _trimmed(runs: DataFrame) -> DataFrame:
     """The stretch of each run with the most excess beyond half the run's mean shift."""
     run = Window.partitionBy(*_ENTITY, "run")
     so_far = run.orderBy("day")
-    half_shift = ratio(F.sum("excess").over(run), 2 * F.sum("timed").over(run))
-    gain = F.col("sign") * (F.col("excess") - F.col("timed") * half_shift)
+    half_shift = ratio(F.sum("excess").over(run), 2 * F.sum("due").over(run))
+    gain = F.col("sign") * (F.col("excess") - F.col("due") * half_shift)
     # The best stretch that ends on a day starts where the running gain was lowest.
     total_before = (F.col("total") - F.col("gain")).alias("total")
     low_point = F.struct(total_before, -F.unix_date("day"), "day")
@@ -136,19 +208,23 @@ def _trimmed(runs: DataFrame) -> DataFrame:
 
 
 def find_disruptions(shipments: DataFrame) -> DataFrame:
-    """One row per carrier or warehouse and period of days sent whose delays had shifted.
+    """One row per carrier, warehouse or network, and period of days sent with shifted delays.
 
-    ``shift_days`` is the period's mean delay less the usual one, and ``z_score`` its size in
-    standard errors. ``others_shift_days`` is the shift of its peers on the same days, which tells
-    a fault of its own from a peak season. The shipments sent are counted, with their cost.
+    ``avg_delay_days`` is the mean delay of the period's arrivals; in a stoppage, where most have
+    not arrived, the ``overdue_shipments`` count too, at their delay so far. ``usual_delay_days`` is
+    the mean on the entity's median day, and ``shift_days`` the difference. ``others_shift_days`` is
+    that of its peers on the same days, and ``z_score`` the evidence in standard errors.
     """
-    excess, timed, variance = F.sum("excess"), F.sum("timed"), F.max("variance")
+    excess, due, overdue = F.sum("excess"), F.sum("due"), F.sum("overdue")
+    variance, usual = F.max("variance"), F.max("usual_days")
+    stopped = F.when(2 * overdue > due, ratio(F.sum("arrived_days") + F.sum("overdue_days"), due))
+    average = stopped.otherwise(ratio(F.sum("arrived_days"), F.sum("arrivals")))
     figures = {
-        "avg_delay_days": ratio(F.sum("delay"), timed),
-        "usual_delay_days": ratio(F.sum("delay") - excess, timed),
-        "shift_days": ratio(excess, timed),
-        "others_shift_days": ratio(F.sum("others_excess"), F.sum("others_timed")),
-        "z_score": ratio(excess, F.sqrt(timed * variance)),
+        "avg_delay_days": average,
+        "usual_delay_days": usual,
+        "shift_days": average - usual,
+        "others_shift_days": ratio(F.sum("others_days"), F.sum("others_arrivals")),
+        "z_score": ratio(excess, F.sqrt(due * variance)),
     }
     return (
         _daily_excess(shipments)
@@ -163,28 +239,29 @@ def find_disruptions(shipments: DataFrame) -> DataFrame:
             *(F.round(value, 4).alias(name) for name, value in figures.items()),
             F.sum("sent").alias("affected_shipments"),
             F.sum("late").alias("late_shipments"),
+            overdue.alias("overdue_shipments"),
             total_cost("cost").alias("affected_cost"),
-            _stands_out(excess, timed, variance).alias("stands_out"),
+            _stands_out(excess, F.sum("total_excess"), due, variance).alias("stands_out"),
         )
         .where("stands_out")
         .drop("run", "stands_out")
     )
 
 
-def shipments_in(periods: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row per shipment and period of :func:`find_disruptions` in which it was sent."""
-    period = (*_ENTITY, "period_start", "period_end", "shift_days")
+def slowed_shipments(periods: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each late or overdue shipment that was sent in a slower period of :func:`find_disruptions`.
+
+    One that was sent in several comes once, with the period of the greatest shift.
+    """
+    period = ("shift_days", *_ENTITY, "period_start", "period_end")
     day = F.explode(F.sequence("period_start", "period_end")).alias("shipment_date")
-    days = materialize(periods.select(*period, day))
-    rows = shipments.select("*", _entities())
-    affected = lookup(rows, days, [*_ENTITY, "shipment_date"], "inner", spread_by="shipment_id")
-    return affected.select(
-        "shipment_id",
-        "customer_id",
-        "shipment_date",
-        delivery.delay_days().alias("delay_days"),
-        *period,
-    )
+    days = materialize(periods.where(F.col("direction") == "slower").select(*period, day))
+    delay = F.coalesce(delivery.delay_days(), "delay")
+    late = _with_delays(shipments).withColumn("delay_days", delay).where(F.col("delay_days") > 0)
+    own = ("customer_id", "shipment_date", "delay_days", delivery.has_arrived().alias("has_arrived"))
+    rows = late.select("*", _entities())
+    matches = lookup(rows, days, [*_ENTITY, "shipment_date"], "inner", spread_by="shipment_id")
+    return latest(matches.select("shipment_id", *own, *period), "shipment_id", by=None)
 
 
 def delivery_disruption_periods(spark: SparkSession, source: str) -> DataFrame:
@@ -192,7 +269,12 @@ def delivery_disruption_periods(spark: SparkSession, source: str) -> DataFrame:
     return find_disruptions(read_table(spark, source, "shipments"))
 
 
+def archived_disruption_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Find which carriers and warehouses were in trouble in the archived half year, and when."""
+    return find_disruptions(read_table(spark, source, "shipment_archive"))
+
+
 def disrupted_shipments(spark: SparkSession, source: str) -> DataFrame:
-    """List the shipments sent while their carrier or warehouse was slower than usual."""
+    """List the shipments that came late or not at all because of a disruption, each once."""
     shipments = read_table(spark, source, "shipments")
-    return shipments_in(find_disruptions(shipments).where(F.col("shift_days") > 0), shipments)
+    return slowed_shipments(find_disruptions(shipments), shipments)

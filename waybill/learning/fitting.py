@@ -20,8 +20,6 @@ from pyspark.sql.types import ArrayType
 
 from waybill.workspace import materialize
 
-# The size of an additive model. Rarer levels, like unseen ones, get no effect of their own.
-MAX_LEVELS = 1_000
 # Effects are shrunk as if this many further rows had shown none.
 PRIOR_ROWS = 10
 _PLACES = 5
@@ -31,18 +29,18 @@ def _token(factor: str) -> Column:
     return F.concat(F.lit(f"{factor}="), F.col(factor).cast("string"))
 
 
-def fit_additive(rows: DataFrame, factors: Sequence[str], outcome: Column) -> Column:
-    """The expected ``outcome`` as a constant plus one effect per level of each of ``factors``."""
-    cells = materialize(
-        rows.groupBy(*factors).agg(F.count("*").alias("weight"), F.avg(outcome).alias("label"))
-    ).withColumn("levels", F.array_compact(F.array(*map(_token, factors))))
+def fit_additive(cells: DataFrame, factors: Sequence[str]) -> Column:
+    """The expected ``label`` as a constant plus one effect per level of each of ``factors``.
+
+    ``cells`` have the factors, a ``label`` and its ``weight``. Every level is fitted and ends
+    up in the expression, so a factor whose levels grow with the data belongs in a table instead.
+    """
+    cells = cells.withColumn("levels", F.array_compact(F.array(*map(_token, factors))))
     count, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return F.lit(lowest or 0.0)
+        return F.lit(float(lowest or 0))
 
-    uses = cells.select(F.explode("levels").alias("level"), "weight").groupBy("level").sum("weight")
-    common = uses.orderBy(F.desc("sum(weight)"), "level").limit(MAX_LEVELS)
-    levels = [row.level for row in common.collect()]
+    levels = sorted(level for (level,) in cells.select(F.explode("levels")).distinct().collect())
     encoded = CountVectorizerModel.from_vocabulary(levels, "levels", "features").transform(cells)
     ridge = LinearRegression(
         solver="normal", weightCol="weight", regParam=PRIOR_ROWS / count, standardization=False
@@ -55,7 +53,7 @@ def fit_additive(rows: DataFrame, factors: Sequence[str], outcome: Column) -> Co
         effects.setdefault(factor, {})[level] = round(effect, _PLACES)
     expected = F.lit(round(model.intercept, _PLACES))
     for factor, of_level in effects.items():
-        values = F.lit(list(of_level)).cast(ArrayType(rows.schema[factor].dataType))
+        values = F.lit(list(of_level)).cast(ArrayType(cells.schema[factor].dataType))
         table = F.map_from_arrays(values, F.lit(list(of_level.values())))
         expected += F.coalesce(table[F.col(factor)], F.lit(0.0))
     return expected

@@ -61,6 +61,7 @@ DATE_COLUMNS = ("shipment_date", "expected_delivery_date", "actual_delivery_date
 
 SCHEMAS: Mapping[str, StructType] = {
     "shipments": schema_of(**_SHIPMENT),
+    "shipment_archive": schema_of(**_SHIPMENT),
     "customers": schema_of(**_CUSTOMER),
     "warehouses": schema_of(
         warehouse_id=StringType(),
