@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from waybill.schemas import SCHEMAS
+from waybill.sources.releases import REPLACED
 
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
@@ -61,6 +66,32 @@ def plan_of(result: DataFrame) -> str:
 
 
 def data_files(folder: str | Path) -> dict[str, int]:
-    """Each Parquet file below ``folder`` with the time of its last change."""
-    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    """Each current Parquet file below ``folder`` with the time of its last change."""
+    found = Path(folder).rglob("*.parquet")
+    paths = (path for path in found if path.is_file() and REPLACED not in path.parts)
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+
+
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block, the rows that it ``read`` and ``shuffled``, by an event log in ``folder``."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            moved["read"] += metrics["Input Metrics"]["Records Read"]
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -45,6 +45,8 @@ def without_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def realistic() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of realistic tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -29,14 +29,18 @@ def test_from_nothing_through_a_database_to_the_mart(spark, tmp_path, capsys):
             f"generate --target {made} --shipments 321 --customers 40",
             f"load-database --source {made} --url {database.url} --enforce-keys",
             f"extract-database --url {database.url} --target {copied}",
-            f"daily --source {copied} --target {out}",
+            f"daily-from-database --url {database.url} --target {out} --day 2026-07-02",
+            f"daily --source {copied} --target {out} --register-in default",
+            f"compact --dataset {out}/processed_shipments",
             f"load-csv --landing {made}/{CSV_FOLDER} --source {copied} --target {out}",
             f"run carrier_cost_report --source {copied} --output {out}/report",
         ):
             assert main(command.split(), spark) == 0
+    assert main(["query", "SELECT count(*) + 1 FROM stg_customers", "--target", str(out)], spark) == 0
+    assert spark.newSession().table("stg_shipments").count() == 321
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|processed_shipments|etl|succeeded|1|321|" in printed and "|loaded|321|" in printed
-    assert spark.read.parquet(f"{out}/report").count() == 5
+    assert spark.read.parquet(f"{out}/report").count() == 5 and "\n|41|\n" in printed
 
 
 def test_failed_checks_end_in_status_one_and_name_the_check(spark, awkward, target, capsys):
@@ -44,5 +48,5 @@ def test_failed_checks_end_in_status_one_and_name_the_check(spark, awkward, targ
     assert main(["etl", *places], spark) == 1
     assert "reconciliation_failed" in capsys.readouterr().err and data_files(target) == {}
     assert main(["models", *places], spark) == 0
-    assert main(["test-models", *places], spark) == 1
+    assert main(["test-models", "--target", target], spark) == 1
     assert "unique of stg_customers.customer_id" in capsys.readouterr().err

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import data_files, plan_of, rows_of
+from tests.comparing import data_files, plan_of, rows_moved, rows_of
 from waybill.operators.sizes import estimated_bytes
+from waybill.plans import etl
 from waybill.plans.cleaning import clean_shipments
 from waybill.plans.enrichment import process_shipments
 from waybill.plans.etl import PROCESSED, etl_quality_gate, read_processed, run_etl
@@ -104,6 +105,34 @@ def test_a_defect_stops_the_job_and_leaves_earlier_output(
     assert data_files(published[0]) == before
 
 
+@pytest.mark.parametrize(
+    ("fault", "message"),
+    [
+        ("SELECT * FROM {rows} WHERE shipment_id <> 'S3'", "reconciliation_failed"),
+        ("SELECT * EXCEPT (carrier_name), string(NULL) AS carrier_name FROM {rows}", "references"),
+        ("SELECT * FROM {rows} WHERE isnull(assert_true(shipment_id <> 'S7', 'halfway'))", "halfway"),
+    ],
+)
+def test_a_fault_in_processing_is_caught_before_anything_is_replaced(
+    spark, golden, published, monkeypatch, fault, message
+):
+    def faulty(*arguments):
+        return spark.sql(fault, rows=process_shipments(*arguments))
+
+    before = data_files(published[0])
+    monkeypatch.setattr(etl, "process_shipments", faulty)
+    with pytest.raises(Exception, match=message):
+        run_etl(read_star(spark, golden), published[0])
+    assert data_files(published[0]) == before and published[1].processed.count() == 7
+
+
+def test_the_job_makes_at_most_six_passes_over_the_fact(spark, source_with, target, tmp_path):
+    source = source_with(shipments=[samples.shipment(f"S{n}") for n in range(5000)])
+    with rows_moved(spark, tmp_path) as moved:
+        run_etl(read_star(spark, source), target)
+    assert 1 < moved["read"] // 5000 <= 6
+
+
 def test_a_new_run_leaves_no_partition_of_the_last(spark, golden, source_with, target):
     run_etl(read_star(spark, golden), target)
     run_etl(read_star(spark, source_with(shipments=[samples.shipment("only")])), target)

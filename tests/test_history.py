@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import data_files, rows_of
-from tests.samples import change
+from tests.samples import change, frame, shipment
+from waybill import files
+from waybill.functions.delivery import shipment_calendar
 from waybill.history import merge
+from waybill.history.compaction import compact_dataset
 from waybill.history.customers import customer_dimension, upsert_customers
-from waybill.history.merge import merge_shipment_changes, merged_table
+from waybill.history.merge import merge_shipment_changes, read_merged
 from waybill.history.partitions import DATASET, DATASET_SCHEMA, refresh_changed_partitions
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources import datasets
@@ -39,10 +42,10 @@ def test_a_stopped_merge_leaves_the_table_and_a_rerun_completes_it(
     before = rows_of(merge_shipment_changes(spark, golden, target))
     with monkeypatch.context() as patch:
         failing = {"status": F.raise_error("stopped")}
-        patch.setattr(merge, "apply_changes", lambda stored, changes: stored.withColumns(failing))
+        patch.setattr(merge, "merge_versions", lambda stored, changes: stored.withColumns(failing))
         with pytest.raises(Exception, match="stopped"):
             merge_shipment_changes(spark, changed, target)
-    assert rows_of(merged_table(spark, target).read_last()) == before
+    assert rows_of(read_merged(spark, target)) == before
 
     after = rows_of(merge_shipment_changes(spark, changed, target))
     assert [row[0] for row in after] == ["S1", "S2", "S3", "S4", "S5", "S7"]
@@ -50,6 +53,18 @@ def test_a_stopped_merge_leaves_the_table_and_a_rerun_completes_it(
     assert rows_of(merge_shipment_changes(spark, golden, target)) == after
 
 
+def test_an_older_change_in_a_later_feed_undoes_nothing(spark, source_with, target):
+    s1, s2, *_ = samples.golden()["shipments"]
+    feeds = (
+        [change(9, "D", s1), change(8, "U", s2, status="newer")],
+        [change(3, "U", s1), change(4, "D", s2)],
+        [change(10, "I", s1, status="again")],
+    )
+    merged = [merge_shipment_changes(spark, source_with(shipment_changes=f), target) for f in feeds]
+    states = [rows_of(rows.where("shipment_id < 'S3'"), "shipment_id", "status") for rows in merged]
+    assert states == [[("S2", "newer")], [("S2", "newer")], [("S1", "again"), ("S2", "newer")]]
+
+
 def dataset_rows(spark, target: str) -> list[tuple]:
     stored = datasets.read_partitioned(spark, str(Path(target, DATASET)), DATASET_SCHEMA)
     return rows_of(stored, *SHIPMENT_COLUMNS)
@@ -77,15 +92,20 @@ def test_a_refresh_touches_only_the_folders_that_change(spark, golden, changed,
     assert dataset_rows(spark, target) == expected
 
 
-def test_a_refresh_that_stops_with_a_folder_gone_loses_nothing(spark, changed, target, monkeypatch):
-    def stop_halfway(filed, location):
-        stored = datasets.read_filed(spark, location, DATASET_SCHEMA)
-        gone = dict(zip(datasets.PARTITION_COLUMNS, ("North", 2026, 1)))
-        datasets.empty_partitions(stored, [gone])
-        raise KeyboardInterrupt
+def stop_after_setting_aside(patch, folder: str) -> None:
+    move = files.move
 
+    def move_and_stop(spark, location: str, destination: str) -> None:
+        move(spark, location, destination)
+        if location.endswith(folder):
+            raise KeyboardInterrupt
+
+    patch.setattr(files, "move", move_and_stop)
+
+
+def test_a_refresh_that_stops_with_a_folder_gone_loses_nothing(spark, changed, target, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr(datasets, "overwrite_partitions", stop_halfway)
+        stop_after_setting_aside(patch, "North/shipment_year=2026/shipment_month=1")
         with pytest.raises(KeyboardInterrupt):
             refresh_changed_partitions(spark, changed, target)
     assert "S2" not in [row[0] for row in dataset_rows(spark, target)]
@@ -100,3 +120,48 @@ def test_the_same_customer_intake_twice_changes_nothing(spark, awkward, target):
     assert set(rows_of(first, "action")) == {("inserted",), ("updated",), ("unchanged",)}
     assert set(rows_of(second, "action")) == {("unchanged",)}
     assert rows_of(customer_dimension(spark, target).read_last()) == rows_of(first.drop("action"))
+
+
+def append_files(spark, target: str, **sizes: list[int]) -> str:
+    """A dataset with an undeclared column, and files of these ``sizes`` for each region."""
+    location = str(Path(target, DATASET))
+    for number in range(max(map(len, sizes.values()))):
+        rows = [
+            shipment(f"{region} {number} {row}", destination_region=region)
+            for region, own in sizes.items()
+            for row in range(sum(own[number : number + 1]))
+        ]
+        dated = frame(spark, "shipments", rows).withColumns(shipment_calendar() | {"note": F.lit(7)})
+        writer = datasets.as_filed(dated).coalesce(1).write.mode("append")
+        writer.partitionBy(*datasets.PARTITION_COLUMNS).parquet(location)
+    return location
+
+
+def test_compaction_rewrites_just_the_folders_with_too_many_or_too_large_files(spark, target):
+    sizes = {"Single": [10], "Enough": [4, 4, 3], "Twice": [3, 3, 3, 2], "Large": [25], "": [1, 1]}
+    location = append_files(spark, target, **sizes)
+    rows, before = dataset_rows(spark, target), data_files(location)
+    report = compact_dataset(spark, location, limit=10)
+    assert rows_of(report, "destination_region", "files_before", "files_after", "rewritten") == [
+        (None, 2, 1, True),
+        ("Enough", 3, 3, False),
+        ("Large", 1, 3, True),
+        ("Single", 1, 1, False),
+        ("Twice", 4, 2, True),
+    ]
+    after = data_files(location)
+    assert len(before.items() & after.items()) == 4 and dataset_rows(spark, target) == rows
+    assert rows_of(spark.read.parquet(location), "note") == [(7,)] * len(rows)
+    assert set(rows_of(compact_dataset(spark, location, limit=10), "rewritten")) == {(False,)}
+    assert data_files(location) == after
+
+
+def test_a_stopped_compaction_is_completed_without_loss(spark, target, monkeypatch):
+    location = append_files(spark, target, North=[2, 2], South=[1, 3])
+    rows = dataset_rows(spark, target)
+    with monkeypatch.context() as patch:
+        stop_after_setting_aside(patch, "South/shipment_year=2026/shipment_month=7")
+        with pytest.raises(KeyboardInterrupt):
+            compact_dataset(spark, location)
+    assert rows_of(compact_dataset(spark, location), "files_after", "row_count") == [(1, 4)] * 2
+    assert dataset_rows(spark, target) == rows

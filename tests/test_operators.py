@@ -18,10 +18,9 @@ from waybill.operators import checks, kmeans, ordered, records
 from waybill.operators.balances import balances, on_each_day
 from waybill.operators.blocks import Blocks
 from waybill.operators.components import connected_components
-from waybill.operators.joins import lookup, sift
+from waybill.operators.joins import lookup, sift, sifted_out
 from waybill.operators.ranks import value_at_rank
 from waybill.operators.search import constant_array, count_at_most
-from waybill.operators.sizes import spread_if_small
 from waybill.workspace import materialize
 
 ROWS = 12_000
@@ -112,16 +111,16 @@ def test_lookup_of_a_small_table_shuffles_nothing(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_sifting_keeps_what_is_wanted_and_gives_up_on_too_many_keys(spark, without_broadcasts):
+def test_sifting_keeps_what_is_wanted_whatever_its_type(spark):
     rows, wanted = spark.range(100), table(spark, id=pa.array([3, 3, None, 700], pa.int32()))
-    assert sift(rows, wanted, "id") is rows
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 32)
     assert rows_of(sift(rows, wanted, "id")) == [(3,)]
+    assert sifted_out(rows, wanted, "id").count() == 99
 
 
-@pytest.mark.parametrize(("count", "shuffled"), [(10, False), (200_000, True), (10**9, False)])
-def test_only_a_table_of_about_one_split_is_spread(spark, count, shuffled):
-    assert ("Exchange" in plan_of(spread_if_small(spark.range(count), "id"))) == shuffled
+def test_the_sieve_still_works_with_millions_of_keys(spark, without_broadcasts):
+    passed = sift(spark.range(1_900_000, 2_500_000), spark.range(2_000_000), "id")
+    wanted, others = passed.agg(F.count_if(F.col("id") < 2e6), F.count_if(F.col("id") >= 2e6)).first()
+    assert wanted == 100_000 and others < 1000
 
 
 def test_latest_without_a_version_ignores_the_row_order(spark):

@@ -96,7 +96,7 @@ def test_a_new_environment_passes_the_gate_and_has_its_extract(spark, target):
     synthetic.generate_environment(spark, target, shipments=2_000, customers=300)
     star = read_star(spark, target)
     assert [rows.count() for rows in star] == [2_000, 300, 5, 5]
-    cleaned = star._replace(shipments=clean_for_reuse(star.shipments))
+    cleaned = star._replace(shipments=clean_for_reuse(star.shipments)[1])
     assert count_for_gate(cleaned, 2_000).verdict == "passed"
     extract = csv_extract.read_extract(spark, str(Path(target, CSV_FOLDER)))
     assert rows_of(extract) == rows_of(csv_extract.as_extract(star.shipments, star.carriers))

@@ -9,13 +9,15 @@ import logging
 import sys
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from waybill.catalog import JOBS, JOBS_BY_TOPIC
 from waybill.errors import DataCheckError, StageFailedError
+from waybill.history import compaction
 from waybill.plans import daily, etl, extracts, model_tests, models, synthetic, transfers
 from waybill.session import build_session
 from waybill.sources import csv_extract, tables
@@ -28,14 +30,18 @@ Arguments = argparse.Namespace
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB", "help": "a name from the list command"},
     "stream": {"choices": feeds.STREAMS},
+    "statement": {"help": "SQL that names the models"},
     "--source": {"required": True, "help": "folder with one <table>.parquet per table"},
     "--target": {"required": True, "help": "folder that receives the outputs"},
     "--landing": {"required": True, "help": "folder in which the files arrive"},
     "--keep-in": {"help": "folder for what the job stores; by default a new shared folder"},
     "--output": {"help": "new folder for the result as Parquet; by default its start is printed"},
     "--intake": {"action": "store_true", "help": "read the intake in place of the stored tables"},
-    "--register-in": {"metavar": "SCHEMA", "help": "enter the tables in this catalog schema"},
+    "--register-in": {"metavar": "SCHEMA", "help": "enter the models in this catalog schema"},
     "--run-id": {"help": "the id of a stopped run resumes it; by default a new run starts"},
+    "--day": {"required": True, "type": date.fromisoformat, "help": "the same day resumes its run"},
+    "--dataset": {"required": True, "help": "folder of a dataset by region, year and month"},
+    "--rows-per-file": {"type": int, "default": compaction.ROWS_PER_FILE},
     "--attempts": {"type": int, "default": daily.DailyRun.max_attempts},
     "--retry-wait": {"type": float, "default": daily.DailyRun.retry_wait_seconds, "metavar": "S"},
     "--shipments": {"type": int, "default": synthetic.DEFAULT_SHIPMENTS},
@@ -80,24 +86,44 @@ def _etl(spark: SparkSession, given: Arguments) -> None:
 
 def _models(spark: SparkSession, given: Arguments) -> None:
     """Build the enriched shipments and the performance mart."""
-    built = models.build_models(_star(spark, given), given.target)
+    models.build_models(spark, given.source, given.target, given.intake)
     if given.register_in:
-        models.register_models(built, given.target, given.register_in)
+        models.register_models(spark, given.target, given.register_in)
 
 
 def _test_models(spark: SparkSession, given: Arguments) -> None:
     """Test the models that an earlier command has built."""
-    published = models.open_models(_star(spark, given), given.target)
+    published = models.open_models(spark, given.target)
     model_tests.run_model_tests(published, given.target).show(truncate=False)
 
 
+def _query(spark: SparkSession, given: Arguments) -> None:
+    """Run SQL over the models that an earlier command has built."""
+    models.open_models(spark, given.target)
+    spark.sql(given.statement).show(50, truncate=False)
+
+
+def _finish(run: daily.DailyRun, given: Arguments) -> None:
+    retries = {"max_attempts": given.attempts, "retry_wait_seconds": given.retry_wait}
+    replace(run, register_in=given.register_in, **retries).run()
+    run.report().show(truncate=False)
+
+
 def _daily(spark: SparkSession, given: Arguments) -> None:
     """Run the ETL job, the models and their tests, with retries."""
     run_id = given.run_id or uuid.uuid4().hex
-    retries = {"max_attempts": given.attempts, "retry_wait_seconds": given.retry_wait}
-    run = daily.DailyRun(spark, given.source, given.target, run_id, **retries)
-    run.run()
-    run.report().show(truncate=False)
+    _finish(daily.DailyRun(spark, given.source, given.target, run_id), given)
+
+
+def _daily_from_database(spark: SparkSession, given: Arguments) -> None:
+    """Extract the tables from a database afresh, then do the daily run on them, with retries."""
+    database, ranges = _database(spark, given), Ranges(*given.ranges)
+    _finish(daily.DailyRun.from_database(database, given.target, given.day, ranges=ranges), given)
+
+
+def _compact(spark: SparkSession, given: Arguments) -> None:
+    """Merge the small files of a partitioned dataset without changing a row."""
+    compaction.compact_dataset(spark, given.dataset, given.rows_per_file).show(50, truncate=False)
 
 
 def _generate(spark: SparkSession, given: Arguments) -> None:
@@ -137,8 +163,14 @@ _COMMANDS = {
     "run": (_run, "job --source --keep-in --output"),
     "etl": (_etl, "--source --target --intake"),
     "models": (_models, "--source --target --intake --register-in"),
-    "test-models": (_test_models, "--source --target --intake"),
-    "daily": (_daily, "--source --target --run-id --attempts --retry-wait"),
+    "test-models": (_test_models, "--target"),
+    "daily": (_daily, "--source --target --run-id --attempts --retry-wait --register-in"),
+    "daily-from-database": (
+        _daily_from_database,
+        "--url --properties --ranges --target --day --attempts --retry-wait --register-in",
+    ),
+    "query": (_query, "statement --target"),
+    "compact": (_compact, "--dataset --rows-per-file"),
     "generate": (_generate, "--target --shipments --customers --seed --loaded-at"),
     "load-database": (_load_database, "--source --url --properties --enforce-keys"),
     "extract-database": (_extract_database, "--target --url --properties --ranges"),

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from waybill.files import child
 from waybill.functions.changes import is_delete
+from waybill.functions.conditions import fails
+from waybill.operators.joins import sift, sifted_out
 from waybill.operators.records import latest
-from waybill.schemas import SCHEMAS, SHIPMENT_COLUMNS
+from waybill.schemas import SCHEMAS, SHIPMENT_COLUMNS, schema_of
 from waybill.sources.tables import read_table
 from waybill.sources.versions import Versions
 from waybill.workspace import output_folder
 
+# A row that no change has touched has no change id. A deleted one stays, as a tombstone.
+_MERGED_SCHEMA = StructType(
+    [*schema_of(change_id=LongType(), is_deleted=BooleanType()), *SCHEMAS["shipments"]]
+)
+
 
 def changed_ids(changes: DataFrame) -> DataFrame:
     """Each ``shipment_id`` of the feed once."""
@@ -33,9 +42,25 @@ def apply_changes(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(final_rows(changes))
 
 
-def merged_table(spark: SparkSession, target: str) -> Versions:
-    """The table that :func:`merge_shipment_changes` keeps; ``read_last`` gives its rows."""
-    return Versions(spark, child(target, "merged_shipments"), SCHEMAS["shipments"])
+def merge_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of a merged table after a feed: per shipment, that with the greatest change id.
+
+    Only the stored rows that the feed may touch are shuffled; the others are copied as they are.
+    """
+    offered = changes.withColumn("is_deleted", is_delete()).select(*_MERGED_SCHEMA.names)
+    contested = offered.unionByName(sift(stored, changes, "shipment_id"))
+    untouched = sifted_out(stored, changes, "shipment_id")
+    return latest(contested, "shipment_id", by=None).unionByName(untouched)
+
+
+def _merged_table(spark: SparkSession, target: str) -> Versions:
+    return Versions(spark, child(target, "merged_shipments"), _MERGED_SCHEMA)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The shipments as the last complete merge into ``target`` has left them."""
+    rows = _merged_table(spark, target).read_last()
+    return rows.where(fails(F.col("is_deleted"))).select(*SHIPMENT_COLUMNS)
 
 
 def merge_shipment_changes(
@@ -43,10 +68,14 @@ def merge_shipment_changes(
 ) -> DataFrame:
     """Merge the change feed into the stored shipments, and return the table as stored.
 
-    The first merge into a target starts from the source's shipments. Each writes a new version,
-    so a stop leaves the earlier one readable, and a rerun completes the merge. The table keeps no
-    change ids: a feed that has a shipment's older change must still have its newer ones.
+    The first merge into a target starts from the source's shipments. Each writes a new version, so
+    a stop leaves the earlier one readable, and a rerun completes the merge. The table remembers
+    each shipment's last change, deletes included, so a later feed's older change undoes nothing.
     """
-    table = merged_table(spark, output_folder(spark, target, "merge"))
-    stored = read_table(spark, source, "shipments") if table.last() is None else table.read_last()
-    return table.write_next(apply_changes(stored, read_table(spark, source, "shipment_changes")))
+    target = output_folder(spark, target, "merge")
+    table = _merged_table(spark, target)
+    stored = table.read_last()
+    if table.last() is None:
+        stored = stored.unionByName(read_table(spark, source, "shipments"), allowMissingColumns=True)
+    table.write_next(merge_versions(stored, read_table(spark, source, "shipment_changes")))
+    return read_merged(spark, target)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -11,9 +13,11 @@ from waybill.functions import delivery
 from waybill.functions.conditions import first_label
 from waybill.functions.numbers import COST_TOTAL, or_zero
 from waybill.history.merge import changed_ids, final_rows
+from waybill.operators.joins import sift
 from waybill.schemas import SCHEMAS, schema_of
 from waybill.sources import datasets
 from waybill.sources.datasets import LONG_REGION, PARTITION_COLUMNS, REGION
+from waybill.sources.releases import release
 from waybill.sources.tables import read_table
 from waybill.workspace import materialize, output_folder
 
@@ -21,12 +25,6 @@ DATASET = "partitioned_shipments"
 DATASET_SCHEMA = StructType(
     [*SCHEMAS["shipments"], *schema_of(shipment_year=IntegerType(), shipment_month=IntegerType())]
 )
-_REFRESHES = "_refreshes"
-_STAGED, _DONE = ".staged.json", ".done.json"
-
-
-def _partition_name() -> Column:
-    return F.concat_ws("/", *PARTITION_COLUMNS)
 
 
 def _open(spark: SparkSession, target: str) -> DataFrame:
@@ -34,66 +32,51 @@ def _open(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _take_stock(stored: DataFrame, changed: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per partition: ``rows_before``, whether it is ``touched``, and if it ends ``filled``."""
-    is_changed = F.col("changed").isNotNull()
+    """Per partition: ``rows_before``, its ``action``, and a ``file`` that a row leaves."""
     partition = (*PARTITION_COLUMNS, LONG_REGION)
-    old = stored.join(changed.withColumn("changed", F.lit(True)), "shipment_id", "left").select(
-        *partition, F.lit(1).alias("old"), is_changed.alias("touched"), (~is_changed).alias("stays")
+    located = stored.select("shipment_id", *partition, F.col("_metadata.file_path").alias("file"))
+    leaving = sift(located, changed, "shipment_id").join(changed, "shipment_id", "left_semi")
+    counts = (
+        rows.groupBy(*partition, *more).agg(F.count("*").alias(name))
+        for rows, name, *more in (
+            (stored, "rows_before"),
+            (leaving, "leaving", "file"),
+            (incoming, "entering"),
+        )
     )
-    new = incoming.select(*partition, F.lit(0), F.lit(True), F.lit(True))
+    totals = (or_zero(F.sum(name)).alias(name) for name in ("rows_before", "leaving", "entering"))
+    before, left, entered = F.col("rows_before"), F.col("leaving"), F.col("entering")
+    action = first_label(
+        {"created": before == 0, "removed": before + entered == left, "rewritten": left + entered > 0}
+    ).otherwise("kept")
     return (
-        old.union(new)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
         .groupBy(*partition)
-        .agg(
-            F.sum("old").alias("rows_before"),
-            F.max("touched").alias("touched"),
-            F.max("stays").alias("filled"),
-        )
+        .agg(*totals, F.max("file").alias("file"))
+        .select(*partition, "rows_before", action.alias("action"), "file")
     )
 
 
-def _swap_in(stored: DataFrame, target: str, refresh: str) -> None:
-    """Overwrite the dataset's folders from a staged refresh. Doing so twice is harmless."""
-    spark = stored.sparkSession
-    staged = files.child(target, _REFRESHES, refresh)
-    datasets.empty_partitions(stored, files.read_record(spark, staged + _STAGED)["emptied"])
-    rows = spark.read.schema(stored.schema).parquet(staged)
-    datasets.overwrite_partitions(rows, files.child(target, DATASET))
-    files.write_record(spark, staged + _DONE, {})
-
-
-def finish_stopped_refresh(spark: SparkSession, target: str) -> None:
-    """Complete a refresh that was staged, but stopped while it was replacing folders."""
-    names = set(files.names_in(spark, files.child(target, _REFRESHES)))
-    for refresh in (name.removesuffix(_STAGED) for name in names if name.endswith(_STAGED)):
-        if refresh + _DONE not in names:
-            _swap_in(_open(spark, target), target, refresh)
-
-
 def refresh_partitions(changes: DataFrame, target: str) -> DataFrame:
     """Apply ``changes`` to the dataset in ``target``, and report what became of each partition.
 
     Finding the touched partitions reads the id column alone; only those partitions are then read
-    in full. Replacing folders is not atomic, so their new rows are staged first, and a rerun
-    finishes a stopped refresh from there before it trusts the dataset again.
+    in full. Their new folders are written aside and then take the old ones' places, and a rerun
+    finishes a stopped switch before it trusts the dataset again. The dataset keeps no change ids,
+    so a feed that has a shipment's older change must still have its newer ones.
     """
     spark = changes.sparkSession
-    finish_stopped_refresh(spark, target)
-    stored, changed = _open(spark, target), changed_ids(changes)
-    incoming = datasets.as_filed(final_rows(changes).withColumns(delivery.shipment_calendar()))
-
-    stock = materialize(_take_stock(stored, changed, incoming))
-    # One row per folder, of which Spark has just listed every file.
-    touched = stock.where("touched").withColumn("name", _partition_name()).collect()
-    in_touched = stored.where(_partition_name().isin([row["name"] for row in touched]))
-    new_rows = in_touched.join(changed, "shipment_id", "left_anti").unionByName(incoming)
-    emptied = [{c: row[c] for c in PARTITION_COLUMNS} for row in touched if not row["filled"]]
-
-    staging = files.OwnFolder(spark, files.child(target, _REFRESHES), "refresh")
-    new_rows.write.mode("append").parquet(staging.location)
-    files.write_record(spark, staging.location + _STAGED, {"emptied": emptied})
-    _swap_in(stored, target, staging.name)
-    staging.discard()
+    with release(spark, target, depth=datasets.FOLDER_DEPTH) as draft:
+        stored, changed = _open(spark, target), materialize(changed_ids(changes))
+        dated = final_rows(changes).withColumns(delivery.shipment_calendar())
+        incoming = materialize(datasets.as_filed(dated))
+        stock = materialize(_take_stock(stored, changed, incoming))
+
+        touched = datasets.in_folders(stored, stock.where(F.col("action") != "kept"))
+        new_rows = touched.join(changed, "shipment_id", "left_anti").unionByName(incoming)
+        datasets.write_folders(new_rows, files.child(draft, DATASET))
+        for removed in stock.where(F.col("action") == "removed").toLocalIterator():
+            files.make_folder(spark, files.child(draft, DATASET, datasets.folder_of(removed.file)))
     return _report(stock, _open(spark, target))
 
 
@@ -102,20 +85,12 @@ def _report(stock: DataFrame, refreshed: DataFrame) -> DataFrame:
         F.count("*").alias("rows_after"), F.sum("shipping_cost").alias("cost_after")
     )
     figures = ("rows_before", "rows_after", "cost_after")
-    action = first_label(
-        {
-            "created": F.col("rows_before") == 0,
-            "removed": F.col("rows_after") == 0,
-            "rewritten": F.col("touched"),
-        }
-    ).otherwise("kept")
     return (
         stock.unionByName(after, allowMissingColumns=True)
         .withColumn(REGION, F.coalesce(LONG_REGION, REGION))
         .groupBy(*PARTITION_COLUMNS)
-        .agg(F.max("touched").alias("touched"), *(or_zero(F.sum(c)).alias(c) for c in figures))
+        .agg(F.max("action").alias("action"), *(or_zero(F.sum(c)).alias(c) for c in figures))
         .withColumn("cost_after", F.col("cost_after").cast(COST_TOTAL))
-        .select(*PARTITION_COLUMNS, action.alias("action"), *figures)
     )
 
 
@@ -124,9 +99,7 @@ def refresh_changed_partitions(
 ) -> DataFrame:
     """Publish the shipments by region and month unless done before, then apply the change feed."""
     target = output_folder(spark, target, "partitions")
-    published = files.child(target, _REFRESHES, "published.json")
-    if not files.exists(spark, published):
+    if not files.exists(spark, files.child(target, DATASET)):
         dated = read_table(spark, source, "shipments").withColumns(delivery.shipment_calendar())
-        datasets.write_partitioned(dated, files.child(target, DATASET))
-        files.write_record(spark, published, {"source": str(source)})
+        datasets.publish_partitioned(dated, files.child(target, DATASET))
     return refresh_partitions(read_table(spark, source, "shipment_changes"), target)

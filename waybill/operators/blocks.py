@@ -42,14 +42,17 @@ class Blocks:
     most_cuts: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+    ) -> Blocks:
         """Choose the cuts from a sample of ``rows``.
 
-        This counts ``rows`` and scans their keys, so pass the cheapest table that has about the
-        right distribution, such as the input of a join rather than its result.
+        This scans their keys, and first counts them unless their ``count`` is given. So pass the
+        cheapest table that has about the right distribution, such as the input of a join.
         """
         blocks = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
-        fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
+        count = rows.count() if count is None else count
+        fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(count, 1))
         sample = rows.select(*keys, *order).sample(fraction=fraction, seed=0)
         # The cast makes a key hash alike in a table that stores it as another type.
         typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)

@@ -41,38 +41,30 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _rows_where(condition: Column, copies: Column | int) -> Column:
-    return or_zero(F.sum(F.when(condition, copies)))
-
-
-def count_broken(rows: DataFrame, rules: Sequence[Rule], copies: Column | int = 1) -> DataFrame:
-    """In one pass, a row per rule: ``column_name``, ``rule_name`` and ``failing_rows``.
-
-    Each of ``rows`` counts ``copies`` times.
-    """
+def count_broken(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """In one pass, a row per rule: ``column_name``, ``rule_name`` and ``failing_rows``."""
     results = (
         F.struct(
             F.lit(rule.column).alias("column_name"),
             F.lit(rule.name).alias("rule_name"),
-            _rows_where(rule.broken, copies).alias("failing_rows"),
+            F.count_if(rule.broken).alias("failing_rows"),
         )
         for rule in rules
     )
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def key_profile(rows: DataFrame, column: str, copies: Column | int = 1) -> DataFrame:
+def key_profile(rows: DataFrame, column: str) -> DataFrame:
     """One row that says how far ``column`` is from being a key.
 
     ``repeated_values`` counts the non-null values that occur more than once, and ``surplus_rows``
-    the rows beyond the first of each. ``row_count`` and ``null_rows`` come with them. Each of
-    ``rows`` counts ``copies`` times.
+    the rows beyond the first of each. ``row_count`` and ``null_rows`` come with them.
     """
     count, is_null = F.col("count"), F.col(column).isNull()
-    counts = rows.groupBy(column).agg(F.sum(F.lit(copies)).alias("count"))
+    counts = rows.groupBy(column).count()
     return counts.agg(
         or_zero(F.sum(count)).alias("row_count"),
-        _rows_where(is_null, count).alias("null_rows"),
+        or_zero(F.sum(F.when(is_null, count))).alias("null_rows"),
         F.count_if(~is_null & (count > 1)).alias("repeated_values"),
-        _rows_where(~is_null, count - 1).alias("surplus_rows"),
+        or_zero(F.sum(F.when(~is_null, count - 1))).alias("surplus_rows"),
     )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.blocks import Blocks
-from waybill.operators.sizes import broadcast_limit, fits_broadcast
+from waybill.operators.sizes import fits_broadcast
 
-_HASH_BYTES = 8
+# The sieve is a Bloom filter of this many 64-bit words, of which only those in use are sent. It
+# passes about one other row in fifty at 25 million keys, and gradually more beyond that.
+_SIEVE_WORD_BITS = 22
 
 
 def lookup_in_blocks(
@@ -48,15 +50,29 @@ def lookup(
     return lookup_in_blocks(rows, table, blocks, how)
 
 
+def _through_sieve(table: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    hashed = F.xxhash64(F.col(key).try_cast(table.schema[key].dataType))
+    word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
+
+    def bit(number: int) -> Column:
+        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    bits = bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(sieve), passes, how)
+
+
 def sift(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Thin out a large ``table`` before it is shuffled to meet the few rows of ``wanted``.
+    """Thin out a large ``table`` as it is scanned, before it is shuffled to meet ``wanted``.
 
     Every row whose ``key`` occurs in ``wanted`` stays, and others may, so an exact join must
-    follow. If the keys' hashes are within the broadcast limit, they sift the table as it is
-    scanned; otherwise it stays whole. ``wanted`` is counted, so it should be cheap to read.
+    follow. The sieve has a fixed greatest size, however many keys are wanted.
     """
-    if wanted.count() * _HASH_BYTES > broadcast_limit(table.sparkSession):
-        return table
-    hashed = F.xxhash64(F.col(key).try_cast(table.schema[key].dataType))
-    sieve = F.broadcast(wanted.select(hashed.alias("_hash")).distinct())
-    return table.join(sieve, hashed == F.col("_hash")).drop("_hash")
+    return _through_sieve(table, wanted, key, "left_semi")
+
+
+def sifted_out(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`sift` drops, none of which has a ``key`` that occurs in ``wanted``."""
+    return _through_sieve(table, wanted, key, "left_anti")

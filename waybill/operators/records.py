@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 from waybill.operators.joins import lookup
 
 
-def has_repeats(rows: DataFrame, key: str) -> bool:
-    """Whether any value of ``key`` occurs twice. Reads and shuffles that column only."""
-    return rows.groupBy(key).count().agg(F.count_if(F.col("count") > 1)).first()[0] > 0
-
-
 def latest(rows: DataFrame, *keys: str, by: str | None) -> DataFrame:
     """Per value of ``keys``, the row with the greatest ``by``.
 

@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark does not split files into pieces smaller than the first; below the second, one task is
-# done before a shuffle could help.
-_SMALLEST_SPLIT_BYTES = 4 * 1024**2
-_TRIVIAL_BYTES = 512 * 1024
-
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for stored tables, an upper guess otherwise."""
@@ -23,13 +18,3 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the :func:`broadcast_limit`."""
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-
-
-def spread_if_small(table: DataFrame, *key: str) -> DataFrame:
-    """Share out a table that only a task or two would read, ahead of costly work on each row.
-
-    A larger table comes in many splits anyway, and is left as it is.
-    """
-    if _TRIVIAL_BYTES < estimated_bytes(table) < 2 * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(min(table.sparkSession.sparkContext.defaultParallelism, 16), *key)
-    return table

@@ -65,17 +65,19 @@ def dimensions_by_key(star: Star, attributes: Sequence[str]) -> dict[str, DataFr
     }
 
 
-def with_attributes(star: Star, attributes: Sequence[str]) -> DataFrame:
+def with_attributes(
+    star: Star, attributes: Sequence[str], spread_by: str = "shipment_id"
+) -> DataFrame:
     """The star's shipments with ``attributes`` of the dimensions; null where an id is unknown."""
     rows = star.shipments
     for key, dimension in dimensions_by_key(star, attributes).items():
-        rows = lookup(rows, dimension, key, spread_by="shipment_id", like=star.shipments)
+        rows = lookup(rows, dimension, key, spread_by=spread_by, like=star.shipments)
     return rows.select(*star.shipments.columns, *attributes)
 
 
-def customer_histories(shipments: DataFrame) -> Blocks:
+def customer_histories(shipments: DataFrame, count: int | None = None) -> Blocks:
     """Blocks for scanning each customer's shipments by day sent, then by id."""
-    return Blocks.plan(shipments, ["customer_id"], ["shipment_date", "shipment_id"])
+    return Blocks.plan(shipments, ["customer_id"], ["shipment_date", "shipment_id"], count)
 
 
 def process_shipments(star: Star, histories: Blocks | None = None) -> DataFrame:

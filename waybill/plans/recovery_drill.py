@@ -6,9 +6,8 @@ from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from waybill.plans.daily import STAGE_OUTPUTS, DailyRun, tolerating_failed_checks
+from waybill.plans.daily import DailyRun, tolerating_failed_checks
 from waybill.plans.models import ENRICHED
 from waybill.workspace import output_folder
 
@@ -29,6 +28,4 @@ def daily_refresh_restart(spark: SparkSession, source: str, target: str | None =
         with suppress(_Stopped):
             replace(run, on_stored=_stop_between_models).run()
         run.run()
-    final_outputs = [outputs[-1] for outputs in STAGE_OUTPUTS.values()]
-    report = run.report().where(F.col("output_name").isin(final_outputs))
-    return report.select("stage", "state", "attempts", "row_count")
+    return run.stage_report().drop("total_shipping_cost")

@@ -17,7 +17,6 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, St
 
 from waybill.functions.conditions import first_label
 from waybill.operators.joins import lookup
-from waybill.operators.sizes import spread_if_small
 from waybill.schemas import DATE_COLUMNS, SCHEMAS, SHIPMENT_COLUMNS
 from waybill.workspace import materialize
 
@@ -52,8 +51,7 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def as_extract(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
     """``shipments`` in the columns of the extract. An unknown carrier has a null name."""
     names = carriers.select("carrier_id", F.col("carrier_name").alias("carrier"))
-    rows = spread_if_small(shipments, "shipment_id")
-    named = lookup(rows, names, "carrier_id", spread_by="shipment_id")
+    named = lookup(shipments, names, "carrier_id", spread_by="shipment_id")
     return named.select(*EXTRACT_SCHEMA.names)
 
 
@@ -130,12 +128,15 @@ def _unreadable(names: Iterable[str]) -> Column:
     return _any((_text(name) != "") & F.col(name).isNull() for name in names)
 
 
-def judge_lines(lines: DataFrame, carriers: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, carriers: DataFrame, data_first: bool = False) -> DataFrame:
     """Add to each ``line`` the typed shipment columns and an ``outcome``.
 
     The outcome is ``ok``, or the first that applies of ``header``, ``bad_shape``,
     ``missing_value``, ``bad_date``, ``bad_number`` and ``unknown_carrier``. Nothing is trimmed
     and case matters. No line can raise an error, and ``lines`` may be a stream.
+
+    A header is a line that starts with ``shipment_id,``. With ``data_first`` it must also have
+    some fault, so that a usable shipment with that very id is ``ok``.
     """
     line = F.col("line")
     # Through a generator, so that later filters reuse the split instead of each repeating it.
@@ -146,15 +147,16 @@ def judge_lines(lines: DataFrame, carriers: DataFrame) -> DataFrame:
     }
     typed = split.withColumns(texts).withColumns({f.name: _typed(f) for f in EXTRACT_SCHEMA})
     carrier_ids = carriers.select(F.col("carrier_name").alias("carrier"), "carrier_id")
-    outcome = first_label(
+    fault = first_label(
         {
-            HEADER: line.startswith("shipment_id,"),
             "bad_shape": ~F.array_size("_fields").eqNullSafe(len(EXTRACT_SCHEMA)),
             "missing_value": _any(_text(n) == "" for n in EXTRACT_SCHEMA.names if n != _OPTIONAL),
             "bad_date": _unreadable(DATE_COLUMNS),
             "bad_number": _unreadable(_AMOUNTS),
             "unknown_carrier": F.col("carrier_id").isNull(),
         }
-    ).otherwise(OK)
+    )
+    is_header = line.startswith("shipment_id,") & (fault.isNotNull() | F.lit(not data_first))
+    outcome = F.when(is_header, HEADER).otherwise(F.coalesce(fault, F.lit(OK)))
     resolved = lookup(typed, carrier_ids, "carrier", spread_by="shipment_id")
     return resolved.select(*lines.columns, *SHIPMENT_COLUMNS, outcome.alias("outcome"))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Mapping
+import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from waybill import files
+from waybill.sources.releases import release
 
 REGION = "destination_region"
 PARTITION_COLUMNS = (REGION, "shipment_year", "shipment_month")
+# How far a folder of one month lies below the target that holds its dataset.
+FOLDER_DEPTH = 1 + len(PARTITION_COLUMNS)
 MAX_ROWS_PER_FILE = 10_000_000
 
 # The region is free text, and not all text can name a folder: it may be too long, hold a NUL, or
@@ -25,34 +28,30 @@ _ESCAPED_IN_NAMES = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _RESERVED_NAMES = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 
 
-def store(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the Parquet table at ``location`` and return it as read back."""
-    rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(location)
+def read_like(rows: DataFrame, location: str) -> DataFrame:
+    """Read the Parquet table at ``location``, which has the schema of ``rows``."""
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make ``rows`` available to SQL as ``name`` without storing them."""
-    rows.createOrReplaceTempView(name)
-    return rows
+def write_plain(rows: DataFrame, location: str) -> DataFrame:
+    """Write a Parquet table at a new ``location``, and return it as read back."""
+    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(location)
+    return read_like(rows, location)
 
 
-def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store ``rows`` in ``folder``, replacing any earlier run's, and expose them as ``name``."""
-    return publish_view(store(rows, files.child(folder, name)), name)
-
+def store(rows: DataFrame, location: str) -> DataFrame:
+    """Replace the Parquet table at ``location`` once the new one is whole, and read it back."""
+    target, name = posixpath.split(files.qualified(rows.sparkSession, location))
+    with release(rows.sparkSession, target) as draft:
+        write_plain(rows, files.child(draft, name))
+    return read_like(rows, location)
 
-def register_table(stored: DataFrame, name: str, location: str) -> None:
-    """Enter the Parquet table ``stored`` at ``location`` in the catalog, for other sessions' SQL.
 
-    The entry is external, so dropping it leaves the files. An existing one is pointed at them.
-    """
-    spark = stored.sparkSession
-    uri = files.qualified(spark, location)
-    if spark.catalog.tableExists(name):
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :uri", {"name": name, "uri": uri})
-    else:
-        spark.catalog.createTable(name, uri, "parquet", stored.schema)
+def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store ``rows`` in ``folder``, replacing any earlier run's, and expose them as ``name``."""
+    stored = store(rows, files.child(folder, name))
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
 def _cannot_name_folder(region: Column) -> Column:
@@ -86,47 +85,36 @@ def cluster_for_write(filed: DataFrame) -> DataFrame:
     return filed.hint("rebalance", *PARTITION_COLUMNS)
 
 
-def _write_folders(filed: DataFrame, location: str, overwrite_mode: str) -> None:
-    writer = cluster_for_write(filed).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-    writer = writer.options(partitionOverwriteMode=overwrite_mode)
+def write_folders(rows: DataFrame, location: str) -> None:
+    """Write ``rows``, plain or :func:`as_filed`, as a partitioned dataset at a new ``location``."""
+    filed = rows if LONG_REGION in rows.columns else as_filed(rows)
+    writer = cluster_for_write(filed).write.partitionBy(*PARTITION_COLUMNS)
     writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(location)
 
 
-def write_partitioned(rows: DataFrame, location: str) -> None:
-    """Replace the whole partitioned dataset at ``location``, whatever the session's default."""
-    _write_folders(as_filed(rows), location, "static")
-
-
 def publish_partitioned(rows: DataFrame, location: str) -> DataFrame:
-    """Do :func:`write_partitioned` and return the dataset as read back."""
-    write_partitioned(rows, location)
+    """Replace the whole dataset at ``location`` once the new one is whole, and read it back."""
+    target, name = posixpath.split(files.qualified(rows.sparkSession, location))
+    with release(rows.sparkSession, target) as draft:
+        write_folders(rows, files.child(draft, name))
     return read_partitioned(rows.sparkSession, location, rows.schema)
 
 
-def overwrite_partitions(filed: DataFrame, location: str) -> None:
-    """Replace just the partitions that occur in ``filed``; no other file is touched."""
-    _write_folders(filed, location, "dynamic")
+def in_folders(filed: DataFrame, folders: DataFrame) -> DataFrame:
+    """The rows in the partitions that occur in ``folders``, which Spark uses to prune the scan."""
+    name = F.concat_ws("/", *PARTITION_COLUMNS)
+    return filed.join(folders.select(name.alias("_folder")), name == F.col("_folder"), "left_semi")
 
 
-def empty_partitions(filed: DataFrame, partitions: Iterable[Mapping]) -> None:
-    """Overwrite ``partitions`` of a dataset opened with :func:`read_filed` with no rows."""
-    spark = filed.sparkSession
-    view = f"partitions_{uuid.uuid4().hex}"
-    spec = ", ".join(f"{name} = :{name}" for name in PARTITION_COLUMNS)
-    no_values = ", ".join("NULL" for name in filed.columns if name not in PARTITION_COLUMNS)
-    statement = f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {no_values} WHERE false"
-    filed.createTempView(view)
-    try:
-        for partition in partitions:
-            spark.sql(statement, args={name: partition[name] for name in PARTITION_COLUMNS})
-    finally:
-        spark.catalog.dropTempView(view)
+def folder_of(file_uri: str) -> str:
+    """The folder of a dataset's file, relative to the dataset."""
+    return unquote("/".join(file_uri.split("/")[-FOLDER_DEPTH:-1]))
 
 
 def read_filed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a partitioned dataset in the form that :func:`as_filed` gives."""
     stored = StructType([*schema, StructField(LONG_REGION, StringType())])
-    return spark.read.schema(stored).option("partitionOverwriteMode", "static").parquet(location)
+    return spark.read.schema(stored).parquet(location)
 
 
 def read_partitioned(

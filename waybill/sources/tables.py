@@ -23,6 +23,10 @@ class Star(NamedTuple):
     carriers: DataFrame
 
 
+# The tables that stand in for those of the star before any constraint has been applied.
+INTAKE = ("shipment_intake", "customer_intake", "warehouses", "carriers")
+
+
 def table_location(source: str, name: str) -> str:
     """Where the table ``name`` lies in ``source``."""
     return files.child(source, f"{name}.parquet")
@@ -43,7 +47,7 @@ def read_star(
 
 def read_intake_star(spark: SparkSession, source: str) -> Star:
     """The star as offered for loading, before any constraint."""
-    return read_star(spark, source, "shipment_intake", "customer_intake")
+    return Star(*(read_table(spark, source, name) for name in INTAKE))
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
