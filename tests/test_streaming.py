@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import itertools
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.comparing import assert_matches_statement, rows_of
+from tests.comparing import assert_matches_statement, rows_moved, rows_of
 from tests.samples import change, shipment
+from waybill.errors import DataCheckError
 from waybill.sources.versions import Versions
 from waybill.statements import statement_of
-from waybill.streaming import change_log, counters, ingest, mart, tracking
+from waybill.streaming import change_log, counters, holding, ingest, mart, tracking
 from waybill.streaming.feeds import follow
+from waybill.streaming.repeats import read_behind_watermark
 from waybill.streaming.runtime import wait_for
 
 # Each stream's replay job, whose statement says what the stream must end with, and its table.
@@ -46,6 +49,7 @@ def feed(spark, tmp_path, target):
     landing.mkdir()
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def land(name: str, source: str, rows: list[dict], slack: str | None = None):
         if rows:
@@ -95,6 +99,15 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, awkward, target, monkeypat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_replay_refuses_a_feed_that_has_changed_since(spark, source_with, target):
+    changes = [change(1, "I", shipment("A")), change(2, "I", shipment("B"))]
+    for _ in range(2):
+        source = source_with(shipment_changes=changes[:1])
+        assert tracking.stream_shipment_tracker(spark, source, target).count() == 1
+    with pytest.raises(DataCheckError, match="has changed"):
+        tracking.stream_shipment_tracker(spark, source_with(shipment_changes=changes), target)
+
+
 OPEN = shipment("A", actual_delivery_date=None, status="In Transit")
 
 
@@ -125,6 +138,18 @@ def test_the_mart_is_current_after_every_batch(feed, golden):
     assert totals(change(6, "I", s6), change(7, "D", s7)) == {"North": 3, "South": 2, "East": 1}
 
 
+def test_no_batch_of_the_mart_shuffles_the_stored_shipments(feed, spark, source_with, tmp_path):
+    rows = [shipment(f"S{number:05}") for number in range(20_000)]
+    source = source_with(shipments=rows)
+    feed("mart", source, [change(1, "D", rows[7])])
+    # As in a new application, whose catalog has never heard of the buckets.
+    for table in spark.catalog.listTables(pattern="waybill_buckets_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    with rows_moved(spark, tmp_path) as moved:
+        totals = feed("mart", source, [change(2, "D", rows[0]), change(3, "D", rows[-1])])
+    assert rows_of(totals, "total_shipments") == [(19_997,)] and 0 < moved["shuffled"] < 100
+
+
 def test_a_stream_that_runs_for_good_picks_up_new_files(spark, golden, target, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -150,6 +175,66 @@ def test_an_ordered_feed_forgets_old_ids_and_still_knows_their_repeats(feed, spa
     assert rows_of(state, "key.change_id") == [(30,), (31,)]
 
 
+def test_a_record_that_breaks_the_promised_order_is_set_aside(feed, spark, golden, target):
+    for number, day in enumerate((20, 30, 31, 10)):
+        tracked = feed("tracker", golden, [change(number, "U", OPEN, f"2026-07-{day}")], "2 days")
+    assert rows_of(tracked, "change_count") == [(3,)]
+    assert rows_of(read_behind_watermark(spark, target, "tracking"), "change_id") == [(3,)]
+
+
+def test_a_shipment_waits_for_its_customer_across_batches_and_stops(
+    spark, golden, target, tmp_path, monkeypatch
+):
+    def land(table: str, *rows: tuple[int, int, dict]) -> None:
+        landed = [{"intake_id": n, **r, "loaded_at": datetime(2026, 7, 3, hour)} for n, hour, r in rows]
+        folder = tmp_path / "landing" / table
+        pq.write_table(samples.as_arrow(table, landed), folder / f"{next(numbers)}.parquet")
+        wait_for(follow(spark, "holding", str(folder.parent), golden, target))
+
+    def states() -> list[tuple]:
+        return rows_of(holding.read_holding_states(spark, target), "intake_id", "state", "held_hours")
+
+    numbers, named = itertools.count(), {"customer_id": "C1", "customer_name": "Known"}
+    for table in ("shipment_intake", "customer_intake"):
+        (tmp_path / "landing" / table).mkdir(parents=True)
+    first, weightless = (1, 2, shipment("A")), (2, 2, shipment("B", package_weight_kg=0))
+    land("shipment_intake", first, weightless, (3, 2, shipment("C", customer_id="c1")))
+    assert states() == [(1, "held", None), (2, "rejected", None), (3, "held", None)]
+
+    with monkeypatch.context() as patch:
+        stop_after_a_write(patch)
+        with pytest.raises(StreamingQueryException, match="stopped before"):
+            land("customer_intake", (1, 9, named), (2, 1, {"customer_id": "c1"}))
+    land("shipment_intake", first, (4, 11, shipment("A")))
+    assert [states()[n] for n in (0, 2, 3)] == [(1, "released", 7), (3, "held", None), (4, "released", 0)]
+    land("customer_intake", (3, 5, named))
+    assert states()[0] == (1, "released", 3)
+    released = holding.released_shipments(spark, target).read_all()
+    assert rows_of(released, *first[2]) == [tuple(first[2].values())] * 2
+
+
+def test_an_ingest_that_stops_before_its_commits_doubles_nothing(spark, golden, target, tmp_path):
+    # The lines are made up for the test. The first has an id that makes it look like a header.
+    line = "shipment_id,C1,W1,Carrier 2,2026-01-30,2026-02-02,,Delivered,2.5,100,North"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (landing / name).write_text(f"{line}\ncut off")
+        wait_for(follow(spark, "ingest", str(landing), golden, target))
+
+    # What a stop in the second batch leaves: all files written, one sink and no query committed.
+    for name in (ingest.INGESTED, ingest.QUARANTINED):
+        for record in Path(target, "_checkpoints", name, "commits").glob("*1*"):
+            record.unlink()
+    for record in Path(target, ingest.INGESTED, "_spark_metadata").glob("*1*"):
+        record.unlink()
+    assert rows_of(ingest.read_ingested(spark, target), "file_name") == [("a.csv",)]
+
+    wait_for(follow(spark, "ingest", str(landing), golden, target))
+    for rows in (ingest.read_ingested(spark, target), ingest.read_quarantined(spark, target)):
+        assert rows_of(rows, "file_name") == [("a.csv",), ("b.csv",)]
+
+
 def test_text_files_are_ingested_once_each(spark, golden, target, tmp_path):
     # The faulty lines are made up for the test.
     good = "S1,C1,W1,Carrier 2,2026-01-30,2026-02-02,,Delivered,2.5,100,North"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,5 +54,5 @@ def stream_enrich_changes(spark: SparkSession, source: str, target: str | None =
     """Stream the stored change feed into the enriched log, and return the log."""
     target = output_folder(spark, target, "change-log")
     star = read_star(spark, source, shipments="shipment_changes")
-    replay_changes(spark, source, target, lambda changes: start_enrichment(changes, star, target))
+    replay_changes(spark, source, target, partial(start_enrichment, dimensions=star, target=target))
     return enriched_log(spark, target).read_all()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,7 @@ def start_quality_counters(
         clock.date_of("loaded_at").alias("load_date"),
         fails(is_clean()).alias("invalid"),
         "intake_id",
+        "loaded_at",
         *parents,
     )
 
@@ -133,11 +135,7 @@ def stream_hourly_carrier_activity(
 ) -> DataFrame:
     """Stream the stored change feed, and return the changes counted per carrier and hour."""
     target = output_folder(spark, target, "activity")
-
-    def job(changes: DataFrame) -> list[StreamingQuery]:
-        return start_hourly_activity(changes, target, ordering=Ordering("received_at", "1 day"))
-
-    replay_changes(spark, source, target, job)
+    replay_changes(spark, source, target, partial(start_hourly_activity, target=target))
     return read_hourly_activity(spark, target)
 
 
@@ -146,10 +144,6 @@ def stream_quality_counters(
 ) -> DataFrame:
     """Stream the stored shipment intake, and return its quality counters per day of landing."""
     target = output_folder(spark, target, "quality")
-    parents = read_parents(spark, source)
-
-    def job(intake: DataFrame) -> list[StreamingQuery]:
-        return start_quality_counters(intake, parents, target)
-
-    replay(spark, source, "shipment_intake", F.col("loaded_at"), target, job)
+    job = partial(start_quality_counters, parents=read_parents(spark, source), target=target)
+    replay(spark, source, {"shipment_intake": F.col("loaded_at")}, target, job)
     return quality_counters(spark, target).read_last()

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.files import child
 from waybill.plans.rules import read_parents
 from waybill.sources.tables import read_star, read_table
 from waybill.streaming.change_log import start_enrichment
 from waybill.streaming.counters import start_hourly_activity, start_quality_counters
+from waybill.streaming.holding import start_holding
 from waybill.streaming.ingest import read_text_landing, start_ingest
 from waybill.streaming.mart import start_live_mart
 from waybill.streaming.repeats import Ordering
 from waybill.streaming.runtime import read_landing
 from waybill.streaming.tracking import start_delivery_pairing, start_overdue_alerts, start_tracker
 
-STREAMS = ("ingest", "quality", "change-log", "tracker", "activity", "mart", "deliveries", "alerts")
+_CHANGE_STREAMS = ("change-log", "tracker", "activity", "mart", "deliveries", "alerts")
+STREAMS = ("ingest", "quality", "holding", *_CHANGE_STREAMS)
 
 
 def follow(
@@ -29,9 +32,10 @@ def follow(
 ) -> list[StreamingQuery]:
     """Start the stream ``name`` on the files that arrive in ``landing``.
 
-    These are CSV extracts for ``ingest``, Parquet intake for ``quality``, and Parquet changes for
-    all others. If they land in order of receipt give or take ``slack``, the streams that remember
-    ids only to recognise repeats can forget them again (see :class:`Ordering`).
+    These are CSV extracts for ``ingest``, Parquet intake for ``quality``, both intakes in folders
+    named after them for ``holding``, and Parquet changes for all others. If they land in order of
+    receipt give or take ``slack``, the streams of one feed that remember ids only to recognise
+    repeats can forget them again (see :class:`Ordering`).
     """
     if name == "ingest":
         carriers = read_table(spark, source, "carriers")
@@ -40,6 +44,10 @@ def follow(
         intake = read_landing(spark, landing, "shipment_intake")
         ordering = Ordering("loaded_at", slack) if slack else None
         return start_quality_counters(intake, read_parents(spark, source), target, every, ordering)
+    if name == "holding":
+        tables = ("shipment_intake", "customer_intake")
+        intakes = (read_landing(spark, child(landing, table), table) for table in tables)
+        return start_holding(*intakes, target, every)
 
     changes = read_landing(spark, landing, "shipment_changes")
     ordering = Ordering("received_at", slack) if slack else None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +50,7 @@ def start_ingest(
     """
     spark = lines.sparkSession
     reason = F.coalesce(F.nullif("outcome", F.lit(OK)), first_label(defects()))
-    judged = judge_lines(lines, carriers).withColumn("reason", reason)
+    judged = judge_lines(lines, carriers, data_first=True).withColumn("reason", reason)
 
     dated = judged.where(F.col("reason").isNull()).withColumns(delivery.shipment_calendar())
     filed = datasets.cluster_for_write(datasets.as_filed(dated.select(*_INGESTED_SCHEMA.names)))
@@ -78,13 +80,9 @@ def read_quarantined(spark: SparkSession, target: str) -> DataFrame:
 def stream_extract_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the stored extract files into the dataset, and total what it holds per day sent."""
     target = output_folder(spark, target, "ingest")
-    carriers = read_table(spark, source, "carriers")
-
-    def job(lines: DataFrame) -> list[StreamingQuery]:
-        return start_ingest(lines, carriers, target)
-
+    job = partial(start_ingest, carriers=read_table(spark, source, "carriers"), target=target)
     # The files may come in any order, as long as each comes whole.
-    replay(spark, source, "shipment_extract", F.hash("file_name"), target, job)
+    replay(spark, source, {"shipment_extract": F.hash("file_name")}, target, job, stateful=False)
     return (
         read_ingested(spark, target)
         .groupBy("shipment_date")

@@ -48,14 +48,21 @@ class KeyedTable:
             self._snapshots.write(self.read(before=batch + 1), batch)
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch."""
+    def read(
+        self,
+        before: int | None = None,
+        thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch.
+
+        ``thin`` filters the stored rows before any shuffle, and must treat a key's rows alike.
+        """
         snapshot = self._snapshots.last(before)
         since = [n for n in self._updates.numbers(before) if snapshot is None or n > snapshot]
-        updates = self._updates.read(since)
+        updates = thin(self._updates.read(since))
         if snapshot is None:
             return self._one_per_key(updates)
-        old = self._snapshots.read([snapshot])
+        old = thin(self._snapshots.read([snapshot]))
         outdated = old.join(updates, self.key, "left_semi").withColumns(_marks(snapshot, True))
         renewed = self._one_per_key(updates.unionByName(outdated) if self.merge else updates)
         return renewed.unionByName(old.join(updates, self.key, "left_anti"))

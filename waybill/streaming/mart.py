@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from waybill.functions.changes import is_delete
 from waybill.functions.conditions import fails
 from waybill.operators.checks import stacked
 from waybill.operators.joins import sift
+from waybill.sources.buckets import bucketed_copy
 from waybill.sources.tables import read_table
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
@@ -45,21 +48,16 @@ def _applied(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, child(target, "live_mart_changes"), schema, _ID)
 
 
-def _near_batch(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``rows`` of the shipments that ``changes`` touch, and perhaps more.
-
-    The range of ids skips whole files, and the ids themselves sift the rest during the scan.
-    """
-    first, last = changes.agg(F.min(_ID), F.max(_ID)).first()
-    return sift(rows.where(F.col(_ID).between(first, last)), changes, _ID)
-
-
 def _accept(changes: DataFrame, stored: DataFrame, applied: DataFrame) -> DataFrame:
     """Per shipment, the batch's newest change if it is news, with the facts that it replaces."""
     facts, version = F.struct(*_FACTS), F.struct("change_id", "facts")
+    # Only the ids move, to the buckets. These are sorted, so the range of ids skips row groups.
+    first, last = changes.agg(F.min(_ID), F.max(_ID)).first()
+    ids = changes.select(_ID).distinct().hint("shuffle_hash")
+    touched = stored.where(F.col(_ID).between(first, last)).join(ids, _ID, "left_semi")
     # A stored row has no change id, and so sorts before every change.
-    originals = stored.select(_ID, F.lit(None).alias("change_id"), facts.alias("facts"))
-    old = _near_batch(originals.unionByName(applied.drop("replaced")), changes)
+    originals = touched.select(_ID, F.lit(None).alias("change_id"), facts.alias("facts"))
+    old = originals.unionByName(applied.drop("replaced"))
     new = changes.withColumn("facts", F.when(~is_delete(), facts))
     is_news = F.col("new").isNotNull() & fails(F.col("old.change_id") >= F.col("new.change_id"))
     return (
@@ -89,22 +87,25 @@ def start_live_mart(
 ) -> list[StreamingQuery]:
     """Keep the mart of the ``stored`` shipments current as ``changes`` arrive.
 
-    The shipments are tallied once. After that each batch only corrects the tallies, taking back
-    what a corrected or deleted shipment had added.
+    The shipments are tallied once, and their six columns that matter are copied into buckets by id.
+    After that each batch only corrects the tallies, taking back what a corrected or deleted
+    shipment had added. It shuffles no stored row but those that it changes.
     """
     spark = changes.sparkSession
     tallies, applied = _tallies(spark, target), _applied(spark, target)
+    facts = bucketed_copy(stored.select(_ID, *_FACTS), _ID, child(target, "live_mart_shipments"))
 
     def write_sum(number: int, *parts: DataFrame) -> None:
         total = stacked(parts).groupBy("destination_region").agg(*performance.merged_tallies())
         tallies.write(total.where(F.col("total_shipments") > 0), number)
 
     def store(batch_changes: DataFrame, batch: int) -> None:
-        accepted = applied.upsert(_accept(batch_changes, stored, applied.read(before=batch)), batch)
+        earlier = applied.read(batch, partial(sift, wanted=batch_changes, key=_ID))
+        accepted = applied.upsert(_accept(batch_changes, facts, earlier), batch)
         write_sum(batch + 1, tallies.read([batch]), _corrections(accepted))
 
     if not tallies.has(0):
-        write_sum(0, _tally(stored))
+        write_sum(0, _tally(facts))
     return start_batches(changes, store, target, "live_mart", every)
 
 
@@ -119,6 +120,6 @@ def stream_performance_mart(
 ) -> DataFrame:
     """Stream the stored change feed into the live performance mart, and return the mart."""
     target = output_folder(spark, target, "live-mart")
-    stored = read_table(spark, source, "shipments")
-    replay_changes(spark, source, target, lambda changes: start_live_mart(changes, stored, target))
+    job = partial(start_live_mart, stored=read_table(spark, source, "shipments"), target=target)
+    replay_changes(spark, source, target, job, stateful=False)
     return read_live_mart(spark, target)

@@ -9,19 +9,24 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.files import child
+from waybill.sources.versions import Versions
 from waybill.streaming.runtime import Store, start_batches
 
+_BEHIND = "behind_watermark"
+
 
 class Ordering(NamedTuple):
     """A promise that records first arrive in order of ``column``, give or take ``slack``.
 
     Ids older than that are forgotten, so the state stops growing. A copy has the same time as its
     original, so it is either still remembered or behind the watermark, and never taken for new.
-    A record that breaks the promise is taken for a repeat.
+    Behind the watermark, a record that breaks the promise looks like any such copy. All of them
+    are therefore set aside where :func:`read_behind_watermark` finds them.
     """
 
     column: str
@@ -59,7 +64,20 @@ def start_distinct_batches(
             F.any_value("_record", True).alias("_record"),
             F.count("_record").alias("copies"),
             F.count("_record").eqNullSafe(F.max("count")).alias("is_new"),
+            F.isnull(F.max("count")).alias("_behind"),
         )
-        return counted.select(key, "_record.*", "copies", "is_new")
+        return counted.select(key, "_record.*", "copies", "is_new", "_behind")
+
+    def store_all(arrived: DataFrame, batch: int) -> None:
+        if ordering is not None:
+            aside = Versions(stream.sparkSession, child(target, _BEHIND, name), stream.schema)
+            aside.write(arrived.where("_behind"), batch)
+        store(arrived.drop("_behind"), batch)
+
+    return start_batches(both, store_all, target, name, every, prepare=collapse)
+
 
-    return start_batches(both, store, target, name, every, prepare=collapse)
+def read_behind_watermark(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The records that came too late for the query ``name`` to tell whether they were new."""
+    batches = Versions(spark, child(target, _BEHIND, name), schema="")
+    return spark.read.parquet(*map(batches.location, batches.numbers()))

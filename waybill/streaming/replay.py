@@ -1,81 +1,129 @@
-"""Run a streaming job over a feed that is already stored, to rebuild its tables from the start."""
+"""Run a streaming job over feeds that are already stored, to rebuild its tables from the start."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill import files
+from waybill.errors import DataCheckError
 from waybill.operators.search import count_at_most
 from waybill.operators.sizes import estimated_bytes
-from waybill.schemas import SCHEMAS
 from waybill.session import shuffle_width
 from waybill.sources.tables import read_table
-from waybill.streaming.runtime import MAX_BATCH_BYTES, starting_with, wait_for
+from waybill.streaming.runtime import MAX_BATCH_BYTES, starting_with
 
-Job = Callable[[DataFrame], Sequence[StreamingQuery]]
+# Takes one stream per feed, and the time between batches as ``every``.
+Job = Callable[..., Sequence[StreamingQuery]]
 
 MIN_BATCHES = 3
 _BYTES_PER_STORE = 32 * 1024**2
 
 
-def _cut_into_batches(rows: DataFrame, arrival: Column, folder: str) -> None:
-    """Write ``rows`` into one subfolder per batch, numbered in order of ``arrival``."""
-    count = max(MIN_BATCHES, math.ceil(estimated_bytes(rows) / MAX_BATCH_BYTES))
-    shares = [number / count for number in range(1, count)]
-    quantiles = rows.select(F.percentile_approx(arrival, shares).alias("starts"))
-    text = quantiles.select(F.to_json("starts")).first()[0]
-    starts = F.from_json(F.lit(text or "[]"), quantiles.schema["starts"].dataType)
-    batched = rows.withColumn("batch", count_at_most(starts, arrival, len(shares)))
-    batched.write.mode("overwrite").partitionBy("batch").parquet(folder)
-
-
-def _state_stores(feed: DataFrame) -> int:
-    """A shuffle width that suits the feed, within the session's.
+@dataclass(frozen=True)
+class _Feed:
+    """Stored ``rows`` whose batches wait in ``folder`` until they are moved to its landing."""
+
+    rows: DataFrame
+    arrival: Column
+    folder: str
+
+    def _place(self, *names: str) -> str:
+        return files.child(self.folder, *names)
+
+    def prepare(self) -> None:
+        """Cut the rows into batches by ``arrival``, unless just these rows were cut before."""
+        spark, record = self.rows.sparkSession, self._place("cut.json")
+        count = max(MIN_BATCHES, math.ceil(estimated_bytes(self.rows) / MAX_BATCH_BYTES))
+        starts = F.percentile_approx(self.arrival, [number / count for number in range(1, count)])
+        checksum = F.sum(F.xxhash64(*self.rows.columns).cast("decimal(38,0)"))
+        content = F.concat_ws(" rows with the checksum ", F.count("*"), checksum)
+        summary = self.rows.agg(content.alias("content"), starts.alias("starts"))
+        content, starts = summary.select("content", F.to_json("starts")).first()
+        if files.exists(spark, record):
+            if files.read_record(spark, record)["content"] != content:
+                raise DataCheckError(f"the feed has changed since it was replayed in {self.folder}")
+            return
+        cuts = F.from_json(F.lit(starts or "[]"), summary.schema["starts"].dataType)
+        batched = self.rows.withColumn("batch", count_at_most(cuts, self.arrival, count - 1))
+        writer = batched.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("batch").parquet(self._place("waiting"))
+        files.make_folder(spark, self._place("landing"))
+        files.write_record(spark, record, {"content": content})
+
+    def stream(self) -> DataFrame:
+        """The rows as they land."""
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
+        return reader.parquet(self._place("landing"), recursiveFileLookup=True)
+
+    def waiting(self) -> list[tuple[int, str, str]]:
+        """The number, the folder and the landing place of each batch that has yet to land."""
+        names = files.names_in(self.rows.sparkSession, self._place("waiting"))
+        return [
+            (int(name.split("=")[1]), self._place("waiting", name), self._place("landing", name))
+            for name in names
+            if name.startswith("batch=")
+        ]
+
+
+def _state_stores(spark: SparkSession, feeds: Sequence[_Feed]) -> int:
+    """A shuffle width that suits the feeds, within the session's.
 
     Each partition is a state store that commits in every batch, and adaptive execution cannot
     merge them, so a width that was chosen for the shipments may be far too much.
     """
-    spark = feed.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(feed) // _BYTES_PER_STORE)
+    size = sum(estimated_bytes(feed.rows) for feed in feeds)
+    wanted = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STORE)
     return min(wanted, shuffle_width(spark))
 
 
 def replay(
-    spark: SparkSession, source: str, table: str, arrival: Column, target: str, job: Job
+    spark: SparkSession,
+    source: str,
+    arrivals: Mapping[str, Column],
+    target: str,
+    job: Job,
+    stateful: bool = True,
 ) -> None:
-    """Feed a stored table to a streaming job, in several batches in order of ``arrival``.
+    """Feed stored tables to a running job, each in several batches in order of its arrival.
 
-    Each batch is moved into the landing folder whole while the job is down, and the job then
-    resumes from its checkpoint. A stopped replay goes on where it was.
+    A stopped replay goes on where it was. If a table has changed since, that is an error rather
+    than a result without the new rows: a changed feed needs a new target. Only a ``stateful`` job
+    has its shuffle width fitted to the feeds.
     """
-    waiting, landing, ready = (
-        files.child(target, "_replay", table, name) for name in ("waiting", "landing", "cut.json")
-    )
-    rows = read_table(spark, source, table)
-    if not files.exists(spark, ready):
-        _cut_into_batches(rows, arrival, waiting)
-        files.make_folder(spark, landing)
-        files.write_record(spark, ready, {"source": str(source)})
+    feeds = [
+        _Feed(read_table(spark, source, table), arrival, files.child(target, "_replay", table))
+        for table, arrival in arrivals.items()
+    ]
+    for feed in feeds:
+        feed.prepare()
+    width = _state_stores(spark, feeds) if stateful else shuffle_width(spark)
+    with starting_with(spark, {"spark.sql.shuffle.partitions": str(width)}):
+        queries = job(*(feed.stream() for feed in feeds), every="0 seconds")
 
     def catch_up() -> None:
-        stream = spark.readStream.schema(SCHEMAS[table]).parquet(landing, recursiveFileLookup=True)
-        with starting_with(spark, {"spark.sql.shuffle.partitions": str(_state_stores(rows))}):
-            queries = job(stream)
-        wait_for(queries)
+        for query in queries:
+            query.processAllAvailable()
 
-    batches = [name for name in files.names_in(spark, waiting) if name.startswith("batch=")]
-    if files.names_in(spark, landing) or not batches:
-        catch_up()
-    for name in sorted(batches, key=lambda name: int(name.removeprefix("batch="))):
-        files.move(spark, files.child(waiting, name), files.child(landing, name))
+    try:
         catch_up()
-
-
-def replay_changes(spark: SparkSession, source: str, target: str, job: Job) -> None:
+        for _, waiting, landing in sorted(batch for feed in feeds for batch in feed.waiting()):
+            files.move(spark, waiting, landing)
+            # The first wait may be ended by a listing of the folder from just before the move.
+            catch_up()
+            catch_up()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def replay_changes(
+    spark: SparkSession, source: str, target: str, job: Job, stateful: bool = True
+) -> None:
     """Feed the stored changes to a job, in the order in which they were received."""
-    replay(spark, source, "shipment_changes", F.col("received_at"), target, job)
+    replay(spark, source, {"shipment_changes": F.col("received_at")}, target, job, stateful)

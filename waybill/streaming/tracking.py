@@ -6,6 +6,8 @@ order of arrival does not matter. They set no watermark: a correction counts how
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -200,7 +202,7 @@ def stream_shipment_tracker(
 ) -> DataFrame:
     """Stream the stored change feed into the live tracking table, and return the table."""
     target = output_folder(spark, target, "tracking")
-    replay_changes(spark, source, target, lambda changes: start_tracker(changes, target))
+    replay_changes(spark, source, target, partial(start_tracker, target=target))
     return tracking_table(spark, target).read()
 
 
@@ -209,12 +211,12 @@ def stream_booking_to_delivery(
 ) -> DataFrame:
     """Stream the stored change feed, pairing bookings with deliveries; return the pairs."""
     target = output_folder(spark, target, "deliveries")
-    replay_changes(spark, source, target, lambda changes: start_delivery_pairing(changes, target))
+    replay_changes(spark, source, target, partial(start_delivery_pairing, target=target))
     return deliveries_table(spark, target).read()
 
 
 def stream_overdue_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the stored change feed, watching each promise; return the alerts that stand."""
     target = output_folder(spark, target, "alerts")
-    replay_changes(spark, source, target, lambda changes: start_overdue_alerts(changes, target))
+    replay_changes(spark, source, target, partial(start_overdue_alerts, target=target))
     return alerts_table(spark, target).read()
