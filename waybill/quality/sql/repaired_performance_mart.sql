@@ -7,16 +7,16 @@ WITH spellings (column_name, spelling, n) AS (
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
         ORDER BY n DESC, spelling) AS usual_spelling
     FROM spellings
-), originals AS (
-    SELECT * FROM shipments
+), respelt AS (
+    SELECT shipments.* REPLACE (s.usual_spelling AS status, r.usual_spelling AS destination_region)
+    FROM shipments
+    JOIN usual s ON s.column_name = 'status' AND s.spelling = status
+    JOIN usual r ON r.column_name = 'region' AND r.spelling = destination_region
+), repaired AS (
+    SELECT * FROM respelt
     QUALIFY shipment_id = min(shipment_id) OVER (
         PARTITION BY customer_id, warehouse_id, carrier_id, shipment_date, destination_region,
                      package_weight_kg, shipping_cost)
-), repaired AS (
-    SELECT originals.* REPLACE (s.usual_spelling AS status, r.usual_spelling AS destination_region)
-    FROM originals
-    JOIN usual s ON s.column_name = 'status' AND s.spelling = status
-    JOIN usual r ON r.column_name = 'region' AND r.spelling = destination_region
 ), tallies AS (
     SELECT destination_region,
            count(*) AS total_shipments,

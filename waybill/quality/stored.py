@@ -14,7 +14,7 @@ from waybill.functions.text import folded
 from waybill.operators.joins import lookup
 from waybill.plans.models import performance_mart
 from waybill.sources.tables import read_table
-from waybill.workspace import concurrently, materialize
+from waybill.workspace import materialize
 
 LABELS = ("status", "destination_region")
 # Shipments that agree in all of these are the same booking.
@@ -83,20 +83,19 @@ def find_spellings(shipments: DataFrame, columns: Sequence[str] = LABELS) -> Dat
 
 
 def repair_shipments(shipments: DataFrame) -> DataFrame:
-    """``shipments`` without repeated bookings, and with every label in its usual spelling."""
-    spellings, repeats = concurrently(
-        shipments.sparkSession,
-        lambda: materialize(find_spellings(shipments)),
-        lambda: materialize(find_double_bookings(shipments).select("shipment_id")),
-    )
-    rows = shipments.join(repeats, "shipment_id", "left_anti")
+    """``shipments`` with every label in its usual spelling, and then without repeated bookings.
+
+    In that order, a booking that was entered again in another spelling is a repeat too.
+    """
+    rows, spellings = shipments, materialize(find_spellings(shipments))
     for column in LABELS:
         usual = spellings.where(F.col("column_name") == column).select(
             F.col("spelling").alias(column), "usual_spelling"
         )
         rows = lookup(rows, usual, column, spread_by="shipment_id", like=shipments)
         rows = rows.withColumn(column, F.col("usual_spelling")).select(*shipments.columns)
-    return rows
+    repeats = materialize(find_double_bookings(rows).select("shipment_id"))
+    return rows.join(repeats, "shipment_id", "left_anti")
 
 
 def status_date_conflicts(spark: SparkSession, source: str) -> DataFrame:

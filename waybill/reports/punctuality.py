@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from waybill.functions import delivery
 from waybill.functions.changes import is_delete
 from waybill.functions.numbers import or_zero, ratio
+from waybill.operators import ordered
+from waybill.operators.blocks import Blocks
+from waybill.operators.joins import sift
 from waybill.sources.tables import read_table
 
 
@@ -16,12 +19,15 @@ def estimate_arrival_curves(shipments: DataFrame) -> DataFrame:
 
     Figures over arrived shipments alone leave out the slow ones that are still under way. Here
     these count as ``at_risk`` up to today, the last day on which anything was sent. Cancelled
-    shipments, and those that arrived before they were sent, are left out.
+    shipments are left out, as are those that arrived before they were sent, and those whose status
+    says that they have arrived while no date says when.
     """
     today = shipments.select(F.max("shipment_date")).scalar()
     days = F.datediff(F.coalesce("actual_delivery_date", today), "shipment_date")
+    undated = delivery.has_status(delivery.DELIVERED, delivery.DELAYED) & ~delivery.has_arrived()
     histogram = (
         shipments.withColumn("transit_days", days)
+        .where(~undated)
         .where(~delivery.has_status(delivery.CANCELLED) & (F.col("transit_days") >= 0))
         .groupBy("carrier_id", "transit_days")
         .agg(
@@ -83,27 +89,39 @@ def explain_monthly_change(shipments: DataFrame) -> DataFrame:
 def compare_promises(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     """Per carrier, how often promises were put back, and its punctuality by the first and last.
 
-    It covers the shipments that the feed changes and does not end by deleting. The first promise
-    is the stored one, or else that of the first change; all else is as the last change leaves it.
+    It covers the shipments that the feed changes and does not end by deleting. Their promises are
+    the stored one, if any, and then those of the distinct changes other than deletes, in order.
+    Each that is later than the one before is a postponement, even if a further change takes it
+    back. The carrier and the arrival are as the last change leaves them.
     """
-    state = F.struct("op", "carrier_id", "expected_delivery_date", "actual_delivery_date")
-    changed = changes.groupBy("shipment_id").agg(
-        F.min_by("expected_delivery_date", "change_id").alias("first_in_feed"),
-        F.max_by(state, "change_id").alias("last"),
+    state = ("carrier_id", "expected_delivery_date", "actual_delivery_date")
+    # A stored row has no change id, and so sorts before every change.
+    stored = sift(shipments, changes, "shipment_id").select("shipment_id", *state)
+    promises = changes.where(~is_delete()).select("shipment_id", "change_id", *state).distinct()
+    steps = ordered.scan(
+        promises.unionByName(stored, allowMissingColumns=True),
+        Blocks.plan(changes, ["shipment_id"], ["change_id"]),
+        before=ordered.previous("expected_delivery_date"),
     )
-    stored = shipments.select("shipment_id", F.col("expected_delivery_date").alias("stored"))
-    first_promise = F.coalesce("stored", "first_in_feed")
-    moved = F.datediff("expected_delivery_date", first_promise)
-    kept_first = (F.col("actual_delivery_date") <= first_promise).cast("int")
+    rise = F.datediff("expected_delivery_date", "before")
+    histories = steps.groupBy("shipment_id").agg(
+        F.count_if(rise > 0).alias("rises"),
+        F.sum(F.when(rise > 0, rise)).alias("days"),
+        F.min_by("expected_delivery_date", F.struct("change_id")).alias("first_promise"),
+        F.max(F.struct("change_id", *state)).alias("last"),
+    )
+    ends = changes.groupBy("shipment_id").agg(F.max("change_id").alias("final_id"))
+    kept_first = (F.col("actual_delivery_date") <= F.col("first_promise")).cast("int")
     return (
-        changed.select("shipment_id", "first_in_feed", "last.*")
-        .where(~is_delete())
-        .join(stored, "shipment_id", "left")
+        histories.join(ends, "shipment_id")
+        .select("*", "last.*")
+        .where(F.col("change_id") >= F.col("final_id"))
         .groupBy("carrier_id")
         .agg(
             F.count("*").alias("changed_shipments"),
-            F.count_if(moved > 0).alias("postponed_shipments"),
-            F.avg(F.when(moved > 0, moved)).alias("avg_days_postponed"),
+            F.count_if(F.col("rises") > 0).alias("postponed_shipments"),
+            F.sum("rises").alias("postponements"),
+            ratio(F.sum("days"), F.sum("rises")).alias("avg_days_postponed"),
             F.count_if(delivery.has_arrived()).alias("arrivals"),
             F.avg(kept_first).alias("first_promise_on_time_rate"),
             F.avg(delivery.on_time_flag()).alias("last_promise_on_time_rate"),

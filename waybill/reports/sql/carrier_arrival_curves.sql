@@ -2,7 +2,9 @@ WITH trips AS (
     SELECT carrier_id, actual_delivery_date IS NOT NULL AS arrived,
            (coalesce(actual_delivery_date, (SELECT max(shipment_date) FROM shipments))
                - shipment_date)::INT AS transit_days
-    FROM shipments WHERE status <> 'Cancelled'
+    FROM shipments
+    WHERE status <> 'Cancelled'
+      AND (actual_delivery_date IS NOT NULL OR status NOT IN ('Delivered', 'Delayed'))
 ), days AS (
     SELECT carrier_id, transit_days, count(*) FILTER (arrived) AS arrivals,
            count(*) FILTER (NOT arrived) AS still_open,

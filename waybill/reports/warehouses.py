@@ -9,13 +9,10 @@ from waybill.functions import delivery
 from waybill.functions.conditions import first_label
 from waybill.functions.numbers import ratio, total_cost
 from waybill.operators.balances import balances, on_each_day
-from waybill.operators.sizes import estimated_bytes
+from waybill.operators.joins import lookup
 from waybill.sources.tables import read_table
 from waybill.workspace import materialize
 
-# Up to this stored size, each month's lanes are balanced where they are, with no further shuffle.
-_FEW_LANES_BYTES = 4 * 1024 * 1024
-
 
 def _is_live() -> Column:
     return ~delivery.has_status(delivery.CANCELLED)
@@ -73,7 +70,7 @@ def age_backlog(shipments: DataFrame) -> DataFrame:
 
 
 def _lanes_with_targets(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Each month's lanes, with their warehouse's ``target`` and their destination's ``demand``."""
+    """Each month's lanes, with their warehouse's ``target``."""
     capacities = warehouses.where(F.col("capacity") > 0).select("warehouse_id", "capacity")
     lanes = (
         shipments.where(_is_live())
@@ -88,32 +85,43 @@ def _lanes_with_targets(shipments: DataFrame, warehouses: DataFrame) -> DataFram
         .agg(F.sum("actual_shipments").alias("sent"))
         .select("month_start", "warehouse_id", (F.sum("sent").over(month) * share).alias("target"))
     )
-    demand = F.sum("actual_shipments").over(Window.partitionBy("month_start", "destination_region"))
-    return lanes.join(targets, ["month_start", "warehouse_id"]).withColumn("demand", demand)
+    return lanes.join(targets, ["month_start", "warehouse_id"])
 
 
 def balance_volumes(shipments: DataFrame, warehouses: DataFrame, passes: int = 20) -> DataFrame:
     """Replan each month's lanes by iterative proportional fitting.
 
     Each pass scales every warehouse's plans to its share of the capacity, then every destination's
-    back to its real demand. The shipments are read once; the passes work on the lane totals.
+    back to its real demand. A plan is thus its destination's demand, shared out in proportion to
+    the lanes' real volumes times one factor per warehouse. Only those factors change from pass to
+    pass, so the lanes are stored once, by destination, and no pass moves them.
     """
-    lanes = materialize(_lanes_with_targets(shipments, warehouses))
-    if estimated_bytes(lanes) <= _FEW_LANES_BYTES:
-        lanes = lanes.repartition("month_start")
-
-    def scaled(key: str, goal: str) -> Column:
-        planned = F.sum("planned_shipments").over(Window.partitionBy("month_start", key))
-        return F.col("planned_shipments") * (F.col(goal) / planned)
-
-    steps = (scaled("warehouse_id", "target"), scaled("destination_region", "demand"))
-    plan = lanes.withColumn("planned_shipments", F.col("actual_shipments").cast("double"))
-    for step in steps * passes:
-        plan = plan.withColumn("planned_shipments", step)
-    return plan.select(
-        "month_start", "warehouse_id", "destination_region", "actual_shipments", "planned_shipments"
+    lane = F.struct("warehouse_id", "actual_shipments", "target")
+    destinations = materialize(
+        _lanes_with_targets(shipments, warehouses)
+        .groupBy("month_start", "destination_region")
+        .agg(F.sum("actual_shipments").alias("demand"), F.collect_list(lane).alias("lanes"))
     )
 
+    def weight(own: Column) -> Column:
+        return own["actual_shipments"] * F.coalesce(F.col("factors")[own["warehouse_id"]], F.lit(1))
+
+    def plans(rows: DataFrame) -> DataFrame:
+        total = F.aggregate("lanes", F.lit(0.0), lambda so_far, own: so_far + weight(own))
+        scaled = rows.withColumn("scale", F.col("demand") / total)
+        each = scaled.withColumn("lane", F.explode("lanes"))
+        return each.select("*", "lane.*", (F.col("scale") * weight(F.col("lane"))).alias("planned"))
+
+    plan = plans(destinations.withColumn("factors", F.lit(None).cast("map<string, double>")))
+    factor = F.max("target") / F.sum(F.col("actual_shipments") * F.col("scale"))
+    by_warehouse = F.map_from_entries(F.collect_list(F.struct("warehouse_id", "factor")))
+    for _ in range(passes):
+        own = plan.groupBy("month_start", "warehouse_id").agg(factor.alias("factor"))
+        factors = materialize(own.groupBy("month_start").agg(by_warehouse.alias("factors")))
+        plan = plans(lookup(destinations, factors, "month_start", spread_by="destination_region"))
+    keys = ("month_start", "warehouse_id", "destination_region")
+    return plan.select(*keys, "actual_shipments", F.col("planned").alias("planned_shipments"))
+
 
 def warehouse_daily_load(spark: SparkSession, source: str) -> DataFrame:
     """Show how many shipments each warehouse had open each day, against its capacity."""
