@@ -15,7 +15,11 @@ from waybill.learning.anomalies import shipment_anomaly_scores
 from waybill.learning.attribution import delay_driver_effects
 from waybill.learning.customers import customer_lapse_risk, customer_segments
 from waybill.learning.deliveries import late_delivery_risk, transit_days_prediction
-from waybill.learning.disruptions import delivery_disruption_periods, disrupted_shipments
+from waybill.learning.disruptions import (
+    archived_disruption_periods,
+    delivery_disruption_periods,
+    disrupted_shipments,
+)
 from waybill.learning.volumes import warehouse_volume_forecast
 from waybill.plans.cleaning import clean_intake_shipments
 from waybill.plans.daily import daily_refresh
@@ -27,6 +31,7 @@ from waybill.plans.models import (
     build_enriched_model,
     build_performance_mart,
     monthly_mart_from_published,
+    publish_model_catalog,
 )
 from waybill.plans.recovery_drill import daily_refresh_restart
 from waybill.plans.reload import reload_source_tables
@@ -94,6 +99,7 @@ from waybill.reports.warehouses import (
 )
 from waybill.streaming.change_log import stream_enrich_changes
 from waybill.streaming.counters import stream_hourly_carrier_activity, stream_quality_counters
+from waybill.streaming.holding import stream_hold_and_release
 from waybill.streaming.ingest import stream_extract_ingest
 from waybill.streaming.mart import stream_performance_mart
 from waybill.streaming.tracking import (
@@ -110,6 +116,7 @@ JOBS_BY_TOPIC = {
         regional_delivery_report,
         build_enriched_model,
         build_performance_mart,
+        publish_model_catalog,
         model_test_suite,
         daily_refresh,
         daily_refresh_restart,
@@ -190,6 +197,7 @@ JOBS_BY_TOPIC = {
         stream_quality_counters,
         stream_overdue_alerts,
         stream_booking_to_delivery,
+        stream_hold_and_release,
     ),
     "Models": (
         delay_driver_effects,
@@ -200,6 +208,7 @@ JOBS_BY_TOPIC = {
         customer_lapse_risk,
         shipment_anomaly_scores,
         delivery_disruption_periods,
+        archived_disruption_periods,
         disrupted_shipments,
     ),
 }
