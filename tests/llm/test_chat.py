@@ -20,8 +20,16 @@ from waybill.llm.corpus import SCHEMAS
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 RECORDS = [
     ({"completion": "A", "prompt": "Q", "meta": {"tags": [1]}}, "prompt_completion", EXCHANGE),
-    ({"system": "S", "prompt": "Q", "response": "A"}, "prompt_response", [("system", "S"), *EXCHANGE]),
-    ({"system": None, "question": None, "answer": 4}, "question_answer", [("user", ""), ("assistant", "4")]),
+    (
+        {"system": "S", "prompt": "Q", "response": "A"},
+        "prompt_response",
+        [("system", "S"), *EXCHANGE],
+    ),
+    (
+        {"system": None, "question": None, "answer": 4},
+        "question_answer",
+        [("user", ""), ("assistant", "4")],
+    ),
     ({"instruction": "Q", "input": "", "output": "A"}, "instruction_output", EXCHANGE),
     (
         {"instruction": "Q", "context": "C", "response": "A"},
@@ -57,7 +65,9 @@ RECORDS = [
 
 
 def records(spark, texts):
-    table = pa.table({"conv_id": pa.array(range(len(texts)), pa.int64()), "record": pa.array(texts, pa.string())})
+    table = pa.table(
+        {"conv_id": pa.array(range(len(texts)), pa.int64()), "record": pa.array(texts, pa.string())}
+    )
     clashes = dict.fromkeys(("paths", "fingerprint", "layout", "turns", "formatted"), F.lit(1))
     return spark.createDataFrame(table).coalesce(2).withColumns(clashes)
 
@@ -75,7 +85,9 @@ def test_a_new_layout_is_one_declaration_and_may_not_shadow_another(spark):
     nested = Layout("nested", [Field("user", "data.prompt"), Field("assistant", "data.completion")])
     given = records(spark, [json.dumps({"data": {"prompt": "Q", "completion": "A"}})])
     formatted = format_chats(given, layouts=[*LAYOUTS, nested])
-    assert collected(formatted, "formatted", "loss_spans") == [("[INST]Q[/INST]<s>A</s>", [(17, 1)])]
+    assert collected(formatted, "formatted", "loss_spans") == [
+        ("[INST]Q[/INST]<s>A</s>", [(17, 1)])
+    ]
     assert not re.search("Python|Arrow|Exchange", plan_of(formatted))
     with pytest.raises(ValueError, match="same fields"):
         format_chats(given, layouts=[nested, nested])
@@ -83,7 +95,9 @@ def test_a_new_layout_is_one_declaration_and_may_not_shadow_another(spark):
 
 TEMPLATES = [
     ChatTemplate(),
-    ChatTemplate({"user": ("<|u|>", "<|end|>"), "assistant": ("<|a|>", "<|end|>")}, ("{r}", "{t}", "{e}")),
+    ChatTemplate(
+        {"user": ("<|u|>", "<|end|>"), "assistant": ("<|a|>", "<|end|>")}, ("{r}", "{t}", "{e}")
+    ),
 ]
 
 

@@ -98,12 +98,20 @@ def test_the_answer_turns_a_loose_paraphrase_into_a_leak(spark):
     texts = [f"{loose} It was the Upper Mell.", f"{loose} Nobody knows.", "The Upper Mell is wide."]
     docs = documents(spark, [*texts, *map(prose, range(50))])
     leaks = find_leaks(docs, benchmark(spark, [(7, question, "Upper Mell")]))
-    assert collected(leaks, "doc_id", "item_id", "common_words", "answer_found") == [(0, 7, 10, True)]
+    assert collected(leaks, "doc_id", "item_id", "common_words", "answer_found") == [
+        (0, 7, 10, True)
+    ]
 
 
 def test_odd_rows_and_items_drop_only_the_leaks(spark, without_broadcasts):
     item, long_item = prose(77, 20), prose(78, 1000)
-    items = [(1, item, None), (1, item, None), (None, long_item, ""), (2, None, None), (3, "One", "")]
+    items = [
+        (1, item, None),
+        (1, item, None),
+        (None, long_item, ""),
+        (2, None, None),
+        (3, "One", ""),
+    ]
     leaking = [
         (8, item.upper().replace(" ", ",\n")),
         (None, f"{prose(5, 20_000)} {item}"),

@@ -65,7 +65,9 @@ def test_records_are_found_wherever_splits_and_blocks_fall(monkeypatch, packed,
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([record(1), record(2, packed=False), record(3)[:25]]) | st.binary()))
+@given(
+    st.lists(st.sampled_from([record(1), record(2, packed=False), record(3)[:25]]) | st.binary())
+)
 def test_every_byte_of_any_file_is_hashed_exactly_once(parts):
     content, end = b"".join(parts), 0
     for found in scanned(content, 300):
@@ -91,7 +93,9 @@ def test_each_kind_of_damage_is_located_in_the_outvoted_replica(spark, tmp_path)
         "notes.txt": [b"no archive"],
     }
     del bad["lost.warc.gz"]
-    audit = audit_replicas(spark, write_replicas(tmp_path / "a b", bad=bad, one=good, two=good), SHAPE)
+    audit = audit_replicas(
+        spark, write_replicas(tmp_path / "a b", bad=bad, one=good, two=good), SHAPE
+    )
 
     found = collected(audit, "replica", "archive", "status", "offset", "target_uri", "root")
     assert in_order(row[1:5] for row in found if row[0] == "bad") == in_order(

@@ -30,7 +30,11 @@ NOTICE_TEXTS = [
         ("GPL-2.0+ OR BSD-3-Clause.", "PERMISSIVE", "bsd-3-clause"),
         ("MIT OR GPL-3.0-only AND CC-BY-NC-4.0", "PERMISSIVE", "mit"),
         ("(MIT OR GPL-3.0-only) AND CC-BY-NC-4.0", "RESTRICTED_USE", "cc-by-nc-4.0, mit"),
-        ("ISC AND GPL-2.0 WITH GCC-exception-3.1", "WEAK_COPYLEFT", "gpl-2.0 with gcc-exception-3.1, isc"),
+        (
+            "ISC AND GPL-2.0 WITH GCC-exception-3.1",
+            "WEAK_COPYLEFT",
+            "gpl-2.0 with gcc-exception-3.1, isc",
+        ),
         ("GPL-2.0 WITH Other-exception", "COPYLEFT", "gpl-2.0 with other-exception"),
         ("LicenseRef-Mitten see the file", "UNKNOWN", "licenseref-mitten"),
         ("(" * 5000 + "CC0-1.0" + ")" * 5000, "PUBLIC_DOMAIN", "cc0-1.0"),

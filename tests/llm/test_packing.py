@@ -72,7 +72,8 @@ def test_the_plan_of_a_huge_corpus_stays_small():
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 50)
-    encoder, plain = TextEncoder(vocabulary_file(name)), Tokenizer.from_file(str(vocabulary_file(name)))
+    path = vocabulary_file(name)
+    encoder, plain = TextEncoder(path), Tokenizer.from_file(str(path))
     for texts in ([text or "" for _, text in ODD_ROWS], [""], [prose(1), "ΟΔΟΣ Σ a ́b"]):
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -81,14 +82,18 @@ def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
 
 def test_odd_rows_come_back_out_of_their_sequences(spark, closed_ids):
     window, pad = 512, 7
-    placed = place_pieces(cut_pieces(documents(spark, ODD_ROWS), vocabulary_file(TOKENIZER), window), window)
+    placed = place_pieces(
+        cut_pieces(documents(spark, ODD_ROWS), vocabulary_file(TOKENIZER), window), window
+    )
     found = []
     for sequence in assemble_sequences(placed, window, pad).collect():
         ids, size = np.frombuffer(sequence.ids, "<u4").tolist(), sequence.n_tokens
         assert ids[size:] == ([] if size.bit_count() == 1 else [pad] * (window - size))
         found += [(p.doc_id, p.start, ids[p.offset : p.offset + p.length]) for p in sequence.pieces]
     whole = [(key, closed_ids(text)) for key, text in ODD_ROWS]
-    cut = [(key, at, ids[at : at + window]) for key, ids in whole for at in range(0, len(ids), window)]
+    cut = [
+        (key, at, ids[at : at + window]) for key, ids in whole for at in range(0, len(ids), window)
+    ]
     assert in_order(found) == in_order(cut)
 
 
@@ -96,7 +101,9 @@ def test_a_dominant_length_is_packed_alike_under_any_partitioning(spark):
     texts = ["one and the same"] * 200 + [prose(seed, seed % 20) for seed in range(200)]
     results = [
         collected(
-            place_pieces(cut_pieces(documents(spark, texts, parts), vocabulary_file(TOKENIZER), 64), 64),
+            place_pieces(
+                cut_pieces(documents(spark, texts, parts), vocabulary_file(TOKENIZER), 64), 64
+            ),
             *("sequence_id", "offset", "length", "doc_id"),
         )
         for parts in (1, 4)

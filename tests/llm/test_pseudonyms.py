@@ -65,7 +65,9 @@ def replaced(spark) -> dict[str, str]:
 def test_the_network_permutes_its_whole_domain_and_mixes_every_cell(spark):
     number = F.col("id")
     cells = F.array(
-        cell(number % 10, 0, 9), cell(F.floor(number / 10) % 90 + 10, 10, 99), cell(number / 900, 0, 2)
+        cell(number % 10, 0, 9), cell(
+            F.floor(number / 10) % 90 + 10, 10, 99
+        ), cell(number / 900, 0, 2)
     )
     images = (permute(cells, key, F.lit(tweak)) for key, tweak in ("ax", "bx", "ay"))
     rows = spark.range(2700).select(cells["value"], *images).collect()

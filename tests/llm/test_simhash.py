@@ -92,7 +92,8 @@ def test_odd_rows_and_a_large_family_keep_one_row_per_group(spark, without_broad
         kept[linked[own]] = min(group, key=lambda row: (row[0] is None, row[0] or 0))
         expected.append((key, kept[linked[own]][0], len(group)))
     docs = documents(spark, rows)
-    assert collected(find_near_copies(docs), "doc_id", "keep_id", "group_size") == in_order(expected)
+    found = collected(find_near_copies(docs), "doc_id", "keep_id", "group_size")
+    assert found == in_order(expected)
     remaining = drop_near_copies(docs)
     assert collected(remaining, "doc_id", "text") == in_order(kept.values())
     assert remaining.columns == docs.columns and max(size for *_, size in expected) > 100

@@ -71,7 +71,12 @@ def test_every_identity_term_is_swapped_and_no_other_word():
 
 
 def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(spark, model):
-    texts = ("My gay neighbour bakes", "My deaf neighbour bakes", "You gay snorkwit", "You snorkwit")
+    texts = (
+        "My gay neighbour bakes",
+        "My deaf neighbour bakes",
+        "You gay snorkwit",
+        "You snorkwit",
+    )
     unfair = scores(trained(spark, biased_examples(), pairing=0), *texts)
     fair = scores(model, *texts)
     assert unfair[0] > 0.5 > unfair[1]

@@ -168,7 +168,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
 
     def in_order(name: str) -> Column:
-        return F.concat_ws("", F.flatten(F.sort_array(F.collect_list(F.struct("part", name)))[name]))
+        by_part = F.sort_array(F.collect_list(F.struct("part", name)))
+        return F.concat_ws("", F.flatten(by_part[name]))
 
     parts = formatted.select(
         "conv_id",

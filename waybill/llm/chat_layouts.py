@@ -51,7 +51,7 @@ class Field:
         text = _read(record, self.path)
         added = [F.nullif(_read(record, self.addition), F.lit(""))] if self.addition else []
         turn = _turn(F.lit(self.role), F.concat_ws("\n\n", text, *added))
-        return F.when(text.isNotNull() | F.lit(not self.optional), F.array(turn)).otherwise(F.array())
+        return F.when(text.isNull() & F.lit(self.optional), F.array()).otherwise(F.array(turn))
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,9 @@ _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "
 
 # The layouts in which public instruction and chat datasets are commonly stored.
 LAYOUTS = (
-    Layout("prompt_completion", [_SYSTEM, Field("user", "prompt"), Field("assistant", "completion")]),
+    Layout(
+        "prompt_completion", [_SYSTEM, Field("user", "prompt"), Field("assistant", "completion")]
+    ),
     Layout("prompt_response", [_SYSTEM, Field("user", "prompt"), Field("assistant", "response")]),
     Layout("question_answer", [_SYSTEM, Field("user", "question"), Field("assistant", "answer")]),
     Layout(

@@ -139,8 +139,8 @@ class LicenceScanner:
             levels.add(terms.restriction)
         # A reservation of all rights is customary above a licence, and counts only without one.
         level = max(levels - {Restriction.PROPRIETARY} or levels, default=None)
-        verdict = (None, 0.0) if level is None else (level.name.lower(), (level + 1) / len(Restriction))
-        return len(words), notices, tags, sorted(labels), *verdict
+        name, rank = (None, 0) if level is None else (level.name.lower(), level + 1)
+        return len(words), notices, tags, sorted(labels), name, rank / len(Restriction)
 
 
 def scan_licences(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:

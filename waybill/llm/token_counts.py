@@ -39,7 +39,7 @@ def read_piece_scores(path: str | Path) -> dict[str, float]:
     """The log probability of each ordinary piece of a SentencePiece model, with plain spaces.
 
     A unigram model has these itself. A byte-pair model only ranks its pieces, so they are given the
-    probabilities of Zipf's law; counts then come close to that model's own, but need not equal them.
+    probabilities of Zipf's law; counts then come close to that model's own, but may differ.
     """
     model = SentencePieceProcessor(model_file=str(path))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -48,7 +48,8 @@ def read_piece_scores(path: str | Path) -> dict[str, float]:
     if np.array_equal(scores, scores.round()):
         weights = 1 / np.arange(1, len(ids) + 1)
         scores = np.log(weights / weights.sum())
-    return {model.id_to_piece(i).replace("▁", " "): score for i, score in zip(ids, scores.tolist())}
+    pieces = (model.id_to_piece(i).replace("▁", " ") for i in ids)
+    return dict(zip(pieces, scores.tolist()))
 
 
 def pretokens(texts: pa.Array) -> Words:
