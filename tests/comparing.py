@@ -74,7 +74,7 @@ def data_files(folder: str | Path) -> dict[str, int]:
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block, the rows that it ``read`` and ``shuffled``, by an event log in ``folder``."""
+    """After the block, the rows it ``read`` and ``shuffled``, by an event log in ``folder``."""
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(

@@ -36,7 +36,9 @@ def test_from_nothing_through_a_database_to_the_mart(spark, tmp_path, capsys):
             f"run carrier_cost_report --source {copied} --output {out}/report",
         ):
             assert main(command.split(), spark) == 0
-    assert main(["query", "SELECT count(*) + 1 FROM stg_customers", "--target", str(out)], spark) == 0
+    assert main(
+        ["query", "SELECT count(*) + 1 FROM stg_customers", "--target", str(out)], spark
+    ) == 0
     assert spark.newSession().table("stg_shipments").count() == 321
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|processed_shipments|etl|succeeded|1|321|" in printed and "|loaded|321|" in printed

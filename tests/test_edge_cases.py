@@ -69,12 +69,23 @@ def test_a_shipment_sees_the_last_version_of_its_own_day_with_its_nulls(run):
 def test_a_period_starts_with_each_move_but_not_with_an_overruled_one(run):
     cities = [(1, "Ash"), (2, "Elm"), (2, "Ash"), (3, None), (4, None), (5, "Ash")]
     versions = [version(n, f"2026-07-0{landed}", city) for n, (landed, city) in enumerate(cities)]
-    found = run("customer_location_history", "period_no city valid_to", customer_intake=versions * 2)
-    assert found == [(1, "Ash", datetime(2026, 7, 3)), (2, None, datetime(2026, 7, 5)), (3, "Ash", None)]
+    found = run(
+        "customer_location_history", "period_no city valid_to", customer_intake=versions * 2
+    )
+    assert found == [
+        (1, "Ash", datetime(2026, 7, 3)),
+        (2, None, datetime(2026, 7, 5)),
+        (3, "Ash", None),
+    ]
 
 
 def test_spend_runs_by_code_point_and_thirty_days_include_the_whole_day(run):
-    rows = [trip("a", 1, cost=1), trip("B", 1, cost=2), trip("C", 30, cost=4), trip("D", 31, cost=-8)]
+    rows = [
+        trip("a", 1, cost=1),
+        trip("B", 1, cost=2),
+        trip("C", 30, cost=4),
+        trip("D", 31, cost=-8),
+    ]
     columns = "shipment_id running_cost shipments_30d cost_30d"
     assert run("customer_running_spend", columns, shipments=rows) == [
         ("B", 2, 2, 3),
@@ -134,9 +145,14 @@ def test_accounts_link_in_chains_but_not_by_blanks_or_placeholders(run):
 
 
 def test_a_stratum_gives_one_more_from_its_101st_row(run):
-    strata = {carrier: [f"é{carrier}-{n}" for n in range(size)] for carrier, size in enumerate((1, 100, 101))}
+    strata = {
+        carrier: [f"é{carrier}-{n}" for n in range(size)]
+        for carrier, size in enumerate((1, 100, 101))
+    }
     rows = [trip(name, carrier_id=carrier) for carrier, names in strata.items() for name in names]
-    first = {c: sorted(n, key=lambda n: hashlib.sha256(n.encode()).digest()) for c, n in strata.items()}
+    first = {
+        c: sorted(n, key=lambda n: hashlib.sha256(n.encode()).digest()) for c, n in strata.items()
+    }
     assert run("stratified_audit_sample", "stratum_rows sample_rows shipment_id", shipments=rows) == [
         (1, 1, first[0][0]),
         (100, 1, first[1][0]),
@@ -147,7 +163,9 @@ def test_a_stratum_gives_one_more_from_its_101st_row(run):
 def test_balancing_follows_capacity_and_leaves_out_what_cannot_be_planned(run):
     capacities = {"W1": 1, "W2": 3, "W3": 0}
     depots = [{"warehouse_id": name, "capacity": room} for name, room in capacities.items()]
-    rows = [trip(str(n), warehouse_id=name) for n, name in enumerate(["W1"] * 7 + ["W2", "W3", "W9"])]
+    rows = [
+        trip(str(n), warehouse_id=name) for n, name in enumerate(["W1"] * 7 + ["W2", "W3", "W9"])
+    ]
     rows += [trip("cancelled", status="Cancelled"), trip("next month", 32)]
     columns = "month_start warehouse_id actual_shipments planned_shipments"
     assert run("warehouse_volume_balancing", columns, shipments=rows, warehouses=depots) == [
@@ -179,7 +197,12 @@ LINE = "A,C1,W1,Carrier 1,2026-07-01,2026-07-04,,Delivered,2,10.0,North"
 def test_each_repeat_of_a_line_counts_and_two_missing_arrivals_match(run):
     dearer, unknown = LINE.replace("10.0", "12.5"), LINE.replace("A,", "a,")
     lines = extract("shipment_id,", LINE, dearer, dearer, unknown, "cut off")
-    found = run("extract_source_reconciliation", "*", shipments=[trip("A", delay=None)], shipment_extract=lines)
+    found = run(
+        "extract_source_reconciliation",
+        "*",
+        shipments=[trip("A", delay=None)],
+        shipment_extract=lines,
+    )
     assert found == [("a.csv", 4, 1, 2, 1, 5, 10)]
 
 
@@ -199,26 +222,49 @@ def test_a_line_gets_the_first_outcome_that_applies(run):
 
 
 def test_a_booking_entered_again_in_another_spelling_counts_once(run):
-    rows = [trip("A"), trip("B", destination_region="north "), trip("C", cost=5, status="DELIVERED")]
+    rows = [
+        trip("A"),
+        trip("B", destination_region="north "),
+        trip("C", cost=5, status="DELIVERED"),
+    ]
     columns = "destination_region total_shipments delivered_shipments total_shipping_cost"
     assert run("repaired_performance_mart", columns, shipments=rows) == [("North", 2, 2, 15)]
 
 
 def test_status_and_arrival_do_not_tell_bookings_apart(run):
-    rows = [trip("b"), trip("B", delay=None, status="Cancelled"), trip("a", delay=2), trip("A", cost="10.01")]
-    found = run("double_booked_shipments", "shipment_id original_shipment_id booking_count", shipments=rows)
+    rows = [
+        trip("b"),
+        trip("B", delay=None, status="Cancelled"),
+        trip("a", delay=2),
+        trip("A", cost="10.01"),
+    ]
+    found = run(
+        "double_booked_shipments", "shipment_id original_shipment_id booking_count", shipments=rows
+    )
     assert found == [("a", "B", 3), ("b", "B", 3)]
 
 
 def test_a_tie_between_spellings_goes_to_the_lowest_and_a_tab_is_no_padding(run):
     spellings = ["north", "NORTH ", "\tnorth", "", " ", " "]
     rows = [trip(str(n), destination_region=text) for n, text in enumerate(spellings)]
-    found = run("label_spelling_audit", "spelling usual_spelling", "column_name <> 'status'", shipments=rows)
-    assert dict(found) == {"": " ", " ": " ", "\tnorth": "\tnorth", "NORTH ": "NORTH ", "north": "NORTH "}
+    found = run(
+        "label_spelling_audit", "spelling usual_spelling", "column_name <> 'status'", shipments=rows
+    )
+    assert dict(found) == {
+        "": " ",
+        " ": " ",
+        "\tnorth": "\tnorth",
+        "NORTH ": "NORTH ",
+        "north": "NORTH ",
+    }
 
 
 def test_a_shipment_may_have_several_conflicts_and_lateness_is_none(run):
-    rows = [trip("A", delay=5), trip("B", delay=-4, status="Delayed"), trip("C", delay=None, status="Delayed")]
+    rows = [
+        trip("A", delay=5),
+        trip("B", delay=-4, status="Delayed"),
+        trip("C", delay=None, status="Delayed"),
+    ]
     rows += [trip("D", delay=-3, status="Cancelled"), trip("E", delay=None, status="delivered")]
     assert run("status_date_conflicts", "shipment_id conflict", shipments=rows) == [
         ("B", "arrived_before_sent"),
@@ -235,7 +281,12 @@ def test_an_open_shipment_neither_extends_nor_breaks_a_streak(run):
 
 
 def test_a_switch_is_judged_by_what_was_known_on_the_day(run):
-    rows = [trip("A", 1, 1), trip("B", 5, 1, carrier_id=2), trip("C", 8, 0, carrier_id=2), trip("D", 11)]
+    rows = [
+        trip("A", 1, 1),
+        trip("B", 5, 1, carrier_id=2),
+        trip("C", 8, 0, carrier_id=2),
+        trip("D", 11),
+    ]
     assert run("carrier_switch_after_delay", "carrier_id outcome switches", shipments=rows) == [
         (1, "late", 1),
         (2, "not_arrived", 0),
@@ -246,14 +297,25 @@ def test_a_switch_is_judged_by_what_was_known_on_the_day(run):
 def test_the_bands_of_the_backlog_end_on_days_seven_and_thirty(run):
     rows = [trip(str(age), 37 - age, None) for age in (0, 1, 7, 8, 30, 31)]
     rows += [trip("today", 40), trip("cancelled", 1, None, status="Cancelled")]
-    found = run("overdue_backlog_ageing", "max_days_overdue age_band overdue_shipments", shipments=rows)
+    found = run(
+        "overdue_backlog_ageing", "max_days_overdue age_band overdue_shipments", shipments=rows
+    )
     assert found == [(7, "1-7", 2), (30, "8-30", 2), (31, "31+", 1)]
 
 
 def test_a_shipment_is_open_until_the_day_before_it_arrives(run):
-    rows = [trip("A", 1), trip("B", 3, None), trip("C", 3, -3), trip("D", 4, None, status="Cancelled")]
+    rows = [
+        trip("A", 1),
+        trip("B", 3, None),
+        trip("C", 3, -3),
+        trip("D", 4, None, status="Cancelled"),
+    ]
     found = run("warehouse_daily_load", "*", "warehouse_id = 'W1'", shipments=rows)
-    assert [row[1:] for row in found] == [(day(1), 1, 1, 0.2), (day(3), 2, 2, 0.4), (day(4), 0, 1, 0.2)]
+    assert [row[1:] for row in found] == [
+        (day(1), 1, 1, 0.2),
+        (day(3), 2, 2, 0.4),
+        (day(4), 0, 1, 0.2),
+    ]
 
 
 def test_percentiles_are_real_transit_times(run):
@@ -263,15 +325,32 @@ def test_percentiles_are_real_transit_times(run):
 
 
 def test_rolling_rates_count_calendar_days_and_weigh_shipments(run):
-    rows = [trip("A", -3, 1), trip("B", 4), trip("C", 4), trip("D", 5), trip("E", 25), trip("F", 26)]
-    found = run("rolling_on_time_rate", "arrival_date on_time_rate_7d on_time_rate_28d", shipments=rows)
-    assert found == [(day(1), 0, 0), (day(7), 2 / 3, 2 / 3), (day(8), 1, 0.75), (day(28), 1, 0.8), (day(29), 1, 1)]
+    rows = [
+        trip("A", -3, 1),
+        trip("B", 4),
+        trip("C", 4),
+        trip("D", 5),
+        trip("E", 25),
+        trip("F", 26),
+    ]
+    found = run(
+        "rolling_on_time_rate", "arrival_date on_time_rate_7d on_time_rate_28d", shipments=rows
+    )
+    assert found == [
+        (day(1), 0, 0),
+        (day(7), 2 / 3, 2 / 3),
+        (day(8), 1, 0.75),
+        (day(28), 1, 0.8),
+        (day(29), 1, 1),
+    ]
 
 
 def test_customers_with_equal_spend_rank_by_code_point(run):
     spend = {"a": 1, "B": 1, "C1": 6, "refunded": -1}
     rows = [trip(name, cost=cost, customer_id=name) for name, cost in spend.items()]
-    found = run("customer_spend_concentration", "cost_rank customer_id cumulative_share", shipments=rows)
+    found = run(
+        "customer_spend_concentration", "cost_rank customer_id cumulative_share", shipments=rows
+    )
     assert found == [(1, "C1", 0.75), (2, "B", 0.875), (3, "a", 1)]
     top = run("top_customers_per_region", "cost_rank customer_id customer_name", shipments=rows)
     assert top == [(1, "C1", "Customer 1"), (2, "B", None), (3, "a", None), (4, "refunded", None)]
@@ -285,14 +364,30 @@ def test_a_weight_on_a_limit_falls_in_the_higher_band(run):
 
 
 def test_a_spell_lasts_from_its_first_change_and_a_delete_does_not_end_it(run):
-    steps = [("I", "Open", 1), ("D", "Gone", 2), ("U", "Open", 3), ("U", "Done", 6), ("U", "done", 5)]
-    feed = [change(n, op, trip("A", status=s), f"2026-07-03 0{h}:00") for n, (op, s, h) in enumerate(steps)]
-    found = run("status_transition_times", "from_status to_status avg_hours", shipment_changes=feed * 2)
+    steps = [
+        ("I", "Open", 1),
+        ("D", "Gone", 2),
+        ("U", "Open", 3),
+        ("U", "Done", 6),
+        ("U", "done", 5),
+    ]
+    feed = [
+        change(n, op, trip("A", status=s), f"2026-07-03 0{h}:00")
+        for n, (op, s, h) in enumerate(steps)
+    ]
+    found = run(
+        "status_transition_times", "from_status to_status avg_hours", shipment_changes=feed * 2
+    )
     assert found == [("Done", "done", -1), ("Open", "Done", 5)]
 
 
 def test_cohorts_go_by_calendar_months(run):
-    rows = [trip("A", 31), trip("B", 32), trip("C", 1, customer_id="C2"), trip("D", 185, customer_id="C2")]
+    rows = [
+        trip("A", 31),
+        trip("B", 32),
+        trip("C", 1, customer_id="C2"),
+        trip("D", 185, customer_id="C2"),
+    ]
     found = run("customer_cohort_retention", "cohort_month months_since retention", shipments=rows)
     assert found == [(day(1), 0, 1), (day(1), 1, 0.5), (day(1), 6, 0.5)]
 
@@ -307,12 +402,20 @@ def test_carriers_share_a_rank_and_a_skipped_month_has_no_previous_rate(run):
 
 def test_a_carrier_qualifies_with_ten_arrivals_and_a_tie_goes_to_more(run):
     delays = {1: [0, 1] * 5, 2: [0, 1] * 6, 3: [0] * 9 + [None]}
-    rows = [trip(f"{c} {n}", delay=d, carrier_id=c) for c, own in delays.items() for n, d in enumerate(own)]
+    rows = [
+        trip(f"{c} {n}", delay=d, carrier_id=c)
+        for c, own in delays.items()
+        for n, d in enumerate(own)
+    ]
     assert run("best_carrier_per_lane", "carrier_id carriers_compared", shipments=rows) == [(2, 2)]
 
 
 def test_a_summary_has_a_row_for_every_customer_and_ties_go_to_the_lowest_carrier(run):
-    rows = [trip("A", 1, carrier_id=3), trip("B", 4, None, carrier_id=2), trip("C", customer_id="C2")]
+    rows = [
+        trip("A", 1, carrier_id=3),
+        trip("B", 4, None, carrier_id=2),
+        trip("C", customer_id="C2"),
+    ]
     columns = "customer_id total_shipping_cost avg_gap_days on_time_rate main_carrier_id"
     found = run("customer_shipping_summary", columns, shipments=rows)
     assert found == [("C1", 20, 3, 1, 2), ("C2", 10, None, 1, 1), ("C3", 0, None, None, None)]
@@ -320,9 +423,13 @@ def test_a_summary_has_a_row_for_every_customer_and_ties_go_to_the_lowest_carrie
 
 def test_a_tariff_needs_two_weights_and_its_fit_two_costs(run):
     bills = [(1, 1, 7), (1, 3, 11), (2, 2, 5), (2, 2, 6), (3, 1, 4), (3, 2, 4)]
-    rows = [trip(str(n), cost=p, carrier_id=c, package_weight_kg=w) for n, (c, w, p) in enumerate(bills)]
+    rows = [
+        trip(str(n), cost=p, carrier_id=c, package_weight_kg=w) for n, (c, w, p) in enumerate(bills)
+    ]
     found = run("carrier_tariff_fit", "carrier_id base_fee fee_per_kg r_squared", shipments=rows)
-    assert found == [pytest.approx(row) for row in ((1, 5, 2, 1), (2, None, None, None), (3, 4, 0, None))]
+    assert found == [
+        pytest.approx(row) for row in ((1, 5, 2, 1), (2, None, None, None), (3, 4, 0, None))
+    ]
 
 
 INTAKE = offered(
@@ -337,8 +444,15 @@ INTAKE = offered(
 
 
 def test_an_invalid_last_version_removes_its_shipment(run):
-    assert run("clean_intake_shipments", "shipment_id", shipment_intake=INTAKE * 2) == [("",), ("B",)]
-    found = run("branch_reconciliation", "destination_region model_rows etl_rows agrees", shipment_intake=INTAKE)
+    assert run("clean_intake_shipments", "shipment_id", shipment_intake=INTAKE * 2) == [
+        ("",),
+        ("B",),
+    ]
+    found = run(
+        "branch_reconciliation",
+        "destination_region model_rows etl_rows agrees",
+        shipment_intake=INTAKE,
+    )
     assert found == [(None, 1, 1, True), ("North", 4, 1, False)]
 
 
@@ -353,7 +467,9 @@ def test_the_diff_names_columns_in_order_and_takes_two_nulls_for_equal(run):
 
 def test_the_audits_count_repeats_and_take_a_null_for_no_value(run):
     tables, own = {"shipment_intake": INTAKE * 2}, "table_name = 'shipment_intake'"
-    assert run("audit_unique_keys", "null_rows repeated_values surplus_rows", own, **tables) == [(2, 3, 5)]
+    assert run(
+        "audit_unique_keys", "null_rows repeated_values surplus_rows", own, **tables
+    ) == [(2, 3, 5)]
     broken = run("audit_foreign_keys", "intake_id column_name copies", **tables)
     assert broken == [(4, "customer_id", 2), (5, "warehouse_id", 2)]
     assert run("audit_column_constraints", "column_name rule_name", "failing_rows = 2", **tables) == [

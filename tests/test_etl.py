@@ -110,7 +110,10 @@ def test_a_defect_stops_the_job_and_leaves_earlier_output(
     [
         ("SELECT * FROM {rows} WHERE shipment_id <> 'S3'", "reconciliation_failed"),
         ("SELECT * EXCEPT (carrier_name), string(NULL) AS carrier_name FROM {rows}", "references"),
-        ("SELECT * FROM {rows} WHERE isnull(assert_true(shipment_id <> 'S7', 'halfway'))", "halfway"),
+        (
+            "SELECT * FROM {rows} WHERE isnull(assert_true(shipment_id <> 'S7', 'halfway'))",
+            "halfway",
+        ),
     ],
 )
 def test_a_fault_in_processing_is_caught_before_anything_is_replaced(

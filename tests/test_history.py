@@ -131,7 +131,9 @@ def append_files(spark, target: str, **sizes: list[int]) -> str:
             for region, own in sizes.items()
             for row in range(sum(own[number : number + 1]))
         ]
-        dated = frame(spark, "shipments", rows).withColumns(shipment_calendar() | {"note": F.lit(7)})
+        dated = frame(spark, "shipments", rows).withColumns(
+            shipment_calendar() | {"note": F.lit(7)}
+        )
         writer = datasets.as_filed(dated).coalesce(1).write.mode("append")
         writer.partitionBy(*datasets.PARTITION_COLUMNS).parquet(location)
     return location

@@ -227,8 +227,11 @@ def test_planted_disruptions_are_found_to_the_day_and_a_lost_parcel_is_not(spark
 @pytest.mark.parametrize(
     "troubled", [["carrier"], ["warehouse"], ["carrier", "warehouse"], ["network"]], ids="+".join
 )
-def test_a_long_slowdown_is_reported_in_full_and_blamed_on_no_one_else(spark, source_with, troubled):
-    ids, start, end = {"carrier": "1", "warehouse": "W2", "network": "all"}, date(2026, 2, 2), date(2026, 2, 11)
+def test_a_long_slowdown_is_reported_in_full_and_blamed_on_no_one_else(
+    spark, source_with, troubled
+):
+    ids = {"carrier": "1", "warehouse": "W2", "network": "all"}
+    start, end = date(2026, 2, 2), date(2026, 2, 11)
     rows, slowed = routine(120), set()
     for row, kind in itertools.product(rows, troubled):
         if str(row.get(f"{kind}_id", "all")) == ids[kind] and start <= row["shipment_date"] <= end:
@@ -236,7 +239,8 @@ def test_a_long_slowdown_is_reported_in_full_and_blamed_on_no_one_else(spark, so
             slowed.add(row["shipment_id"])
     source = source_with(shipments=rows)
     found = disruptions.delivery_disruption_periods(spark, source)
-    assert rows_of(found, "entity_type", "entity_id", "period_start", "period_end", "shift_days") == [
+    columns = ("entity_type", "entity_id", "period_start", "period_end", "shift_days")
+    assert rows_of(found, *columns) == [
         (kind, ids[kind], start, end, pytest.approx(12, abs=0.5)) for kind in troubled
     ]
     listed = rows_of(disruptions.disrupted_shipments(spark, source), "shipment_id")

@@ -119,7 +119,9 @@ def test_sifting_keeps_what_is_wanted_whatever_its_type(spark):
 
 def test_the_sieve_still_works_with_millions_of_keys(spark, without_broadcasts):
     passed = sift(spark.range(1_900_000, 2_500_000), spark.range(2_000_000), "id")
-    wanted, others = passed.agg(F.count_if(F.col("id") < 2e6), F.count_if(F.col("id") >= 2e6)).first()
+    wanted, others = passed.agg(
+        F.count_if(F.col("id") < 2e6), F.count_if(F.col("id") >= 2e6)
+    ).first()
     assert wanted == 100_000 and others < 1000
 
 

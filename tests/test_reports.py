@@ -37,7 +37,9 @@ def test_a_bill_must_exceed_twice_the_lower_median(spark):
 def test_an_open_shipment_counts_for_as_long_as_it_has_been_under_way(spark):
     trips = [(1, july(2)), (1, july(5)), (1, None), (7, None)]
     rows = [
-        shipment(str(n), shipment_date=july(sent), actual_delivery_date=arrived, status="In Transit")
+        shipment(
+            str(n), shipment_date=july(sent), actual_delivery_date=arrived, status="In Transit"
+        )
         for n, (sent, arrived) in enumerate(trips)
     ]
     rows += [shipment(s, actual_delivery_date=None, status=s) for s in ("Delivered", "Delayed")]
@@ -61,15 +63,18 @@ def test_a_moved_promise_is_kept_only_by_its_own_standard(spark):
     moved = shipment("S1", expected_delivery_date=july(9), actual_delivery_date=july(8))
     stored = frame(spark, "shipments", [shipment("S1"), shipment("unchanged")])
     changes = frame(spark, "shipment_changes", [change(1, "U", moved)])
-    assert rows_of(punctuality.compare_promises(stored, changes)) == [(1, 1, 1, 1, 5.0, 1, 0.0, 1.0)]
+    assert rows_of(punctuality.compare_promises(stored, changes)) == [
+        (1, 1, 1, 1, 5.0, 1, 0.0, 1.0)
+    ]
 
 
 def test_each_postponement_counts_even_if_it_is_taken_back(spark):
     days = enumerate((6, 9, 9, 4))
     feed = [change(n, "U", shipment("S1", expected_delivery_date=july(day))) for n, day in days]
-    stored, changes = frame(spark, "shipments", [shipment("S1")]), frame(spark, "shipment_changes", feed * 2)
-    found = punctuality.compare_promises(stored, changes)
-    assert rows_of(found, "postponed_shipments", "postponements", "avg_days_postponed") == [(1, 2, 2.5)]
+    stored = frame(spark, "shipments", [shipment("S1")])
+    found = punctuality.compare_promises(stored, frame(spark, "shipment_changes", feed * 2))
+    columns = ("postponed_shipments", "postponements", "avg_days_postponed")
+    assert rows_of(found, *columns) == [(1, 2, 2.5)]
 
 
 @pytest.mark.parametrize(

@@ -186,13 +186,17 @@ def test_a_shipment_waits_for_its_customer_across_batches_and_stops(
     spark, golden, target, tmp_path, monkeypatch
 ):
     def land(table: str, *rows: tuple[int, int, dict]) -> None:
-        landed = [{"intake_id": n, **r, "loaded_at": datetime(2026, 7, 3, hour)} for n, hour, r in rows]
+        landed = [
+            {"intake_id": n, **r, "loaded_at": datetime(2026, 7, 3, hour)} for n, hour, r in rows
+        ]
         folder = tmp_path / "landing" / table
         pq.write_table(samples.as_arrow(table, landed), folder / f"{next(numbers)}.parquet")
         wait_for(follow(spark, "holding", str(folder.parent), golden, target))
 
     def states() -> list[tuple]:
-        return rows_of(holding.read_holding_states(spark, target), "intake_id", "state", "held_hours")
+        return rows_of(
+            holding.read_holding_states(spark, target), "intake_id", "state", "held_hours"
+        )
 
     numbers, named = itertools.count(), {"customer_id": "C1", "customer_name": "Known"}
     for table in ("shipment_intake", "customer_intake"):
@@ -206,7 +210,11 @@ def test_a_shipment_waits_for_its_customer_across_batches_and_stops(
         with pytest.raises(StreamingQueryException, match="stopped before"):
             land("customer_intake", (1, 9, named), (2, 1, {"customer_id": "c1"}))
     land("shipment_intake", first, (4, 11, shipment("A")))
-    assert [states()[n] for n in (0, 2, 3)] == [(1, "released", 7), (3, "held", None), (4, "released", 0)]
+    assert [states()[n] for n in (0, 2, 3)] == [
+        (1, "released", 7),
+        (3, "held", None),
+        (4, "released", 0),
+    ]
     land("customer_intake", (3, 5, named))
     assert states()[0] == (1, "released", 3)
     released = holding.released_shipments(spark, target).read_all()

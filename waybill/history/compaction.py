@@ -43,8 +43,8 @@ def _write_merged(filed: DataFrame, loose: DataFrame, limit: int, location: str)
 
     So a folder gets exactly the files that it needs, and a dominant one is shared by many tasks.
     """
-    place = (F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    rows = datasets.in_folders(filed.select("*", *place), loose)
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    rows = datasets.in_folders(filed.withColumns(place), loose)
     starts = loose.select(F.col("file").alias("_file"), F.col("before").alias("_before"))
     numbered = lookup(rows, starts, "_file", "inner", spread_by="_row")
     share = F.call_function("div", F.col("_before") + F.col("_row"), F.lit(limit))

@@ -76,6 +76,7 @@ def merge_shipment_changes(
     table = _merged_table(spark, target)
     stored = table.read_last()
     if table.last() is None:
-        stored = stored.unionByName(read_table(spark, source, "shipments"), allowMissingColumns=True)
+        originals = read_table(spark, source, "shipments")
+        stored = stored.unionByName(originals, allowMissingColumns=True)
     table.write_next(merge_versions(stored, read_table(spark, source, "shipment_changes")))
     return read_merged(spark, target)

@@ -47,7 +47,11 @@ def _take_stock(stored: DataFrame, changed: DataFrame, incoming: DataFrame) -> D
     totals = (or_zero(F.sum(name)).alias(name) for name in ("rows_before", "leaving", "entering"))
     before, left, entered = F.col("rows_before"), F.col("leaving"), F.col("entering")
     action = first_label(
-        {"created": before == 0, "removed": before + entered == left, "rewritten": left + entered > 0}
+        {
+            "created": before == 0,
+            "removed": before + entered == left,
+            "rewritten": left + entered > 0,
+        }
     ).otherwise("kept")
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)

@@ -70,13 +70,16 @@ def _route_effects(cells: DataFrame, regression: Column) -> DataFrame:
     """
     miss = F.col("label") - regression
     trust, pull = _trust(miss), _trust(miss) * miss
-    sums = {"trust": trust, "pull": pull, "tt": trust * trust, "tp": trust * pull, "pp": pull * pull}
+    sums = {"trust": trust, "pull": pull}
+    sums |= {"trust_squared": trust**2, "product": trust * pull, "pull_squared": pull**2}
     totals = (_exact_sum(F.col("count") * value).alias(name) for name, value in sums.items())
     routes = cells.groupBy(*_ROUTE).agg(*totals, F.lit(0.0).alias("route_effect"))
 
     effect = F.col("route_effect")
     rest = F.col("pull") - effect * F.col("trust")
-    squared_rest = F.col("pp") - 2 * effect * F.col("tp") + effect * effect * F.col("tt")
+    squared_rest = (
+        F.col("pull_squared") - 2 * effect * F.col("product") + effect**2 * F.col("trust_squared")
+    )
     for size in range(1, len(_ROUTE) + 1):
         group = Window.partitionBy(*_ROUTE[:size])
         total, noise, weight = (_exact_sum(v, group) for v in (rest, squared_rest, F.col("trust")))

@@ -64,7 +64,7 @@ def _with_delays(shipments: DataFrame) -> DataFrame:
 
 def _cells(shipments: DataFrame) -> DataFrame:
     """Totals per carrier, warehouse and day, with the ``residual`` of the scores over the usual."""
-    # Near zero this is the delay itself, but a lost parcel weighs as a few late ones, not a hundred.
+    # Near zero this is the delay itself, but a lost parcel weighs only as a few late ones.
     score = F.when(delivery.has_arrived(), F.asinh("delay"))
     delay, arrived = F.col("delay"), delivery.has_arrived()
     cells = (
@@ -128,7 +128,8 @@ def _daily_excess(shipments: DataFrame) -> DataFrame:
     for side in _SIDES:
         own = F.when((kind == side) & (due > 0), F.col("effect"))
         ranked, count = F.sort_array(F.collect_list(own).over(day)), F.count(own).over(day)
-        low[side], high[side] = (or_zero(F.get(ranked, (n / 2).cast("int"))) for n in (count - 1, count))
+        low[side] = or_zero(F.get(ranked, ((count - 1) / 2).cast("int")))
+        high[side] = or_zero(F.get(ranked, (count / 2).cast("int")))
     least, most = sum(low.values()), sum(high.values())
     share = clamped(or_zero(ratio(-least, most - least)), 0, 1)
     carrier, warehouse = (low[side] + share * (high[side] - low[side]) for side in _SIDES)
@@ -258,8 +259,8 @@ def slowed_shipments(periods: DataFrame, shipments: DataFrame) -> DataFrame:
     days = materialize(periods.where(F.col("direction") == "slower").select(*period, day))
     delay = F.coalesce(delivery.delay_days(), "delay")
     late = _with_delays(shipments).withColumn("delay_days", delay).where(F.col("delay_days") > 0)
-    own = ("customer_id", "shipment_date", "delay_days", delivery.has_arrived().alias("has_arrived"))
-    rows = late.select("*", _entities())
+    own = ("customer_id", "shipment_date", "delay_days", "has_arrived")
+    rows = late.select("*", delivery.has_arrived().alias("has_arrived"), _entities())
     matches = lookup(rows, days, [*_ENTITY, "shipment_date"], "inner", spread_by="shipment_id")
     return latest(matches.select("shipment_id", *own, *period), "shipment_id", by=None)
 

@@ -25,13 +25,10 @@ def bucketed_copy(rows: DataFrame, key: str, folder: str) -> DataFrame:
         writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
         writer.saveAsTable(name, "parquet", "overwrite", path=location)
         files.write_record(spark, record, {"buckets": count})
-    _enter(spark, name, rows.schema.toDDL(), key, files.read_record(spark, record), location)
-    return spark.table(name)
-
-
-def _enter(spark: SparkSession, name: str, columns: str, key: str, layout: dict, uri: str) -> None:
+    count = int(files.read_record(spark, record)["buckets"])
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY ({key}) "
-        f"SORTED BY ({key}) INTO {int(layout['buckets'])} BUCKETS LOCATION :uri",
-        {"uri": uri},
+        f"CREATE TABLE IF NOT EXISTS {name} ({rows.schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS LOCATION :uri",
+        {"uri": location},
     )
+    return spark.table(name)

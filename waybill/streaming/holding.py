@@ -46,7 +46,8 @@ def released_shipments(spark: SparkSession, target: str) -> Versions:
 
 def rejected_shipments(spark: SparkSession, target: str) -> Versions:
     """The rows that no customer can make valid, with a ``reason``; ``read_all`` gives them."""
-    return Versions(spark, child(target, "rejected_shipments"), f"{_OFFERED.toDDL()}, reason string")
+    schema = f"{_OFFERED.toDDL()}, reason string"
+    return Versions(spark, child(target, "rejected_shipments"), schema)
 
 
 def start_holding(
@@ -70,9 +71,10 @@ def start_holding(
         )
         valid = offered.where(is_clean())
         invalid = offered.withColumn("reason", first_label(defects())).dropna(subset="reason")
+        sightings = _earliest(named.withColumnRenamed("loaded_at", "known_at"))
         arrived, _ = concurrently(
             spark,
-            lambda: known.upsert(_earliest(named.withColumnRenamed("loaded_at", "known_at")), batch),
+            lambda: known.upsert(sightings, batch),
             lambda: rejected_shipments(spark, target).write(invalid, batch),
         )
         awaited = held.read(batch, partial(sift, wanted=arrived, key="customer_id"))
