@@ -35,7 +35,7 @@ TOKENIZER = "word_bpe_49k.json"
 _ID_TYPE = np.dtype("<u4")
 # The pieces of one length are ranked in this many groups, so that no length overloads a task.
 _RANK_GROUPS = 1024
-_SLICE_BYTES = 8 * 1024**2
+_SLICE_BYTES = 4 * 1024**2
 
 
 class OpenWindows:

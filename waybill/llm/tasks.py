@@ -25,6 +25,8 @@ from waybill.workspace import scratch_folder
 
 SLICE_BYTES = 2 * 1024**2
 _BAND_VALUES = 4096
+# Spark's own limit suits narrow rows. With texts, the executor and its worker hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
@@ -45,14 +47,25 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session has chosen their size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut ``texts`` into runs of about ``size`` bytes. A longer text is never cut."""
+    """Cut ``texts`` into runs of about ``size`` bytes. A longer text is never cut.
+
+    What the work on them has freed is then handed back, as a worker outlives its tasks.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         stop = int(np.searchsorted(ends, ends[start] + size, side="right"))
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_batches(
@@ -66,7 +79,7 @@ def text_column(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], kind: str, size: int = SLICE_BYTES
 ) -> Column:
     """A column of type ``kind``, for which ``kernel`` makes one value from each ``text``."""
-    ship_library(spark)
+    _prepare_for_texts(spark)
 
     @F.arrow_udf(kind)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,7 +99,7 @@ def text_rows(
 
     ``kernel`` returns columns: first the index of each row's text, then those of ``schema``.
     """
-    ship_library(docs.sparkSession)
+    _prepare_for_texts(docs.sparkSession)
     given = docs.select(*carried, whole_text().alias("text"))
     result = StructType([*given.schema.fields[:-1], *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
@@ -108,7 +121,7 @@ def summed_array(
     Each task sums its own rows. The tasks' sums are cut into bands, which are shuffled and added
     up, so that a single array arrives here however many tasks there are.
     """
-    ship_library(rows.sparkSession)
+    _prepare_for_texts(rows.sparkSession)
     length = math.prod(shape)
     bands = -(-length // _BAND_VALUES)
     schema = "band bigint, content binary"

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from waybill.llm.words import Words, running_total, split_at_spaces
 
-_REMEMBERED_WORDS = 1024**2
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 1000
 _SPACING_PROBE = " It's  one\tword,\n\nor 22\x0b\x0cof\r\nthem. "
 
