@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 _STEPS = 800
 _FIRST_STEP_SIZE = 0.3
-_RIDGE = 0.002
+_RIDGE = 0.02
 _BIAS_RIDGE = 0.01
 
 

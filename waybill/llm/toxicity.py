@@ -36,11 +36,13 @@ STEM_LENGTHS = range(4, 9)
 
 _FOLDS = 5
 _PASSES = 3
-# The G statistic at which a feature's lean towards toxic documents has a chance of one in 1000.
-_MIN_EVIDENCE = 10.83
+# The G statistic at which a feature's lean towards toxic documents has a chance of one in 100.
+_MIN_EVIDENCE = 6.63
 _MIN_RATIO = 3
-# The price of a unit of weight. Where a word explains as much as its stem, the word is preferred.
-_WORD_COST, _STEM_COST = 0.1, 0.15
+# Before any evidence, the odds against a given feature having anything to do with toxicity.
+_PRIOR_ODDS = 1000
+# The least price of a unit of weight.
+_BASE_COST = 0.03
 _SPARSE = "features array<int>, values array<int>"
 
 
@@ -130,15 +132,19 @@ class ToxicityModel(NamedTuple):
         return [pa.ListArray.from_arrays(offsets, part) for part in (features, values)]
 
 
+def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of an owner and a number other than -1, once."""
+    cells = np.sort((owners << 32 | numbers)[numbers >= 0])
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], 2**32)
+
+
 def _distinct_features(texts: pa.Array) -> list:
     """Each text's index beside each of its distinct features."""
     words = plain_words(texts)
     features = _word_features(words.distinct).dictionary_encode()
-    numbers = _by_word(features.indices)[words.codes]
-    owners, _ = numbered(np.diff(words.bounds))
-    cells = np.sort((owners[:, None] << 32 | numbers)[numbers >= 0])
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    return [cells >> 32, features.dictionary.take(cells & 0xFFFFFFFF)]
+    owners, codes = _distinct_pairs(numbered(np.diff(words.bounds))[0], words.codes)
+    owners, numbers = _distinct_pairs(owners[:, None], _by_word(features.indices)[codes])
+    return [owners, features.dictionary.take(numbers)]
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -150,8 +156,21 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return materialize(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct())
 
 
-def _screened_model(sample: DataFrame) -> ToxicityModel:
-    """The features that are significantly more common in toxic texts, weighted by how much."""
+def _without_idle_stems(found: pa.Table) -> pa.Table:
+    """Drop a stem that is in no more toxic texts than one of its words: it could only mislead."""
+    counts = dict(zip(found["feature"].to_pylist(), found["in_toxic"].to_pylist()))
+    words = (feature for feature in counts if not feature.endswith("-"))
+    stems = ((word, f"{word[:size]}-") for word in words for size in STEM_LENGTHS if word[size:])
+    idle = {stem for word, stem in stems if counts.get(stem) == counts[word]}
+    return found.filter(pa.array([feature not in idle for feature in counts], pa.bool_()))
+
+
+def _screen(sample: DataFrame) -> tuple[ToxicityModel, np.ndarray]:
+    """A first model of the features that are significantly more common in toxic texts.
+
+    With it comes each one's price, which grows with the toxic texts that it may be in by chance.
+    So a rare word cannot earn a large weight by explaining a few wrong labels.
+    """
     sizes = dict(sample.groupBy("toxic").count().collect())
     all_toxic, all_clean = sizes.get(True, 0) + 0.5, sizes.get(False, 0) + 0.5
     occurrences = text_rows(sample, ["toxic"], _distinct_features, "feature string")
@@ -167,9 +186,12 @@ def _screened_model(sample: DataFrame) -> ToxicityModel:
     evidence = surprise(in_toxic, all_toxic) + surprise(in_clean, all_clean)
     ratio = in_toxic / all_toxic * all_clean / (in_clean + 1)
     leaning = counts.where((evidence >= _MIN_EVIDENCE) & (ratio >= _MIN_RATIO))
-    found = leaning.select("feature", F.log(ratio).alias("weight")).toArrow().sort_by("feature")
+    doubt = 1 / (1 + F.exp(evidence / 2) / _PRIOR_ODDS)
+    # Squared, so that one telling word outweighs many faint ones when the first windows are picked.
+    figures = {"weight": F.log(ratio) ** 2, "cost": _BASE_COST + doubt * in_toxic}
+    found = _without_idle_stems(leaning.withColumns(figures).toArrow().sort_by("feature"))
     features = found["feature"].combine_chunks().cast(pa.string())
-    return ToxicityModel(features, found["weight"].to_numpy() ** 2, bias=-1.0)
+    return ToxicityModel(features, found["weight"].to_numpy(), bias=-1.0), found["cost"].to_numpy()
 
 
 def _counterfactual_gaps(sample: DataFrame, model: ToxicityModel, swaps: IdentitySwaps) -> pa.Table:
@@ -199,13 +221,11 @@ def train_toxicity(
     examples of one, every text gets the same score, below the threshold.
     """
     sample = _labelled_sample(docs, labels, training.max_examples)
-    model = _screened_model(sample)
+    model, costs = _screen(sample)
     if not len(model.features):
         return model
     swaps = IdentitySwaps(training.identity_terms)
     gaps = SparseRows.of(_counterfactual_gaps(sample, model, swaps))
-    is_stem = pc.ends_with(model.features, "-").to_numpy(zero_copy_only=False)
-    costs = np.where(is_stem, _STEM_COST, _WORD_COST)
     for _ in range(_PASSES):
         windows = _counted(text_rows(sample, ["toxic"], model.worst_window_rows, _SPARSE))
         toxic = windows["toxic"].to_numpy()
