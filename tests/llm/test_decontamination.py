@@ -22,7 +22,14 @@ from waybill.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from waybill.llm.latent import Frequencies, Passages, randomised_svd
+from waybill.llm.latent import (
+    Frequencies,
+    LatentIndex,
+    Passages,
+    fitting_sample,
+    randomised_svd,
+    term_numbers,
+)
 from waybill.llm.subsequences import SubsequenceMatcher
 
 
@@ -92,6 +99,24 @@ def test_copies_and_paraphrases_are_found_as_by_checking_every_pair(spark, searc
     assert found >= {(number, number) for number in range(30)} and len(found) >= 97
 
 
+def test_a_benchmark_far_larger_than_the_rank_gives_few_false_candidates(spark):
+    items, texts = [prose(seed, 32) for seed in range(1000, 3000)], list(map(prose, range(300)))
+    docs = documents(spark, texts)
+    frequencies = Frequencies.count(docs)
+    sample = fitting_sample(docs, frequencies, 20_000)
+    index = LatentIndex.build(pa.array(items), sample, frequencies, rank=256)
+    copies = index.search(Passages.of(pa.array(items)), min_cosine=0.9)
+    assert list(copies) == [(n, n, pytest.approx(1, abs=1e-4)) for n in range(len(items))]
+
+    passages = Passages.of(pa.array(texts))
+    rows, codes, counts = passages.term_counts()
+    vectors = np.zeros((len(passages.first), 256))
+    terms = term_numbers(passages.words.distinct, index.terms)[codes]
+    np.add.at(vectors, rows, counts[:, None] * index.embedding[terms])
+    cosines = vectors @ index.probes.T / frequencies.weigh(passages)[-1][:, None]
+    assert (cosines > LeakSearch.min_cosine).mean() < 1e-3
+
+
 def test_the_answer_turns_a_loose_paraphrase_into_a_leak(spark):
     question = "which river did the seven glass blowers of tarn cross before the long winter set in"
     loose = "Which stream had seven glass blowers from Tarn to cross before winter set in?"

@@ -7,6 +7,7 @@ of low rank, in which one matrix product compares a corpus passage with all the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -170,15 +171,18 @@ def randomised_svd(
 class LatentIndex(NamedTuple):
     """The passages of some texts (the probes) in a latent space, ready to meet a corpus.
 
-    ``embedding`` has a row per term and a last one of zeros. A probe is scaled so that its product
-    with a unit passage is their cosine in the space, relative to that of a copy of the probe.
-    ``shares`` is the cosine that such a copy still has when other words fill up its passage.
+    ``embedding`` has a row per term and a last one of zeros. A row of ``probes`` is scaled so that
+    its product with a unit passage estimates their cosine, and is 1 for a copy of the probe. The
+    probes' TF-IDF is kept too, as sorted ``cells`` (probe and term in one number) and ``values``.
+    ``shares`` is the cosine that a copy of a probe still has when other words fill up its passage.
     """
 
     frequencies: Frequencies
     terms: pa.Array
     embedding: np.ndarray
     probes: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
     shares: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
@@ -195,31 +199,57 @@ class LatentIndex(NamedTuple):
         terms, count = passages.words.distinct, len(passages.first)
         own = sample.sparkSession.createDataFrame(pa.table({"text": texts})).coalesce(1)
         fitted_on = sample.union(own.withColumn("weight", F.lit(1 / count)))
-        _, basis = randomised_svd(fitted_on, frequencies, terms, rank)
+        strengths, basis = randomised_svd(fitted_on, frequencies, terms, rank)
+
         blocks = _unit_rows(passages, frequencies, terms)
         images = np.vstack([block @ basis[used] for _, used, block in blocks])
-        probes = images / (images**2).sum(axis=1, keepdims=True).clip(1e-12)
-        embedding = np.pad(basis * frequencies.of(terms)[:, None], [(0, 1), (0, 0)])
-        sizes = np.diff(passages.words.bounds)[passages.owners] - passages.starts
-        shares = np.sqrt(np.minimum(sizes / PASSAGE_WORDS, 1)).astype(np.float32)
-        return cls(frequencies, terms, embedding, probes, shares, passages.owners, passages.starts)
+        # The strongest directions are what all passages share, so they are levelled with the rest.
+        levelled = images / np.maximum(strengths**2, 1 / count)
+        probes = levelled / (levelled * images).sum(axis=1, keepdims=True).clip(1e-12)
 
-    def search(self, passages: Passages, min_cosine: float) -> list[tuple[int, int, float]]:
-        """Every passage and probe whose cosine reaches ``min_cosine`` times the probe's share."""
+        idf = frequencies.of(terms)
+        rows, codes, values, lengths = frequencies.weigh(passages)
+        sizes = np.diff(passages.words.bounds)[passages.owners] - passages.starts
+        return cls(
+            frequencies,
+            terms,
+            embedding=np.pad(basis * idf[:, None], [(0, 1), (0, 0)]),
+            probes=probes,
+            cells=rows << 32 | codes,
+            values=idf[codes] * values / lengths[rows],
+            shares=np.sqrt(np.minimum(sizes / PASSAGE_WORDS, 1)).astype(np.float32),
+            owners=passages.owners,
+            starts=passages.starts,
+        )
+
+    def _embed(self, halves: np.ndarray) -> np.ndarray:
+        """The latent vector of each two consecutive rows of term numbers."""
+        sums = self.embedding[halves[:, 0]]
+        for terms in halves.T[1:]:
+            sums += self.embedding[terms]
+        return sums[:-1] + sums[1:]
+
+    def _exact_products(self, terms: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """The TF-IDF product of each row of term numbers with its unit probe."""
+        wanted = probes[:, None] << 32 | terms
+        places = np.searchsorted(self.cells[:-1], wanted)
+        return (self.values[places] * (self.cells[places] == wanted)).sum(axis=1)
+
+    def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[int, int, float]]:
+        """Every passage and probe whose cosine reaches ``min_cosine`` times the probe's share.
+
+        Pairs are found by their cosine in the latent space, and then confirmed by the exact one.
+        """
         *_, lengths = self.frequencies.weigh(passages)
         halves = term_numbers(passages.words.distinct, self.terms)[passages.halves]
         bars = min_cosine * self.shares
-        scaled, found = np.ascontiguousarray((self.probes / bars[:, None]).T), []
+        scaled = np.ascontiguousarray((self.probes / bars[:, None]).T)
         for start in range(0, len(lengths), _ROWS_AT_ONCE):
             first = passages.first[start : start + _ROWS_AT_ONCE]
-            places = iter(halves[first[0] : first[-1] + 2].T)
-            sums = self.embedding[next(places)]
-            for terms in places:
-                sums += self.embedding[terms]
-            products = (sums[:-1] + sums[1:])[first - first[0]] @ scaled
-            own = lengths[start : start + _ROWS_AT_ONCE]
-            for row in np.flatnonzero(products.max(axis=1) >= own):
-                for probe in np.flatnonzero(products[row] >= own[row]):
-                    cosine = min(products[row, probe] * bars[probe] / own[row], 1)
-                    found.append((start + int(row), int(probe), float(cosine)))
-        return found
+            own = lengths[start : start + _ROWS_AT_ONCE].astype(np.float32)
+            products = self._embed(halves[first[0] : first[-1] + 2])[first - first[0]] @ scaled
+            rows, probes = np.divmod(np.flatnonzero(products >= own[:, None]), len(bars))
+            terms = np.hstack([halves[first[rows]], halves[first[rows] + 1]])
+            cosines = self._exact_products(terms, probes) / own[rows]
+            close = cosines >= bars[probes]
+            yield from zip(start + rows[close], probes[close], cosines[close].clip(max=1).tolist())
