@@ -160,5 +160,11 @@ def test_odd_and_endless_conversations_are_formatted_whole_and_in_order(spark):
     assert parts.agg(F.max(F.size("messages"))).first()[0] == 16
 
 
+def test_a_text_beyond_the_json_parsers_usual_limit_is_kept_whole(spark):
+    exchange = F.struct(F.lit("Q").alias("prompt"), F.repeat("id", 21_000_000).alias("completion"))
+    given = spark.range(1, numPartitions=1).withColumn("record", F.to_json(exchange))
+    assert collected(format_chats(given, ["id"]), "loss_spans") == [([(17, 21_000_000)],)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert digests(spark, [])[1].isEmpty()

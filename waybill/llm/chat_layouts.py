@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from waybill.llm.expressions import switch
 
 _TURNS = "array<struct<role: string, text: string>>"
+# Without this, the JSON parser gives up on a text of more than twenty million characters.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 def _read(node: Column, path: str, kind: str = "string") -> Column:
@@ -166,8 +168,9 @@ def canonical_turns(
 
     Returns the ``keys`` and no other given column, then ``paths``, ``fingerprint``, ``layout`` and
     ``turns`` (each a ``role`` and a ``text``, empty where null). A record that is null, is no JSON,
-    has no turns or mixes the fields of several layouts is not guessed at: it keeps its row, with a
-    null layout and null turns. Repeated rows stay repeated, and no rows give no rows.
+    exceeds the 128 MB of a variant, has no turns or mixes the fields of several layouts is not
+    guessed at: it keeps its row, with a null layout and null turns. Repeated rows stay repeated,
+    and no rows give no rows.
     """
     shapes = [(tuple(shape), layout.name) for layout in layouts for shape in layout.shapes()]
     if len(dict(shapes)) < len(shapes):
@@ -179,8 +182,9 @@ def canonical_turns(
 
     record = F.col("record")
     readers = {layout.name: layout.turns(record) for layout in layouts}
+    parsed = F.from_json(record.cast("string"), "variant", _ANY_LENGTH)
     return (
-        records.select(*keys, F.try_parse_json(record.cast("string")).alias("record"))
+        records.select(*keys, parsed.alias("record"))
         .withColumn("paths", field_paths(record, depth))
         .withColumn("fingerprint", F.xxhash64(F.filter("paths", lambda path: path.isin(known))))
         .withColumn("layout", F.try_element_at(by_fingerprint, "fingerprint"))
