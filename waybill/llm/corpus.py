@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
+from waybill.schemas import as_struct
 from waybill.sources.tables import table_location
 from waybill.workspace import materialize
 
@@ -26,8 +27,12 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
-    """Read one table of ``source`` with its declared schema. A column that it lacks is null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(source, name))
+    """The declared columns of one table of ``source``, in their types. One it lacks is null."""
+    stored = spark.read.parquet(table_location(source, name))
+    declared = as_struct(SCHEMAS[name])
+    absent = {column: F.lit(None) for column in declared.names if column not in stored.columns}
+    typed = (F.col(field.name).cast(field.dataType) for field in declared)
+    return stored.withColumns(absent).select(*typed)
 
 
 def whole_text() -> Column:

@@ -196,8 +196,8 @@ def audit_replicas(
 
     Returns ``archive``, ``replica``, that copy's ``root`` and a ``status``: one row ``intact``, or
     a row for each record that is ``altered``, ``missing``, ``unexpected`` or ``shifted`` (sound,
-    but no longer at its offset). These have the ``offset``, the ``target_uri`` if it is legible, the
-    expected and found length, and the ``votes`` for what was expected.
+    but no longer at its offset). These have the ``offset``, the ``target_uri`` if it is legible,
+    the expected and found length, and the ``votes`` for what was expected.
 
     What most replicas have at an offset is expected there, and a tie goes to the one listed first.
     A copy that is absent or empty has a null root and misses all records. Equal records are told
