@@ -153,7 +153,8 @@ def test_a_stratum_gives_one_more_from_its_101st_row(run):
     first = {
         c: sorted(n, key=lambda n: hashlib.sha256(n.encode()).digest()) for c, n in strata.items()
     }
-    assert run("stratified_audit_sample", "stratum_rows sample_rows shipment_id", shipments=rows) == [
+    found = run("stratified_audit_sample", "stratum_rows sample_rows shipment_id", shipments=rows)
+    assert found == [
         (1, 1, first[0][0]),
         (100, 1, first[1][0]),
         *((101, 2, name) for name in sorted(first[2][:2])),
@@ -472,7 +473,8 @@ def test_the_audits_count_repeats_and_take_a_null_for_no_value(run):
     ) == [(2, 3, 5)]
     broken = run("audit_foreign_keys", "intake_id column_name copies", **tables)
     assert broken == [(4, "customer_id", 2), (5, "warehouse_id", 2)]
-    assert run("audit_column_constraints", "column_name rule_name", "failing_rows = 2", **tables) == [
+    found = run("audit_column_constraints", "column_name rule_name", "failing_rows = 2", **tables)
+    assert found == [
         ("carrier_id", "not_null"),
         ("destination_region", "not_null"),
         ("package_weight_kg", "not_null"),
