@@ -74,7 +74,7 @@ def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 50)
     path = vocabulary_file(name)
     encoder, plain = TextEncoder(path), Tokenizer.from_file(str(path))
-    for texts in ([text or "" for _, text in ODD_ROWS], [""], [prose(1), "ΟΔΟΣ Σ a ́b"]):
+    for texts in ([text or "" for _, text in ODD_ROWS], [""], [prose(1), "a\x01 \x01 ΟΔΟΣ Σ a ́b"]):
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected

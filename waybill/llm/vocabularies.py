@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -12,10 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from waybill.llm.words import Words, running_total, split_at_spaces
+from waybill.llm.words import Words, split_at_spaces
 
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 50
+# A word that texts rarely have. It is put behind each word of a call, to show where that ends.
+_DIVIDER = "\x01"
 _SPACING_PROBE = " It's  one\tword,\n\nor 22\x0b\x0cof\r\nthem. "
 
 
@@ -46,8 +49,8 @@ class TextEncoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        by_word = self._encode_words(pa.array(_SPACING_PROBE.split()))
-        return self._encode_whole(_SPACING_PROBE) == by_word.flatten().to_pylist()
+        by_word = map(self._encode_whole, _SPACING_PROBE.split())
+        return self._encode_whole(_SPACING_PROBE) == list(itertools.chain(*by_word))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the bounds of each text's ids."""
@@ -59,16 +62,21 @@ class TextEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _encode_whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_divided(self, words: Sequence[str], divider: list[int]) -> np.ndarray:
+        """Each word's ids and then -1: in one call, unless a word's id is that of the divider."""
+        ids = np.array(self._encode_whole(f" {_DIVIDER} ".join([*words, ""])), np.int64)
+        if len(divider) == 1 and np.count_nonzero(ids == divider[0]) == len(words):
+            return np.where(ids == divider[0], -1, ids)
+        return np.concatenate([[*self._encode_whole(word), -1] for word in words])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for some in itertools.batched(words.to_pylist(), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        offsets = running_total(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+        divider = self._encode_whole(_DIVIDER)
+        calls = itertools.batched(words.to_pylist(), _WORDS_PER_CALL)
+        ids = np.concatenate([[-1], *(self._encode_divided(some, divider) for some in calls)])
+        offsets = np.flatnonzero(ids < 0) - np.arange(len(words) + 1)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[ids >= 0].astype(np.uint32))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct ``words``, of which only the new ones reach the tokenizer."""
@@ -76,7 +84,9 @@ class TextEncoder:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self._known_words = self._known_words[: _REMEMBERED_WORDS // 2]
             self._known_ids = self._known_ids[: _REMEMBERED_WORDS // 2]
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        among_words = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[among_words[among_words >= 0]] = np.flatnonzero(among_words >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known_words) + np.arange(len(new))
         self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
