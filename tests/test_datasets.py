@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tests.samples import ODD_TEXTS, frame, shipment
 from waybill import files
 from waybill.functions.delivery import shipment_calendar
-from waybill.sources.datasets import publish_partitioned, read_partitioned
+from waybill.sources.datasets import in_folders, publish_partitioned, read_partitioned
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
 from waybill.workspace import materialize, shared_folder
@@ -56,6 +56,23 @@ def test_a_filter_on_the_region_opens_no_other_folder(spark, target):
     assert len(stored.where(F.col("destination_region") == "North").collect()) == 1
 
 
+def test_a_table_of_partitions_opens_no_other_folder(spark, target):
+    stored = publish_partitioned(dated(spark, ["North", "South", ""]), target)
+    wanted = materialize(stored).where(F.col("shipment_id") != "South")
+    ruin_files_of_south(target)
+    assert rows_of(in_folders(stored, wanted), "shipment_id") == [("",), ("North",)]
+
+
+def test_a_write_that_fails_halfway_leaves_the_earlier_dataset(spark, target):
+    stored = publish_partitioned(dated(spark, ["North"]), target)
+    failing = dated(spark, ["East", "West"]).withColumn(
+        "status", F.raise_error("halfway").cast("string")
+    )
+    with pytest.raises(Exception, match="halfway"):
+        publish_partitioned(failing, target)
+    assert rows_of(stored, "shipment_id") == [("North",)]
+
+
 @pytest.mark.parametrize("region", ["North", "", "x" * 300])
 def test_one_region_is_readable_beside_one_filed_under_its_digest(spark, target, region):
     rows = dated(spark, ["North", "South", "", "x" * 300])

@@ -48,7 +48,9 @@ def test_active_customers(spark, case):
         assert abs(customers - distinct) <= max(2, 0.05 * distinct)
 
 
-def test_cost_quantiles(spark, case):
+@pytest.mark.parametrize("tasks_per_merge", [1, 1000])
+def test_cost_quantiles(spark, case, monkeypatch, tasks_per_merge):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", tasks_per_merge)
     source, rows = case
     valid = rows[(rows.package_weight_kg > 0) & (rows.shipping_cost >= 0)]
     groups = dict(list(valid.groupby(["carrier_id", "month_start"]).shipping_cost))

@@ -11,6 +11,7 @@ from waybill.files import child
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources import csv_extract
 from waybill.sources.csv_extract import HEADER, OK
+from waybill.sources.releases import replacing
 from waybill.sources.tables import read_table
 from waybill.workspace import output_folder
 
@@ -41,8 +42,8 @@ def load_lines(lines: DataFrame, carriers: DataFrame, target: str) -> LoadedExtr
         F.when(usable, "loaded").otherwise("quarantined").alias("table"),
     )
     location = child(target, LOADED_LINES)
-    writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("table").parquet(location)
+    with replacing(lines.sparkSession, location) as draft:
+        routed.write.partitionBy("table").parquet(draft)
 
     stored = lines.sparkSession.read.schema(routed.schema).parquet(location)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import delivery
@@ -13,7 +14,7 @@ from waybill.workspace import materialize
 
 # 2**14 registers or entries give a standard error of 0.8%.
 _LOG_SKETCH_SIZE = 14
-# Quantiles are off by at most 1/500 of the rows in rank.
+# A sketch, and then its grid of quantiles, are each off by at most 1/500 of the rows in rank.
 _QUANTILE_ACCURACY = 500
 # With this many counters a count is off by at most 0.03% of all rows.
 _COUNTERS = 10_000
@@ -55,18 +56,32 @@ def estimate_active_customers(shipments: DataFrame) -> DataFrame:
 def estimate_cost_quantiles(
     shipments: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Per carrier, month and percentage, a real cost whose rank is close to that percentage."""
-    levels = [percent / 100 for percent in percents]
-    cents = (F.col("shipping_cost") * 100).cast("long")
-    groups = shipments.groupBy("carrier_id", delivery.month_start().alias("month_start")).agg(
-        F.count("*").alias("shipment_count"),
-        F.percentile_approx(cents, levels, _QUANTILE_ACCURACY).alias("cents"),
-        F.lit(list(percents)).alias("percent_level"),
+    """Per carrier, month and percentage, a real cost whose rank is close to that percentage.
+
+    Each group of the scan's tasks turns its sketch into a grid of quantiles, and the grids are
+    merged by the rows that they stand for.
+    """
+    keys, steps = ("carrier_id", "month_start"), _QUANTILE_ACCURACY
+    grid = F.lit(np.arange(1, steps + 1) / steps)
+    cents = F.percentile_approx((F.col("shipping_cost") * 100).cast("long"), grid, steps)
+    group = Window.partitionBy(*keys)
+    points = (
+        shipments.withColumns({"month_start": delivery.month_start(), "part": _merge_group()})
+        .groupBy(*keys, "part")
+        .agg(F.count("*").alias("rows"), cents.alias("cents"))
+        .withColumn("cents", F.explode("cents"))
+        .withColumn("reached", F.sum("rows").over(group.orderBy("cents")))
+        .withColumn("total", F.sum("rows").over(group))
+        .withColumn("percent_level", F.explode(F.lit(list(percents))))
     )
-    estimates = F.inline(F.arrays_zip("percent_level", "cents"))
-    cost = (F.col("cents").cast("decimal(14,0)") / 100).cast("decimal(12,2)")
-    return groups.select("carrier_id", "month_start", "shipment_count", estimates).select(
-        "carrier_id", "month_start", "percent_level", "shipment_count", cost.alias("cost_estimate")
+    cost = (F.min("cents").cast("decimal(14,0)") / 100).cast("decimal(12,2)")
+    return (
+        points.where(100 * F.col("reached") >= F.col("percent_level") * F.col("total"))
+        .groupBy(*keys, "percent_level")
+        .agg(
+            F.call_function("div", F.max("total"), F.lit(steps)).alias("shipment_count"),
+            cost.alias("cost_estimate"),
+        )
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, St
 from waybill.functions.conditions import first_label
 from waybill.operators.joins import lookup
 from waybill.schemas import DATE_COLUMNS, SCHEMAS, SHIPMENT_COLUMNS
+from waybill.sources.releases import replacing
 from waybill.workspace import materialize
 
 EXTRACT_SCHEMA = StructType(
@@ -58,7 +59,8 @@ def as_extract(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
 def write_extract(extract: DataFrame, folder: str) -> None:
     """Replace ``folder`` by CSV files with a header. Nulls and empty texts are empty fields."""
     options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
-    extract.write.mode("overwrite").options(**options).csv(folder)
+    with replacing(extract.sparkSession, folder) as draft:
+        extract.write.options(**options).csv(draft)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:

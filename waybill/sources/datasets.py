@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from waybill import files
-from waybill.sources.releases import release
+from waybill.sources.releases import replacing
 
 REGION = "destination_region"
 PARTITION_COLUMNS = (REGION, "shipment_year", "shipment_month")
@@ -41,9 +40,8 @@ def write_plain(rows: DataFrame, location: str) -> DataFrame:
 
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Replace the Parquet table at ``location`` once the new one is whole, and read it back."""
-    target, name = posixpath.split(files.qualified(rows.sparkSession, location))
-    with release(rows.sparkSession, target) as draft:
-        write_plain(rows, files.child(draft, name))
+    with replacing(rows.sparkSession, location) as draft:
+        write_plain(rows, draft)
     return read_like(rows, location)
 
 
@@ -94,9 +92,8 @@ def write_folders(rows: DataFrame, location: str) -> None:
 
 def publish_partitioned(rows: DataFrame, location: str) -> DataFrame:
     """Replace the whole dataset at ``location`` once the new one is whole, and read it back."""
-    target, name = posixpath.split(files.qualified(rows.sparkSession, location))
-    with release(rows.sparkSession, target) as draft:
-        write_folders(rows, files.child(draft, name))
+    with replacing(rows.sparkSession, location) as draft:
+        write_folders(rows, draft)
     return read_partitioned(rows.sparkSession, location, rows.schema)
 
 

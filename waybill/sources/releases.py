@@ -8,6 +8,8 @@ deleted but set aside under ``_replaced``, to be expired by the storage's retent
 
 from __future__ import annotations
 
+import posixpath
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,6 +22,8 @@ REPLACED = "_replaced"
 
 _DRAFTS = "_drafts"
 _READY = "_ready.json"
+# Keeps a thread from taking another's release, which is under way, for one that was stopped.
+_SWITCHING = threading.Lock()
 
 
 def _folders(spark: SparkSession, root: str, depth: int) -> Iterator[str]:
@@ -42,7 +46,7 @@ def _switch(spark: SparkSession, target: str, name: str) -> None:
         files.move(spark, child(draft, path), child(target, path))
 
 
-def finish_stopped_release(spark: SparkSession, target: str) -> None:
+def _finish_stopped_release(spark: SparkSession, target: str) -> None:
     """Complete a release into ``target`` that was stopped while it was renaming."""
     for name in files.names_in(spark, child(target, _DRAFTS)):
         if files.exists(spark, child(target, _DRAFTS, name, _READY)):
@@ -54,15 +58,25 @@ def release(spark: SparkSession, target: str, depth: int = 1) -> Iterator[str]:
     """A draft folder whose content replaces that of ``target`` if the block ends without an error.
 
     Each folder ``depth`` levels down replaces its namesake whole, even if it is empty, and all
-    others stay untouched. A target must have only one writer at a time.
+    others stay untouched. A target must have only one application writing to it.
     """
-    finish_stopped_release(spark, target)
+    with _SWITCHING:
+        _finish_stopped_release(spark, target)
     draft = files.OwnFolder(spark, child(target, _DRAFTS), "release")
     try:
         yield draft.location
     except BaseException:
         draft.discard()
         raise
-    files.write_record(spark, child(draft.location, _READY), {"depth": depth})
-    _switch(spark, target, draft.name)
-    draft.discard()
+    with _SWITCHING:
+        files.write_record(spark, child(draft.location, _READY), {"depth": depth})
+        _switch(spark, target, draft.name)
+        draft.discard()
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """A new location to write to, which is then released as the single output ``location``."""
+    target, name = posixpath.split(files.qualified(spark, location))
+    with release(spark, target) as draft:
+        yield child(draft, name)

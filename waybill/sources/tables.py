@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from waybill import files
 from waybill.schemas import SCHEMAS, as_struct
+from waybill.sources.releases import replacing
 
 
 class Star(NamedTuple):
@@ -57,7 +58,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, target: str, name: str) -> DataFrame:
     """Replace the table ``name`` in ``target``, which then serves as a source; read it back."""
-    conform(rows, name).write.mode("overwrite").parquet(table_location(target, name))
+    with replacing(rows.sparkSession, table_location(target, name)) as draft:
+        conform(rows, name).write.parquet(draft)
     return read_table(rows.sparkSession, target, name)
 
 

@@ -15,6 +15,7 @@ from waybill.errors import DataCheckError
 from waybill.operators.search import count_at_most
 from waybill.operators.sizes import estimated_bytes
 from waybill.session import shuffle_width
+from waybill.sources.releases import replacing
 from waybill.sources.tables import read_table
 from waybill.streaming.runtime import MAX_BATCH_BYTES, starting_with
 
@@ -51,8 +52,8 @@ class _Feed:
             return
         cuts = F.from_json(F.lit(starts or "[]"), summary.schema["starts"].dataType)
         batched = self.rows.withColumn("batch", count_at_most(cuts, self.arrival, count - 1))
-        writer = batched.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("batch").parquet(self._place("waiting"))
+        with replacing(spark, self._place("waiting")) as draft:
+            batched.write.partitionBy("batch").parquet(draft)
         files.make_folder(spark, self._place("landing"))
         files.write_record(spark, record, {"content": content})
 
