@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
 from tests.llm.texts import collected, in_order, prose
-from waybill.llm.chat import ChatTemplate, format_chats, gather_turns, read_back
+from waybill.llm.chat import PART_KEYS, ChatTemplate, format_chats, gather_turns, read_back
 from waybill.llm.chat_layouts import LAYOUTS, Field, Layout, canonical_turns, schema_census
 from waybill.llm.corpus import SCHEMAS
 
@@ -136,7 +136,7 @@ def digests(spark, rows, **gathering):
     clashes = dict.fromkeys(("part", "messages", "message"), F.lit(1))
     parts = gather_turns(table.withColumns(clashes), **gathering)
     given = parts.withColumn("record", F.to_json(F.struct("messages")))
-    return parts, read_back(format_chats(given, ["conv_id", "part"]))
+    return parts, read_back(format_chats(given, PART_KEYS))
 
 
 def test_odd_and_endless_conversations_are_formatted_whole_and_in_order(spark):

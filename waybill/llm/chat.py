@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from waybill.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from waybill.llm.expressions import let, switch
+from waybill.operators.joins import lookup
+from waybill.workspace import materialize
 
 TURNS_PER_PART = 256
+PART_KEYS = ("conv_id", "part", "is_whole")
 
 _MARKS = {
     "system": ("[SYSTEM]", "[/SYSTEM]"),
@@ -127,15 +130,20 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
 
     A conversation is gathered in parts of ``turns_per_part`` turn numbers, so however long it is,
     it neither fills a task nor a row. Its formatted parts, in the order of ``part``, are its whole
-    formatted text. Null roles and texts become empty. Every row is a turn, even a repeated one;
-    equal numbers are ordered by role and text, and null ones come last. Null ids belong together.
+    formatted text; ``is_whole`` promises that a part is the only one. Null roles and texts become
+    empty. Every row is a turn, even a repeated one; equal numbers are ordered by role and text, and
+    null ones come last. Null ids belong together.
     """
     turn, empty = F.col("turn").cast("bigint"), F.lit("")
     role, text = (F.coalesce(F.col(name).cast("string"), empty) for name in ("role", "text"))
     message = F.struct(role.alias("role"), text.alias("content")).alias("message")
     part = F.coalesce(F.floor(turn / turns_per_part), F.lit(2**63 - 1)).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct(turn, message)))["message"]
-    return rows.groupBy("conv_id", part).agg(in_order.alias("messages"))
+    parts = rows.groupBy("conv_id", part).agg(in_order.alias("messages"))
+    keys = rows.select("conv_id", part)
+    continued = keys.where("part <> 0").select("conv_id", F.lit(False).alias("is_whole")).distinct()
+    marked = lookup(parts, materialize(continued), "conv_id", spread_by="part", like=keys)
+    return marked.withColumn("is_whole", F.coalesce("is_whole", F.isnotnull("conv_id")))
 
 
 def format_chats(
@@ -158,30 +166,34 @@ def format_chats(
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Digest what the formatted parts of each conversation say, to prove that nothing was lost.
 
-    From ``formatted`` and ``loss_spans`` alone, per ``conv_id``: ``n_turns``, ``turns_sha256`` (of
-    each role and text, each followed by a line feed), ``loss_chars`` and ``loss_sha256`` (of the
-    learnt texts) and ``formatted_chars``. SHA-256 cannot be split, so here a conversation's parts
-    do meet in one row.
+    From :data:`PART_KEYS`, ``formatted`` and ``loss_spans`` alone, per ``conv_id``: ``n_turns``,
+    ``turns_sha256`` (of each role and text, each followed by a line feed), ``loss_chars`` and
+    ``loss_sha256`` (of the learnt texts) and ``formatted_chars``. A whole conversation is digested
+    where it is. SHA-256 cannot be split, so the parts of any other do meet in one row here.
     """
 
     def listing(turn: Column) -> Column:
         return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
 
-    def in_order(name: str) -> Column:
-        by_part = F.sort_array(F.collect_list(F.struct("part", name)))
-        return F.concat_ws("", F.flatten(by_part[name]))
+    def digest_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
 
+    def digest(name: str) -> Column:
+        own = digest_if(F.col("is_whole"), F.concat_ws("", name)).alias("text")
+        in_order = F.sort_array(F.collect_list(F.struct("part", own)))["text"]
+        return digest_if(~F.bool_and("is_whole"), F.concat_ws("", in_order))
+
+    learnt = template.learnt_texts(F.col("formatted"), F.col("loss_spans"))
     parts = formatted.select(
-        "conv_id",
-        "part",
+        *PART_KEYS,
         F.transform(template.parse(F.col("formatted")), listing).alias("turns"),
-        template.learnt_texts(F.col("formatted"), F.col("loss_spans")).alias("learnt"),
+        F.concat_ws("", learnt).alias("loss"),
         F.length("formatted").alias("chars"),
     )
     return parts.groupBy("conv_id").agg(
         F.sum(F.array_size("turns")).alias("n_turns"),
-        F.sha2(in_order("turns"), 256).alias("turns_sha256"),
-        F.length(in_order("learnt")).cast("bigint").alias("loss_chars"),
-        F.sha2(in_order("learnt"), 256).alias("loss_sha256"),
+        digest("turns").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
