@@ -39,6 +39,7 @@ VALID = {
     "4111111111111111": passes_luhn,
     "3782-822463-10005": passes_luhn,
     "DE89 3704 0044 0532 0130 00": passes_mod_97,
+    "BE68 5390 0754 7034 FROM": lambda value: passes_mod_97(value.removesuffix("FROM")),
     "GB82WEST12345698765432": passes_mod_97,
     "667-45-6789": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)").match,
     "+1 (545) 555-0162": re.compile(r"\+1 \([2-9]\d\d\) [2-9]").match,

@@ -140,13 +140,15 @@ def cut_pieces(
 
 
 def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), _RANK_GROUPS))
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("_group"))
-    sizes = grouped.groupBy("length", "_group").count()
-    earlier = sizes.select("length", "_group", (so_far - F.col("count")).alias("_rank"))
-    place = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "start"))
-    joined = grouped.withColumn("_place", place - 1).join(earlier, ["length", "_group"])
-    return joined.withColumn("_rank", F.col("_rank") + F.col("_place"))
+    """Each whole row as ``piece``, with its ``length`` and its ``rank`` among those as long."""
+    group = F.pmod(F.xxhash64("doc_id", "start"), _RANK_GROUPS).alias("group")
+    grouped = pieces.select("length", group, "doc_id", "start", F.struct("*").alias("piece"))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
+    sizes = grouped.groupBy("length", "group").count()
+    earlier = sizes.select("length", "group", (so_far - F.col("count")).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "start"))
+    joined = grouped.withColumn("place", place - 1).join(earlier, ["length", "group"])
+    return joined.select("piece", "length", (F.col("earlier") + F.col("place")).alias("rank"))
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -169,8 +171,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         found = placement.value.locate(lengths.to_numpy(), ranks.to_numpy())
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    located = _ranked_within_length(stored).withColumn("_found", locate("length", "_rank"))
-    return located.select(*stored.columns, "_found.*")
+    located = _ranked_within_length(stored).withColumn("found", locate("length", "rank"))
+    return located.select("piece.*", "found.*")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

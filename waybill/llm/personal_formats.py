@@ -205,7 +205,8 @@ FORMATS = (
     ),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
+        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}"
+        r"| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)",
         _iban_cells,
         _iban_written,
     ),

@@ -60,8 +60,9 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     The default formats are card numbers (Luhn), IBANs (mod 97), social security numbers, phone
     numbers, IPv4 addresses, real dates from 1700 to 2099, and the mailboxes of email addresses.
-    What fails its validation is left alone, as is all other text. A null text stays null, and has
-    no pseudonyms. Repeated rows and null ids are treated like any other; no rows give no rows.
+    They are sought from left to right, without overlaps. What fails its validation is left alone,
+    as is all other text. A null text stays null, and has no pseudonyms. Repeated rows and null ids
+    are treated like any other; no rows give no rows.
 
     Whoever has ``key`` can undo the replacement. A hash of it is part of the query plan, so plans
     and event logs need the same care as the key.
