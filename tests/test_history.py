@@ -167,3 +167,13 @@ def test_a_stopped_compaction_is_completed_without_loss(spark, target, monkeypat
             compact_dataset(spark, location)
     assert rows_of(compact_dataset(spark, location), "files_after", "row_count") == [(1, 4)] * 2
     assert dataset_rows(spark, target) == rows
+
+
+def test_a_dataset_from_another_writer_keeps_just_its_columns(spark, target):
+    rows = frame(spark, "shipments", [shipment("A", destination_region="001")])
+    writer = rows.withColumns(shipment_calendar()).write.partitionBy(*datasets.PARTITION_COLUMNS)
+    for _ in range(2):
+        writer.parquet(target, mode="append")
+    columns = spark.read.parquet(target).columns
+    assert rows_of(compact_dataset(spark, target)) == [("001", 2026, 7, 2, 1, True, 2, 20)]
+    assert spark.read.parquet(target).columns == columns

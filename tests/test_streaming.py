@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.comparing import assert_matches_statement, rows_moved, rows_of
 from tests.samples import change, shipment
+from waybill import files
 from waybill.errors import DataCheckError
+from waybill.history.compaction import compact_dataset
 from waybill.sources.versions import Versions
 from waybill.statements import statement_of
 from waybill.streaming import change_log, counters, holding, ingest, mart, tracking
@@ -221,38 +222,46 @@ def test_a_shipment_waits_for_its_customer_across_batches_and_stops(
     assert rows_of(released, *first[2]) == [tuple(first[2].values())] * 2
 
 
-def test_an_ingest_that_stops_before_its_commits_doubles_nothing(spark, golden, target, tmp_path):
-    # The lines are made up for the test. The first has an id that makes it look like a header.
-    line = "shipment_id,C1,W1,Carrier 2,2026-01-30,2026-02-02,,Delivered,2.5,100,North"
-    landing = tmp_path / "landing"
+@pytest.mark.parametrize("last_moved", ["_ready.json", "region=North", ingest.QUARANTINED])
+def test_an_ingest_that_stops_in_a_batch_loses_and_doubles_nothing(
+    spark, golden, target, tmp_path, monkeypatch, last_moved
+):
+    # The lines are made up for the test. Their id makes them look like headers.
+    line = "shipment_id,C1,W1,Carrier 2,2026-01-30,2026-02-02,,Delivered,2.5,100,"
+    landing, move = tmp_path / "landing", files.move
     landing.mkdir()
-    for name in ("a.csv", "b.csv"):
-        (landing / name).write_text(f"{line}\ncut off")
+
+    def land(name: str) -> None:
+        (landing / name).write_text(f"{line}North\n{line}South\ncut off")
         wait_for(follow(spark, "ingest", str(landing), golden, target))
 
-    # What a stop in the second batch leaves: all files written, one sink and no query committed.
-    for name in (ingest.INGESTED, ingest.QUARANTINED):
-        for record in Path(target, "_checkpoints", name, "commits").glob("*1*"):
-            record.unlink()
-    for record in Path(target, ingest.INGESTED, "_spark_metadata").glob("*1*"):
-        record.unlink()
-    assert rows_of(ingest.read_ingested(spark, target), "file_name") == [("a.csv",)]
+    def move_and_stop(session, location: str, destination: str) -> None:
+        move(session, location, destination)
+        if last_moved in destination:
+            raise OSError("stopped in the batch")
 
-    wait_for(follow(spark, "ingest", str(landing), golden, target))
-    for rows in (ingest.read_ingested(spark, target), ingest.read_quarantined(spark, target)):
-        assert rows_of(rows, "file_name") == [("a.csv",), ("b.csv",)]
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", move_and_stop)
+        with pytest.raises(StreamingQueryException, match="stopped in the batch"):
+            land("a.csv")
+    land("b.csv")
+    compacted = compact_dataset(spark, f"{target}/{ingest.INGESTED}")
+    assert rows_of(compacted, "files_before", "files_after") == [(2, 1)] * 2
+    loaded = rows_of(ingest.read_ingested(spark, target), "file_name", "destination_region")
+    assert loaded == list(itertools.product(("a.csv", "b.csv"), ("North", "South")))
+    assert rows_of(ingest.read_quarantined(spark, target), "file_name") == [("a.csv",), ("b.csv",)]
 
 
 def test_text_files_are_ingested_once_each(spark, golden, target, tmp_path):
     # The faulty lines are made up for the test.
     good = "S1,C1,W1,Carrier 2,2026-01-30,2026-02-02,,Delivered,2.5,100,North"
-    files = {
+    extracts = {
         "a.csv": ["shipment_id,and so on", good, good.replace("2.5", "0")],
         "b.csv": [good, "cut off", good.replace("North", "N" * 4000)],
     }
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name, lines in files.items():
+    for name, lines in extracts.items():
         (landing / name).write_text("\n".join(lines))
         wait_for(follow(spark, "ingest", str(landing), golden, target))
     assert rows_of(ingest.read_ingested(spark, target), "file_name", "destination_region") == [

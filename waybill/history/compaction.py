@@ -77,7 +77,7 @@ def _stored_schema(spark: SparkSession, location: str) -> StructType:
         return DATASET_SCHEMA
     found = spark.read.parquet(location, mergeSchema=True, recursiveFileLookup=True)
     folders = (DATASET_SCHEMA[name] for name in PARTITION_COLUMNS)
-    return StructType([*found.drop(LONG_REGION).schema, *folders])
+    return StructType([*found.schema, *folders])
 
 
 def compact_dataset(spark: SparkSession, location: str, limit: int = ROWS_PER_FILE) -> DataFrame:
@@ -92,11 +92,12 @@ def compact_dataset(spark: SparkSession, location: str, limit: int = ROWS_PER_FI
         raise ValueError(f"a stream keeps a log of the files in {location}")
     target, name = posixpath.split(files.qualified(spark, location))
     with release(spark, target, depth=datasets.FOLDER_DEPTH) as draft:
-        schema = _stored_schema(spark, location)
+        stored = _stored_schema(spark, location)
+        schema = StructType([field for field in stored if field.name != LONG_REGION])
         filed = datasets.read_filed(spark, location, schema)
         stock = materialize(_take_stock(filed, limit))
         loose = stock.where(F.col("action") != "kept")
-        _write_merged(filed, loose, limit, files.child(draft, name))
+        _write_merged(filed.select(*stored.names), loose, limit, files.child(draft, name))
         expected = loose.agg(or_zero(F.sum("rows"))).first()[0]
         written = datasets.read_filed(spark, files.child(draft, name), schema).count()
         if written != expected:

@@ -26,21 +26,21 @@ _READY = "_ready.json"
 _SWITCHING = threading.Lock()
 
 
-def _folders(spark: SparkSession, root: str, depth: int) -> Iterator[str]:
-    """The relative paths of the visible entries that lie ``depth`` levels below ``root``."""
+def _entries(spark: SparkSession, root: str, depth: int) -> Iterator[str]:
+    """The relative paths of what lies ``depth`` levels below ``root``, and of data files above."""
     for name in files.names_in(spark, root):
         if name.startswith(("_", ".")):
             continue
-        if depth == 1:
+        if depth == 1 or name.startswith("part-"):
             yield name
         else:
-            yield from (child(name, path) for path in _folders(spark, child(root, name), depth - 1))
+            yield from (child(name, path) for path in _entries(spark, child(root, name), depth - 1))
 
 
 def _switch(spark: SparkSession, target: str, name: str) -> None:
     """Move what is left in a ready draft into place. Doing so twice is harmless."""
     draft = child(target, _DRAFTS, name)
-    for path in _folders(spark, draft, files.read_record(spark, child(draft, _READY))["depth"]):
+    for path in _entries(spark, draft, files.read_record(spark, child(draft, _READY))["depth"]):
         if files.exists(spark, child(target, path)):
             files.move(spark, child(target, path), child(target, REPLACED, name, path))
         files.move(spark, child(draft, path), child(target, path))
@@ -58,7 +58,8 @@ def release(spark: SparkSession, target: str, depth: int = 1) -> Iterator[str]:
     """A draft folder whose content replaces that of ``target`` if the block ends without an error.
 
     Each folder ``depth`` levels down replaces its namesake whole, even if it is empty, and all
-    others stay untouched. A target must have only one application writing to it.
+    others stay untouched. Where the depth reaches data files, whose names are unique, these are
+    appended. A target must have only one application writing to it.
     """
     with _SWITCHING:
         _finish_stopped_release(spark, target)

@@ -131,11 +131,16 @@ def start_quality_counters(
 
 
 def stream_hourly_carrier_activity(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, slack: str | None = "1 day"
 ) -> DataFrame:
-    """Stream the stored change feed, and return the changes counted per carrier and hour."""
+    """Stream the stored change feed, and return the changes counted per carrier and hour.
+
+    The feed is replayed in order of receipt, so ids can be forgotten after any ``slack``.
+    """
     target = output_folder(spark, target, "activity")
-    replay_changes(spark, source, target, partial(start_hourly_activity, target=target))
+    ordering = Ordering("received_at", slack) if slack else None
+    job = partial(start_hourly_activity, target=target, ordering=ordering)
+    replay_changes(spark, source, target, job)
     return read_hourly_activity(spark, target)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
+from waybill import files
 from waybill.files import child
 from waybill.functions import delivery
 from waybill.functions.conditions import first_label
@@ -18,9 +19,10 @@ from waybill.plans.cleaning import defects
 from waybill.schemas import SCHEMAS, schema_of
 from waybill.sources import datasets
 from waybill.sources.csv_extract import HEADER, OK, judge_lines
+from waybill.sources.releases import release
 from waybill.sources.tables import read_table
 from waybill.streaming.replay import replay
-from waybill.streaming.runtime import MAX_BATCH_BYTES, start_query
+from waybill.streaming.runtime import MAX_BATCH_BYTES, start_batches
 from waybill.workspace import output_folder
 
 INGESTED = "ingested_shipments"
@@ -46,35 +48,40 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append the usable, clean ``lines`` to the dataset, and the rest to a quarantine.
 
-    Both are Spark file sinks, whose commit logs hide the files of an unfinished batch.
+    Each line is parsed once. A batch's files for both are released together, and a batch that is
+    run again finds its folder of the quarantine there already, and so adds nothing. The dataset is
+    plain Parquet, which can be compacted while the stream is down.
     """
     spark = lines.sparkSession
     reason = F.coalesce(F.nullif("outcome", F.lit(OK)), first_label(defects()))
-    judged = judge_lines(lines, carriers, data_first=True).withColumn("reason", reason)
-
-    dated = judged.where(F.col("reason").isNull()).withColumns(delivery.shipment_calendar())
-    filed = datasets.cluster_for_write(datasets.as_filed(dated.select(*_INGESTED_SCHEMA.names)))
-    rejected = judged.where(F.col("reason") != HEADER).select(*_QUARANTINE_SCHEMA.names)
-    writers = {
-        INGESTED: filed.writeStream.partitionBy(*datasets.PARTITION_COLUMNS),
-        QUARANTINED: rejected.writeStream,
-    }
-    return [
-        start_query(
-            spark, writer.format("parquet").option("path", child(target, name)), target, name, every
-        )
-        for name, writer in writers.items()
-    ]
+
+    def judge(batch: DataFrame) -> DataFrame:
+        judged = judge_lines(batch, carriers, data_first=True).withColumn("reason", reason)
+        return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
+    def store(judged: DataFrame, batch: int) -> None:
+        dated = judged.where(F.isnull("reason")).withColumns(delivery.shipment_calendar())
+        loaded = dated.select(*_INGESTED_SCHEMA.names)
+        rejected = judged.where(F.col("reason") != HEADER).select(*_QUARANTINE_SCHEMA.names)
+        with release(spark, target, depth=datasets.FOLDER_DEPTH + 1) as draft:
+            if not files.exists(spark, child(target, QUARANTINED, str(batch))):
+                datasets.write_folders(loaded, child(draft, INGESTED))
+                datasets.write_plain(rejected, child(draft, QUARANTINED, str(batch)))
+
+    for name in (INGESTED, QUARANTINED):
+        files.make_folder(spark, child(target, name))
+    return start_batches(lines, store, target, "ingest", every, prepare=judge)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """The typed rows that :func:`start_ingest` has committed."""
+    """The typed rows that :func:`start_ingest` has appended."""
     return datasets.read_partitioned(spark, child(target, INGESTED), _INGESTED_SCHEMA)
 
 
 def read_quarantined(spark: SparkSession, target: str) -> DataFrame:
     """The lines that :func:`start_ingest` has refused, each with its ``reason``."""
-    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(child(target, QUARANTINED))
+    reader = spark.read.schema(_QUARANTINE_SCHEMA)
+    return reader.parquet(child(target, QUARANTINED), recursiveFileLookup=True)
 
 
 def stream_extract_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

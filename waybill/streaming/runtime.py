@@ -51,7 +51,7 @@ def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                     spark.conf.set(key, value)
 
 
-def start_query(
+def _start_query(
     spark: SparkSession, writer: DataStreamWriter, target: str, name: str, every: str | None
 ) -> StreamingQuery:
     """Start or resume the query ``name``.
@@ -88,7 +88,7 @@ def start_batches(
             cached.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return [start_query(stream.sparkSession, writer, target, name, every)]
+    return [_start_query(stream.sparkSession, writer, target, name, every)]
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
