@@ -264,6 +264,13 @@ def test_the_peak_in_march_is_the_whole_networks(spark, realistic):
     assert peak.period_start.month == peak.period_end.month == 3
 
 
+def test_the_archives_troubles_are_single_carriers_and_warehouses(spark, realistic):
+    found = disruptions.archived_disruption_periods(spark, realistic).collect()
+    assert {period.entity_type for period in found} == {"carrier", "warehouse"}
+    for period in found:
+        assert 5 <= (period.period_end - period.period_start).days <= 22 and period.shift_days > 2
+
+
 def test_quiet_times_have_no_disruption_though_the_last_days_are_incomplete(spark, source_with):
     rows = routine(120)
     for row in rows:

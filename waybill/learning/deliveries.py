@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.functions import delivery
-from waybill.functions.numbers import clamped, or_zero, ratio
+from waybill.functions.numbers import or_zero, ratio
 from waybill.learning.fitting import PRIOR_ROWS, fit_additive, fit_logistic, probability
 from waybill.operators.blocks import Blocks
 from waybill.operators.joins import lookup, lookup_in_blocks
@@ -42,7 +42,8 @@ _OUTLIER_DAYS = 6
 def _described(star: Star) -> DataFrame:
     """The shipments with the model's factors, all of which are known on the day of sending."""
     stays_local = F.col("warehouse_region").eqNullSafe(F.col("destination_region"))
-    promised = clamped(delivery.promised_days(), -1, 15)
+    # Each of the usual few days is a level of its own, and longer promises share ever wider ones.
+    promised = F.round(8 * F.asinh(delivery.promised_days()))
     return with_attributes(star, ("carrier_name", "warehouse_region", "service_level")).withColumns(
         {
             "known_warehouse": F.when(F.isnotnull("warehouse_region"), F.col("warehouse_id")),

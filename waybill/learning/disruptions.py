@@ -85,13 +85,16 @@ def _cells(shipments: DataFrame) -> DataFrame:
     due, overdue = F.col("due"), F.col("overdue")
     alike = Window.partitionBy("carrier_id", "warehouse_id", F.dayofweek("day"))
 
-    def usually(total: Column | str, count: Column) -> Column:
+    def usually(total: Column, count: Column) -> Column:
         return or_zero(ratio(F.sum(total).over(alike), F.sum(count).over(alike)))
 
-    waiting, usual = usually("score", due - overdue) + _OVERDUE_SCORE, usually("score", due)
     score, squares = F.col("score"), F.col("squares")
-    with_overdue = {"score": score + overdue * waiting, "squares": squares + overdue * waiting**2}
-    return cells.withColumns(with_overdue).withColumns(
+    waiting = usually(score, due - overdue) + _OVERDUE_SCORE
+    with_overdue = cells.withColumns(
+        {"score": score + overdue * waiting, "squares": squares + overdue * waiting**2}
+    )
+    usual = usually(score, due)
+    return with_overdue.withColumns(
         {
             "residual": score - due * usual,
             "scatter": squares - 2 * usual * score + due * usual * usual,

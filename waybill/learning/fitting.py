@@ -42,9 +42,7 @@ def fit_additive(cells: DataFrame, factors: Sequence[str]) -> Column:
 
     levels = sorted(level for (level,) in cells.select(F.explode("levels")).distinct().collect())
     encoded = CountVectorizerModel.from_vocabulary(levels, "levels", "features").transform(cells)
-    ridge = LinearRegression(
-        solver="normal", weightCol="weight", regParam=PRIOR_ROWS / count, standardization=False
-    )
+    ridge = LinearRegression(weightCol="weight", regParam=PRIOR_ROWS / count, standardization=False)
     model = ridge.fit(encoded)
 
     effects: dict[str, dict[str, float]] = {}

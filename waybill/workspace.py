@@ -18,8 +18,9 @@ from waybill.session import is_single_process
 
 
 @functools.cache
-def _local_stand_in() -> str:
-    return Path(tempfile.mkdtemp(prefix="waybill-")).as_uri()
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process, and so does everything that is put in it."""
+    return tempfile.TemporaryDirectory(prefix="waybill-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if is_single_process(spark):
-        return _local_stand_in()
+        return Path(_local_stand_in().name).as_uri()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
