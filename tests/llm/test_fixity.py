@@ -130,5 +130,14 @@ def test_only_the_damaged_branch_is_opened_and_a_tie_goes_to_the_first(spark, tm
     assert found == [("first", "intact", None), ("second", "altered", 1)]
 
 
+def test_a_store_that_only_spark_can_read_gives_the_same_roots(spark, tmp_path):
+    replicas = write_replicas(tmp_path, direct={"a.warc.gz": [record(n) for n in range(40)]})
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.archives.link./copy", Path(replicas["direct"]).as_uri())
+    audit = audit_replicas(spark, replicas | {"mounted": "viewfs://archives/copy"}, SHAPE)
+    one, other = collected(audit, "status", "root")
+    assert one == other and one[0] == "intact"
+
+
 def test_empty_folders_give_no_rows(spark, tmp_path):
     assert audit_replicas(spark, write_replicas(tmp_path, one={}, two={})).isEmpty()

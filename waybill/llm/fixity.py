@@ -14,7 +14,6 @@ import itertools
 import struct
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from waybill import files
 from waybill.llm.tasks import ship_library
 from waybill.llm.warc import Record, hashed_records
+from waybill.operators.checks import stacked
 from waybill.schemas import as_struct
 from waybill.session import shuffle_width
 from waybill.workspace import materialize
@@ -47,17 +47,38 @@ class TreeShape:
     ranges_per_split: int = 1024
 
 
-def _archives(spark: SparkSession, replica: str, folder: str) -> DataFrame:
+def _archives(spark: SparkSession, replica: str, root: str) -> DataFrame:
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{warc,warc.gz}"}
-    root = files.qualified(spark, folder)
     listed = spark.read.format("binaryFile").options(**options).load(root)
     name = F.substr("path", F.lit(len(root) + 2)).alias("archive")
-    return listed.select(F.lit(replica).alias("replica"), name, "path", "length")
+    return listed.select(F.lit(replica).alias("replica"), name, "path", "length", "content")
 
 
-def _open(location: str) -> pa.NativeFile:
-    """Open a location as Hadoop spells it, which is a URI but for the escapes in its path."""
-    system, path = FileSystem.from_uri(quote(location, safe="/:@").replace("s3a://", "s3://", 1))
+def _arrow_location(location: str) -> tuple[FileSystem, str]:
+    """Resolve a location as Hadoop spells it, which is a URI but for the escapes in its path."""
+    return FileSystem.from_uri(quote(location, safe="/:@").replace("s3a://", "s3://", 1))
+
+
+def _splits(archives: DataFrame, root: str, shape: TreeShape) -> DataFrame:
+    """The ranges from ``start`` to ``stop`` that tasks hash, and stream from the files themselves.
+
+    From a store that only Spark can read, each archive instead comes whole, as its ``content``.
+    """
+    try:
+        _arrow_location(root)
+    except (OSError, pa.ArrowException):
+        return archives.withColumns({"start": F.lit(0), "stop": F.col("length")})
+    size = shape.range_bytes * shape.ranges_per_split
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(size))
+    splits = archives.drop("content").withColumn("start", F.explode(starts))
+    spread = splits.repartition(shuffle_width(archives.sparkSession), "path", "start")
+    return spread.withColumn("stop", F.col("start") + size)
+
+
+def _open(split: dict) -> pa.NativeFile:
+    if split.get("content") is not None:
+        return pa.BufferReader(split["content"])
+    system, path = _arrow_location(split["path"])
     return system.open_input_file(path)
 
 
@@ -66,14 +87,13 @@ def _range_digest(records: Sequence[Record]) -> bytes:
     return hashlib.sha256(b"\0" + b"".join(leaves)).digest()
 
 
-def _hash_ranges(archives: DataFrame, shape: TreeShape) -> DataFrame:
+def _hash_ranges(splits: DataFrame, shape: TreeShape) -> DataFrame:
     """The lowest nodes, each with the records that start in its range."""
-    split_bytes = shape.range_bytes * shape.ranges_per_split
     schema = to_arrow_schema(as_struct(_RANGES))
 
     def nodes(split: dict) -> Iterator[tuple]:
-        with _open(split["path"]) as stream:
-            found = hashed_records(stream, split["start"], split["start"] + split_bytes)
+        with _open(split) as stream:
+            found = hashed_records(stream, split["start"], split["stop"])
             for node, group in itertools.groupby(found, lambda r: r.offset // shape.range_bytes):
                 records = list(group)
                 yield split["replica"], split["archive"], node, _range_digest(records), records
@@ -83,10 +103,7 @@ def _hash_ranges(archives: DataFrame, shape: TreeShape) -> DataFrame:
         for some in itertools.batched(rows, 256):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
-    splits = archives.withColumn("start", F.explode(starts))
-    width = shuffle_width(archives.sparkSession)
-    return splits.repartition(width, "path", "start").mapInArrow(scan, _RANGES)
+    return splits.mapInArrow(scan, _RANGES)
 
 
 def _parent(shape: TreeShape) -> Column:
@@ -111,11 +128,11 @@ def merkle_trees(
     level has ``replica``, ``archive``, ``node`` and ``digest``, and the lowest also ``records``.
     """
     ship_library(spark)
-    listings = (_archives(spark, replica, folder) for replica, folder in replicas.items())
-    archives = materialize(reduce(DataFrame.union, listings))
-    longest = archives.agg(F.max("length")).first()[0] or 0
-    levels = [materialize(_hash_ranges(archives, shape))]
-    while shape.range_bytes * shape.fanout ** (len(levels) - 1) < longest:
+    roots = {replica: files.qualified(spark, folder) for replica, folder in replicas.items()}
+    splits = (_splits(_archives(spark, name, root), root, shape) for name, root in roots.items())
+    levels = [materialize(stacked(_hash_ranges(each, shape) for each in splits))]
+    last_node = levels[0].agg(F.max("node")).first()[0] or 0
+    while shape.fanout ** (len(levels) - 1) <= last_node:
         levels.append(materialize(_level_above(levels[-1], shape)))
     return levels
 
@@ -201,8 +218,7 @@ def audit_replicas(
 
     What most replicas have at an offset is expected there, and a tie goes to the one listed first.
     A copy that is absent or empty has a null root and misses all records. Equal records are told
-    apart by their offsets, a record may have any length, and empty folders give no rows. The
-    executors read the files through Arrow, so they must lie in a store that it can open.
+    apart by their offsets, a record may have any length, and empty folders give no rows.
     """
     levels, names = merkle_trees(spark, replicas, shape), list(replicas)
     differences = materialize(_outvoted(disputed_ranges(levels, len(names), shape), names))
