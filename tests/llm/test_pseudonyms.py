@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
 from tests.llm.texts import ODD_ROWS, collected, documents, in_order, prose, stored_rows
+from waybill.llm.expressions import running
 from waybill.llm.feistel import cell, permute
 from waybill.llm.pseudonyms import KEY_SETTING, pseudonymise, pseudonymised_documents
 
@@ -32,7 +33,10 @@ def shape(text: str) -> str:
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text)))
 
 
-DATE_FORMATS = ("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y", "%B %d, %Y", "%d %B %Y")
+DATE_FORMATS = (
+    *("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y"),
+    *("%B %d, %Y", "%d %B %Y", "%b %d, %Y", "%d %b %Y"),
+)
 DATES = [datetime(2020, 2, 29).strftime(form) for form in DATE_FORMATS]
 VALID = {
     "4111 1111 1111 1111": passes_luhn,
@@ -65,11 +69,8 @@ def replaced(spark) -> dict[str, str]:
 
 def test_the_network_permutes_its_whole_domain_and_mixes_every_cell(spark):
     number = F.col("id")
-    cells = F.array(
-        cell(number % 10, 0, 9), cell(
-            F.floor(number / 10) % 90 + 10, 10, 99
-        ), cell(number / 900, 0, 2)
-    )
+    middle = F.floor(number / 10) % 90 + 10
+    cells = F.array(cell(number % 10, 0, 9), cell(middle, 10, 99), cell(number / 900, 0, 2))
     images = (permute(cells, key, F.lit(tweak)) for key, tweak in ("ax", "bx", "ay"))
     rows = spark.range(2700).select(cells["value"], *images).collect()
     plain, *columns = ([tuple(value) for value in column] for column in zip(*rows))
@@ -101,6 +102,31 @@ def test_a_value_has_one_pseudonym_however_it_is_written(replaced):
     assert len(days) == 1 and days != {datetime(2020, 2, 29)}
 
 
+def test_what_stands_beside_a_value_does_not_hide_it(spark, replaced):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    new = {card: replaced[card], iban: replaced[f"{iban} FROM"].removesuffix(" FROM")}
+    cases = [
+        ("since 2020 {}", card),
+        ("2020 2022 {} 2020", card),
+        ("seat AB12 {}", card),
+        ("BE12 {}", card),
+        ("{0} {0}\n{0}", card),
+        ("{} 100 EUR", iban),
+        ("{} 2020", iban),
+    ]
+    docs = documents(spark, [text.format(value) for text, value in cases])
+    expected = enumerate(text.format(new[value]) for text, value in cases)
+    assert collected(pseudonymise(docs, "key"), "doc_id", "text") == in_order(expected)
+
+
+def test_running_states_carry_over_from_block_to_block(spark):
+    arrays = [list(range(size)) for size in (0, 1, 255, 256, 257, 1000)]
+    rows = spark.createDataFrame([(values,) for values in arrays], "numbers array<int>")
+    sums = rows.select(running(F.col("numbers"), F.lit(7), lambda total, number: total + number))
+    expected = [[7 + sum(values[:place]) for place in values] for values in arrays]
+    assert [states for (states,) in sums.collect()] == expected
+
+
 def test_odd_rows_keep_their_text_and_values_are_found_anywhere(spark, replaced):
     value, long = "192.0.2.77", prose(1, 30_000)
     rows = [*ODD_ROWS, (None, f"{long} {value}"), *[(8, " ".join([value] * 300))] * 2]

@@ -14,6 +14,28 @@ from waybill.llm.feistel import cell
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 # Dates are permuted within one cycle of the calendar: 400 years, or 189 times 773 days.
 _FIRST_DAY, _DAY_ROWS, _DAY_COLUMNS = "1700-01-01", 189, 773
 
@@ -71,6 +93,16 @@ def _card_written(value: Column, body: Column) -> Column:
     return _refilled(value, F.array_append(body, _luhn_digit(body)))
 
 
+def _iban_pattern() -> str:
+    """Its country's length tells where a spaced IBAN ends; failing that, its groups of four do."""
+    known = (
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    grouped = r"[A-Z0-9]{4} [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z0-9]{{15,34}}|{'|'.join(known)}|{grouped})"
+
+
 def _iban_check(value: Column) -> Column:
     """The two check digits that the country and account of ``value`` call for."""
 
@@ -163,13 +195,15 @@ def _email_written(value: Column, codes: Column) -> Column:
 def date_format(pattern: str, order: str) -> Format:
     """Dates whose year, month and day stand in ``order``, such as ``"dmy"``.
 
-    The month may be an English name. A part of two digits keeps two, with a leading zero.
+    The month may be an English name or its first three letters. A part of two digits keeps two,
+    with a leading zero.
     """
     part_pattern = "[0-9]+|[A-Za-z]+"
 
     def cells(value: Column) -> Column:
         year, month, day = (_signs(value, part_pattern)[order.index(part)] for part in "ymd")
-        number = F.coalesce(month.try_cast("bigint"), F.array_position(F.lit(_MONTHS), month))
+        named = F.array_position(F.lit(_SHORT_MONTHS), F.substring(month, 1, 3))
+        number = F.coalesce(month.try_cast("bigint"), named)
         date = F.concat_ws("-", year, number.cast("string"), day).try_cast("date")
 
         def placed(days: Column) -> Column:
@@ -182,7 +216,12 @@ def date_format(pattern: str, order: str) -> Format:
         def like(old: Column, number: Column) -> Column:
             width = F.greatest(F.length(old), F.length(number.cast("string")))
             padded = F.lpad(number.cast("string"), width, F.lit("0"))
-            return F.when(old.isin(_MONTHS), F.get(F.lit(_MONTHS), number - 1)).otherwise(padded)
+            name = F.get(F.lit(_MONTHS), number - 1)
+            return (
+                F.when(old.isin(_MONTHS), name)
+                .when(old.isin(_SHORT_MONTHS), F.substring(name, 1, 3))
+                .otherwise(padded)
+            )
 
         date = F.date_add(F.lit(_FIRST_DAY), (new[0] * _DAY_COLUMNS + new[1]).cast("int"))
         numbers = {"y": F.year(date), "m": F.month(date), "d": F.dayofmonth(date)}
@@ -192,7 +231,7 @@ def date_format(pattern: str, order: str) -> Format:
     return Format("date", pattern, cells, written)
 
 
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_MONTH = f"(?=[A-Z])(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
 
 # Where patterns overlap, the first format that validates a value takes it. So a date with slashes
 # is read with the month first, unless that is impossible.
@@ -203,13 +242,7 @@ FORMATS = (
         _email_cells,
         _email_written,
     ),
-    Format(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}"
-        r"| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)",
-        _iban_cells,
-        _iban_written,
-    ),
+    Format("iban", _iban_pattern(), _iban_cells, _iban_written),
     Format(
         "card",
         r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import read_corpus_table, whole_text
-from waybill.llm.expressions import interleave, let, switch
+from waybill.llm.expressions import let, running, switch
 from waybill.llm.feistel import in_range, permute
 from waybill.llm.personal_formats import FORMATS, Format
 
@@ -40,19 +40,53 @@ def _reading(value: Column, formats: Sequence[Format]) -> Column:
     return F.coalesce(*(read_as(number, candidate) for number, candidate in enumerate(formats)))
 
 
-def _replacement(value: Column, key: str, formats: Sequence[Format]) -> Column:
-    """The ``kind`` and ``pseudonym`` of a valid value; any other has no kind and stays itself."""
+def _written(value: Column, reading: Column, numbers: Column, formats: Sequence[Format]) -> Column:
+    """``value`` with ``numbers`` in place of the cells of its ``reading``."""
 
-    def replace(reading: Column) -> Column:
-        def write(numbers: Column) -> Column:
-            writers = {str(n): each.written(value, numbers) for n, each in enumerate(formats)}
-            return switch(reading["number"], writers)
+    def write(new: Column) -> Column:
+        writers = {str(number): each.written(value, new) for number, each in enumerate(formats)}
+        return switch(reading["number"], writers)
 
-        pseudonym = let(permute(reading["cells"], key, reading["kind"]), write)
-        text = F.when(reading.isNotNull(), pseudonym).otherwise(value)
-        return F.struct(reading["kind"].alias("kind"), text.alias("pseudonym"))
+    return let(numbers, write)
 
-    return let(_reading(value, formats), replace)
+
+def _candidates(values: Column, pieces: Column, formats: Sequence[Format]) -> Column:
+    """Each ``piece`` of a text with the ``value`` that starts there, and that one's ``reading``."""
+
+    def describe(value: Column, piece: Column) -> Column:
+        reading = _reading(value, formats).alias("reading")
+        return F.struct(value.alias("value"), piece.alias("piece"), reading)
+
+    return F.zip_with(values, pieces, describe)
+
+
+def _edits(candidates: Column, key: str, formats: Sequence[Format]) -> Column:
+    """For each candidate: its ``kind`` and ``pseudonym`` if it is taken, and its piece's ``rest``.
+
+    A value may reach into the following pieces. A valid one is taken unless an earlier one does so.
+    """
+
+    def is_taken(candidate: Column, overhang: Column) -> Column:
+        return (overhang == 0) & candidate["reading"].isNotNull()
+
+    def covered(candidate: Column, overhang: Column) -> Column:
+        own = F.length(candidate["value"])
+        return F.when(is_taken(candidate, overhang), own).otherwise(overhang)
+
+    def next_overhang(overhang: Column, candidate: Column) -> Column:
+        return F.greatest(covered(candidate, overhang) - F.length(candidate["piece"]), F.lit(0))
+
+    def edit(candidate: Column, overhang: Column) -> Column:
+        reading = candidate["reading"]
+        numbers = permute(reading["cells"], key, reading["kind"])
+        pseudonym = _written(candidate["value"], reading, numbers, formats)
+        return F.struct(
+            reading["kind"].alias("kind"),
+            F.when(is_taken(candidate, overhang), pseudonym).alias("pseudonym"),
+            F.substr(candidate["piece"], covered(candidate, overhang) + 1).alias("rest"),
+        )
+
+    return let(candidates, lambda own: F.zip_with(own, running(own, F.lit(0), next_overhang), edit))
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -60,24 +94,31 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     The default formats are card numbers (Luhn), IBANs (mod 97), social security numbers, phone
     numbers, IPv4 addresses, real dates from 1700 to 2099, and the mailboxes of email addresses.
-    They are sought from left to right, without overlaps. What fails its validation is left alone,
-    as is all other text. A null text stays null, and has no pseudonyms. Repeated rows and null ids
-    are treated like any other; no rows give no rows.
+    Of overlapping valid values the leftmost counts. What fails its validation is left alone, as is
+    all other text, and does not hide a valid value that starts inside it. A text of any length is
+    read whole. A null text stays null and an empty one empty. Repeated rows and null ids are
+    treated like any other, further columns are ignored, and no rows give no rows.
 
     Whoever has ``key`` can undo the replacement. A hash of it is part of the query plan, so plans
     and event logs need the same care as the key.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    pattern = f"{_BEFORE}(?:{'|'.join(each.pattern for each in formats)}){_AFTER}"
-    values = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
-    found = F.transform(values, lambda value: _replacement(value, key, formats))
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), found.alias("found"))
-    rewritten = interleave(F.split("text", pattern), F.col("found.pseudonym"))
-    return texts.select(
+    starts = f"{_BEFORE}(?=({'|'.join(each.pattern for each in formats)}){_AFTER})"
+    found = F.regexp_extract_all(whole_text(), F.lit(starts), 1).alias("found")
+    # The added space keeps the piece before the first value from vanishing where it is empty.
+    led = F.split(F.concat(F.lit(" "), "text"), starts)
+    pieces = F.transform(led, lambda piece, place: F.substr(piece, (place == 0).cast("int") + 1))
+    edits = _edits(_candidates(F.array_prepend("found", ""), pieces, formats), key, formats)
+    has_candidates = F.size("found") > 0
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), found)
+    edited = texts.withColumn("edits", F.when(has_candidates, edits).otherwise(F.array()))
+    parts = F.transform("edits", lambda edit: F.concat_ws("", edit["pseudonym"], edit["rest"]))
+    made = F.filter("edits", lambda edit: edit["pseudonym"].isNotNull())
+    return edited.select(
         "doc_id",
-        F.when(F.size("found") > 0, rewritten).otherwise(F.col("text")).alias("text"),
-        F.filter("found", lambda each: each["kind"].isNotNull()).alias("pseudonyms"),
+        F.when(has_candidates, F.concat_ws("", parts)).otherwise(F.col("text")).alias("text"),
+        F.transform(made, lambda edit: edit.dropFields("rest")).alias("pseudonyms"),
     )
 
 
