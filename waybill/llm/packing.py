@@ -21,11 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from waybill.llm.corpus import read_corpus_table
 from waybill.llm.tasks import ship_library, text_rows
 from waybill.llm.vocabularies import TextEncoder, vocabulary_file
 from waybill.llm.words import cut_bytes, numbered, running_total
+from waybill.operators.search import constant_array
 from waybill.workspace import materialize
 
 WINDOW = 4096
@@ -33,8 +35,8 @@ END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 
 _ID_TYPE = np.dtype("<u4")
-# The pieces of one length are ranked in this many groups, so that no length overloads a task.
-_RANK_GROUPS = 1024
+# Equally long pieces are ranked in groups of about this many, so that no length overloads a task.
+_GROUP_PIECES = 1024
 _SLICE_BYTES = 4 * 1024**2
 
 
@@ -139,9 +141,15 @@ def cut_pieces(
     return text_rows(docs, ["doc_id"], cut, schema, _SLICE_BYTES)
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
+def rank_group(counts: Mapping[int, int], window: int) -> Column:
+    """A piece's group among the ``counts[length]`` that are as long. More pieces, more groups."""
+    groups = (1 + counts.get(length, 0) // _GROUP_PIECES for length in range(window + 1))
+    own = F.get(constant_array(map(str, groups), LongType()), F.col("length").cast("int"))
+    return F.pmod(F.xxhash64("doc_id", "start"), own).alias("group")
+
+
+def _ranked_within_length(pieces: DataFrame, group: Column) -> DataFrame:
     """Each whole row as ``piece``, with its ``length`` and its ``rank`` among those as long."""
-    group = F.pmod(F.xxhash64("doc_id", "start"), _RANK_GROUPS).alias("group")
     grouped = pieces.select("length", group, "doc_id", "start", F.struct("*").alias("piece"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
     sizes = grouped.groupBy("length", "group").count()
@@ -171,8 +179,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         found = placement.value.locate(lengths.to_numpy(), ranks.to_numpy())
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    located = _ranked_within_length(stored).withColumn("found", locate("length", "rank"))
-    return located.select("piece.*", "found.*")
+    ranked = _ranked_within_length(stored, rank_group(counts, window))
+    return ranked.withColumn("found", locate("length", "rank")).select("piece.*", "found.*")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
