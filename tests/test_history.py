@@ -72,7 +72,7 @@ def dataset_rows(spark, target: str) -> list[tuple]:
 
 def test_a_refresh_touches_only_the_folders_that_change(spark, golden, changed, target):
     refresh_changed_partitions(spark, golden, target)
-    before = data_files(target)
+    before = data_files(Path(target, DATASET))
     report = refresh_changed_partitions(spark, changed, target)
     assert rows_of(report, "destination_region", "shipment_month", "action") == [
         ("East", 7, "kept"),
@@ -82,7 +82,7 @@ def test_a_refresh_touches_only_the_folders_that_change(spark, golden, changed,
         ("South", 3, "kept"),
         ("West", 4, "created"),
     ]
-    after = data_files(target)
+    after = data_files(Path(target, DATASET))
     untouched = {Path(name).parent.name for name, _ in before.items() & after.items()}
     assert untouched == {"shipment_month=7", "shipment_month=3"} and len(after) == 4
 
@@ -92,6 +92,20 @@ def test_a_refresh_touches_only_the_folders_that_change(spark, golden, changed,
     assert dataset_rows(spark, target) == expected
 
 
+def test_a_refresh_passes_over_changes_that_an_earlier_feed_overtook(spark, source_with, target):
+    def refresh(*changes) -> set:
+        report = refresh_changed_partitions(spark, source_with(shipment_changes=changes), target)
+        return set(rows_of(report, "action"))
+
+    s1, s2, *_ = samples.golden()["shipments"]
+    refresh(change(9, "D", s1), change(8, "U", s2, status="newer"))
+    rows = dataset_rows(spark, target)
+    assert refresh(change(3, "U", s1), change(4, "D", s2)) == {("kept",)}
+    assert dataset_rows(spark, target) == rows and rows[0][0] == "S2" and "newer" in rows[0]
+    refresh(change(10, "I", s1), change(7, "D", s2))
+    assert dataset_rows(spark, target) == [tuple(s1[name] for name in SHIPMENT_COLUMNS), *rows]
+
+
 def stop_after_setting_aside(patch, folder: str) -> None:
     move = files.move
 

@@ -27,13 +27,18 @@ def changed_ids(changes: DataFrame) -> DataFrame:
     return changes.select("shipment_id").distinct()
 
 
-def final_rows(changes: DataFrame) -> DataFrame:
-    """The shipments as their last change leaves them; none for those that it deletes.
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Each shipment's last change, with its ``change_id`` and ``op``.
 
     Only ``change_id`` orders the changes, so repeats and the order of arrival do not matter.
     """
     rows = changes.select("change_id", "op", *SHIPMENT_COLUMNS)
-    return latest(rows, "shipment_id", by="change_id").where(~is_delete()).select(*SHIPMENT_COLUMNS)
+    return latest(rows, "shipment_id", by="change_id")
+
+
+def final_rows(changes: DataFrame) -> DataFrame:
+    """The shipments as their last change leaves them; none for those that it deletes."""
+    return last_changes(changes).where(~is_delete()).select(*SHIPMENT_COLUMNS)
 
 
 def apply_changes(shipments: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,18 +10,20 @@ from pyspark.sql.types import IntegerType, StructType
 
 from waybill import files
 from waybill.functions import delivery
-from waybill.functions.conditions import first_label
+from waybill.functions.changes import is_delete
+from waybill.functions.conditions import fails, first_label
 from waybill.functions.numbers import COST_TOTAL, or_zero
-from waybill.history.merge import changed_ids, final_rows
+from waybill.history.merge import last_changes
 from waybill.operators.joins import sift
-from waybill.schemas import SCHEMAS, schema_of
+from waybill.schemas import SCHEMAS, SHIPMENT_COLUMNS, schema_of
 from waybill.sources import datasets
 from waybill.sources.datasets import LONG_REGION, PARTITION_COLUMNS, REGION
 from waybill.sources.releases import release
-from waybill.sources.tables import read_table
+from waybill.sources.tables import empty_table, read_table
 from waybill.workspace import materialize, output_folder
 
 DATASET = "partitioned_shipments"
+APPLIED = "applied_changes"
 DATASET_SCHEMA = StructType(
     [*SCHEMAS["shipments"], *schema_of(shipment_year=IntegerType(), shipment_month=IntegerType())]
 )
@@ -31,6 +33,17 @@ def _open(spark: SparkSession, target: str) -> DataFrame:
     return datasets.read_filed(spark, files.child(target, DATASET), DATASET_SCHEMA)
 
 
+def _not_overtaken(changes: DataFrame, target: str) -> DataFrame:
+    """Each shipment's last change, unless an earlier feed's ``applied_id`` is greater."""
+    spark, location = changes.sparkSession, files.child(target, APPLIED)
+    log = empty_table(spark, "shipment_id string, change_id bigint")
+    if files.exists(spark, location):
+        log = sift(datasets.read_like(log, location), changes, "shipment_id")
+    applied = log.groupBy("shipment_id").agg(F.max("change_id").alias("applied_id"))
+    joined = last_changes(changes).join(applied, "shipment_id", "left")
+    return joined.where(fails(F.col("change_id") < F.col("applied_id")))
+
+
 def _take_stock(stored: DataFrame, changed: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per partition: ``rows_before``, its ``action``, and a ``file`` that a row leaves."""
     partition = (*PARTITION_COLUMNS, LONG_REGION)
@@ -66,14 +79,18 @@ def refresh_partitions(changes: DataFrame, target: str) -> DataFrame:
 
     Finding the touched partitions reads the id column alone; only those partitions are then read
     in full. Their new folders are written aside and then take the old ones' places, and a rerun
-    finishes a stopped switch before it trusts the dataset again. The dataset keeps no change ids,
-    so a feed that has a shipment's older change must still have its newer ones.
+    finishes a stopped switch before it trusts the dataset again. The ids of the applied changes are
+    logged beside the dataset in that same switch, so a later feed's older change undoes nothing.
     """
     spark = changes.sparkSession
     with release(spark, target, depth=datasets.FOLDER_DEPTH) as draft:
-        stored, changed = _open(spark, target), materialize(changed_ids(changes))
-        dated = final_rows(changes).withColumns(delivery.shipment_calendar())
-        incoming = materialize(datasets.as_filed(dated))
+        current = materialize(_not_overtaken(changes, target))
+        news = current.where(fails(F.col("change_id") == F.col("applied_id")))
+        datasets.write_plain(news.select("shipment_id", "change_id"), files.child(draft, APPLIED))
+
+        stored, changed = _open(spark, target), current.select("shipment_id")
+        rows = current.where(~is_delete()).select(*SHIPMENT_COLUMNS)
+        incoming = datasets.as_filed(rows.withColumns(delivery.shipment_calendar()))
         stock = materialize(_take_stock(stored, changed, incoming))
 
         touched = datasets.in_folders(stored, stock.where(F.col("action") != "kept"))
