@@ -12,7 +12,9 @@ from tests.comparing import rows_of
 from tests.samples import ODD_TEXTS, frame, shipment
 from waybill import files
 from waybill.functions.delivery import shipment_calendar
+from waybill.sources.buckets import bucketed_copy
 from waybill.sources.datasets import in_folders, publish_partitioned, read_partitioned
+from waybill.sources.releases import REPLACED
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
 from waybill.workspace import materialize, shared_folder
@@ -93,6 +95,17 @@ def test_a_version_counts_only_once_it_is_complete(spark, target):
     assert (table.numbers(), table.read_last().count(), table.read_all().count()) == ([0, 1], 3, 5)
 
 
+def test_what_a_stopped_writer_left_is_neither_read_nor_deleted(spark, target):
+    table = Versions(spark, target, "id bigint")
+    for folder in (Path(table.location(0)), Path(target, "rows")):
+        folder.mkdir(parents=True)
+        # The broken file is made up for the test.
+        (folder / "part-0.parquet").write_text("cut off")
+    assert rows_of(table.write_next(spark.range(2))) == [(0,), (1,)]
+    assert rows_of(bucketed_copy(spark.range(2), "id", target)) == [(0,), (1,)]
+    assert len(list(Path(target, REPLACED).rglob("part-0.parquet"))) == 2
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, target):
     table = KeyedTable(spark, target, "id bigint, batch int", "id", snapshot_every=2)
     expected, states = {}, []

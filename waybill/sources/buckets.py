@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from waybill import files
 from waybill.session import shuffle_width
+from waybill.sources.releases import set_aside
 
 
 def bucketed_copy(rows: DataFrame, key: str, folder: str) -> DataFrame:
@@ -21,6 +22,7 @@ def bucketed_copy(rows: DataFrame, key: str, folder: str) -> DataFrame:
     record = files.child(folder, "layout.json")
     name = f"waybill_buckets_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
     if not files.exists(spark, record):
+        set_aside(spark, location)
         count = shuffle_width(spark)
         writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
         writer.saveAsTable(name, "parquet", "overwrite", path=location)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,6 +27,13 @@ _READY = "_ready.json"
 _SWITCHING = threading.Lock()
 
 
+def set_aside(spark: SparkSession, location: str) -> None:
+    """Make room at ``location``: what a stopped writer has left there goes to ``_replaced``."""
+    if files.exists(spark, location):
+        folder, name = posixpath.split(location)
+        files.move(spark, location, child(folder, REPLACED, f"{name}-{uuid.uuid4().hex}"))
+
+
 def _entries(spark: SparkSession, root: str, depth: int) -> Iterator[str]:
     """The relative paths of what lies ``depth`` levels below ``root``, and of data files above."""
     for name in files.names_in(spark, root):

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from waybill import files
 from waybill.schemas import as_struct
+from waybill.sources.releases import set_aside
 from waybill.sources.tables import empty_table
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -66,11 +67,12 @@ class Versions:
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Write the schema's columns of ``rows`` as ``number``, and read them back.
 
-        A number that an earlier attempt completed is left as it is.
+        A number that an earlier attempt completed is left as it is; an unfinished one is set aside.
         """
         if not self.has(number):
+            set_aside(self.spark, self.location(number))
             columns = (F.col(f.name).cast(f.dataType) for f in as_struct(self.schema))
-            writer = rows.select(*columns).write.mode("overwrite").option(_MARK_SUCCESS, "true")
+            writer = rows.select(*columns).write.option(_MARK_SUCCESS, "true")
             writer.parquet(self.location(number))
         return self.read([number])
 
