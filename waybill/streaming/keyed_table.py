@@ -39,9 +39,9 @@ class KeyedTable:
         return Versions(self.spark, child(self.folder, "snapshots"), self.schema)
 
     def upsert(self, rows: DataFrame, batch: int, present: Column | bool = True) -> DataFrame:
-        """Store a batch's ``rows``, one per key, and return them as stored.
+        """Store a batch's ``rows``, and return them as stored.
 
-        In a table without ``merge``, a row for which ``present`` does not hold removes its key.
+        A table without ``merge`` takes one row per key, which removes the key unless ``present``.
         """
         stored = self._updates.write(rows.withColumns(_marks(batch, present)), batch)
         if (batch + 1) % self.snapshot_every == 0:

@@ -87,7 +87,7 @@ def start_tracker(
             is_delete().alias("is_deleted"),
             F.lit(1).alias("change_count"),
         )
-        table.upsert(_newest_with_count(states), batch)
+        table.upsert(states, batch)
 
     needed = changes.select("change_id", "op", "received_at", "shipment_id", *tracked)
     return start_distinct_batches(needed, "change_id", store, target, "tracking", every, ordering)
