@@ -66,12 +66,21 @@ def dimensions_by_key(star: Star, attributes: Sequence[str]) -> dict[str, DataFr
 
 
 def with_attributes(
-    star: Star, attributes: Sequence[str], spread_by: str = "shipment_id"
+    star: Star,
+    attributes: Sequence[str],
+    spread_by: str = "shipment_id",
+    blocks: Blocks | None = None,
 ) -> DataFrame:
-    """The star's shipments with ``attributes`` of the dimensions; null where an id is unknown."""
+    """The star's shipments with ``attributes`` of the dimensions; null where an id is unknown.
+
+    ``blocks`` that were already planned for a dimension's key spare its join a pass to sample them.
+    """
     rows = star.shipments
     for key, dimension in dimensions_by_key(star, attributes).items():
-        rows = lookup(rows, dimension, key, spread_by=spread_by, like=star.shipments)
+        if blocks and blocks.keys == (key,):
+            rows = lookup_in_blocks(rows, dimension, blocks)
+        else:
+            rows = lookup(rows, dimension, key, spread_by=spread_by, like=star.shipments)
     return rows.select(*star.shipments.columns, *attributes)
 
 
