@@ -16,7 +16,7 @@ from tests.comparing import plan_of
 from tests.llm.texts import ODD_ROWS, collected, documents, in_order, prose, stored_rows
 from waybill.llm.expressions import running
 from waybill.llm.feistel import cell, permute
-from waybill.llm.pseudonyms import KEY_SETTING, pseudonymise, pseudonymised_documents
+from waybill.llm.pseudonyms import KEY_SETTING, original_of, pseudonymise, pseudonymised_documents
 
 
 def passes_luhn(value: str) -> bool:
@@ -102,6 +102,14 @@ def test_a_value_has_one_pseudonym_however_it_is_written(replaced):
     assert len(days) == 1 and days != {datetime(2020, 2, 29)}
 
 
+def test_the_key_turns_each_pseudonym_back_into_its_value(spark, replaced):
+    values = [*VALID, *DATES[:4], "666-45-6789"]
+    docs = documents(spark, [replaced[value].removesuffix(" FROM") for value in values])
+    undone = docs.select("doc_id", original_of(F.col("text"), "key").alias("text"))
+    expected = [*(value.removesuffix(" FROM") for value in values[:-1]), None]
+    assert collected(undone, "doc_id", "text") == in_order(enumerate(expected))
+
+
 def test_what_stands_beside_a_value_does_not_hide_it(spark, replaced):
     card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
     new = {card: replaced[card], iban: replaced[f"{iban} FROM"].removesuffix(" FROM")}

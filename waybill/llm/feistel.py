@@ -34,14 +34,18 @@ def _hash(*parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", *(part.cast("string") for part in parts)), 256)
 
 
-def permute(cells: Column, key: str, tweak: Column) -> Column:
-    """The numbers that ``cells`` become. Each ``tweak`` and shape has a permutation of its own."""
+def permute(cells: Column, key: str, tweak: Column, inverse: bool = False) -> Column:
+    """The numbers that ``cells`` become, or with ``inverse`` those that they came from.
+
+    Each ``tweak`` and shape has a permutation of its own.
+    """
+    sign = -1 if inverse else 1
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest())
 
     def step(state: Column, number: Column, context: Column) -> Column:
         def shifted(own: Column, place: Column, seed: Column) -> Column:
             shift = F.conv(F.substring(_hash(seed, place), 1, 15), 16, 10).cast("bigint")
-            value = own["low"] + (own["value"] - own["low"] + shift) % own["size"]
+            value = own["low"] + F.pmod(own["value"] - own["low"] + sign * shift, own["size"])
             return F.when((place + number) % 2 == 0, own.withField("value", value)).otherwise(own)
 
         resting = F.filter(state["value"], lambda _, place: (place + number) % 2 == 1)
@@ -51,7 +55,7 @@ def permute(cells: Column, key: str, tweak: Column) -> Column:
         )
 
     def network(context: Column) -> Column:
-        numbers = F.sequence(F.lit(1), F.lit(STEPS))
+        numbers = F.lit(list(range(1, STEPS + 1))[::sign])
         return F.aggregate(numbers, cells, lambda state, number: step(state, number, context))
 
     return let(_hash(secret, tweak, cells["low"], cells["size"]), network)["value"]

@@ -99,8 +99,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     read whole. A null text stays null and an empty one empty. Repeated rows and null ids are
     treated like any other, further columns are ignored, and no rows give no rows.
 
-    Whoever has ``key`` can undo the replacement. A hash of it is part of the query plan, so plans
-    and event logs need the same care as the key.
+    Whoever has ``key`` can undo a replacement with :func:`original_of`. A hash of it is part of the
+    query plan, so plans and event logs need the same care as the key.
     """
     if not key:
         raise ValueError("the key must not be empty")
@@ -122,6 +122,21 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     )
 
 
+def original_of(pseudonym: Column, key: str, formats: Sequence[Format] = FORMATS) -> Column:
+    """The value that ``pseudonym`` stands for under ``key``; null if no format validates it.
+
+    A date may come back with a leading zero or a full month name. One with slashes is read with
+    the month first if it can be, so a day-first pseudonym such as 03/04/1890 must be given as
+    03.04.1890.
+    """
+
+    def undo(reading: Column) -> Column:
+        numbers = permute(reading["cells"], key, reading["kind"], inverse=True)
+        return F.when(reading.isNotNull(), _written(pseudonym, reading, numbers, formats))
+
+    return let(_reading(pseudonym, formats), undo)
+
+
 def pseudonymised_documents(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its personal data replaced, under the key in :data:`KEY_SETTING`."""
     key = spark.conf.get(KEY_SETTING, None)
