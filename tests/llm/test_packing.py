@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_ROWS, collected, documents, in_order, prose, stored_rows
-from waybill.llm import packing, vocabularies
+from waybill.llm import vocabularies
 from waybill.llm.packing import (
     TOKENIZER,
     Placement,
@@ -98,15 +98,14 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, closed_ids):
     assert in_order(found) == in_order(cut)
 
 
-@pytest.mark.parametrize("count", [5_000, 3_000_000])
-def test_the_groups_of_a_dominant_length_do_not_grow_with_the_corpus(spark, count):
+@pytest.mark.parametrize(("count", "most"), [(5_000, 50), (3_000_000, 600)])
+def test_a_dominant_length_is_ranked_in_small_groups(spark, count, most):
     pieces = spark.range(count).selectExpr("id AS doc_id", "0 AS start", "4096 AS length")
     sizes = collected(pieces.groupBy(rank_group({4096: count}, 4096)).count(), "count")
-    assert (800,) < min(sizes) <= max(sizes) < (1200,)
+    assert max(sizes) < (most,)
 
 
-def test_a_dominant_length_is_packed_alike_under_any_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(packing, "_GROUP_PIECES", 4)
+def test_a_dominant_length_is_packed_alike_under_any_partitioning(spark):
     texts = ["one and the same"] * 200 + [prose(seed, seed % 20) for seed in range(200)]
     results = [
         collected(

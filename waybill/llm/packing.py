@@ -12,6 +12,7 @@ with no shards and no extra padding at their ends.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from pathlib import Path
@@ -35,8 +36,8 @@ END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 
 _ID_TYPE = np.dtype("<u4")
-# Equally long pieces are ranked in groups of about this many, so that no length overloads a task.
-_GROUP_PIECES = 1024
+# A piece is far wider than a group's count, so there are more groups than pieces in each.
+_GROUPS_PER_ROOT = 4
 _SLICE_BYTES = 4 * 1024**2
 
 
@@ -142,8 +143,12 @@ def cut_pieces(
 
 
 def rank_group(counts: Mapping[int, int], window: int) -> Column:
-    """A piece's group among the ``counts[length]`` that are as long. More pieces, more groups."""
-    groups = (1 + counts.get(length, 0) // _GROUP_PIECES for length in range(window + 1))
+    """A piece's group among the ``counts[length]`` that are as long.
+
+    One task ranks a group, and one adds up the groups of a length. Both grow only with the square
+    root of the count: a billion full windows make some 126,000 groups of 8,000.
+    """
+    groups = (_GROUPS_PER_ROOT * math.isqrt(counts.get(length, 1)) for length in range(window + 1))
     own = F.get(constant_array(map(str, groups), LongType()), F.col("length").cast("int"))
     return F.pmod(F.xxhash64("doc_id", "start"), own).alias("group")
 
