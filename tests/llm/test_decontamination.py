@@ -26,7 +26,6 @@ from waybill.llm.latent import (
     Frequencies,
     LatentIndex,
     Passages,
-    fitting_sample,
     randomised_svd,
     term_numbers,
 )
@@ -72,6 +71,32 @@ def test_the_distributed_svd_finds_the_leading_singular_values(spark):
     assert np.linalg.norm(directions[:6] @ basis, axis=1) == pytest.approx(np.ones(6), abs=0.01)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    item, texts = prose(9000, 30), [prose(seed, 1000) for seed in range(700)]
+    fits = []
+
+    def recorded(*given):
+        fits.append(randomised_svd(*given))
+        return fits[-1]
+
+    monkeypatch.setattr("waybill.llm.latent.randomised_svd", recorded)
+    docs = documents(spark, texts)
+    find_leaks(docs, benchmark(spark, [item]))
+    frequencies, terms = Frequencies.count(docs), Passages.of(pa.array([item])).words.distinct
+
+    def mean_products(side: list[str]) -> np.ndarray:
+        passages = Passages.of(pa.array(side))
+        rows, codes, values, lengths = frequencies.weigh(passages)
+        dense = np.zeros((len(lengths), len(terms) + 1))
+        dense[rows, term_numbers(passages.words.distinct, terms)[codes]] = values / lengths[rows]
+        return dense[:, :-1].T @ dense[:, :-1] / len(lengths)
+
+    ((strengths, basis),) = fits
+    expected = mean_products(texts) + mean_products([item])
+    assert frequencies.passages == 43_400
+    assert basis * strengths**2 @ basis.T == pytest.approx(expected, abs=2e-6)
+
+
 def paraphrased(text: str, draw: random.Random) -> str:
     """A fifth of the words replaced, one dropped and two put in."""
     words = edited(text, draw.getrandbits(32), len(text.split()) // 5).split()
@@ -103,8 +128,7 @@ def test_a_benchmark_far_larger_than_the_rank_gives_few_false_candidates(spark):
     items, texts = [prose(seed, 32) for seed in range(1000, 3000)], list(map(prose, range(300)))
     docs = documents(spark, texts)
     frequencies = Frequencies.count(docs)
-    sample = fitting_sample(docs, frequencies, 20_000)
-    index = LatentIndex.build(pa.array(items), sample, frequencies, rank=256)
+    index = LatentIndex.build(pa.array(items), docs, frequencies, rank=256)
     copies = index.search(Passages.of(pa.array(items)), min_cosine=0.9)
     assert list(copies) == [(n, n, pytest.approx(1, abs=1e-4)) for n in range(len(items))]
 

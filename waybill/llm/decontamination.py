@@ -21,13 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import drop_documents, read_corpus_table, text_hash, whole_text
-from waybill.llm.latent import (
-    PASSAGE_WORDS,
-    Frequencies,
-    LatentIndex,
-    Passages,
-    fitting_sample,
-)
+from waybill.llm.latent import PASSAGE_WORDS, Frequencies, LatentIndex, Passages
 from waybill.llm.subsequences import SubsequenceMatcher, contains_run
 from waybill.llm.tasks import text_rows
 from waybill.llm.words import plain_words
@@ -56,8 +50,8 @@ class LeakSearch:
     A leak has ``min_share`` of a section's words in order, but eight or all of them at least; or it
     has the answer and ``min_share_with_answer``. Fewer than ``min_words`` in common prove nothing,
     so a shorter item matches no document. Candidates need ``min_cosine`` in a space of ``rank``
-    dimensions, which is fitted on the benchmark and about ``fit_passages`` of the corpus. The
-    benchmark is searched for in blocks of ``block_words``, which bounds all that is broadcast.
+    dimensions, which is fitted on the benchmark and every passage of the corpus. The benchmark is
+    searched for in blocks of ``block_words``, which bounds all that is broadcast.
     """
 
     min_share: float = 0.65
@@ -65,7 +59,6 @@ class LeakSearch:
     min_words: int = 5
     min_cosine: float = 0.27
     rank: int = 256
-    fit_passages: int = 20_000
     block_words: int = 50_000
 
     def words_needed(self, size: int, answer_found: bool) -> int:
@@ -193,10 +186,9 @@ def find_leaks(
     nothing = (F.lit(None).cast(kind).alias(name) for name, kind in _LEAK.items())
     found = [docs.select("doc_id", text_hash(), *nothing).where(F.lit(False))]
     frequencies = Frequencies.count(docs)
-    sample = fitting_sample(docs, frequencies, search.fit_passages)
     for sections in _blocks(_sections(benchmark, search), search.block_words):
         texts = pa.array([" ".join(section.words) for section in sections])
-        index = LatentIndex.build(texts, sample, frequencies, search.rank)
+        index = LatentIndex.build(texts, docs, frequencies, search.rank)
         found.append(_search_block(docs, index, sections, search))
     return reduce(DataFrame.union, found)
 

@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import text_hash, whole_text
+from waybill.llm.corpus import whole_text
+from waybill.llm.gram import Cells, gram_times, stored_gram
 from waybill.llm.tasks import summed_array
 from waybill.llm.words import Words, numbered, plain_words, raw_bytes
-from waybill.workspace import materialize
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -28,6 +28,8 @@ _BUCKET_BITS = 18
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 1
 _ROWS_AT_ONCE = 256
+# Each task stores sums of its own, so tasks with many passages store less in all.
+_PASSAGES_PER_TASK = 2_000_000
 # An odd constant with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -116,27 +118,24 @@ def term_numbers(words: pa.Array, terms: pa.Array) -> np.ndarray:
     return np.append(pc.index_in(words, terms).fill_null(-1).to_numpy(), -1)
 
 
-def _unit_rows(passages: Passages, frequencies: Frequencies, terms: pa.Array):
-    """The unit TF-IDF rows in small dense blocks: their slice, the terms they use, the block."""
+def _unit_cells(passages: Passages, frequencies: Frequencies, terms: pa.Array) -> Cells:
+    """The cells of the unit TF-IDF rows that lie in the columns of ``terms``."""
     rows, codes, values, lengths = frequencies.weigh(passages)
     columns = term_numbers(passages.words.distinct, terms)[codes]
-    rows, columns, values = (part[columns >= 0] for part in (rows, columns, values / lengths[rows]))
-    for start in range(0, len(lengths), _ROWS_AT_ONCE):
-        stop = min(start + _ROWS_AT_ONCE, len(lengths))
+    known = np.flatnonzero(columns >= 0)
+    return rows[known], columns[known], values[known] / lengths[rows[known]]
+
+
+def _unit_rows(passages: Passages, frequencies: Frequencies, terms: pa.Array):
+    """The unit TF-IDF rows in small dense blocks: the terms that each uses, and the block."""
+    rows, columns, values = _unit_cells(passages, frequencies, terms)
+    for start in range(0, len(passages.first), _ROWS_AT_ONCE):
+        stop = min(start + _ROWS_AT_ONCE, len(passages.first))
         cells = slice(*np.searchsorted(rows, [start, stop]))
         used, places = np.unique(columns[cells], return_inverse=True)
         block = np.zeros((stop - start, len(used)), np.float32)
         block[rows[cells] - start, places] = values[cells]
-        yield slice(start, stop), used, block
-
-
-def fitting_sample(docs: DataFrame, frequencies: Frequencies, passages: int) -> DataFrame:
-    """Whole texts with about so many ``passages`` together, and a ``weight`` that sums to one."""
-    share = passages / max(frequencies.passages, passages)
-    drawn = F.pmod(F.xxhash64("doc_id", text_hash()), 2**53) < share * 2**53
-    weight = F.lit(1 / max(min(frequencies.passages, passages), 1)).alias("weight")
-    texts = docs.where(drawn).select(whole_text().alias("text"), weight)
-    return materialize(texts.repartition(1 + passages // 10_000))
+        yield used, block
 
 
 def randomised_svd(
@@ -145,26 +144,28 @@ def randomised_svd(
     """The leading singular values and right singular vectors of the passages of ``texts``.
 
     The matrix has a column per term, and a row per passage, scaled by the root of its ``weight``.
-    It is never gathered: each task multiplies its own rows, and only the products are summed.
+    It is never gathered: one pass over all texts stores its Gram matrix in parts, which tasks then
+    multiply, and only the products are summed.
     """
+    context = texts.sparkSession.sparkContext
+    # Most products are among the commonest terms, and the first columns are the cheapest to sum.
+    by_frequency = np.argsort(frequencies.of(terms), kind="stable")
+    shared = context.broadcast((frequencies, terms.take(by_frequency)))
 
-    def gram_times(factor: np.ndarray) -> np.ndarray:
-        shared = texts.sparkSession.sparkContext.broadcast((frequencies, terms, factor))
-
-        def add(product: np.ndarray, batch: pa.RecordBatch) -> None:
-            *weighting, right = shared.value
-            passages = Passages.of(batch["text"])
-            weights = batch["weight"].to_numpy()[passages.owners, None].astype(np.float32)
-            for rows, used, block in _unit_rows(passages, *weighting):
-                product[used] += block.T @ (weights[rows] * (block @ right[used]))
-
-        return summed_array(texts, add, factor.shape).astype(np.float32)
+    def weighted_cells(batch: pa.RecordBatch) -> Cells:
+        passages = Passages.of(batch["text"])
+        rows, columns, values = _unit_cells(passages, *shared.value)
+        return rows, columns, values * np.sqrt(batch["weight"].to_numpy())[passages.owners][rows]
 
     shape = len(terms), min(rank + _OVERSAMPLING, len(terms))
-    span = np.random.default_rng(0).standard_normal(shape, np.float32)
-    for _ in range(_POWER_ITERATIONS):
-        span, _ = np.linalg.qr(gram_times(span))
-    squares, rotation = np.linalg.eigh(span.T @ gram_times(span))
+    span = np.random.default_rng(0).standard_normal(shape, np.float32)[by_frequency]
+    tasks = max(context.defaultParallelism, frequencies.passages // _PASSAGES_PER_TASK)
+    with stored_gram(texts.coalesce(tasks), weighted_cells) as parts:
+        gram = parts.coalesce(tasks)
+        for _ in range(_POWER_ITERATIONS):
+            span, _ = np.linalg.qr(gram_times(gram, span))
+        squares, rotation = np.linalg.eigh(span.T @ gram_times(gram, span))
+    span = span[np.argsort(by_frequency)]
     return np.sqrt(squares[::-1][:rank].clip(0)), span @ rotation[:, ::-1][:, :rank]
 
 
@@ -189,20 +190,22 @@ class LatentIndex(NamedTuple):
 
     @classmethod
     def build(
-        cls, texts: pa.Array, sample: DataFrame, frequencies: Frequencies, rank: int
+        cls, texts: pa.Array, docs: DataFrame, frequencies: Frequencies, rank: int
     ) -> LatentIndex:
-        """Fit the space on ``texts`` and a :func:`fitting_sample`, which weigh the same in it.
+        """Fit the space on all passages of ``texts`` and of ``docs``; both sides weigh the same.
 
         Only the words of ``texts`` get a column, since no other adds to a product with a probe.
         """
         passages = Passages.of(texts)
         terms, count = passages.words.distinct, len(passages.first)
-        own = sample.sparkSession.createDataFrame(pa.table({"text": texts})).coalesce(1)
-        fitted_on = sample.union(own.withColumn("weight", F.lit(1 / count)))
+        own = docs.sparkSession.createDataFrame(pa.table({"text": texts})).coalesce(1)
+        weight = F.lit(1 / max(frequencies.passages, 1)).alias("weight")
+        corpus = docs.select(whole_text().alias("text"), weight)
+        fitted_on = corpus.union(own.withColumn("weight", F.lit(1 / count)))
         strengths, basis = randomised_svd(fitted_on, frequencies, terms, rank)
 
         blocks = _unit_rows(passages, frequencies, terms)
-        images = np.vstack([block @ basis[used] for _, used, block in blocks])
+        images = np.vstack([block @ basis[used] for used, block in blocks])
         # The strongest directions are what all passages share, so they are levelled with the rest.
         levelled = images / np.maximum(strengths**2, 1 / count)
         probes = levelled / (levelled * images).sum(axis=1, keepdims=True).clip(1e-12)
