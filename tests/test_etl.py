@@ -20,6 +20,7 @@ from waybill.plans.enrichment import process_shipments
 from waybill.plans.etl import PROCESSED, etl_quality_gate, read_processed, run_etl
 from waybill.plans.gate import QualityGateError
 from waybill.plans.summaries import costliest_carriers, first_regions
+from waybill.sources import datasets
 from waybill.sources.tables import read_star
 
 
@@ -172,3 +173,43 @@ def test_large_customers_join_on_the_sequencing_shuffle(spark, realistic):
     unaggregated = [operator for operator in shuffled if "Aggregate" not in operator]
     assert plan.count("SortMergeJoin") == 1
     assert len(unaggregated) == 2, "one shuffle of the shipments and one of the customers"
+
+
+def test_the_rows_are_clustered_once_and_before_they_are_widened(
+    spark, golden, target, monkeypatch
+):
+    cluster, shuffled = datasets.cluster_for_write, []
+
+    def note_and_cluster(rows):
+        shuffled.append(set(rows.columns))
+        return cluster(rows)
+
+    monkeypatch.setattr(datasets, "cluster_for_write", note_and_cluster)
+    processed = run_etl(read_star(spark, golden), target).processed
+    added = {"warehouse_name", "capacity", "carrier_name", "delay_days", "shipping_cost_per_kg"}
+    assert [columns & added for columns in shuffled] == [set()]
+    assert added <= set(processed.columns)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_clustering_keeps_odd_rows_and_gives_each_folder_one_file(
+    spark, source_with, target, broadcast_limit
+):
+    odd = [
+        samples.shipment("A", customer_id=None, carrier_id=None, destination_region=None),
+        samples.shipment("B", warehouse_id="unknown", carrier_id=2, shipment_date=None),
+        samples.shipment("C", destination_region="x" * 300),
+        *[samples.shipment("D", customer_id=f"C{n}", warehouse_id=f"W{n}") for n in (1, 2, 3)],
+    ]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    star = read_star(session, source_with(shipments=odd, **with_first_row_twice("carriers")))
+    plain = process_shipments(star)
+    with datasets.writing_unsorted(session):
+        clustered = process_shipments(star, cluster=datasets.cluster_for_write)
+        datasets.write_folders(clustered, target, clustered=True)
+    stored = rows_of(datasets.read_partitioned(session, target, plain.schema))
+    assert stored == rows_of(plain) and len(stored) == 10
+    assert len(data_files(target)) == 4
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
