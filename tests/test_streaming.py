@@ -222,6 +222,61 @@ def test_a_shipment_waits_for_its_customer_across_batches_and_stops(
     assert rows_of(released, *first[2]) == [tuple(first[2].values())] * 2
 
 
+@pytest.fixture
+def intakes(spark, golden, target, tmp_path, without_broadcasts):
+    """Lands rows in both intakes as one batch of the holding stream; returns the rows it read."""
+    landing, numbers = tmp_path / "landing", itertools.count()
+
+    def land(shipments=(), customers=()) -> int:
+        number = next(numbers)
+        for table, rows in (("shipment_intake", shipments), ("customer_intake", customers)):
+            landed = [{"loaded_at": datetime(2026, 7, 3, number), **row} for row in rows]
+            (landing / table).mkdir(parents=True, exist_ok=True)
+            pq.write_table(samples.as_arrow(table, landed), landing / table / f"{number}.parquet")
+        (events := tmp_path / f"events-{number}").mkdir()
+        with rows_moved(spark, events) as moved:
+            wait_for(follow(spark, "holding", str(landing), golden, target))
+        return moved["read"]
+
+    return land
+
+
+def sent_by(intake_id: int, customer_id: str | None) -> dict:
+    return shipment("S", intake_id=intake_id, customer_id=customer_id)
+
+
+def sighting(intake_id: int, customer_id: str | None, **values) -> dict:
+    return {"intake_id": intake_id, "customer_id": customer_id, "customer_name": "Known"} | values
+
+
+def test_held_rows_are_read_once_and_only_when_a_customer_lands(spark, target, intakes):
+    intakes([sent_by(n, "C1") for n in range(3000)])
+    assert intakes([sent_by(-1, "C2")]) < 3000
+    assert intakes(customers=[sighting(1, "C1")]) // 3000 == 1
+    states = holding.read_holding_states(spark, target).groupBy("state").count()
+    assert rows_of(states) == [("held", 1), ("released", 3000)]
+
+
+def test_odd_and_repeated_rows_of_both_intakes_may_share_a_batch(spark, target, intakes):
+    first = [sent_by(n, owner) for n, owner in enumerate(("C1", "C2", "", None, "C3"))]
+    intakes(first * 2, [sighting(1, "C1"), sighting(2, None)])
+    late = [sighting(3, "C1"), sighting(4, "C2"), sighting(5, "C2")]
+    odd = [sighting(6, "", loaded_at=None), sighting(7, "C3", customer_name=None)]
+    intakes([*first, sent_by(5, "C1"), sent_by(6, "C2"), sent_by(7, "C3")], late + odd)
+    intakes(first, late)
+    states = holding.read_holding_states(spark, target)
+    assert rows_of(states, "intake_id", "state", "held_hours") == [
+        (0, "released", 0),
+        (1, "released", 1),
+        (2, "released", 0),
+        (3, "rejected", None),
+        (4, "held", None),
+        (5, "released", 0),
+        (6, "released", 0),
+        (7, "held", None),
+    ]
+
+
 @pytest.mark.parametrize("last_moved", ["_ready.json", "region=North", ingest.QUARANTINED])
 def test_an_ingest_that_stops_in_a_batch_loses_and_doubles_nothing(
     spark, golden, target, tmp_path, monkeypatch, last_moved

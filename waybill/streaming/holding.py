@@ -16,11 +16,12 @@ from waybill.operators.checks import stacked
 from waybill.operators.joins import lookup, sift
 from waybill.plans.cleaning import defects, is_clean
 from waybill.schemas import SCHEMAS
+from waybill.sources.tables import empty_table
 from waybill.sources.versions import Versions
 from waybill.streaming.keyed_table import KeyedTable
 from waybill.streaming.repeats import start_distinct_batches
 from waybill.streaming.replay import replay
-from waybill.workspace import concurrently, output_folder
+from waybill.workspace import computed_once, concurrently, output_folder
 
 _OFFERED = SCHEMAS["shipment_intake"]
 
@@ -29,6 +30,10 @@ def _earliest(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("customer_id").agg(F.min("known_at").alias("known_at"))
 
 
+def _new_kinds(landed: DataFrame) -> set[str]:
+    return {row.kind for row in landed.where("is_new").select("record.kind").distinct().collect()}
+
+
 def _known_customers(spark: SparkSession, target: str) -> KeyedTable:
     schema = "customer_id string, known_at timestamp_ntz"
     return KeyedTable(spark, child(target, "known_customers"), schema, "customer_id", _earliest)
@@ -64,6 +69,15 @@ def start_holding(
     def records(rows: DataFrame, kind: str) -> DataFrame:
         return rows.withColumn("record", F.struct(F.lit(kind).alias("kind"), "intake_id"))
 
+    def release_or_hold(candidates: DataFrame, present: DataFrame, batch: int) -> None:
+        """One join to ``present``, which has each customer once, decides for both tables."""
+        marks = present.select("customer_id", F.lit(False).alias("waits"))
+        matched = lookup(candidates, marks, "customer_id", spread_by="intake_id")
+        waits = F.col("waits")
+        with computed_once(matched.fillna({"waits": True})) as judged:
+            released_shipments(spark, target).write(judged.where(~waits), batch)
+            held.upsert(judged.where(waits != F.col("was_held")), batch, present=waits)
+
     def store(landed: DataFrame, batch: int) -> None:
         offered, named = (
             landed.where(F.col("is_new") & (F.col("record.kind") == kind)).select(*_OFFERED.names)
@@ -72,20 +86,21 @@ def start_holding(
         valid = offered.where(is_clean())
         invalid = offered.withColumn("reason", first_label(defects())).dropna(subset="reason")
         sightings = _earliest(named.withColumnRenamed("loaded_at", "known_at"))
-        arrived, _ = concurrently(
+        arrived, _, kinds = concurrently(
             spark,
             lambda: known.upsert(sightings, batch),
             lambda: rejected_shipments(spark, target).write(invalid, batch),
+            lambda: _new_kinds(landed),
         )
-        awaited = held.read(batch, partial(sift, wanted=arrived, key="customer_id"))
-        familiar = known.read(batch, partial(sift, wanted=valid, key="customer_id"))
-        present = stacked(rows.select("customer_id") for rows in (arrived, familiar))
-        candidates = valid.unionByName(awaited)
-        ready = lookup(candidates, present, "customer_id", "left_semi", spread_by="intake_id")
-        gone = released_shipments(spark, target).write(ready, batch)
-        entering = valid.join(gone, "intake_id", "left_anti").withColumn("waits", F.lit(True))
-        leaving = gone.join(valid, "intake_id", "left_anti").withColumn("waits", F.lit(False))
-        held.upsert(entering.unionByName(leaving), batch, present=F.col("waits"))
+        # Only a new customer can release a held row, and only a new row needs earlier customers.
+        awaited, present = empty_table(spark, _OFFERED), arrived
+        if "customer" in kinds:
+            awaited = held.read(batch, partial(sift, wanted=arrived, key="customer_id"))
+        with computed_once(awaited.withColumn("was_held", F.lit(True))) as recalled:
+            candidates = valid.withColumn("was_held", F.lit(False)).unionByName(recalled)
+            if "shipment" in kinds:
+                present = known.read(batch + 1, partial(sift, wanted=candidates, key="customer_id"))
+            release_or_hold(candidates, present, batch)
 
     named = customers.dropna(subset=["customer_id", "customer_name"])
     both = records(shipments, "shipment").unionByName(
