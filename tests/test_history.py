@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import data_files, rows_of
+from tests.comparing import data_files, rows_moved, rows_of
 from tests.samples import change, frame, shipment
 from waybill import files
 from waybill.functions.delivery import shipment_calendar
@@ -18,6 +18,7 @@ from waybill.history.compaction import compact_dataset
 from waybill.history.customers import customer_dimension, upsert_customers
 from waybill.history.merge import merge_shipment_changes, read_merged
 from waybill.history.partitions import DATASET, DATASET_SCHEMA, refresh_changed_partitions
+from waybill.operators import joins
 from waybill.schemas import SHIPMENT_COLUMNS
 from waybill.sources import datasets
 
@@ -106,6 +107,51 @@ def test_a_refresh_passes_over_changes_that_an_earlier_feed_overtook(spark, sour
     assert dataset_rows(spark, target) == [tuple(s1[name] for name in SHIPMENT_COLUMNS), *rows]
 
 
+def session_with_task_size(spark, advisory_size: str):
+    """A session that broadcasts the list of folders, but not the ids of a thousand changes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_size)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    return session
+
+
+@pytest.mark.parametrize(("advisory_size", "shuffles"), [("256k", 0), ("64m", 1)])
+def test_staying_rows_are_shuffled_only_to_merge_small_files(
+    spark, source_with, target, tmp_path, advisory_size, shuffles
+):
+    session = session_with_task_size(spark, advisory_size)
+    stored = [shipment(f"S{number}") for number in range(30_000)]
+    refresh_changed_partitions(session, source_with(shipments=stored), target)
+    for start in (0, 1000):
+        feed = [change(n, "U", stored[n], status="New") for n in range(start, start + 1000)]
+        (events := tmp_path / f"events-{start}").mkdir()
+        with rows_moved(session, events) as moved:
+            refresh_changed_partitions(session, source_with(shipment_changes=feed), target)
+        assert moved["shuffled"] // 28_000 == shuffles
+        assert len(data_files(Path(target, DATASET))) == 2 - shuffles
+    rows = dataset_rows(session, target)
+    assert (len(rows), sum("New" in row for row in rows)) == (30_000, 2000)
+
+
+@pytest.mark.parametrize("advisory_size", ["8k", "64m"])
+def test_a_refresh_keeps_null_and_repeated_ids_that_the_feed_does_not_name(
+    spark, source_with, target, monkeypatch, advisory_size
+):
+    # So small a sieve passes many rows that are not leaving.
+    monkeypatch.setattr(joins, "_SIEVE_WORD_BITS", 1)
+    odd = [shipment(None), shipment("twice"), shipment("", destination_region=None)] * 2
+    kept = [*odd, *(shipment(f"K{number}") for number in range(100))]
+    gone = [shipment(f"G{number}") for number in range(50)]
+    moved = shipment("moved", destination_region=None)
+    feed = [change(n, "D", row) for n, row in enumerate([*gone, shipment(None)])]
+    source = source_with(
+        shipments=[*kept, *gone, shipment("moved"), shipment("moved")],
+        shipment_changes=[*feed, change(99, "U", moved)] * 2,
+    )
+    refresh_changed_partitions(session_with_task_size(spark, advisory_size), source, target)
+    assert dataset_rows(spark, target) == rows_of(frame(spark, "shipments", [*kept, moved]))
+
+
 def stop_after_setting_aside(patch, folder: str) -> None:
     move = files.move
 

Keep unchanged rows out of a partition refresh's shuffles

Symptom: refresh_changed_partitions shuffled 313 MB for 0.04 GB of input.
Evidence: All 1,734,943 rows of the touched folders were shuffled by id (85 MB) to drop 77,034 of them, and the rest again by folder (97 MB with the new rows) to be written.
Fix: Join only the rows that pass the bounded Bloom filter of the leaving ids. The other rows of large files go straight to the writer; small files are still merged with the new rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 822 s, shuffle 3.41 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.39 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2710 -> 2601 s, shuffle 20.64 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 8.29 GB, longest task 18 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 798 -> 822 s, shuffle 3.37 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.36 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,7 +14,8 @@ from waybill.functions.changes import is_delete
 from waybill.functions.conditions import fails, first_label
 from waybill.functions.numbers import COST_TOTAL, or_zero
 from waybill.history.merge import last_changes
-from waybill.operators.joins import sift
+from waybill.operators.joins import sift, sifted_out
+from waybill.operators.sizes import advisory_bytes
 from waybill.schemas import SCHEMAS, SHIPMENT_COLUMNS, schema_of
 from waybill.sources import datasets
 from waybill.sources.datasets import LONG_REGION, PARTITION_COLUMNS, REGION
@@ -28,6 +29,11 @@ DATASET_SCHEMA = StructType(
     [*SCHEMAS["shipments"], *schema_of(shipment_year=IntegerType(), shipment_month=IntegerType())]
 )
 
+_PARTITION = (*PARTITION_COLUMNS, LONG_REGION)
+# A file under this share of the advisory partition size is merged when its folder is rewritten.
+# The share is low because Parquet is several times denser than the shuffle that the size counts.
+_SMALL_FILE_SHARE = 1 / 8
+
 
 def _open(spark: SparkSession, target: str) -> DataFrame:
     return datasets.read_filed(spark, files.child(target, DATASET), DATASET_SCHEMA)
@@ -44,13 +50,16 @@ def _not_overtaken(changes: DataFrame, target: str) -> DataFrame:
     return joined.where(fails(F.col("change_id") < F.col("applied_id")))
 
 
-def _take_stock(stored: DataFrame, changed: DataFrame, incoming: DataFrame) -> DataFrame:
+def _leaving(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The id, the partition and the ``file`` of each stored row that is replaced or deleted."""
+    located = stored.select("shipment_id", *_PARTITION, F.col("_metadata.file_path").alias("file"))
+    return sift(located, changed, "shipment_id").join(changed, "shipment_id", "left_semi")
+
+
+def _take_stock(stored: DataFrame, leaving: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per partition: ``rows_before``, its ``action``, and a ``file`` that a row leaves."""
-    partition = (*PARTITION_COLUMNS, LONG_REGION)
-    located = stored.select("shipment_id", *partition, F.col("_metadata.file_path").alias("file"))
-    leaving = sift(located, changed, "shipment_id").join(changed, "shipment_id", "left_semi")
     counts = (
-        rows.groupBy(*partition, *more).agg(F.count("*").alias(name))
+        rows.groupBy(*_PARTITION, *more).agg(F.count("*").alias(name))
         for rows, name, *more in (
             (stored, "rows_before"),
             (leaving, "leaving", "file"),
@@ -68,12 +77,29 @@ def _take_stock(stored: DataFrame, changed: DataFrame, incoming: DataFrame) -> D
     ).otherwise("kept")
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-        .groupBy(*partition)
+        .groupBy(*_PARTITION)
         .agg(*totals, F.max("file").alias("file"))
-        .select(*partition, "rows_before", action.alias("action"), "file")
+        .select(*_PARTITION, "rows_before", action.alias("action"), "file")
     )
 
 
+def _new_rows(
+    touched: DataFrame, leaving: DataFrame, changed: DataFrame, incoming: DataFrame
+) -> DataFrame:
+    """What the ``touched`` folders hold after the changes, clustered for writing.
+
+    The rows of a large file lie together already, so those that surely stay are not shuffled. Only
+    the rows that may be ``leaving`` meet the ``changed`` ids in a join.
+    """
+    limit = advisory_bytes(touched.sparkSession) * _SMALL_FILE_SHARE
+    in_small_file = F.col("file_size") < limit
+    staying = sifted_out(touched, leaving, "shipment_id")
+    spared = sift(touched, leaving, "shipment_id").join(changed, "shipment_id", "left_anti")
+    loose = staying.where(in_small_file).unionByName(spared).drop("file_size")
+    settled = staying.where(~in_small_file).drop("file_size")
+    return datasets.cluster_for_write(loose.unionByName(incoming)).unionByName(settled)
+
+
 def refresh_partitions(changes: DataFrame, target: str) -> DataFrame:
     """Apply ``changes`` to the dataset in ``target``, and report what became of each partition.
 
@@ -91,11 +117,15 @@ def refresh_partitions(changes: DataFrame, target: str) -> DataFrame:
         stored, changed = _open(spark, target), current.select("shipment_id")
         rows = current.where(~is_delete()).select(*SHIPMENT_COLUMNS)
         incoming = datasets.as_filed(rows.withColumns(delivery.shipment_calendar()))
-        stock = materialize(_take_stock(stored, changed, incoming))
-
-        touched = datasets.in_folders(stored, stock.where(F.col("action") != "kept"))
-        new_rows = touched.join(changed, "shipment_id", "left_anti").unionByName(incoming)
-        datasets.write_folders(new_rows, files.child(draft, DATASET))
+        leaving = materialize(_leaving(stored, changed))
+        stock = materialize(_take_stock(stored, leaving, incoming))
+
+        sized = stored.withColumn("file_size", F.col("_metadata.file_size"))
+        touched = datasets.in_folders(sized, stock.where(F.col("action") != "kept"))
+        new_rows = _new_rows(touched, leaving, changed, incoming)
+        # A task that copies whole files should not hold all their rows to sort them.
+        with datasets.writing_unsorted(spark):
+            datasets.write_folders(new_rows, files.child(draft, DATASET), clustered=True)
         for removed in stock.where(F.col("action") == "removed").toLocalIterator():
             files.make_folder(spark, files.child(draft, DATASET, datasets.folder_of(removed.file)))
     return _report(stock, _open(spark, target))

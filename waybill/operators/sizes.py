@@ -18,3 +18,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the :func:`broadcast_limit`."""
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def advisory_bytes(spark: SparkSession) -> int:
+    """How many shuffled bytes adaptive execution aims to give each task."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
